@@ -18,8 +18,10 @@ def with_cluster_no(rows: DataFrame, features: Sequence[Column], clusters: int)
     K-means can settle in a poor optimum, so several starts run side by side and the tightest result is kept. `rows`
     is read several times.
     """
-    moments = rows.agg(*[F.struct(F.avg(feature), F.stddev_pop(feature)) for feature in features]).first()
-    if moments[0][0] is None:
+    mean_and_spread = [F.struct(F.avg(feature), F.stddev_pop(feature)) for feature in features]
+    distinct_points, *moments = rows.agg(F.count_distinct(*features), *mean_and_spread).first()
+    clusters = min(clusters, distinct_points)
+    if clusters < 2:
         return rows.withColumn("cluster_no", F.lit(0))
     scaled = [(feature - mean) / spread if spread else F.lit(0.0) for feature, (mean, spread) in zip(features, moments)]
     points = rows.withColumn("features", array_to_vector(F.array(*scaled)))
