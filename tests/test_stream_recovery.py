@@ -9,10 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.building import deliver, settings
+from tests.building import deliver
 from tests.comparing import assert_same_table, run_sql
 from wickline.catalog import sql_statement
-from wickline.sources.streams import stream_table, stream_table_in_order
+from wickline.sources.streams import stream_table, streams_in_order
 from wickline.sources.tables import DAILY_PRICES, LIVE_TICKS, TICK_MESSAGES, VIEW_REQUESTS, Table
 from wickline.storage.table import StoredTable
 from wickline.streaming import chart_updates, ingest, sector_upserts, sequence, serving, windows
@@ -97,9 +97,8 @@ def test_stops_crashes_and_redeliveries_do_not_change_the_result(spark, awkward_
     assert_same_table(job.read(spark, str(output)), run_sql(sql_statement(name), awkward_dir))
 
 
-def test_a_table_larger_than_a_micro_batch_is_replayed_in_order(spark, awkward_dir, tmp_path):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        ticks = stream_table_in_order(spark, awkward_dir, LIVE_TICKS, "tick_id", batch_bytes=15_000)
+def test_a_table_larger_than_a_micro_batch_is_replayed_in_order(spark, many_partitions, awkward_dir, tmp_path):
+    for ticks in streams_in_order(spark, awkward_dir, LIVE_TICKS, "tick_id", batch_bytes=15_000):
         running = sequence.start_spike_alerts(ticks, str(tmp_path), UNTIL_CAUGHT_UP)
         running.awaitTermination()
     assert running.lastProgress.batchId >= 2

@@ -1,14 +1,25 @@
 """Strict reading of JSON objects, and writing of objects whose missing values have a stand-in."""
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wickline.functions.columns import ColumnOrName, as_column, first_that_applies
+from wickline.functions.numbers import whole_number
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+")'
 
+# In valid JSON a quote after a letter or digit closes a string, so with a colon behind it, it ends a field's name.
+_END_OF_NAME = r'\w":'
+_PLAIN_STRING = r'(?<quote>")[^"\\\x00-\x1f]++"'
+_PLAIN_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?=[,}])"
+
+# Below this size a double still shows the fraction of the number that it was read from.
+_SMALL_NUMBER = 2.0**40
+
 
 def utf8_text(payload: ColumnOrName) -> Column:
     """Bytes as text; null if they are not valid UTF-8."""
@@ -23,13 +34,34 @@ def json_object(text: ColumnOrName, fields: str) -> Column:
     return _whole_object(as_column(text), f"struct<{fields}, {_SEAL} string>")
 
 
+def json_integer(text: ColumnOrName, field: str, as_double: Column) -> Column:
+    """A field that has been read as a double, as a 64-bit integer; null unless it is a whole one, like 10 or 10.0.
+
+    A double rounds large integers, so for those rare values the text is read again.
+    """
+    spelled = F.to_json(F.from_json(text, f"{field} variant", _STANDARD_JSON)[field])
+    return F.when(F.abs(as_double) >= _SMALL_NUMBER, _once(spelled, whole_number)).when(
+        as_double == F.rint(as_double), as_double.cast("bigint")
+    )
+
+
+def json_outline(text: ColumnOrName) -> Column:
+    """The text with its plain values replaced by 0 or "0". Validity, field names and kinds of value stay as they are.
+
+    Millions of messages have only a few outlines, so those can be counted first and examined once each.
+    """
+    plain_value = f"(?<name>{_END_OF_NAME} ?)(?:{_PLAIN_STRING}|{_PLAIN_NUMBER})"
+    return F.regexp_replace(text, plain_value, "${name}${quote}0${quote}")
+
+
 def json_field_kinds(text: ColumnOrName) -> Column:
     """The top-level fields of a JSON object as an array of (field_name, value_kind); null for any other text.
 
     Of a name that is repeated, the last value counts. Read as text, the value "12" looks like 12, so every string
     gets a leading 's' before it is parsed.
     """
-    members = F.map_entries(_whole_object(F.regexp_replace(text, _STRING_TOKEN, '"s$1'), "map<string, string>"))
+    tagged = F.regexp_replace(text, _STRING_TOKEN, '"s$1')
+    members = _once(tagged, lambda value: F.map_entries(_whole_object(value, "map<string, string>")))
     return F.transform(
         _once(members, _last_of_each_name),
         lambda member: F.struct(
@@ -38,12 +70,10 @@ def json_field_kinds(text: ColumnOrName) -> Column:
     )
 
 
-def to_json_object(fields: dict[str, Column], missing: str | None = None) -> Column:
-    """A JSON object with exactly these fields. Nulls are written as the text `missing`, or else as JSON null."""
-    if missing is not None:
-        stand_in = F.lit(missing).cast("variant")
-        fields = {name: F.coalesce(value.cast("variant"), stand_in) for name, value in fields.items()}
-    return F.to_json(F.struct(*[value.alias(name) for name, value in fields.items()]), {"ignoreNullFields": "false"})
+def to_json_object(fields: Mapping[str, Column], nulls_as_empty: bool = False) -> Column:
+    """A JSON object with exactly these fields, whose names are words. Nulls are JSON nulls, or else the empty text."""
+    text = F.to_json(F.struct(*[value.alias(name) for name, value in fields.items()]), {"ignoreNullFields": "false"})
+    return F.regexp_replace(text, f"null(?<={_END_OF_NAME}null)", '""') if nulls_as_empty else text
 
 
 def _whole_object(text: Column, object_type: str) -> Column:
@@ -59,7 +89,7 @@ def _whole_object(text: Column, object_type: str) -> Column:
     )
 
 
-def _once(costly: Column, use) -> Column:
+def _once(costly: Column, use: Callable[[Column], Column]) -> Column:
     """`use(costly)`, with `costly` evaluated once however often `use` refers to it."""
     return F.get(F.transform(F.array(costly), use), 0)
 

@@ -1,12 +1,13 @@
 """Keeping the landing folder small: compacting its ticks into a table, and purging files that are superseded."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.catalog import query
 from wickline.functions.candles import CANDLE_COLUMNS
 from wickline.functions.columns import has_text
 from wickline.functions.dates import MICROS_PER_SECOND, micros_between
+from wickline.functions.numbers import floor_divide
 from wickline.operators.bars import BAR_KEY
 from wickline.operators.latest import latest_per_key
 from wickline.sources.landed import LANDING_ORDER, landed_ticks, placeable, read_landed_lines
@@ -20,6 +21,8 @@ PURGE_GRACE_SECONDS = 60
 # Every file that has been found superseded, so that a removal can be accounted for or repeated.
 PURGE_LOG = TableSpec("file_name string, file_ts timestamp_ltz, line_count bigint", keys=("file_name",))
 
+_MOST_LINES_PER_PART = 1 << 20
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _COMPACTED_COLUMNS = (*BAR_KEY, "trade_month", "line_id", *CANDLE_COLUMNS, "version_count")
 _COMPACTED_SCHEMA = (
     f"ticker string, trade_date date, line_id bigint, {CANDLE_FIELDS}, version_count bigint, trade_month string"
@@ -75,25 +78,32 @@ class OwnLanding:
 
     def __init__(self, lines: DataFrame, folder: OwnFolder):
         self._spark, self._folder = lines.sparkSession, folder
-        entries = lines.withColumn("file", _digest())
+        # Opening a file costs more than filling it, so all tasks take part however few bytes there are.
+        tasks = max(self._spark.sparkContext.defaultParallelism, int(self._spark.conf.get(_SHUFFLE_PARTITIONS)))
+        part = floor_divide("line_id", _MOST_LINES_PER_PART)
+        entries = lines.withColumn("file", _digest()).repartition(tasks, "file", part)
         entries.write.partitionBy("file").mode("append").parquet(folder.path)
 
     def lines(self) -> DataFrame:
         """The lines of the files that are still there."""
         return read_parquet(self._spark, self._folder.path, f"{LANDED_LINES.schema}, file string").drop("file")
 
-    def purge(self, log_path: str, grace_seconds: int = PURGE_GRACE_SECONDS) -> DataFrame:
-        """Record the superseded files and then remove them. Returns the plan, with one row per file as it was.
+    def remove(self, files: DataFrame) -> None:
+        """Remove the files of these names. One that is already gone is passed over."""
+        self._folder.remove_children(f"file={digest}" for (digest,) in files.select(_digest()).toLocalIterator())
 
-        Removing a superseded file changes no other file's verdict, so a purge that was stopped is simply run again.
-        """
-        plan = record_purge(self.lines(), log_path, grace_seconds)
-        for (digest,) in plan.where("purged").select(_digest()).toLocalIterator():
-            self._folder.remove_child(f"file={digest}")
-        return plan
 
+def purge(lines: DataFrame, landing: OwnLanding, log_path: str, grace_seconds: int = PURGE_GRACE_SECONDS) -> DataFrame:
+    """Record the superseded files among the `lines` of a landing folder, then remove them, and return the plan.
 
-def _digest():
+    Removing a superseded file changes no other file's verdict, so a purge that was stopped is simply run again.
+    """
+    plan = record_purge(lines, log_path, grace_seconds)
+    landing.remove(plan.where("purged"))
+    return plan
+
+
+def _digest() -> Column:
     return F.sha2("file_name", 256)
 
 
@@ -108,5 +118,6 @@ def compact_landed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def purge_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed files, and which were purged because they hold the current version of no ticker's day."""
-    landing = OwnLanding(LANDED_LINES.read(spark, data_dir), scratch_folder(spark, "landing"))
-    return landing.purge(scratch_folder(spark, "purge-log").path)
+    lines = LANDED_LINES.read(spark, data_dir)
+    landing = OwnLanding(lines, scratch_folder(spark, "landing"))
+    return purge(lines, landing, scratch_folder(spark, "purge-log").path)

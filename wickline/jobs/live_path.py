@@ -26,7 +26,7 @@ def run_live_path(
     The ingest stops after every pass and resumes from its checkpoint for the next.
     """
     spark = prices.sparkSession
-    schedule = schedule_messages(prices, years, missing=None)
+    schedule = schedule_messages(prices, years, nulls_as_empty=False)
     for _ in range(passes):
         send_pass(schedule, messages_path)
         start_ingest(spark, messages_path, landing_path, "earliest", UNTIL_CAUGHT_UP).awaitTermination()
@@ -36,10 +36,11 @@ def run_live_path(
 def describe_charts(prices: DataFrame, ingested: DataFrame, cutoff: date) -> DataFrame:
     """Per ticker, its landed rows and the extent, last close and total volume of its series."""
     landed = placeable(ingested.withColumn("trade_date", iso_date("trade_date")))
-    charts = (
+    return (
         live_over_history(history_candles(prices, cutoff), landed, ["msg_id"])
         .groupBy("ticker")
         .agg(
+            F.sum("live_rows").alias("landed_rows"),
             F.count_if(F.col("trade_date") < cutoff).alias("history_days"),
             F.count_if(F.col("trade_date") >= cutoff).alias("live_days"),
             F.max("trade_date").alias("last_date"),
@@ -47,9 +48,6 @@ def describe_charts(prices: DataFrame, ingested: DataFrame, cutoff: date) -> Dat
             sum_or_zero("volume").alias("total_volume"),
         )
     )
-    landed_rows = F.coalesce("count", F.lit(0)).alias("landed_rows")
-    counted = charts.join(landed.groupBy("ticker").count(), "ticker", "left")
-    return counted.select("ticker", landed_rows, *charts.columns[1:])
 
 
 @query

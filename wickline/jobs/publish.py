@@ -21,12 +21,12 @@ def schedule_messages(
     prices: DataFrame,
     years: tuple[int, int] = LIVE_YEARS,
     per_second: int = MESSAGES_PER_SECOND,
-    missing: str | None = "",
+    nulls_as_empty: bool = True,
 ) -> DataFrame:
     """One pass of the feed: every price row of `years` as a JSON payload, numbered from 0 by day and row_id.
 
-    `slot` is the second of the pass in which a message is due. Missing values are written as the text `missing`;
-    with None they are JSON nulls, which keeps a missing ticker apart from an empty one.
+    `slot` is the second of the pass in which a message is due. Missing values are written as the empty text.
+    Without `nulls_as_empty` they are JSON nulls, which keeps a missing ticker apart from an empty one.
     """
     if per_second < 1:
         raise ValueError(f"per_second must be at least 1, not {per_second}")
@@ -38,7 +38,7 @@ def schedule_messages(
         "row_id",
         "ticker",
         "trade_date",
-        price_payload(missing).alias("payload"),
+        price_payload(nulls_as_empty).alias("payload"),
     )
 
 

@@ -99,9 +99,14 @@ def tick_candles(ticks: DataFrame) -> DataFrame:
 
 
 def live_over_history(history: DataFrame, live: DataFrame, live_order: Sequence[str]) -> DataFrame:
-    """One candle per ticker and day with its `origin`: the last live version, or else the last one in history."""
+    """One candle per ticker and day: the last live version, or else the last one in history.
+
+    `origin` tells which it is, and `live_rows` counts the live versions.
+    """
     versions = history.withColumn("is_live", F.lit(False)).unionByName(
         live.select(*BAR_KEY, *CANDLE_COLUMNS, *live_order, F.lit(True).alias("is_live")), allowMissingColumns=True
     )
-    latest = latest_per_key(versions, BAR_KEY, ["is_live", *live_order, "row_id"])
-    return latest.select(*BAR_KEY, F.when(F.col("is_live"), "live").otherwise("history").alias("origin"), *CANDLE_COLUMNS)
+    live_rows = F.count_if("is_live").alias("live_rows")
+    latest = latest_per_key(versions, BAR_KEY, ["is_live", *live_order, "row_id"], live_rows)
+    origin = F.when(F.col("is_live"), "live").otherwise("history")
+    return latest.select(*BAR_KEY, origin.alias("origin"), *CANDLE_COLUMNS, "live_rows")

@@ -4,9 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from wickline.functions.columns import ColumnOrName, as_column
 
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *also: Column) -> DataFrame:
     """Per key, the whole row that is greatest by `order`, followed by any aggregates in `also`.
@@ -15,8 +18,8 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
     """
     others = [name for name in rows.columns if name not in keys]
     grouped = rows.groupBy(*keys)
-    if len(order) == 1:
-        # Without structs in the buffer, numeric rows get a hash aggregate rather than a sort.
+    if len(order) == 1 and all(isinstance(rows.schema[name].dataType, _FIXED_WIDTH) for name in others):
+        # Values of a fixed width get a hash aggregate. Anything else is sorted, and is then cheapest as one struct.
         latest = grouped.agg(*[F.max_by(name, order[0]).alias(name) for name in others], *also)
     else:
         ordered = F.struct(*order, *[name for name in others if name not in order])
@@ -24,12 +27,16 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
     return latest.select(*rows.columns, *[name for name in latest.columns if name not in rows.columns])
 
 
-def dated(value: ColumnOrName, *order: ColumnOrName) -> Column:
-    """struct(*order, value), or null if the value is. Its min and max hold the first and last non-null `value`."""
-    value = as_column(value)
-    return F.when(value.isNotNull(), F.struct(*order, value.alias("value")))
+def first_non_null(value: ColumnOrName, *order: ColumnOrName) -> Column:
+    """Aggregate: the first non-null value by `order`."""
+    return F.min(_placed(value, *order))["value"]
 
 
 def last_non_null(value: ColumnOrName, *order: ColumnOrName) -> Column:
     """Aggregate: the last non-null value by `order`."""
-    return F.max(dated(value, *order))["value"]
+    return F.max(_placed(value, *order))["value"]
+
+
+def _placed(value: ColumnOrName, *order: ColumnOrName) -> Column:
+    value = as_column(value)
+    return F.when(value.isNotNull(), F.struct(*order, value.alias("value")))

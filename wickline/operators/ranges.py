@@ -5,12 +5,14 @@ blocks of each length, so it meets a logarithmic number of rows per group, by an
 is and however many ranges overlap it.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickline.functions.numbers import floor_divide
+
 RANGE_KEY = ("start_date", "end_date")
 
 _CALENDAR_DAYS = (date.max - date.min).days + 1
@@ -20,44 +22,34 @@ def aggregate_over_ranges(
     daily: DataFrame,
     ranges: DataFrame,
     keys: Sequence[str],
-    measures: Mapping[str, Callable[[str], Column]],
+    merged: Sequence[Column],
     max_days: int = _CALENDAR_DAYS,
 ) -> DataFrame:
-    """One row per range and group of `keys` that has a row in it, with every column of `ranges` and the measures.
+    """One row per range and group of `keys` that has a row in it, with every column of `ranges` and the aggregates.
 
-    `daily` has a trade_date. `ranges` holds distinct pairs of start_date and end_date, both included, which cover
-    at most `max_days` days. `measures` maps columns of `daily` to aggregates that can be applied again to their own
-    results, such as sum, min and max.
+    `daily` has one row per trade_date and group. `ranges` holds distinct pairs of start_date and end_date, both
+    included, which cover at most `max_days` days. `merged` are aggregates that are named like the columns they read,
+    so that they can be applied again to their own results, such as sum, min and max.
     """
-    levels = range(max_days.bit_length())
-    merged = [aggregate(name).alias(name) for name, aggregate in measures.items()]
-
-    covers = ranges.withColumn("block", F.explode(F.array_compact(F.array(*_covering_blocks(levels)))))
-    day = F.unix_date("trade_date").cast("bigint")
-    blocks_of_day = F.array(*[_block_id(level, F.shiftright(day, level)) for level in levels])
+    lengths = F.lit([1 << level for level in range(max_days.bit_length())])
+    covers = (
+        ranges.withColumn("length", F.explode(lengths))
+        .withColumn("block", F.explode(_edge_blocks()))
+        .where(F.col("block").isNotNull())
+    )
     blocks = (
-        daily.groupBy("trade_date", *keys)
-        .agg(*merged)
-        .withColumn("block", F.explode(blocks_of_day))
-        .join(covers.select("block").distinct(), "block", "left_semi")
-        .groupBy("block", *keys)
+        daily.withColumn("length", F.explode(lengths))
+        .groupBy(*keys, "length", floor_divide(F.unix_date("trade_date"), F.col("length")).alias("block"))
         .agg(*merged)
     )
-    return blocks.join(covers, "block").groupBy(*ranges.columns, *keys).agg(*merged)
+    return blocks.join(covers, ["length", "block"]).groupBy(*keys, *ranges.columns).agg(*merged)
 
 
-def _covering_blocks(levels: range) -> list[Column]:
-    """Per level, the blocks at either edge of the range that no longer block inside the range contains, else null."""
-    start = F.unix_date("start_date").cast("bigint")
-    stop = F.unix_date("end_date").cast("bigint") + 1
-    blocks = []
-    for level in levels:
-        first, after_last = F.shiftright(start - 1, level) + 1, F.shiftright(stop, level)
-        blocks.append(F.when((first < after_last) & (first % 2 != 0), _block_id(level, first)))
-        blocks.append(F.when((first < after_last) & (after_last % 2 != 0), _block_id(level, after_last - 1)))
-    return blocks
-
-
-def _block_id(level: int, index: Column) -> Column:
-    """Twice the position of the block's middle, which no other block of any length shares."""
-    return F.shiftleft(index * 2 + 1, level)
+def _edge_blocks() -> Column:
+    """The block of one length at either edge of a range, or null where a longer block inside the range contains it."""
+    first = floor_divide(F.unix_date("start_date") - 1, F.col("length")) + 1
+    after_last = floor_divide(F.unix_date("end_date") + 1, F.col("length"))
+    return F.array(
+        F.when((first < after_last) & (first % 2 != 0), first),
+        F.when((first < after_last) & (after_last % 2 != 0), after_last - 1),
+    )

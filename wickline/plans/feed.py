@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wickline.catalog import query
 from wickline.defaults import LIVE_FROM, REFRESH_SECONDS
 from wickline.functions.dates import MICROS_PER_SECOND, iso_date, micros_between, millis_between, period_start, utc_day
-from wickline.functions.json_text import json_field_kinds, utf8_text
+from wickline.functions.json_text import json_field_kinds, json_outline, utf8_text
 from wickline.operators.ordering import SLICE, sliced, with_max_before
 from wickline.operators.runs import changes, so_far, with_run_no
 from wickline.sources.messages import TICK_FIELDS
@@ -17,10 +17,20 @@ from wickline.sources.tables import LIVE_TICKS, TICK_MESSAGES
 
 def profile_fields(messages: DataFrame) -> DataFrame:
     """Per top-level field and kind of value: how many messages carry it, when, and whether the stream keeps it."""
+    totals = [
+        F.sum("message_count").alias("message_count"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+    ]
+    outlines = (
+        messages.withColumns({"message_count": F.lit(1), "first_ts": F.col("msg_ts"), "last_ts": F.col("msg_ts")})
+        .groupBy(json_outline(utf8_text("payload")).alias("outline"))
+        .agg(*totals)
+    )
     return (
-        messages.select("msg_ts", F.inline(json_field_kinds(utf8_text("payload"))))
+        outlines.select("*", F.inline(json_field_kinds("outline")))
         .groupBy("field_name", "value_kind")
-        .agg(F.count("*").alias("message_count"), F.min("msg_ts").alias("first_ts"), F.max("msg_ts").alias("last_ts"))
+        .agg(*totals)
         .withColumn("in_schema", F.col("field_name").isin(*TICK_FIELDS))
     )
 

@@ -9,18 +9,15 @@ from wickline.catalog import query
 from wickline.defaults import DEFAULT_GAINER_SPAN_DAYS, MAX_GAINER_SPAN_DAYS, TOP_COUNT
 from wickline.functions.dates import utc_day, within_days
 from wickline.functions.labels import change_label, volume_label
-from wickline.functions.numbers import finite, floor_divide, is_positive, percent_change
+from wickline.functions.numbers import finite, floor_divide, is_positive, percent_change, sum_or_zero
 from wickline.operators.bars import dated_rows
-from wickline.operators.latest import dated, last_non_null
+from wickline.operators.latest import first_non_null, last_non_null
 from wickline.operators.ordering import numbered_per_group, top_per_group
 from wickline.sources.tables import DAILY_PRICES
 
 SHARE = ("ticker", "company_name")
 MOVE_COLUMNS = (*SHARE, "open_start", "close_end", "total_volume", "pct_change")
 
-# How the columns of `period_parts` are merged, over rows or over shorter periods.
-PERIOD_MEASURES = {"first_open": F.min, "last_close": F.max, "volume": F.sum}
-
 # The columns of the dashboard's table and their headings.
 DISPLAY_HEADINGS = {
     "ticker": "Ticker",
@@ -33,27 +30,23 @@ DISPLAY_HEADINGS = {
 QUINTILES = 5
 
 
-def period_parts(prices: DataFrame) -> DataFrame:
-    """What each price row of a named share can add to a period: a dated open, a dated close and its volume."""
-    return dated_rows(prices.where(F.col("company_name").isNotNull())).select(
-        *SHARE,
-        "trade_date",
-        dated(finite("open_price"), "trade_date", "row_id").alias("first_open"),
-        dated(finite("close_price"), "trade_date", "row_id").alias("last_close"),
-        "volume",
-    )
+def share_rows(prices: DataFrame) -> DataFrame:
+    """The price rows that have a day, a ticker and a company name. A share that is renamed counts as two."""
+    return dated_rows(prices.where(F.col("company_name").isNotNull()))
 
 
-def with_move(periods: DataFrame) -> DataFrame:
-    """Turn merged period parts into open_start, close_end, total_volume and pct_change."""
-    return periods.withColumns(
-        {
-            "open_start": F.col("first_open.value"),
-            "close_end": F.col("last_close.value"),
-            "total_volume": F.coalesce("volume", F.lit(0)),
-            "pct_change": percent_change("first_open.value", "last_close.value"),
-        }
-    ).drop(*PERIOD_MEASURES)
+def period_moves(prices: DataFrame, *period: Column) -> DataFrame:
+    """Per share and `period`, or over all rows: its first open, last close, total volume and change in percent."""
+    return (
+        share_rows(prices)
+        .groupBy(*SHARE, *period)
+        .agg(
+            first_non_null(finite("open_price"), "trade_date", "row_id").alias("open_start"),
+            last_non_null(finite("close_price"), "trade_date", "row_id").alias("close_end"),
+            sum_or_zero("volume").alias("total_volume"),
+        )
+        .withColumn("pct_change", percent_change("open_start", "close_end"))
+    )
 
 
 def best_gain_first() -> list[Column | str]:
@@ -74,7 +67,7 @@ def rank_gainers(
     if (end - start).days > MAX_GAINER_SPAN_DAYS:
         raise ValueError(f"{end} is more than {MAX_GAINER_SPAN_DAYS} days after {start}; choose a shorter range")
 
-    moves = _merge_parts(period_parts(prices.where(within_days("trade_ts", start, end))))
+    moves = period_moves(prices.where(within_days("trade_ts", start, end)))
     best = moves.orderBy(*best_gain_first()).limit(count)
     return best.select(
         F.row_number().over(Window.orderBy(*best_gain_first())).alias("place"),
@@ -91,7 +84,7 @@ def display_table(gainers: DataFrame) -> DataFrame:
 
 def rank_monthly_movers(prices: DataFrame, count: int = TOP_COUNT) -> DataFrame:
     """Per calendar month, the largest rises (side 'gainer') and the largest falls ('loser')."""
-    moves = _merge_parts(period_parts(prices), _month_start()).where(F.col("pct_change") != 0)
+    moves = period_moves(prices, _month_start()).where(F.col("pct_change") != 0)
     sided = moves.withColumn("side", F.when(F.col("pct_change") > 0, "gainer").otherwise("loser"))
     ranked = top_per_group(sided, ["month_start", "side"], [F.abs("pct_change").desc(), *SHARE], count)
     return ranked.select("month_start", "side", "place", *MOVE_COLUMNS)
@@ -127,11 +120,6 @@ def compare_with_next_month(prices: DataFrame) -> DataFrame:
     )
 
 
-def _merge_parts(parts: DataFrame, *period: Column) -> DataFrame:
-    merged = [aggregate(name).alias(name) for name, aggregate in PERIOD_MEASURES.items()]
-    return with_move(parts.groupBy(*SHARE, *period).agg(*merged))
-
-
 def _month_start() -> Column:
     return F.trunc("trade_date", "month").alias("month_start")
 

@@ -14,14 +14,14 @@ from wickline.functions.candles import PRICE_COLUMNS
 from wickline.functions.columns import first_that_applies
 from wickline.functions.dates import before_day, utc_day
 from wickline.functions.labels import in_billions
-from wickline.functions.numbers import floor_divide, is_finite
+from wickline.functions.numbers import finite, floor_divide, is_finite, percent_change, sum_or_zero
 from wickline.operators.asof import latest_as_of
 from wickline.operators.bars import dated_rows, history_candles, in_day_order, live_over_history, tick_candles
 from wickline.operators.latest import last_non_null
 from wickline.operators.ordering import top_per_group
 from wickline.operators.ranges import RANGE_KEY, aggregate_over_ranges
 from wickline.plans.charts import CHART_PRICES
-from wickline.plans.gainers import MOVE_COLUMNS, PERIOD_MEASURES, SHARE, best_gain_first, period_parts, with_move
+from wickline.plans.gainers import MOVE_COLUMNS, SHARE, best_gain_first, share_rows
 from wickline.plans.sectors import sector_days
 from wickline.sources.tables import DAILY_PRICES, LIVE_TICKS, VIEW_REQUESTS
 
@@ -34,8 +34,8 @@ _DAWN_OF_TIME = -(2**62)
 def check_ranges(requests: DataFrame, prices: DataFrame) -> DataFrame:
     """Per range request: 'incomplete', 'too_long' for the gainers, 'empty' or 'ok', and the price rows it covers."""
     ranged = requests.where(F.col("panel").isin("gainers", "sectors"))
-    days = prices.select(utc_day("trade_ts").alias("trade_date"), F.lit(1).alias("covered"))
-    coverage = aggregate_over_ranges(days, ranged.select(*RANGE_KEY).distinct(), [], {"covered": F.sum})
+    days = prices.groupBy(utc_day("trade_ts").alias("trade_date")).agg(F.count("*").alias("covered"))
+    coverage = aggregate_over_ranges(days, ranged.select(*RANGE_KEY).distinct(), [], _sums("covered"))
     defects = {
         "incomplete": _span_days().isNull(),
         "too_long": (F.col("panel") == "gainers") & (_span_days() > MAX_GAINER_SPAN_DAYS),
@@ -55,8 +55,18 @@ def rank_gainers_per_range(requests: DataFrame, prices: DataFrame, count: int =
     """The top gainers of every distinct, permitted range that the gainers panel was asked for."""
     permitted = (F.col("panel") == "gainers") & _span_days().between(0, MAX_GAINER_SPAN_DAYS)
     ranges = requests.where(permitted).select(*RANGE_KEY).distinct()
-    periods = aggregate_over_ranges(period_parts(prices), ranges, SHARE, PERIOD_MEASURES, MAX_GAINER_SPAN_DAYS + 1)
-    ranked = top_per_group(with_move(periods), RANGE_KEY, best_gain_first(), count)
+    merged = [
+        F.min_by("open_start", "open_date").alias("open_start"),
+        F.min("open_date").alias("open_date"),
+        F.max_by("close_end", "close_date").alias("close_end"),
+        F.max("close_date").alias("close_date"),
+        *_sums("total_volume"),
+    ]
+    # With each share's days in one place, its periods need no further shuffle, and only the leaders leave a task.
+    days = _daily_moves(prices).repartition(*SHARE)
+    periods = aggregate_over_ranges(days, ranges, SHARE, merged, MAX_GAINER_SPAN_DAYS + 1)
+    moves = periods.withColumn("pct_change", percent_change("open_start", "close_end"))
+    ranked = top_per_group(moves, RANGE_KEY, best_gain_first(), count)
     return ranked.select(*RANGE_KEY, "place", *MOVE_COLUMNS)
 
 
@@ -71,7 +81,7 @@ def summarise_sectors_per_range(requests: DataFrame, days: DataFrame) -> DataFra
         "total_volume": F.coalesce("total_volume", F.lit(0)),
     }
     daily = days.where(F.col("sector").isNotNull()).withColumnRenamed("date_only", "trade_date").withColumns(summands)
-    return aggregate_over_ranges(daily, ranges, ["sector"], dict.fromkeys(summands, F.sum)).select(
+    return aggregate_over_ranges(daily, ranges, ["sector"], _sums(*summands)).select(
         *RANGE_KEY,
         "sector",
         "request_count",
@@ -142,6 +152,29 @@ def quote_at_requests(requests: DataFrame, ticks: DataFrame, prices: DataFrame,
     )
 
 
+def _daily_moves(prices: DataFrame) -> DataFrame:
+    """Per share and day: its first open and last close, each with the day if there is one, and its volume."""
+
+    def written(price: str) -> Column:
+        return F.when(is_finite(price), F.col("row_id"))
+
+    return (
+        share_rows(prices)
+        .groupBy(*SHARE, "trade_date")
+        .agg(
+            F.min_by(finite("open_price"), written("open_price")).alias("open_start"),
+            F.max_by(finite("close_price"), written("close_price")).alias("close_end"),
+            sum_or_zero("volume").alias("total_volume"),
+        )
+        .withColumn("open_date", F.when(F.col("open_start").isNotNull(), F.col("trade_date")))
+        .withColumn("close_date", F.when(F.col("close_end").isNotNull(), F.col("trade_date")))
+    )
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
 def _span_days() -> Column:
     return F.datediff("end_date", "start_date")
 

@@ -27,6 +27,7 @@ def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def file_verdicts(lines: DataFrame) -> DataFrame:
     """Per file, its line_count, bad_lines and dated_lines, and whether its `status` is 'accepted' or why not."""
+    # As a variant, a Date that is null differs from one that is missing.
     parsed = with_parsed(lines, "tick", json_object("line_text", "Date variant"))
     counts = parsed.groupBy("file_name").agg(
         F.count_if(has_text("line_text")).alias("line_count"),
@@ -52,10 +53,10 @@ def landed_ticks(lines: DataFrame, on_bad_line: OnBadLine = "skip_file") -> Data
         raise ValueError(f"on_bad_line must be 'skip_file' or 'skip_line', not {on_bad_line!r}")
     lines = lines.where(_is_tick_file())
     ticks = (
-        with_tick_fields(lines, F.col("line_text"))
+        with_tick_fields(lines, "line_text")
         .where("is_object")
-        .select("line_id", "file_name", "written_ts", iso_date("trade_date").alias("trade_date"), "ticker",
-                *CANDLE_COLUMNS)
+        .withColumn("trade_date", iso_date("trade_date"))
+        .select("line_id", "file_name", "written_ts", "trade_date", "ticker", *CANDLE_COLUMNS)
     )
     if on_bad_line == "skip_line":
         return ticks

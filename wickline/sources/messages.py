@@ -6,56 +6,53 @@ from pyspark.sql import functions as F
 from wickline.functions.candles import any_price, is_bad_candle
 from wickline.functions.columns import first_that_applies, is_unnamed
 from wickline.functions.dates import iso_date, utc_day
-from wickline.functions.json_text import json_object, to_json_object, utf8_text
-from wickline.functions.numbers import finite, whole_number
+from wickline.functions.json_text import json_integer, json_object, to_json_object, utf8_text
+from wickline.functions.numbers import finite
 from wickline.operators.parsing import with_parsed
 from wickline.sources.price_csv import PRICE_FILE_FIELDS
 
-# The candlestick schema: the fields of a message that the stream keeps. As variants, a null Date differs from a
-# missing one, and a Volume of 10.0 is still read exactly.
+# The candlestick schema: the fields of a message that the stream keeps. Volume is read as a double, because Spark
+# refuses 10.0 as an integer and senders write it so whenever their column has a gap.
 TICK_FIELDS = {
-    "Date": "variant",
+    "Date": "string",
     "Ticker": "string",
     "Open": "double",
     "High": "double",
     "Low": "double",
     "Close": "double",
-    "Volume": "variant",
+    "Volume": "double",
 }
 _PRICES = ("Open", "High", "Low", "Close")
 
 
-def price_payload(missing: str | None = "") -> Column:
-    """A row of the price history as a JSON object. Null and non-finite values become `missing`, or JSON null."""
+def price_payload(nulls_as_empty: bool = True) -> Column:
+    """A row of the price history as a JSON object. Null and non-finite values are the empty text, or else JSON null."""
     fields = {field: F.col(column) for field, column in PRICE_FILE_FIELDS.items()}
     fields.update({field: finite(fields[field]) for field in (*_PRICES, "Adj_Close")})
     fields["Date"] = utc_day("trade_ts").cast("string")
-    return to_json_object(fields, missing)
+    return to_json_object(fields, nulls_as_empty)
 
 
-def with_tick_fields(rows: DataFrame, text: Column) -> DataFrame:
-    """Parse a JSON text into trade_date and ticker, both unchecked text, the four prices and the volume.
+def with_tick_fields(rows: DataFrame, text: str) -> DataFrame:
+    """Parse a column of JSON texts into trade_date and ticker, both unchecked text, the four prices and the volume.
 
-    A number that is missing, quoted or not finite is null. `is_object` tells whether the text was one JSON object,
-    and `has_date` whether that had a Date field of any value.
+    A number that is missing, quoted or not finite is null. `is_object` tells whether the text was one JSON object.
     """
     schema = ", ".join(f"{field} {kind}" for field, kind in TICK_FIELDS.items())
     tick = F.col("tick")
     columns = {
         "is_object": tick.isNotNull(),
-        "has_date": tick["Date"].isNotNull(),
-        "trade_date": tick["Date"].cast("string"),
+        "trade_date": tick["Date"],
         "ticker": tick["Ticker"],
         **{PRICE_FILE_FIELDS[field]: finite(tick[field]) for field in _PRICES},
-        "volume": whole_number("volume_json"),
+        "volume": json_integer(text, "Volume", tick["Volume"]),
     }
-    parsed = with_parsed(rows, "tick", json_object(text, schema)).withColumn("volume_json", F.to_json(tick["Volume"]))
-    return parsed.withColumns(columns).drop("tick", "volume_json")
+    return with_parsed(rows, "tick", json_object(text, schema)).withColumns(columns).drop("tick")
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add the tick columns to messages, in a batch or a stream."""
-    return with_tick_fields(messages, utf8_text("payload"))
+    return with_tick_fields(messages.withColumn("text", utf8_text("payload")), "text").drop("text")
 
 
 def rejection_reason() -> Column:

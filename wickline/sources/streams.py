@@ -1,7 +1,9 @@
 """Streaming inputs: a Kafka topic, a folder that files arrive in, or a stored table that is replayed."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,12 +29,7 @@ class Topic:
 
 def stream_files(spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None) -> DataFrame:
     """Parquet files as a stream, oldest first, in micro-batches that the cluster reads in one wave of tasks."""
-    parent, _, name = path.rstrip("/").rpartition("/")
-    # As a glob pattern, the path may also name a single file, or a folder that does not exist yet.
-    pattern = f"{parent or '.'}/{{{name}}}"
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes or _batch_bytes(spark))
-    # By default a file is passed over if it is a week older than the newest, as a restored one can be.
-    return reader.option("maxFileAge", "36500d").parquet(pattern)
+    return _new_files(spark, path, schema, maxBytesPerTrigger=batch_bytes or _batch_bytes(spark))
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -40,26 +37,30 @@ def stream_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return stream_files(spark, table.path(data_dir), table.schema)
 
 
-def stream_table_in_order(
+def streams_in_order(
     spark: SparkSession, data_dir: str, table: Table, order: str, batch_bytes: int | None = None
-) -> DataFrame:
-    """A stored table as a stream whose micro-batches follow the column `order`.
+) -> Iterator[DataFrame]:
+    """Replay a stored table in micro-batches that follow the integer column `order`, whatever the order of its files.
 
-    A table that takes several micro-batches is first sorted into files, whose times are set to give that order.
+    Each step delivers the next range of `order` and yields the stream, which the caller runs until it has caught
+    up. So the order does not rest on the times of files, which object stores keep only to the second.
     """
-    files = Files(spark)
-    batch_bytes = batch_bytes or _batch_bytes(spark)
-    path = table.path(data_dir)
-    batches = math.ceil(files.size(path) / batch_bytes) if files.exists(path) else 0
-    if batches > 1:
-        folder = scratch_folder(spark, "replay")
-        parts = batches * math.ceil(batch_bytes / BATCH_BYTES_PER_CORE)
-        table.read(spark, data_dir).repartitionByRange(parts, order).write.mode("append").parquet(folder.path)
-        newest = files.modified_ms(folder.path)
-        for age, name in enumerate(reversed(files.names(folder.path))):
-            files.set_modified_ms(folder.child(name), newest - 1000 * age)
-        path = folder.path
-    return stream_files(spark, path, table.schema, batch_bytes)
+    files, path = Files(spark), table.path(data_dir)
+    portions = math.ceil(files.size(path) / (batch_bytes or _batch_bytes(spark))) if files.exists(path) else 0
+    rows, cuts = table.read(spark, data_dir), None
+    if portions > 1:
+        shares = [number / portions for number in range(1, portions)]
+        cuts = rows.agg(F.percentile_approx(order, shares, 10 * portions)).first()[0]
+    if not cuts:
+        yield _new_files(spark, path, table.schema)
+        return
+
+    inbox = scratch_folder(spark, "replay").path
+    for low, high in pairwise([None, *sorted(set(cuts)), None]):
+        portion = rows if low is None else rows.where(F.col(order) > low)
+        portion = portion if high is None else portion.where(F.col(order) <= high)
+        portion.write.mode("append").parquet(inbox)
+        yield _new_files(spark, inbox, table.schema)
 
 
 def stream_messages(spark: SparkSession, source: Topic | str, checkpoint: str, start_at: StartAt) -> DataFrame:
@@ -92,5 +93,13 @@ def messages_from_records(records: DataFrame) -> DataFrame:
     )
 
 
+def _new_files(spark: SparkSession, path: str, schema: str, **options: int) -> DataFrame:
+    parent, _, name = path.rstrip("/").rpartition("/")
+    # As a glob pattern, the path may also name a single file, or a folder that does not exist yet.
+    pattern = f"{parent or '.'}/{{{name}}}"
+    # By default a file is passed over if it is a week older than the newest, as a restored one can be.
+    return spark.readStream.schema(schema).options(maxFileAge="36500d", **options).parquet(pattern)
+
+
 def _batch_bytes(spark: SparkSession) -> int:
     return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism

@@ -1,7 +1,13 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
+
 from pyspark.sql import SparkSession
 
+_PARALLEL_REMOVALS = 16
+
 
 class Files:
     """Paths on HDFS, an object store or a local disk, resolved by the session's Hadoop configuration."""
@@ -37,14 +43,6 @@ class Files:
         system, location = self._locate(path)
         return system.getFileStatus(location).getModificationTime()
 
-    def set_modified_ms(self, path: str, modified_ms: int) -> None:
-        system, location = self._locate(path)
-        system.setTimes(location, modified_ms, -1)
-
-    def make_folder(self, path: str) -> None:
-        system, location = self._locate(path)
-        system.mkdirs(location)
-
     def create_marker(self, path: str) -> None:
         """Create an empty file; fail if it exists."""
         system, location = self._locate(path)
@@ -72,8 +70,16 @@ class OwnFolder:
             raise ValueError(f"{name!r} does not name an entry of {self.path}")
         return f"{self.path}/{name}"
 
-    def remove_child(self, name: str) -> None:
-        self._system.delete(self._files._locate(self.child(name))[1], True)
+    def remove_children(self, names: Iterable[str]) -> None:
+        """Remove entries of the folder, many at a time, because each takes a round trip to the file system."""
+
+        def remove(name: str) -> None:
+            self._system.delete(self._files._path_class(self.child(name)), True)
+
+        names = iter(names)
+        with ThreadPoolExecutor(_PARALLEL_REMOVALS) as pool:
+            while some := list(islice(names, 100 * _PARALLEL_REMOVALS)):
+                list(pool.map(remove, some))
 
     def remove(self) -> None:
         self._system.delete(self._location, True)

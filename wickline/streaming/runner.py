@@ -13,12 +13,13 @@ Trigger = Mapping[str, str | bool]
 EVERY_REFRESH: Trigger = {"processingTime": f"{REFRESH_SECONDS} seconds"}
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
-# State is kept off the heap, and a micro-batch uploads only its changes to the checkpoint.
+# State is kept off the heap, a micro-batch uploads only its changes, and no write is preceded by a read for a metric.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

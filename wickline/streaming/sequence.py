@@ -12,7 +12,7 @@ from wickline.functions.numbers import is_positive, percent_change
 from wickline.operators.latest import latest_per_key
 from wickline.operators.ordering import with_max_before
 from wickline.operators.pruning import days_in, on_days
-from wickline.sources.streams import stream_table_in_order
+from wickline.sources.streams import streams_in_order
 from wickline.sources.tables import CANDLE_FIELDS, LIVE_TICKS
 from wickline.storage.scratch import scratch_folder
 from wickline.storage.table import TableSpec
@@ -105,8 +105,8 @@ def read_first_occurrences(spark: SparkSession, output: str) -> DataFrame:
 def stream_price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised when a live price moved ten percent or more against its ticker's previous tick."""
     output = scratch_folder(spark, "spike-alerts").path
-    ticks = stream_table_in_order(spark, data_dir, LIVE_TICKS, "tick_id")
-    start_spike_alerts(ticks, output, UNTIL_CAUGHT_UP).awaitTermination()
+    for ticks in streams_in_order(spark, data_dir, LIVE_TICKS, "tick_id"):
+        start_spike_alerts(ticks, output, UNTIL_CAUGHT_UP).awaitTermination()
     return read_spike_alerts(spark, output)
 
 
@@ -114,6 +114,6 @@ def stream_price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct tick once, although the feed replays its data for ever."""
     output = scratch_folder(spark, "first-occurrences").path
-    ticks = stream_table_in_order(spark, data_dir, LIVE_TICKS, "tick_id")
-    start_replay_filter(ticks, output, UNTIL_CAUGHT_UP).awaitTermination()
+    for ticks in streams_in_order(spark, data_dir, LIVE_TICKS, "tick_id"):
+        start_replay_filter(ticks, output, UNTIL_CAUGHT_UP).awaitTermination()
     return read_first_occurrences(spark, output)
