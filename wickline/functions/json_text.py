@@ -1,17 +1,19 @@
 """Strict reading of JSON objects, and writing of objects whose missing values have a stand-in."""
 
+import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wickline.functions.columns import ColumnOrName, as_column, first_that_applies
-from wickline.functions.numbers import whole_number
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_SEAL = "_seal"
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+")'
 
+# A field name that no text can know beforehand.
+_SEAL = f"seal_{uuid.uuid4().hex[:12]}"
+
 # In valid JSON a quote after a letter or digit closes a string, so with a colon behind it, it ends a field's name.
 _END_OF_NAME = r'\w":'
 _PLAIN_STRING = r'(?<quote>")[^"\\\x00-\x1f]++"'
@@ -26,23 +28,35 @@ def utf8_text(payload: ColumnOrName) -> Column:
     return F.try_validate_utf8(as_column(payload).cast("string"))
 
 
-def json_object(text: ColumnOrName, fields: str) -> Column:
-    """The declared `fields` of a text that is exactly one JSON object, as a struct; null for any other text.
+def sealed_object(text: ColumnOrName, fields: str) -> Column:
+    """Parse a text under the declared `fields`, in a form from which `unsealed` can tell whether it was one object.
 
-    A field of the wrong type is null and leaves the others alone.
+    `from_json` alone stops after the first object and ignores whatever follows. So `[text, seal]` is parsed instead:
+    the seal comes out as the second and last element only if the text was one complete value.
     """
-    return _whole_object(as_column(text), f"struct<{fields}, {_SEAL} string>")
+    return _sealed(text, f"struct<{fields}, {_SEAL} string>")
+
+
+def unsealed(sealed: ColumnOrName) -> Column:
+    """The object if its text was exactly one, else null. A field of the wrong type is null and spares the others."""
+    is_whole = (F.size(sealed) == 2) & F.get(sealed, 1)[_SEAL].isNotNull()
+    return F.when(is_whole, F.get(sealed, 0))
+
+
+def json_has_field(text: ColumnOrName, field: str) -> Column:
+    """Whether a JSON object has this field, even if its value is null."""
+    return F.from_json(text, f"{field} variant", _STANDARD_JSON)[field].isNotNull()
 
 
 def json_integer(text: ColumnOrName, field: str, as_double: Column) -> Column:
     """A field that has been read as a double, as a 64-bit integer; null unless it is a whole one, like 10 or 10.0.
 
-    A double rounds large integers, so for those rare values the text is read again.
+    A double cannot hold large integers exactly, so for those rare values the text is read again.
     """
-    spelled = F.to_json(F.from_json(text, f"{field} variant", _STANDARD_JSON)[field])
-    return F.when(F.abs(as_double) >= _SMALL_NUMBER, _once(spelled, whole_number)).when(
-        as_double == F.rint(as_double), as_double.cast("bigint")
-    )
+    exact = F.from_json(text, f"{field} decimal(38,19)", _STANDARD_JSON)[field]
+    large = F.when(exact % 1 == 0, exact.try_cast("bigint"))
+    small = F.when(as_double == F.rint(as_double), as_double.cast("bigint"))
+    return F.when(F.abs(as_double) >= _SMALL_NUMBER, large).otherwise(small)
 
 
 def json_outline(text: ColumnOrName) -> Column:
@@ -61,7 +75,7 @@ def json_field_kinds(text: ColumnOrName) -> Column:
     gets a leading 's' before it is parsed.
     """
     tagged = F.regexp_replace(text, _STRING_TOKEN, '"s$1')
-    members = _once(tagged, lambda value: F.map_entries(_whole_object(value, "map<string, string>")))
+    members = F.map_entries(_once(_sealed(tagged, "map<string, string>"), unsealed))
     return F.transform(
         _once(members, _last_of_each_name),
         lambda member: F.struct(
@@ -76,17 +90,9 @@ def to_json_object(fields: Mapping[str, Column], nulls_as_empty: bool = False) -
     return F.regexp_replace(text, f"null(?<={_END_OF_NAME}null)", '""') if nulls_as_empty else text
 
 
-def _whole_object(text: Column, object_type: str) -> Column:
-    """Parse `[text, seal]`, because `from_json` alone stops after the first object and ignores whatever follows.
-
-    The seal comes out as the second and last element only if the text was one complete value.
-    """
-    checksum = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), checksum, F.lit('"}]'))
-    return _once(
-        F.from_json(sealed, f"array<{object_type}>", _STANDARD_JSON),
-        lambda parsed: F.when((F.size(parsed) == 2) & (F.get(parsed, 1)[_SEAL] == checksum), F.get(parsed, 0)),
-    )
+def _sealed(text: ColumnOrName, object_type: str) -> Column:
+    with_seal = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":""}}]'))
+    return F.from_json(with_seal, f"array<{object_type}>", _STANDARD_JSON)
 
 
 def _once(costly: Column, use: Callable[[Column], Column]) -> Column:

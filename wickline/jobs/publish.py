@@ -1,5 +1,6 @@
 """Publishing stored prices as the messages of the live feed."""
 
+import time
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from wickline.functions.dates import utc_day, within_years
 from wickline.functions.numbers import floor_divide
 from wickline.operators.ordering import numbered
 from wickline.sources.messages import price_payload
-from wickline.sources.streams import Topic
+from wickline.sources.streams import ID_HEADER, Topic
 from wickline.sources.tables import DAILY_PRICES, TICK_MESSAGES
 from wickline.storage.files import Files
 from wickline.storage.scratch import scratch_folder
@@ -42,37 +43,46 @@ def schedule_messages(
     )
 
 
-def topic_records(schedule: DataFrame, first_id: int, start: datetime) -> DataFrame:
-    """Scheduled messages in the shape of Spark's Kafka sink: keyed by ticker, with msg_id and msg_ts as headers."""
+def topic_records(schedule: DataFrame, first_id: int) -> DataFrame:
+    """Scheduled messages in the shape of Spark's Kafka sink.
 
-    def header(name: str, number):
-        return F.struct(F.lit(name).alias("key"), number.cast("string").cast("binary").alias("value"))
+    Their order travels in a header. So they need no key, and a busy ticker fills neither one task nor one partition.
+    """
+    msg_id = (F.col("seq") + first_id).cast("string").cast("binary")
+    header = F.struct(F.lit(ID_HEADER).alias("key"), msg_id.alias("value"))
+    return schedule.select(F.col("payload").cast("binary").alias("value"), F.array(header).alias("headers"))
 
-    return _messages(schedule, first_id, start).select(
-        F.col("ticker").cast("binary").alias("key"),
-        F.col("payload").alias("value"),
-        F.array(header("msg_id", F.col("msg_id")), header("msg_ts", F.unix_millis("msg_ts"))).alias("headers"),
-    )
+
+def next_message_id(spark: SparkSession, target: Topic | str) -> int:
+    """An id above those sent so far: one more than a folder's highest, or for a topic the time in nanoseconds."""
+    if isinstance(target, Topic):
+        return time.time_ns()
+    if not Files(spark).exists(target):
+        return 0
+    sent = spark.read.schema(TICK_MESSAGES.schema).parquet(target)
+    return sent.agg(F.coalesce(F.max("msg_id") + 1, F.lit(0))).first()[0]
 
 
 def send(schedule: DataFrame, target: Topic | str, first_id: int, start: datetime) -> None:
-    """Write scheduled messages to a topic or append them to a folder. msg_id counts on from `first_id`."""
+    """Write scheduled messages to a topic or append them to a folder. msg_id counts on from `first_id`.
+
+    In a folder, msg_ts is the second in which a message is due after `start`. A topic stamps the time itself.
+    """
     if isinstance(target, Topic):
-        # A topic keeps only the order in which one task sends, so each ticker must be sent by one task.
-        in_order = schedule.repartition("ticker").sortWithinPartitions("seq")
         options = {"kafka.bootstrap.servers": target.servers, "topic": target.name}
-        topic_records(in_order, first_id, start).write.format("kafka").options(**options).save()
-    else:
-        _messages(schedule, first_id, start).drop("ticker").write.mode("append").parquet(target)
+        topic_records(schedule, first_id).write.format("kafka").options(**options).mode("append").save()
+        return
+    messages = schedule.select(
+        (F.col("seq") + first_id).alias("msg_id"),
+        F.timestamp_seconds(F.col("slot") + int(start.timestamp())).alias("msg_ts"),
+        F.col("payload").cast("binary"),
+    )
+    messages.write.mode("append").parquet(target)
 
 
 def send_pass(schedule: DataFrame, target: Topic | str) -> None:
-    """Send a whole pass at once. In a folder, its ids follow those of the earlier passes."""
-    spark = schedule.sparkSession
-    last_id = None
-    if not isinstance(target, Topic) and Files(spark).exists(target):
-        last_id = spark.read.schema(TICK_MESSAGES.schema).parquet(target).agg(F.max("msg_id")).first()[0]
-    send(schedule, target, 0 if last_id is None else last_id + 1, datetime.now(UTC))
+    """Send a whole pass at once, with ids that follow those of the earlier passes."""
+    send(schedule, target, next_message_id(schedule.sparkSession, target), datetime.now(UTC))
 
 
 def run_publish(
@@ -84,15 +94,6 @@ def run_publish(
     return schedule
 
 
-def _messages(schedule: DataFrame, first_id: int, start: datetime) -> DataFrame:
-    return schedule.select(
-        (F.col("seq") + first_id).alias("msg_id"),
-        F.timestamp_seconds(F.col("slot") + int(start.timestamp())).alias("msg_ts"),
-        F.col("payload").cast("binary"),
-        "ticker",
-    )
-
-
 @query
 def publish_price_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price rows of 2024 to 2026, published as JSON messages in date order at 100 per second."""

@@ -47,7 +47,8 @@ def learn_norms(prices: DataFrame, model_path: str, cutoff: date = LIVE_FROM) ->
     norms = []
     for name, value in _measures().items():
         quartiles = F.percentile(value, [0.25, 0.5, 0.75])
-        norms += [quartiles[1].alias(f"{name}_centre"), ((quartiles[2] - quartiles[0]) / _NORMAL_IQR).alias(f"{name}_spread")]
+        spread = (quartiles[2] - quartiles[0]) / _NORMAL_IQR
+        norms += [quartiles[1].alias(f"{name}_centre"), spread.alias(f"{name}_spread")]
     learned = bars.groupBy("ticker").agg(F.count("*").alias("bars"), *norms).where(F.col("bars") >= MIN_BARS)
     _NORMS.at(prices.sparkSession, model_path).commit(learned)
 

@@ -66,11 +66,12 @@ def predict_sectors(prices: DataFrame, min_returns: int = MIN_RETURNS) -> DataFr
 
 def _scaled_moves(prices: DataFrame, min_returns: int) -> DataFrame:
     all_bars = by_day().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    median_move = F.percentile(F.nullif(F.abs("daily_return"), F.lit(0.0)), 0.5)
     bars = with_returns(adjusted_bars(prices, "sector")).withColumns(
         {
             "known_sector": F.last("sector", ignorenulls=True).over(all_bars),
             "returns": F.count("daily_return").over(all_bars),
-            "typical": F.percentile(F.nullif(F.abs("daily_return"), F.lit(0.0)), 0.5).over(Window.partitionBy("ticker")),
+            "typical": median_move.over(Window.partitionBy("ticker")),
         }
     )
     move = clamp(F.col("daily_return") / F.col("typical"), -_MOST_TYPICAL_MOVES, _MOST_TYPICAL_MOVES)

@@ -8,9 +8,9 @@ import math
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +34,9 @@ _MOVE_BOUNDS = (1e-4, 0.1)
 _LARGEST_LOG_VOLUME = math.log(2**63)
 _RIDGE = 1e-4
 
+# Logarithms of bounded moves, in steps of this size, take about seventy values each.
+_GRID_STEP = 0.1
+
 # Rules of thumb, which are stored when the history holds nothing to learn from.
 _PLAIN_VOLUME_MODEL = {"intercept": 0.0, "last_1": 0.4, "last_2": 0.0, "last_5": 0.0, "all_time": 0.0}
 _PLAIN_SPIKE_MODEL = {"intercept": 9.0, "move_5": 1.0, "move_20": 1.0, "move_all_time": 1.0}
@@ -44,7 +47,8 @@ _MODEL = TableSpec("term string, weight double", keys=("term",))
 
 def train_volume_model(prices: DataFrame, model_path: str, cutoff: date = LIVE_FROM) -> None:
     """Regress log volume on its means over the last bars, all relative to the mean of the last twenty."""
-    examples = _volume_features(_before(prices, cutoff)).withColumn("label", F.log("volume") - F.col("usual"))
+    label = (F.log("volume") - F.col("usual")).alias("label")
+    examples = _volume_features(_before(prices, cutoff)).select(label, *_terms(_PLAIN_VOLUME_MODEL))
     weights = _fit(LinearRegression(solver="normal", regParam=_RIDGE), examples, _PLAIN_VOLUME_MODEL)
     save_model(prices.sparkSession, model_path, weights)
 
@@ -53,13 +57,19 @@ def forecast_volumes(prices: DataFrame, model_path: str, since: date = LIVE_FROM
     """The predicted and the actual volume of the bars from `since` on."""
     log_volume = F.col("usual") + _linear(load_model(prices.sparkSession, model_path))
     predicted = F.exp(clamp(log_volume, 0.0, _LARGEST_LOG_VOLUME)).alias("predicted_volume")
-    return _volume_features(prices).where(F.col("trade_date") >= since).select(*BAR_KEY, "volume", "prev_volume", predicted)
+    bars = _volume_features(prices).where(F.col("trade_date") >= since)
+    return bars.select(*BAR_KEY, "volume", "prev_volume", predicted)
 
 
 def train_spike_model(prices: DataFrame, model_path: str, cutoff: date = LIVE_FROM) -> None:
-    """Fit a logistic regression of moves of five percent or more on the recent and long-run size of daily moves."""
-    examples = _move_features(_before(prices, cutoff)).withColumn("label", _is_spike().cast("double"))
-    save_model(prices.sparkSession, model_path, _fit(LogisticRegression(regParam=_RIDGE), examples, _PLAIN_SPIKE_MODEL))
+    """Fit a logistic regression of moves of five percent or more on the recent and long-run size of daily moves.
+
+    The history is read once, into counts on a grid of bounded size, and the fit iterates over those alone.
+    """
+    cell = [(F.rint(F.col(term) / _GRID_STEP) * _GRID_STEP).alias(term) for term in _terms(_PLAIN_SPIKE_MODEL)]
+    examples = _move_features(_before(prices, cutoff)).groupBy(_is_spike().cast("double").alias("label"), *cell).count()
+    logistic = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=_RIDGE, tol=1e-3)
+    save_model(prices.sparkSession, model_path, _fit(logistic, examples, _PLAIN_SPIKE_MODEL))
 
 
 def forecast_spike_risk(prices: DataFrame, model_path: str, since: date = LIVE_FROM) -> DataFrame:
@@ -90,7 +100,8 @@ def forecast_close_bands(prices: DataFrame, model_path: str, since: date = LIVE_
         (F.col("prev_adj_close") * F.exp(multiples[edge] * _expected_move())).alias(f"band_{edge}")
         for edge in ("low", "high")
     ]
-    return _move_features(prices).where(F.col("trade_date") >= since).select(*BAR_KEY, "adj_close", "prev_adj_close", *edges)
+    bars = _move_features(prices).where(F.col("trade_date") >= since)
+    return bars.select(*BAR_KEY, "adj_close", "prev_adj_close", *edges)
 
 
 def save_model(spark: SparkSession, path: str, weights: Weights) -> None:
@@ -155,15 +166,18 @@ def _expected_move() -> Column:
     return (F.exp("move_5") + F.exp("move_20") + F.exp("move_all_time")) / 3
 
 
+def _terms(weights: Weights) -> list[str]:
+    return sorted(term for term in weights if term != "intercept")
+
+
 def _linear(weights: Weights) -> Column:
-    terms = [weight * F.col(term) for term, weight in sorted(weights.items()) if term != "intercept"]
-    return sum(terms, F.lit(weights["intercept"]))
+    return sum((weights[term] * F.col(term) for term in _terms(weights)), F.lit(weights["intercept"]))
 
 
-def _fit(estimator: LinearRegression | LogisticRegression, examples: DataFrame, plain_model: Weights) -> Weights:
+def _fit(estimator: Estimator, examples: DataFrame, plain_model: Weights) -> Weights:
     """Fit weights for the terms of `plain_model`, which is returned if the labels leave nothing to learn."""
-    terms = [term for term in plain_model if term != "intercept"]
-    examples = examples.select("label", *terms).persist()
+    terms = _terms(plain_model)
+    examples.persist()
     try:
         if not examples.agg(varies("label")).first()[0]:
             return plain_model

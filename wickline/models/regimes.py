@@ -1,15 +1,16 @@
-"""Dividing the market's history into lasting calm and turbulent regimes."""
+"""Dividing the market's history into lasting calm and turbulent regimes.
 
-from pyspark.sql import DataFrame, SparkSession, Window
+The bars are first reduced to one row per calendar day, and only that series is sorted in one task.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wickline.catalog import query
 from wickline.functions.numbers import clamp
 from wickline.operators.bars import daily_returns
-from wickline.operators.clustering import with_cluster_no
 from wickline.operators.runs import changes, so_far, with_run_no
 from wickline.sources.tables import DAILY_PRICES
-from wickline.storage.scratch import materialise
 
 # Returns beyond this are cut off, so that one misprinted price cannot make a day turbulent.
 _LARGEST_RETURN = 0.15
@@ -45,42 +46,67 @@ def measure_stress(prices: DataFrame) -> DataFrame:
 def find_regimes(prices: DataFrame, smoothing_days: int = 9, min_days: int = 10) -> DataFrame:
     """Every market day with its stress, its `regime` ('calm' or 'turbulent'), and that regime's number and extent.
 
-    Two clusters are learned from the smoothed stress, and the one with the larger moves is the turbulent one. A
-    spell shorter than `min_days` does not end the regime around it. Smoothing looks both ways, so this describes
-    the past and is no trading signal. The windows here sort one row per calendar day.
+    The level of stress that separates the two is learned from the data. A spell shorter than `min_days` does not end
+    the regime around it. Smoothing looks both ways, so this describes the past and is no trading signal.
     """
-    in_order = Window.orderBy("trade_date")
-    around = in_order.rowsBetween(-(smoothing_days // 2), smoothing_days // 2)
+    around = _by_date().rowsBetween(-(smoothing_days // 2), smoothing_days // 2)
     smoothed = {"moves": F.avg("move_ratio").over(around), "volumes": F.avg("volume_ratio").over(around)}
-    days = materialise(measure_stress(prices).withColumns(smoothed), "market-stress")
-    clustered = with_cluster_no(days, [F.col(name) for name in smoothed], clusters=2)
-
-    cluster_moves = F.avg("moves").over(Window.partitionBy("cluster_no"))
-    all_days = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    mood = F.when(F.col("level") > F.min("level").over(all_days), "turbulent").otherwise("calm")
-    spells = with_run_no(
-        clustered.withColumn("level", cluster_moves).withColumn("mood", mood), in_order, changes(F.col("mood"), in_order)
-    )
-    lasting = spells.withColumn("mood", F.when(F.count("*").over(Window.partitionBy("run_no")) >= min_days, F.col("mood")))
-    regime = F.coalesce(
-        F.last("mood", ignorenulls=True).over(so_far(in_order)),
-        F.first("mood", ignorenulls=True).over(all_days),
-        F.lit("calm"),
-    )
-    regimes = with_run_no(lasting.withColumn("regime", regime), in_order, changes(F.col("regime"), in_order), "regime_no")
+    stress = (_standardised("moves") + _standardised("volumes")) / 2
+    days = measure_stress(prices).withColumns(smoothed).withColumn("stress", stress)
+    lasting = _with_lasting_regime(_with_mood(days), min_days)
+
     same_regime = Window.partitionBy("regime_no")
-    return regimes.select(
+    return with_run_no(lasting, _by_date(), changes(F.col("regime"), _by_date()), "regime_no").select(
         "trade_date",
         "regime",
         F.col("regime_no").cast("int"),
         F.min("trade_date").over(same_regime).alias("regime_start"),
         F.max("trade_date").over(same_regime).alias("regime_end"),
+        "stress",
         "mean_return",
         "move_ratio",
         "volume_ratio",
     )
 
 
+def _with_mood(days: DataFrame) -> DataFrame:
+    """Split the days into two clusters by stress, at the level that leaves the least variance within them.
+
+    In one dimension every cut can be scored from a running sum, so this is the exact optimum of 2-means (Otsu, 1979).
+    """
+    by_stress = Window.orderBy("stress")
+    calmer = F.count("*").over(by_stress)
+    separation = F.try_divide(F.sum("stress").over(by_stress) ** 2, calmer * (F.count("*").over(_all_days()) - calmer))
+    is_turbulent = F.col("stress") > F.max_by("stress", "separation").over(_all_days())
+    mood = F.when(is_turbulent, "turbulent").otherwise("calm")
+    return days.withColumn("separation", separation).withColumn("mood", mood)
+
+
+def _with_lasting_regime(days: DataFrame, min_days: int) -> DataFrame:
+    """Give each day the mood of the latest spell that lasted, or of the first one if there has been none yet."""
+    spells = with_run_no(days, _by_date(), changes(F.col("mood"), _by_date()))
+    has_lasted = F.count("*").over(Window.partitionBy("run_no")) >= min_days
+    regime = F.coalesce(
+        F.last("mood", ignorenulls=True).over(so_far(_by_date())),
+        F.first("mood", ignorenulls=True).over(_all_days()),
+        F.lit("calm"),
+    )
+    return spells.withColumn("mood", F.when(has_lasted, F.col("mood"))).withColumn("regime", regime)
+
+
+def _standardised(name: str) -> Column:
+    centred = F.col(name) - F.avg(name).over(_all_days())
+    return F.coalesce(F.try_divide(centred, F.stddev_pop(name).over(_all_days())), F.lit(0.0))
+
+
+def _by_date() -> WindowSpec:
+    return Window.orderBy("trade_date")
+
+
+def _all_days() -> WindowSpec:
+    return _by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 @query
 def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calm or turbulent regime of every market day, learned from returns and volumes across sectors."""

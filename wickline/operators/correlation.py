@@ -6,6 +6,7 @@ caller picks leave the task. So a group of any size spreads over the cluster, an
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,17 @@ TILE_MEMBERS = 1000
 # Where the variance over the shared days is less than this part of the raw sum of squares, too many digits cancel.
 _WELL_CONDITIONED = 1e-4
 
-# Takes a matrix of correlations, NaN where there is none, and returns which to keep. Both axes are in name order.
-Picker = Callable[[np.ndarray], np.ndarray]
+
+class TilePair(NamedTuple):
+    """Matrices of one tile's members by another's, both in name order. Correlations are NaN where there is none."""
+
+    correlations: np.ndarray
+    share_enough_days: np.ndarray
+    is_one_tile: bool
+
+
+# Returns a matrix that tells which pairs to keep.
+Picker = Callable[[TilePair], np.ndarray]
 
 
 def correlate_within(
@@ -59,8 +69,8 @@ def correlate_within(
         with_itself = rows["low"][0] == rows["high"][0]
         if with_itself:
             np.fill_diagonal(eligible, False)
-        picked = eligible & pick(np.where(eligible, correlations, np.nan))
-        i, j = np.nonzero(np.triu(picked | picked.T) if with_itself else picked)
+        picked = pick(TilePair(np.where(eligible, correlations, np.nan), eligible, with_itself))
+        i, j = np.nonzero(np.triu(picked | picked.T, 1) if with_itself else picked)
         ones, others = left["member"].take(i), right["member"].take(j)
         return pa.table(
             {
@@ -78,7 +88,7 @@ def correlate_within(
 
 
 def pairwise_pearson(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each row of `left` and of `right`, the number of columns in which neither is NaN and the correlation there."""
+    """For each row of `left` and of `right`, the number of columns that both have and the correlation over those."""
     (x, has_x), (y, has_y) = _centred(left), _centred(right)
     shared = has_x @ has_y.T
     sum_x, sum_y = x @ has_y.T, has_x @ y.T
@@ -92,9 +102,9 @@ def pairwise_pearson(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, n
     return shared, np.where(shared > 1, np.clip(correlations, -1, 1), np.nan)
 
 
-def every_pair(correlations: np.ndarray) -> np.ndarray:
+def every_pair(tiles: TilePair) -> np.ndarray:
     """Picker for groups that are small by nature, whose whole matrix is the result."""
-    return np.ones(correlations.shape, bool)
+    return tiles.share_enough_days
 
 
 def best_of_each(count: int, decimals: int) -> Picker:
@@ -105,33 +115,45 @@ def best_of_each(count: int, decimals: int) -> Picker:
         np.put_along_axis(picked, np.argsort(-scores, axis=1, kind="stable")[:, :count], True, axis=1)
         return picked
 
-    def pick(correlations: np.ndarray) -> np.ndarray:
-        scores = np.round(correlations, decimals)
+    def pick(tiles: TilePair) -> np.ndarray:
+        scores = np.round(tiles.correlations, decimals)
         return (best_per_row(scores) | best_per_row(scores.T).T) & ~np.isnan(scores)
 
     return pick
 
 
-def spanning_links(threshold: float) -> Picker:
-    """Picker of just enough correlations of at least `threshold` to connect whatever all of them connect."""
-
-    def pick(correlations: np.ndarray) -> np.ndarray:
-        strong, picked = correlations >= threshold, np.zeros(correlations.shape, bool)
-        links, kept = (strong, strong.T), (picked, picked.T)
-        reached = [np.zeros(size, bool) for size in strong.shape]
-        for root in range(len(strong)):
-            reached[0][root] = True
-            frontier = [(0, root)]
-            while frontier:
-                side, node = frontier.pop()
-                fresh = np.flatnonzero(links[side][node] & ~reached[1 - side])
-                kept[side][node, fresh] = reached[1 - side][fresh] = True
-                frontier += [(1 - side, neighbour) for neighbour in fresh]
+def connecting_stars(threshold: float) -> Picker:
+    """Picker of pairs that connect exactly what the correlations of at least `threshold` connect.
+
+    Each member is paired with the first member of the other tile that it reaches, directly or through others. That
+    is one pair per member however many correlations are strong, and it leaves no long chains.
+    """
+
+    def pick(tiles: TilePair) -> np.ndarray:
+        strong = tiles.correlations >= threshold
+        if tiles.is_one_tile:
+            np.fill_diagonal(strong, True)
+        picked = np.zeros(strong.shape, bool)
+        for first_row in np.flatnonzero(strong.any(axis=1)):
+            if not picked[first_row].any():
+                rows, columns = _reached_from(first_row, strong)
+                picked[first_row, columns] = picked[rows, columns.argmax()] = True
         return picked
 
     return pick
 
 
+def _reached_from(row: int, links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows and which columns are connected with a row."""
+    rows, columns = np.zeros(links.shape[0], bool), np.zeros(links.shape[1], bool)
+    new_rows = np.arange(len(rows)) == row
+    while new_rows.any():
+        new_columns = links[new_rows].any(axis=0) & ~columns
+        rows, columns = rows | new_rows, columns | new_columns
+        new_rows = links[:, new_columns].any(axis=1) & ~rows
+    return rows, columns
+
+
 def _centred(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rows less their median, which leaves a constant row exactly zero, with 0 for NaN; and where values are."""
     present = ~np.isnan(matrix)

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.operators.matrices import as_matrix, ship_with_tasks
@@ -94,14 +94,15 @@ def _in_shards(placed: DataFrame, shard_vectors: int) -> DataFrame:
     )
     busy = F.broadcast(grid.where((F.col("query_shards") > 0) & (F.col("vector_shards") > 0)))
 
-    def by_side(for_queries: str, for_vectors: str):
+    def by_side(for_queries: str, for_vectors: str) -> Column:
         return F.when(is_query, F.col(for_queries)).otherwise(F.col(for_vectors))
 
     return (
         placed.join(busy, "cell")
         .withColumn("own", F.pmod(F.xxhash64("owner", "item"), by_side("query_shards", "vector_shards")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), by_side("vector_shards", "query_shards") - 1)))
-        .select(*placed.columns, by_side("own", "other").alias("query_shard"), by_side("other", "own").alias("vector_shard"))
+        .withColumns({"query_shard": by_side("own", "other"), "vector_shard": by_side("other", "own")})
+        .select(*placed.columns, "query_shard", "vector_shard")
     )
 
 

@@ -31,9 +31,10 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
 def sliced(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Add SLICE, a number that never falls along `order` and cuts the rows into parts of similar size.
 
-    Range bounds come from a sample, so the result is stored: everything that reads it must see the same cut.
+    The cut comes from a sample. It holds when tasks are retried, but may differ between two uses of the result, so
+    whatever is read twice must be stored first.
     """
-    return materialise(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()), "slices")
+    return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
 def numbered(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
@@ -56,24 +57,32 @@ def numbered_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Col
     return overall.join(groups, list(keys)).withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")
 
 
-def with_max_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
-    """Add the greatest `value` among the earlier rows of the group; null for its first. The keys must be non-null.
+def with_running_max(rows: DataFrame, order: str, value: str, name: str) -> DataFrame:
+    """Add the greatest `value` among all rows up to and including the current one in `order`."""
+    stored = materialise(sliced(rows, [order]), "slices")
 
-    With a struct that starts with the order columns as `value`, this is the previous row.
+    # One row per shuffle partition, so this is safe to sort in one task and to broadcast.
+    earlier_slices = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = stored.groupBy(SLICE).agg(F.max(F.max(value)).over(earlier_slices).alias("_carried"))
+    in_slice = F.max(value).over(Window.partitionBy(SLICE).orderBy(order))
+    return stored.join(F.broadcast(carried), SLICE).select(*rows.columns, F.greatest(in_slice, "_carried").alias(name))
+
+
+def steps_where(rows: DataFrame, key: str, order: str, condition: Column) -> DataFrame:
+    """The rows that meet `condition`, with the row before them in their group as the struct `previous`.
+
+    `condition` may refer to `previous`. `order` must be unique and non-null within a group. Neighbours are first
+    compared within slices; only the matches and the rows on the slices' borders are shuffled again.
     """
-    stored = sliced(rows, [*keys, *order])
-    earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-    # Only the first group of a slice can have begun in an earlier one: at most one row per shuffle partition.
-    carried = (
-        stored.groupBy(*keys, SLICE)
-        .agg(F.max(value).alias("_carried"))
-        .withColumn("_carried", F.max("_carried").over(earlier_slices))
-        .where(F.col("_carried").isNotNull())
-    )
+    row = F.struct(*[name for name in rows.columns if name != key])
+    in_slice = Window.partitionBy(key, SLICE).orderBy(order)
+    is_inner = F.lag(order).over(in_slice).isNotNull() & F.lead(order).over(in_slice).isNotNull()
+    # The border rows of a group share the null slice, in which the last row of a slice meets the first of the next.
     return (
-        stored.withColumn(name, F.max(value).over(earlier_rows))
-        .join(F.broadcast(carried), [*keys, SLICE], "left")
-        .select(*rows.columns, F.greatest(name, "_carried").alias(name))
+        sliced(rows, [key, order])
+        .withColumns({"previous": F.lag(row).over(in_slice), SLICE: F.when(is_inner, F.col(SLICE))})
+        .where(F.col(SLICE).isNull() | condition)
+        .withColumn("previous", F.coalesce("previous", F.lag(row).over(in_slice)))
+        .where(condition)
+        .drop(SLICE)
     )

@@ -1,8 +1,10 @@
-"""Evaluating a costly expression once per row."""
+"""Parsing each row's text exactly once."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickline.functions.json_text import sealed_object, unsealed
+
 
 def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
     """Add a column that is computed exactly once per row.
@@ -11,3 +13,8 @@ def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
     condition on it. It cannot push them through a generator, here one of a single element.
     """
     return rows.withColumn(name, F.explode(F.array(parsed)))
+
+
+def with_json_object(rows: DataFrame, name: str, text: str, fields: str) -> DataFrame:
+    """Add the declared `fields` of a column of texts as a struct, which is null unless the text is one JSON object."""
+    return with_parsed(rows, name, sealed_object(text, fields)).withColumn(name, unsealed(name))

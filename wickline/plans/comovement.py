@@ -7,7 +7,7 @@ from wickline.catalog import query
 from wickline.defaults import MIN_RETURNS
 from wickline.operators.bars import adjusted_bars, daily_returns, return_series, with_returns
 from wickline.operators.components import component_roots
-from wickline.operators.correlation import TILE_MEMBERS, best_of_each, correlate_within, every_pair, spanning_links
+from wickline.operators.correlation import TILE_MEMBERS, best_of_each, connecting_stars, correlate_within, every_pair
 from wickline.operators.factor import leading_factor
 from wickline.operators.latest import last_non_null
 from wickline.operators.ordering import top_per_group
@@ -51,7 +51,7 @@ def group_by_comovement(
     A group is named after its first ticker, and a ticker without links is a group of one.
     """
     series = _industry_series(prices)
-    links = correlate_within(series, "industry", "ticker", min_days, spanning_links(threshold), tile_members)
+    links = correlate_within(series, "industry", "ticker", min_days, connecting_stars(threshold), tile_members)
     roots = component_roots(links.select("one", "other")).toDF("ticker", "root")
     followers = roots.groupBy(F.col("root").alias("group_ticker")).count()
     return (

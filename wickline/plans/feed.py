@@ -9,10 +9,11 @@ from wickline.catalog import query
 from wickline.defaults import LIVE_FROM, REFRESH_SECONDS
 from wickline.functions.dates import MICROS_PER_SECOND, iso_date, micros_between, millis_between, period_start, utc_day
 from wickline.functions.json_text import json_field_kinds, json_outline, utf8_text
-from wickline.operators.ordering import SLICE, sliced, with_max_before
-from wickline.operators.runs import changes, so_far, with_run_no
+from wickline.operators.ordering import SLICE, sliced, with_running_max
+from wickline.operators.runs import so_far, with_run_no
 from wickline.sources.messages import TICK_FIELDS
 from wickline.sources.tables import LIVE_TICKS, TICK_MESSAGES
+from wickline.storage.scratch import materialise
 
 
 def profile_fields(messages: DataFrame) -> DataFrame:
@@ -41,9 +42,9 @@ def measure_delays(ticks: DataFrame, very_late_ms: int = 60_000) -> DataFrame:
     The greatest max_delay_ms is the lateness that a watermark on this feed must allow.
     """
     distinct = ticks.groupBy("tick_id", "msg_ts").agg(F.count("*").alias("deliveries"))
-    delay = millis_between("msg_ts", F.greatest("msg_ts", "newest_ts"))
+    delay = millis_between("msg_ts", "newest_ts")
     return (
-        with_max_before(distinct, [], ["tick_id"], F.col("msg_ts"), "newest_ts")
+        with_running_max(distinct, "tick_id", "msg_ts", "newest_ts")
         .groupBy(period_start("msg_ts", 60).alias("minute_start"))
         .agg(
             F.count("*").alias("tick_count"),
@@ -83,26 +84,12 @@ def split_into_passes(ticks: DataFrame, live_from: date = LIVE_FROM) -> DataFram
 
     Passes are found within slices of the ticks and then joined across the slices' borders.
     """
-    order = ["msg_ts", "tick_id"]
     usable = (
-        ticks.select("ticker", *order, iso_date("trade_date").alias("day"))
+        ticks.select("ticker", "msg_ts", "tick_id", iso_date("trade_date").alias("day"))
         .where(F.col("ticker").isNotNull() & (F.col("day") >= live_from))
         .distinct()
     )
-    in_slice = Window.partitionBy("ticker", SLICE).orderBy(*order)
-    marked = sliced(usable, ["ticker", *order]).withColumn("is_new_day", changes(F.col("day"), in_slice))
-    pieces = (
-        with_run_no(marked, in_slice, F.col("day") < F.lag("day").over(in_slice))
-        .groupBy("ticker", SLICE, "run_no")
-        .agg(
-            F.min("msg_ts").alias("start_ts"),
-            F.max("msg_ts").alias("end_ts"),
-            F.min("day").alias("first_date"),
-            F.max("day").alias("last_date"),
-            F.count_if("is_new_day").alias("day_count"),
-            F.count("*").alias("tick_count"),
-        )
-    )
+    pieces = materialise(_passes_within_slices(usable), "pass-pieces")
     days_counted_twice = F.count_if((F.col("run_no") == 1) & F.col("continues_day"))
     return (
         pieces.join(_slice_borders(pieces), ["ticker", SLICE])
@@ -118,6 +105,23 @@ def split_into_passes(ticks: DataFrame, live_from: date = LIVE_FROM) -> DataFram
     )
 
 
+def _passes_within_slices(ticks: DataFrame) -> DataFrame:
+    in_slice = Window.partitionBy("ticker", SLICE).orderBy("msg_ts", "tick_id")
+    marked = sliced(ticks, ["ticker", "msg_ts", "tick_id"]).withColumn("day_before", F.lag("day").over(in_slice))
+    return (
+        with_run_no(marked, in_slice, F.col("day") < F.col("day_before"))
+        .groupBy("ticker", SLICE, "run_no")
+        .agg(
+            F.min("msg_ts").alias("start_ts"),
+            F.max("msg_ts").alias("end_ts"),
+            F.min("day").alias("first_date"),
+            F.max("day").alias("last_date"),
+            F.count_if(~F.col("day").eqNullSafe(F.col("day_before"))).alias("day_count"),
+            F.count("*").alias("tick_count"),
+        )
+    )
+
+
 def _slice_borders(pieces: DataFrame) -> DataFrame:
     """Per ticker and slice, the passes that ended before it and whether it starts in the middle of a trade date."""
     slices = pieces.groupBy("ticker", SLICE).agg(

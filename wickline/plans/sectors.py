@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wickline.catalog import query
 from wickline.defaults import STUDY_YEARS
+from wickline.functions.columns import first_that_applies
 from wickline.functions.dates import utc_day, within_years
 from wickline.functions.labels import in_billions
 from wickline.functions.numbers import finite, is_finite, sum_or_zero
@@ -75,6 +76,7 @@ def count_days_on_top(days: DataFrame) -> DataFrame:
 
 def rank_price_and_volume(days: DataFrame) -> DataFrame:
     """Each sector's rank by mean price and by volume. A positive rank_gap marks a dear but thinly traded sector."""
+    # One row per sector is all that these windows sort.
     ranks = {
         "price_rank": F.rank().over(Window.orderBy(_compared_price().desc_nulls_last())),
         "volume_rank": F.rank().over(Window.orderBy(F.desc("total_volume"))),
@@ -151,9 +153,9 @@ def roll_up_industries(prices: DataFrame) -> DataFrame:
         )
     )
     levels = ["trade_year", "sector", "industry"]
-    grain = F.when(F.grouping("sector") == 1, "market").when(F.grouping("industry") == 1, "sector").otherwise("industry")
+    coarser_grains = {"market": F.grouping("sector") == 1, "sector": F.grouping("industry") == 1}
     totals = listings.groupingSets([levels[:1], levels[:2], levels], *levels).agg(
-        grain.alias("grain"),
+        first_that_applies(coarser_grains, otherwise="industry").alias("grain"),
         F.sum("rows").alias("row_count"),
         F.count_distinct("ticker").alias("ticker_count"),
         F.try_divide(F.sum("close_sum"), F.sum("closes")).alias("avg_close_price"),

@@ -21,9 +21,8 @@ def find_spikes(prices: DataFrame, percent: float = SPIKE_PERCENT) -> DataFrame:
     """The bars whose quoted close is at least `percent` above or below the previous bar's. Splits show too."""
     return (
         close_bars(prices)
-        .select(
-            *BAR_KEY, previous("trade_date").alias("prev_date"), previous("close_price").alias("prev_close"), "close_price"
-        )
+        .withColumns({"prev_date": previous("trade_date"), "prev_close": previous("close_price")})
+        .select(*BAR_KEY, "prev_date", "prev_close", "close_price")
         .withColumn("pct_change", percent_change("prev_close", "close_price"))
         .where(F.abs("pct_change") >= percent)
         .withColumn("kind", move_kind("pct_change"))

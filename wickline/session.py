@@ -14,6 +14,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Recording the Python call site of every column expression would take longer than planning a micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds jars to its session. Without a class loader for each, streams share the code compiled so far.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

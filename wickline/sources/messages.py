@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.candles import any_price, is_bad_candle
+from wickline.functions.candles import CANDLE_COLUMNS, any_price, is_bad_candle
 from wickline.functions.columns import first_that_applies, is_unnamed
 from wickline.functions.dates import iso_date, utc_day
-from wickline.functions.json_text import json_integer, json_object, to_json_object, utf8_text
+from wickline.functions.json_text import json_integer, to_json_object, utf8_text
 from wickline.functions.numbers import finite
-from wickline.operators.parsing import with_parsed
+from wickline.operators.parsing import with_json_object
 from wickline.sources.price_csv import PRICE_FILE_FIELDS
 
 # The candlestick schema: the fields of a message that the stream keeps. Volume is read as a double, because Spark
@@ -47,7 +47,7 @@ def with_tick_fields(rows: DataFrame, text: str) -> DataFrame:
         **{PRICE_FILE_FIELDS[field]: finite(tick[field]) for field in _PRICES},
         "volume": json_integer(text, "Volume", tick["Volume"]),
     }
-    return with_parsed(rows, "tick", json_object(text, schema)).withColumns(columns).drop("tick")
+    return with_json_object(rows, "tick", text, schema).withColumns(columns).drop("tick")
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -55,6 +55,12 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     return with_tick_fields(messages.withColumn("text", utf8_text("payload")), "text").drop("text")
 
 
+def ticks_from_messages(messages: DataFrame) -> DataFrame:
+    """Messages as the parsed, unchecked ticks that the live jobs take, in a batch or a stream."""
+    tick_id = F.col("msg_id").alias("tick_id")
+    return parse_messages(messages).select(tick_id, "msg_ts", "trade_date", "ticker", *CANDLE_COLUMNS)
+
+
 def rejection_reason() -> Column:
     """Why a parsed message is no valid candlestick; null if it is one."""
     return first_that_applies(

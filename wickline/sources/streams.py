@@ -16,6 +16,9 @@ from wickline.storage.scratch import scratch_folder
 BATCH_BYTES_PER_CORE = 128 * 1024**2
 _MAX_TOPIC_PARTITIONS = 1 << 16
 
+# The header of a Kafka record that carries its place in the feed.
+ID_HEADER = "msg_id"
+
 StartAt = Literal["earliest", "latest"]
 
 
@@ -73,7 +76,7 @@ def stream_messages(spark: SparkSession, source: Topic | str, checkpoint: str, s
         raise ValueError(f"start_at must be 'earliest' or 'latest', not {start_at!r}")
     if isinstance(source, Topic):
         options = {"kafka.bootstrap.servers": source.servers, "subscribe": source.name, "startingOffsets": start_at}
-        return messages_from_records(spark.readStream.format("kafka").options(**options).load())
+        return messages_from_records(spark.readStream.format("kafka").options(includeHeaders=True, **options).load())
 
     files, first_start = Files(spark), f"{checkpoint}/first-start"
     if start_at == "latest" and not files.exists(checkpoint):
@@ -85,9 +88,15 @@ def stream_messages(spark: SparkSession, source: Topic | str, checkpoint: str, s
 
 
 def messages_from_records(records: DataFrame) -> DataFrame:
-    """Kafka records as messages. Ids are unique and rise within a partition, hence within a ticker."""
+    """Kafka records as messages.
+
+    The id is the one that the publisher put into the header. For other senders it is made of offset and partition,
+    so it is unique and rises within a partition.
+    """
+    header = F.get(F.filter("headers", lambda header: header["key"] == ID_HEADER), 0)
+    position = F.col("offset") * _MAX_TOPIC_PARTITIONS + F.col("partition")
     return records.select(
-        (F.col("offset") * _MAX_TOPIC_PARTITIONS + F.col("partition")).alias("msg_id"),
+        F.coalesce(header["value"].cast("string").try_cast("bigint"), position).alias("msg_id"),
         F.col("timestamp").alias("msg_ts"),
         F.col("value").alias("payload"),
     )

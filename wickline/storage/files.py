@@ -82,6 +82,8 @@ class OwnFolder:
                 list(pool.map(remove, some))
 
     def remove(self) -> None:
+        """Remove the folder with all that it holds."""
+        self._system.cancelDeleteOnExit(self._location)
         self._system.delete(self._location, True)
 
     def remove_at_exit(self) -> None:

@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.storage.files import Files, OwnFolder
 
+_made_in_scope: ContextVar[list[OwnFolder]] = ContextVar("made_in_scope")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may do without one."""
@@ -21,12 +26,29 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """A new shared folder. Lazy results may read from it, so it stays until the application ends."""
+    """A new shared folder. Lazy results may read from it, so it stays until its scope or the application ends."""
     folder = OwnFolder(Files(spark), f"{shared_root(spark)}/wickline-{label}-{uuid.uuid4().hex}")
     folder.remove_at_exit()
+    _made_in_scope.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends, for applications that serve query after query.
+
+    Results must be collected or written inside the block.
+    """
+    folders: list[OwnFolder] = []
+    token = _made_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 def materialise(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into a scratch table and read that.
 

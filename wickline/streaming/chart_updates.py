@@ -25,7 +25,8 @@ _REFRESH_MICROS = REFRESH_SECONDS * MICROS_PER_SECOND
 # A row is either a request or a tick; time is in microseconds.
 _EVENTS = TableSpec("ticker string, time bigint, request_id bigint, tick_id bigint, close_price double")
 _UPDATES = TableSpec(
-    "request_id bigint, ticker string, update_count bigint, last_tick_id bigint, last_close double", keys=("request_id",)
+    "request_id bigint, ticker string, update_count bigint, last_tick_id bigint, last_close double",
+    keys=("request_id",),
 )
 
 

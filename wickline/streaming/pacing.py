@@ -1,19 +1,19 @@
 """Sending a schedule of messages at its own pace, over and over, to feed the live path from stored prices."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wickline.jobs.publish import send
+from wickline.jobs.publish import next_message_id, send
 from wickline.sources.streams import Topic
 from wickline.storage.table import TableSpec
 from wickline.streaming.runner import Trigger, start_commits
 
 EVERY_SECOND: Trigger = {"processingTime": "1 second"}
 
-_SCHEDULE = TableSpec("seq bigint, slot bigint, ticker string, payload string", sort_by=("seq",))
+_SCHEDULE = TableSpec("seq bigint, slot bigint, payload string, first_id bigint", sort_by=("seq",))
 
 
 def start_paced_feed(
@@ -22,20 +22,21 @@ def start_paced_feed(
     """Send one slot of `schedule` per trigger, and start over after the last.
 
     The schedule is stored under `output` on the first start, and a restart goes on with the next slot of that one.
-    The slot during which the job was stopped may be sent twice.
+    The slot during which the job was stopped may be sent twice, under the same ids and times.
     """
     spark = schedule.sparkSession
     table = _SCHEDULE.at(spark, output)
-    table.commit(schedule, 0)
+    table.commit(schedule.withColumn("first_id", F.lit(next_message_id(spark, target))), 0)
     stored = table.read()
-    messages, slots = stored.agg(F.count("*"), F.max("slot") + 1).first()
+    messages, slots, first_id = stored.agg(F.count("*"), F.max("slot") + 1, F.max("first_id")).first()
     if not messages:
         raise ValueError("the schedule holds no messages")
 
-    def send_slot(_: DataFrame, number: int) -> None:
+    def send_slot(beat: DataFrame, number: int) -> None:
         passes_done, slot = divmod(number - 1, slots)
-        pass_start = datetime.now(UTC) - timedelta(seconds=slot)
-        send(stored.where(F.col("slot") == slot), target, passes_done * messages, pass_start)
+        pass_start = datetime.fromtimestamp(beat.first()["now"] - slot, UTC)
+        send(stored.where(F.col("slot") == slot), target, first_id + passes_done * messages, pass_start)
 
-    clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return start_commits(clock, send_slot, output, trigger)
+    # In a stream, the current time is that of the micro-batch, which the checkpoint keeps for a repeat.
+    beats = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return start_commits(beats.select(F.unix_seconds(F.current_timestamp()).alias("now")), send_slot, output, trigger)

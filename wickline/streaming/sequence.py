@@ -10,7 +10,7 @@ from wickline.functions.candles import CANDLE_COLUMNS, finite_candle, move_kind
 from wickline.functions.dates import iso_date
 from wickline.functions.numbers import is_positive, percent_change
 from wickline.operators.latest import latest_per_key
-from wickline.operators.ordering import with_max_before
+from wickline.operators.ordering import steps_where
 from wickline.operators.pruning import days_in, on_days
 from wickline.sources.streams import streams_in_order
 from wickline.sources.tables import CANDLE_FIELDS, LIVE_TICKS
@@ -22,7 +22,11 @@ _ALERTS = TableSpec(
     "tick_id bigint, ticker string, msg_ts timestamp_ltz, prev_tick_id bigint, prev_close double, "
     "close_price double, pct_change double, kind string"
 )
-_LAST_TICKS = TableSpec("ticker string, tick_id bigint, day date, close_price double", keys=("ticker",), order=("tick_id",))
+_LAST_TICKS = TableSpec(
+    "ticker string, tick_id bigint, msg_ts timestamp_ltz, day date, close_price double",
+    keys=("ticker",),
+    order=("tick_id",),
+)
 
 _CONTENT = ("ticker", "trade_date", *CANDLE_COLUMNS)
 _FIRST_OCCURRENCES = TableSpec(
@@ -36,16 +40,23 @@ def find_tick_spikes(ticks: DataFrame, last_ticks: DataFrame, percent: float) ->
 
     A tick that is dated before its predecessor is the feed starting over and no move, so it raises none.
     """
-    both = ticks.distinct().withColumn("is_new", F.lit(True)).unionByName(last_ticks, allowMissingColumns=True)
-    tick = F.struct("tick_id", "day", "close_price")
-    # The stored tick sorts first, so a redelivered one finds a predecessor that is not older than itself.
-    compared = with_max_before(both, ["ticker"], ["is_new", "tick_id"], tick, "previous")
+    change = percent_change("previous.close_price", "close_price")
+    is_spike = (F.col("day") >= F.col("previous.day")) & (F.abs(change) >= percent)
+    seen = last_ticks.select(F.col("ticker").alias("seen_ticker"), F.col("tick_id").alias("seen_up_to"))
+    is_redelivered = (F.col("ticker") == F.col("seen_ticker")) & (F.col("tick_id") <= F.col("seen_up_to"))
     return (
-        compared.where((F.col("tick_id") > F.col("previous.tick_id")) & (F.col("day") >= F.col("previous.day")))
-        .withColumns({"prev_tick_id": F.col("previous.tick_id"), "prev_close": F.col("previous.close_price")})
-        .withColumn("pct_change", percent_change("prev_close", "close_price"))
-        .where(F.abs("pct_change") >= percent)
-        .withColumn("kind", move_kind("pct_change"))
+        steps_where(ticks.unionByName(last_ticks).distinct(), "ticker", "tick_id", is_spike)
+        .join(seen, is_redelivered, "left_anti")
+        .select(
+            "tick_id",
+            "ticker",
+            "msg_ts",
+            F.col("previous.tick_id").alias("prev_tick_id"),
+            F.col("previous.close_price").alias("prev_close"),
+            "close_price",
+            change.alias("pct_change"),
+            move_kind(change).alias("kind"),
+        )
     )
 
 
@@ -91,7 +102,8 @@ def start_replay_filter(ticks: DataFrame, output: str, trigger: Trigger = EVERY_
             F.min("tick_id").alias("tick_id"), F.min_by("msg_ts", "tick_id").alias("msg_ts")
         )
         known = passed_on.read().where(on_days("day", days_in(batch, "day")))
-        passed_on.commit(firsts.join(known, [firsts[name].eqNullSafe(known[name]) for name in _CONTENT], "left_anti"), number)
+        same_content = [firsts[name].eqNullSafe(known[name]) for name in _CONTENT]
+        passed_on.commit(firsts.join(known, same_content, "left_anti"), number)
 
     return start_commits(usable, pass_on, output, trigger)
 

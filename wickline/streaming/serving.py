@@ -25,7 +25,10 @@ from wickline.streaming.runner import EVERY_REFRESH, UNTIL_CAUGHT_UP, Trigger, s
 
 # Rows from history have no tick_id, so any tick replaces them.
 SERVED_SERIES = TableSpec(
-    f"ticker string, trade_date date, {CANDLE_FIELDS}, tick_id bigint", keys=BAR_KEY, order=("tick_id",), sort_by=BAR_KEY
+    f"ticker string, trade_date date, {CANDLE_FIELDS}, tick_id bigint",
+    keys=BAR_KEY,
+    order=("tick_id",),
+    sort_by=BAR_KEY,
 )
 LATEST_QUOTES = TableSpec(
     "ticker string, tick_id bigint, msg_ts timestamp_ltz, trade_date string, close_price double, pct_change double",
@@ -39,7 +42,8 @@ def start_series_refresh(
 ) -> StreamingQuery:
     """Load the history before `cutoff` on the first start, then upsert live ticks of any date at every refresh."""
     series = SERVED_SERIES.at(ticks.sparkSession, output)
-    series.commit(latest_per_key(history_candles(prices, cutoff), BAR_KEY, ["row_id"]).withColumn("tick_id", F.lit(None)), 0)
+    history = latest_per_key(history_candles(prices, cutoff), BAR_KEY, ["row_id"])
+    series.commit(history.withColumn("tick_id", F.lit(None)), 0)
     return _keep_latest(tick_candles(ticks), BAR_KEY, series, output, trigger)
 
 

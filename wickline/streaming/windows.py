@@ -197,7 +197,9 @@ def _tick_count() -> Column:
     return F.count("*").alias("tick_count")
 
 
-def _keep_windows(windows: DataFrame, start_name: str, spec: TableSpec, output: str, trigger: Trigger) -> StreamingQuery:
+def _keep_windows(
+    windows: DataFrame, start_name: str, spec: TableSpec, output: str, trigger: Trigger
+) -> StreamingQuery:
     table = spec.at(windows.sparkSession, output)
     return start_stateful_commits(windows.withColumn(start_name, F.col("window.start")), table.commit, output, trigger)
 
