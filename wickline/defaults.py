@@ -1,4 +1,4 @@
-"""Business defaults that several jobs share. Each can be overridden by an argument where it is used."""
+"""Business rules and defaults that several jobs share."""
 
 from datetime import date
 
@@ -24,6 +24,9 @@ PREFERRED_TICKER = "AAPL"
 # A move of at least this many percent against the previous price is a spike or a crash.
 SPIKE_PERCENT = 10.0
 
+# A day-to-day ratio of adj_close/close outside these bounds is taken for a split.
+SPLIT_RATIOS = (0.8, 1.2)
+
 # Statistics of returns need at least this many of them.
 MIN_RETURNS = 60
 TRADING_DAYS_PER_YEAR = 252

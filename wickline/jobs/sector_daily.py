@@ -92,7 +92,7 @@ def rebuild_years(prices: DataFrame, table_path: str, years: tuple[int, int] = S
 
 def read_year_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The sector-days that `rebuild_years` has stored."""
-    return read_parquet(spark, table_path, f"{_YEAR_SCHEMA}, trade_year int").drop("trade_year")
+    return read_parquet(spark, table_path, _YEAR_SCHEMA)
 
 
 def _with_headings(days: DataFrame) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wickline.catalog import query
-from wickline.defaults import LIVE_FROM
+from wickline.defaults import LIVE_FROM, SPLIT_RATIOS
 from wickline.functions.candles import PRICE_COLUMNS
 from wickline.functions.numbers import floor_divide, is_positive, positive, sum_or_zero
 from wickline.operators.bars import BAR_KEY, by_day, close_bars, history_candles, live_over_history, market_days
+from wickline.operators.runs import so_far
 from wickline.sources.landed import LANDING_ORDER, landed_ticks, placeable
 from wickline.sources.tables import DAILY_PRICES, LANDED_LINES
 
@@ -97,6 +98,30 @@ def fill_forward(prices: DataFrame) -> DataFrame:
     return days.join(calendar, "day_no").select(*BAR_KEY, "close_price", "price_date", is_filled.alias("is_filled"))
 
 
+def adjust_candles(prices: DataFrame) -> DataFrame:
+    """Candles on the scale of the adjusted close, so that a chart shows no cliff at a split or a dividend.
+
+    `later_splits` is the number of today's shares that one share of that day has become, and `adjusted_volume` is
+    the volume in today's shares. Unusable prices are null.
+    """
+    newest_first = Window.partitionBy("ticker").orderBy(F.desc("trade_date"))
+    factor, step = F.col("adj_close") / F.col("close_price"), F.col("step")
+    split = F.when(~step.between(*SPLIT_RATIOS), step).otherwise(1.0)
+    scaled = [name for name in PRICE_COLUMNS if name != "close_price"]
+    return (
+        close_bars(prices.where(is_positive("adj_close")), *scaled, "adj_close", "volume")
+        .withColumn("step", F.try_divide(F.lag(factor).over(newest_first), factor))
+        .withColumn("later_splits", F.product(split).over(so_far(newest_first)))
+        .select(
+            *BAR_KEY,
+            *[(positive(name) * factor).alias(name) for name in scaled],
+            F.col("adj_close").alias("close_price"),
+            "later_splits",
+            (F.col("volume") * F.col("later_splits")).alias("adjusted_volume"),
+        )
+    )
+
+
 @query
 def hybrid_series(spark: SparkSession, data_dir: str, cutoff: date = LIVE_FROM, ticker: str | None = None) -> DataFrame:
     """One candlestick series per ticker, of history before the cut-off and landed live ticks."""
@@ -120,3 +145,9 @@ def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
 def forward_filled_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """An unbroken close line per ticker, with the last close carried over missing days."""
     return fill_forward(DAILY_PRICES.read(spark, data_dir))
+
+
+@query
+def split_adjusted_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every share's candles and volumes, adjusted for later splits and dividends."""
+    return adjust_candles(DAILY_PRICES.read(spark, data_dir))

@@ -46,6 +46,12 @@ def list_tickers(prices: DataFrame, preferred: str = PREFERRED_TICKER) -> DataFr
     return listings.select("ticker", "place", "first_date", "last_date", *ATTRIBUTES, is_default.alias("is_default"))
 
 
+def default_ticker(prices: DataFrame, preferred: str = PREFERRED_TICKER) -> str | None:
+    """The ticker whose chart opens first; None if there are no prices."""
+    choice = F.struct(F.col("ticker") != preferred, "trade_date", "ticker")
+    return dated_rows(prices).agg(F.min(choice)["ticker"]).first()[0]
+
+
 def version_attributes(prices: DataFrame) -> DataFrame:
     """One row per stretch in which a ticker kept its name, sector and industry; valid_to is exclusive.
 

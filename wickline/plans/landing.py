@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wickline.catalog import query
 from wickline.functions.columns import first_that_applies
 from wickline.sources.landed import OnBadLine, file_verdicts, landed_ticks, read_landed_lines
-from wickline.sources.lines import is_archive, list_file_names
+from wickline.sources.lines import is_parquet, list_file_names
 from wickline.sources.tables import DAILY_PRICES, LANDED_LINES
 from wickline.storage.scratch import materialise
 
@@ -19,7 +19,7 @@ def load_landing(spark: SparkSession, path: str, on_bad_line: OnBadLine = "skip_
 def audit_landing(spark: SparkSession, path: str) -> DataFrame:
     """The verdict on every file of a landing folder or its archive, with the dated lines that a skip loses."""
     lines = read_landed_lines(spark, path)
-    if not is_archive(path):
+    if not is_parquet(path):
         lines = lines.unionByName(list_file_names(spark, path), allowMissingColumns=True)
     lost_lines = F.when(F.col("status") == "corrupt", F.col("dated_lines")).otherwise(0)
     return file_verdicts(lines).withColumn("lost_lines", lost_lines)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.catalog import query
-from wickline.defaults import LIVE_YEARS
+from wickline.defaults import LIVE_YEARS, SPLIT_RATIOS
 from wickline.functions.candles import CANDLE_COLUMNS, any_price, finite_candle, is_bad_candle
 from wickline.functions.columns import first_that_applies, is_unnamed
 from wickline.functions.dates import days_of_years, utc_day, within_years
@@ -12,11 +12,10 @@ from wickline.functions.numbers import finite, is_positive, sum_or_zero
 from wickline.operators.bars import BAR_KEY, close_bars, daily_bars, dated_rows, market_days, previous, tick_candles
 from wickline.operators.latest import latest_per_key
 from wickline.sources.tables import DAILY_PRICES, LIVE_TICKS
+from wickline.storage.scratch import materialise
 
-# Bounds on the day-to-day ratio of adj_close/close. Within the first pair it is noise from prices kept to a few
-# decimals; outside the second it is a split.
+# Within these bounds, the day-to-day ratio of adj_close/close is noise from prices kept to a few decimals.
 NOISE_RATIOS = (0.998, 1.002)
-SPLIT_RATIOS = (0.8, 1.2)
 
 
 def count_defects(prices: DataFrame) -> DataFrame:
@@ -114,6 +113,28 @@ def reconcile(ticks: DataFrame, prices: DataFrame, years: tuple[int, int] = LIVE
     )
 
 
+def find_misspelled_tickers(prices: DataFrame, ticks: DataFrame) -> DataFrame:
+    """The tickers that differ only in case or padding from a more usual one, and the rows that they hold.
+
+    All analyses compare tickers as exact text, so these rows are missing from the share's own chart. The usual
+    spelling is the one with the most rows in the history, then in the feed, then the one that sorts first.
+    """
+    rows = prices.select("ticker", F.lit(False).alias("is_live")).union(ticks.select("ticker", F.lit(True)))
+    spellings = (
+        rows.where(~is_unnamed("ticker"))
+        .groupBy("ticker")
+        .agg(F.count_if(~F.col("is_live")).alias("history_rows"), F.count_if("is_live").alias("live_rows"))
+        .withColumn("symbol", F.upper(F.trim("ticker")))
+    )
+    spellings = materialise(spellings, "spellings")
+    most_usual = F.min(F.struct(-F.col("history_rows"), -F.col("live_rows"), "ticker"))["ticker"]
+    return (
+        spellings.join(spellings.groupBy("symbol").agg(most_usual.alias("usual_ticker")), "symbol")
+        .where(F.col("ticker") != F.col("usual_ticker"))
+        .select("ticker", "usual_ticker", "history_rows", "live_rows")
+    )
+
+
 @query
 def price_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The defects of the price history, counted by year and sector."""
@@ -136,3 +157,9 @@ def adjustment_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_live_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticker-days on which the final live tick and the price history disagree."""
     return reconcile(LIVE_TICKS.read(spark, data_dir), DAILY_PRICES.read(spark, data_dir))
+
+
+@query
+def misspelled_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The padded and wrongly cased tickers that keep rows away from a share's chart."""
+    return find_misspelled_tickers(DAILY_PRICES.read(spark, data_dir), LIVE_TICKS.read(spark, data_dir))

@@ -13,7 +13,7 @@ from wickline.sources.tables import Table, input_exists, no_rows, read_parquet
 _POSITION_BITS = 40
 
 
-def is_archive(path: str) -> bool:
+def is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
@@ -23,7 +23,7 @@ def read_lines(spark: SparkSession, path: str, layout: Table, across_files: bool
     In a folder, line_id rises within each file and from file to file in order of time and name. Without
     `across_files` it restarts in every file, and so does not depend on which other files are read.
     """
-    if is_archive(path):
+    if is_parquet(path):
         return read_parquet(spark, path, layout.schema)
     empty = no_rows(spark, layout.schema)
     if not input_exists(spark, path):
@@ -47,7 +47,7 @@ def read_lines(spark: SparkSession, path: str, layout: Table, across_files: bool
 
 def read_texts(spark: SparkSession, path: str) -> DataFrame:
     """Only line_text, for jobs to which order and file boundaries do not matter. This needs no shuffle."""
-    if is_archive(path) or not input_exists(spark, path):
+    if is_parquet(path) or not input_exists(spark, path):
         return read_parquet(spark, path, "line_text string")
     return spark.read.text(path).select(F.col("value").alias("line_text"))
 

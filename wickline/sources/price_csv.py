@@ -8,8 +8,8 @@ from wickline.functions.columns import first_that_applies
 from wickline.functions.dates import trade_instant
 from wickline.functions.numbers import decimal_number, whole_number
 from wickline.operators.parsing import with_parsed
-from wickline.sources.lines import read_lines
-from wickline.sources.tables import DAILY_PRICES, PRICE_LINES
+from wickline.sources.lines import is_parquet, read_lines
+from wickline.sources.tables import DAILY_PRICES, PRICE_LINES, read_parquet
 
 # The header of a price file, which also names the fields of a message, and the column that each field becomes.
 PRICE_FILE_FIELDS = {
@@ -59,6 +59,11 @@ def read_price_files(spark: SparkSession, path: str) -> DataFrame:
     return records.select(*StructType.fromDDL(DAILY_PRICES.schema).fieldNames())
 
 
+def read_prices(spark: SparkSession, path: str) -> DataFrame:
+    """The price history at a path: a typed table if the path ends in `.parquet`, else CSV files."""
+    return read_parquet(spark, path, DAILY_PRICES.schema) if is_parquet(path) else read_price_files(spark, path)
+
+
 def unpack_price_lines(lines: DataFrame, folder: str) -> None:
     """Write archived lines, unchanged, to a folder of CSV text files."""
     lines.select("line_text").write.text(folder)

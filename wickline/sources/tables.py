@@ -30,8 +30,12 @@ def input_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read Parquet under a declared schema; no rows if the path is missing."""
-    return spark.read.schema(schema).parquet(path) if input_exists(spark, path) else no_rows(spark, schema)
+    """Read exactly the columns of a declared schema, however the table is split; no rows if the path is missing."""
+    if not input_exists(spark, path):
+        return no_rows(spark, schema)
+    rows = spark.read.schema(schema).parquet(path)
+    undeclared = set(rows.columns) - set(StructType.fromDDL(schema).names)
+    return rows.drop(*undeclared) if undeclared else rows
 
 
 @dataclass(frozen=True)

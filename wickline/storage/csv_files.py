@@ -12,9 +12,9 @@ _WRITING = {**_DIALECT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhite
 _READING = {**_DIALECT, "multiLine": "true", "nullValue": "\0null\0"}
 
 
-def write_csv_folder(rows: DataFrame, path: str) -> None:
-    """Replace a folder of CSV files, each with a header."""
-    rows.write.mode("overwrite").options(**_WRITING).csv(path)
+def write_csv_folder(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write a folder of CSV files, each with a header."""
+    rows.write.mode(mode).options(**_WRITING).csv(path)
 
 
 def export_csv_file(rows: DataFrame, path: str, order_by: list[str]) -> None:

@@ -81,6 +81,12 @@ def start_validation(
     return start_commits(checked, commit, output, trigger)
 
 
+def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
+    """The messages set aside, with each payload as readable text."""
+    _, quarantine = validation_tables(spark, output)
+    return quarantine.read().withColumn("payload", F.make_valid_utf8(F.col("payload").cast("string")))
+
+
 def read_verdicts(spark: SparkSession, output: str) -> DataFrame:
     """Per validated message, whether it was accepted or the reason why not."""
     accepted, quarantine = validation_tables(spark, output)
