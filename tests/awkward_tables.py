@@ -23,7 +23,8 @@ HOT = "HOT"
 TICKERS = [HOT, "AAPL", "aapl", " AAPL", "", " ", "BRK.B", "Ａ", "\U0001f4c8", "FLAT", "TWIN1", "TWIN2", "É", "Z"]
 SECTORS = ["Tech", "tech", " Tech ", "", 'Media, "Live"', "null", "Two\nLines"]
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -5.25]
-ODD_DATES = [None, "", "2024-02-30", "2024-1-2", "2024-01-02 ", "2024-01-02T00:00", "unknown", "2023-12-29", "2027-01-04"]
+BAD_DATES = [None, "", "2024-02-30", "2024-1-2", "2024-01-02 ", "2024-01-02T00:00", "unknown"]
+ODD_DATES = [*BAD_DATES, "2023-12-29", "2027-01-04"]
 PRICES = ("open_price", "high_price", "low_price", "close_price")
 
 BROKEN_JSON = [
@@ -72,7 +73,8 @@ def _candle(chance: random.Random, close: float) -> dict:
     high = round(max(opening, close) + chance.choice([0, 0.1, 1]), 2)
     low = round(min(opening, close) - chance.choice([0, 0.2, 2, -3]), 2)
     prices = {name: _sometimes(chance, value, ODD_NUMBERS) for name, value in zip(PRICES, (opening, high, low, close))}
-    return {**prices, "volume": _sometimes(chance, chance.choice([100, 100, 200, 300, 10**6, 10**9]), [None, 0, -7], 0.1)}
+    volume = _sometimes(chance, chance.choice([100, 100, 200, 300, 10**6, 10**9]), [None, 0, -7], 0.1)
+    return {**prices, "volume": volume}
 
 
 def _prices(chance: random.Random) -> list[dict]:
@@ -127,7 +129,8 @@ def _price_lines(chance: random.Random) -> list[dict]:
         ]
         text = io.StringIO()
         record = _sometimes(chance, fields, [fields[:1], fields[:9], fields[:10], [*fields, ""], [*fields, "USD"]], 0.1)
-        csv.writer(text, lineterminator="", quoting=_sometimes(chance, csv.QUOTE_MINIMAL, [csv.QUOTE_ALL], 0.2)).writerow(record)
+        quoting = _sometimes(chance, csv.QUOTE_MINIMAL, [csv.QUOTE_ALL], 0.2)
+        csv.writer(text, lineterminator="", quoting=quoting).writerow(record)
         file_no = line_id // 100
         rows.append(
             {
@@ -189,7 +192,8 @@ def _landed_lines(chance: random.Random) -> list[dict]:
     files += [[_tick_json(chance) for _ in range(size)] for size in (1, 2, 3, 5, 8, 13, 21, 200)]
     rows = []
     for number, lines in enumerate(files):
-        name = _sometimes(chance, f"ticks-{number}.json", [f"{number}.json.tmp", f"{number}.JSON", f"../a b/{number}.json"], 0.2)
+        odd_names = [f"{number}.json.tmp", f"{number}.JSON", f"../a b/{number}.json"]
+        name = _sometimes(chance, f"ticks-{number}.json", odd_names, 0.2)
         written = chance.choice([0, 59.999999, 60, 120]) if len(lines) < 200 else 120
         for text in lines:
             written_ts = at(written - _sometimes(chance, 0, [1]))
@@ -198,6 +202,7 @@ def _landed_lines(chance: random.Random) -> list[dict]:
 
 
 def _requests(chance: random.Random) -> list[dict]:
+    odd_starts = [None, date(1900, 1, 1), date(1969, 12, 31), date(2030, 1, 1)]
     rows = []
     for request_id in range(400):
         start = date(2023, 12, 10) + timedelta(days=chance.randrange(30))
@@ -208,7 +213,7 @@ def _requests(chance: random.Random) -> list[dict]:
             "panel": chance.choice(["chart", "chart", "gainers", "sectors", "Chart"]),
             "ticker": _sometimes(chance, HOT, [*TICKERS, "NEW", "NOWHERE", None], 0.6),
             "chart_type": chance.choice(["candlestick", "line", "line", "bars", None]),
-            "start_date": _sometimes(chance, start, [None, date(1900, 1, 1), date(1969, 12, 31), date(2030, 1, 1)], 0.1),
+            "start_date": _sometimes(chance, start, odd_starts, 0.1),
             "end_date": _sometimes(chance, end, [None, date(1970, 1, 2), date.max], 0.1),
         }
         rows += [row] * _sometimes(chance, 1, [2], 0.1)

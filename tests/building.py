@@ -1,5 +1,7 @@
 """Building small inputs by hand. A row is given by the fields that matter to a test; the others are null."""
 
+import json
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
@@ -9,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from wickline.sources.price_csv import HEADER
 from wickline.sources.tables import DAILY_PRICES, LIVE_TICKS, Table
 
 FEED_START = datetime(2026, 4, 7, 23, 58, tzinfo=UTC)
@@ -39,7 +42,8 @@ def at(seconds: float) -> datetime:
 
 def arrow_table(schema: str, rows: list[dict | tuple]) -> pa.Table:
     fields = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(","))])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark: SparkSession, schema: str, rows: list[dict | tuple]) -> DataFrame:
@@ -79,6 +83,29 @@ def deliver(data_dir: Path, table: Table, rows: list[dict | tuple] | pa.Table) -
     (folder / "_incoming").rename(target)
 
 
+def write_lines(path: Path, lines: list[str], seconds: float = 0) -> str:
+    """Write a text file that is dated `seconds` into the feed, and return its path."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    os.utime(path, (at(seconds).timestamp(),) * 2)
+    return str(path)
+
+
+def write_price_file(path: Path, records: list[str], seconds: float = 0) -> str:
+    return write_lines(path, [HEADER, *records], seconds)
+
+
+def record(trade_day: str, ticker: str, close: float | str, volume: int | str = 100, sector: str = "Tech") -> str:
+    """A line of a price file for a candle that opens at 10."""
+    return f"{trade_day},{ticker},{ticker} Inc.,{sector},Chips,10,99,1,{close},{close},{volume}"
+
+
+def candle_json(trade_day: str, ticker: str, close: float, **fields) -> str:
+    """A message or landed line for a candle that opens at 10."""
+    candle = {"Date": trade_day, "Ticker": ticker, "Open": 10, "High": 99, "Low": 1, "Close": close, "Volume": 100}
+    return json.dumps({**candle, **fields})
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

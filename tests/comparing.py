@@ -21,7 +21,7 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, same types and the same rows in any order. Doubles may differ by rounding noise."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
-    assert [(f.name, _type_name(f.type)) for f in actual.schema] == [(f.name, _type_name(f.type)) for f in expected.schema]
+    assert _columns(actual) == _columns(expected)
     assert_same_rows(_tuples(actual), _tuples(expected))
 
 
@@ -34,6 +34,10 @@ def assert_same_rows(actual: DataFrame | list, expected: list) -> None:
     assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
 
 
+def _columns(table: pa.Table) -> list[tuple[str, str]]:
+    return [(field.name, _type_name(field.type)) for field in table.schema]
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in table.columns]))
 
@@ -46,7 +50,8 @@ def _type_name(data_type: pa.DataType) -> str:
 
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that noise in the doubles cannot pair up the wrong rows."""
-    exact = [str(value.timestamp() if hasattr(value, "timestamp") else value) for value in row if not isinstance(value, float)]
+    zoneless = [str(value.timestamp()) if hasattr(value, "timestamp") else value for value in row]
+    exact = [str(value) for value in zoneless if not isinstance(value, float)]
     return exact, [value is None for value in row], [value for value in row if isinstance(value, float)]
 
 

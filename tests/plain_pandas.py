@@ -1,4 +1,6 @@
-"""Bars and returns computed the plain way on one machine, for checking results that SQL cannot state."""
+"""Bars, returns and groups computed the plain way on one machine, for checking results that SQL cannot state."""
+
+from collections import defaultdict
 
 import numpy as np
 import pandas as pd
@@ -17,3 +19,12 @@ def bars(data_dir: str, column: str) -> pd.DataFrame:
 
 def to_pandas(result) -> pd.DataFrame:
     return result.toArrow().to_pandas()
+
+
+def groups_of(links: list[tuple]) -> set[frozenset]:
+    """The groups of two or more nodes that links connect."""
+    group = defaultdict(frozenset)
+    for one, other in links:
+        joined = group[one] | group[other] | {one, other}
+        group.update(dict.fromkeys(joined, joined))
+    return {members for members in group.values() if len(members) > 1}

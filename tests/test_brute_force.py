@@ -126,7 +126,8 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
             [date_trunc('minute', msg_ts), date_trunc('hour', msg_ts), NULL][n] AS period_start,
             count(DISTINCT ticker) AS tickers, count(DISTINCT (ticker, trade_date)) AS ticker_days
         FROM (SELECT *, unnest([1, 2, 3]) AS n FROM live_ticks) WHERE ticker || trade_date IS NOT NULL GROUP BY ALL"""
-    both = to_pandas(estimates.approx_active_tickers(spark, data_dir)).merge(run_sql(exact, data_dir).to_pandas(), "outer")
+    result = to_pandas(estimates.approx_active_tickers(spark, data_dir))
+    both = result.merge(run_sql(exact, data_dir).to_pandas(), "outer")
     for estimate, true in ((both.ticker_estimate, both.tickers), (both.ticker_day_estimate, both.ticker_days)):
         assert ((estimate - true).abs() <= np.maximum(2, 0.05 * true)).all()
 
@@ -135,7 +136,8 @@ def test_activity_sketches_stay_small_and_merge_across_portions(spark):
     ticks = spark.range(400_000).selectExpr(
         "timestamp_seconds(id % 120) AS msg_ts", "string(id % 250000) AS ticker", "'d' AS trade_date", "id"
     )
-    sketches = estimates.sketch_activity(ticks.where("id < 300000")).union(estimates.sketch_activity(ticks.where("id > 9")))
+    first, second = (estimates.sketch_activity(ticks.where(portion)) for portion in ("id < 300000", "id > 9"))
+    sketches = first.union(second)
     assert sketches.selectExpr("max(length(tickers))").first()[0] < 17_000
     overall = estimates.estimate_activity(sketches).where("grain = 'all'").first()
     assert overall.ticker_estimate == pytest.approx(250_000, rel=0.05)
@@ -146,7 +148,8 @@ def test_heavy_tickers_are_all_reported_and_light_ones_never(spark, data_dir):
         SELECT date_trunc('hour', msg_ts) AS hour_start, ticker, count(*) AS own,
             sum(own) OVER (PARTITION BY hour_start)::BIGINT AS total
         FROM live_ticks WHERE ticker IS NOT NULL GROUP BY hour_start, ticker"""
-    both = run_sql(exact, data_dir).to_pandas().merge(to_pandas(estimates.approx_heavy_tickers(spark, data_dir)), "outer")
+    result = to_pandas(estimates.approx_heavy_tickers(spark, data_dir))
+    both = run_sql(exact, data_dir).to_pandas().merge(result, "outer")
     reported = both.dropna(subset="row_estimate")
     assert both[both.own >= 0.01 * both.total].row_estimate.notna().all()
     assert (reported.own >= 0.005 * reported.total).all() and (reported.hour_rows == reported.total).all()
@@ -154,7 +157,7 @@ def test_heavy_tickers_are_all_reported_and_light_ones_never(spark, data_dir):
 
 
 def test_heavy_tickers_are_found_among_more_tickers_than_the_sketch_holds(spark):
-    ticker = "CASE WHEN id % 100 = 0 THEN '' WHEN id % 250 = 1 THEN 'LIGHT' WHEN id % 4 = 3 THEN 'HOT' ELSE string(id) END"
+    ticker = "if(id % 100 = 0, '', if(id % 250 = 1, 'LIGHT', if(id % 4 = 3, 'HOT', string(id))))"
     ticks = spark.range(500_000).selectExpr("timestamp_seconds(id % 3600) AS msg_ts", f"{ticker} AS ticker")
     found = {row.ticker: row.row_estimate for row in estimates.estimate_heavy_tickers(ticks).collect()}
     assert found == pytest.approx({"": 5_000, "HOT": 125_000}, abs=1_250)
@@ -168,7 +171,9 @@ def test_redelivered_ticks_count_as_load(spark):
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
     values = """
         SELECT sector, year(trade_ts)::INTEGER AS trade_year, measure, count(*) AS value_count, list(value) AS members
-        FROM (SELECT *, unnest(['close', 'volume']) AS measure, unnest([close_price, volume]) AS value FROM daily_prices)
+        FROM (
+            SELECT *, unnest(['close', 'volume']) AS measure, unnest([close_price, volume]) AS value FROM daily_prices
+        )
         WHERE isfinite(value) AND sector IS NOT NULL AND trade_ts IS NOT NULL GROUP BY ALL"""
     groups, result = run_sql(values, data_dir), estimates.approx_sector_quantiles(spark, data_dir).toArrow()
     assert_same_table(result.select(range(4)), groups.select(range(4)))

@@ -56,7 +56,8 @@ def test_bands_hold_nine_closes_in_ten_and_beat_fixed_bands(spark, medium_dir):
         return ((high - low + 20 * outside) / result.prev_adj_close).mean()
 
     history = bars(medium_dir, "adj_close")
-    fixed = [result.prev_adj_close * (1 + q) for q in history[history.trade_date < CUTOFF].change.quantile([0.05, 0.95])]
+    tails = history[history.trade_date < CUTOFF].change.quantile([0.05, 0.95])
+    fixed = [result.prev_adj_close * (1 + tail) for tail in tails]
     assert result.adj_close.between(result.band_low, result.band_high).mean() == pytest.approx(0.9, abs=0.02)
     assert loss(result.band_low, result.band_high) < loss(*fixed)
 
@@ -64,7 +65,9 @@ def test_bands_hold_nine_closes_in_ten_and_beat_fixed_bands(spark, medium_dir):
 def test_forecasts_cover_exactly_the_live_bars_with_enough_history(spark, awkward_dir):
     volumes = to_pandas(forecasts.volume_forecast(spark, awkward_dir))
     expected = held_out(awkward_dir, "volume", 20).astype({"volume": int, "previous": int})
-    assert_same_rows(rows_of(volumes, "trade_date", "volume", "prev_volume"), rows_of(expected, "trade_date", "volume", "previous"))
+    assert_same_rows(
+        rows_of(volumes, "trade_date", "volume", "prev_volume"), rows_of(expected, "trade_date", "volume", "previous")
+    )
     assert volumes.predicted_volume.between(1, 1e19).all()
 
     expected = held_out(awkward_dir, "adj_close", 21).assign(is_spike=lambda b: b.change.abs() >= 0.05)
@@ -185,7 +188,8 @@ def test_odd_ticks_are_flagged_against_their_own_share(spark, tmp_path):
         for row in closes(ticker, 100 * np.exp(chance.normal(0, size, 80)), open_price=100.0):
             extremes = {"high_price": max(100.0, row["close_price"]), "low_price": min(100.0, row["close_price"])}
             history.append({**row, **extremes, "volume": int(chance.lognormal(10, 0.2))})
-    anomalies.learn_norms(price_frame(spark, history), str(tmp_path / "norms"))
+    norms, output = str(tmp_path / "norms"), str(tmp_path / "out")
+    anomalies.learn_norms(price_frame(spark, history), norms)
 
     usual = {"open_price": 100.0, "high_price": 100.1, "low_price": 100.0, "volume": 500}
     ticks = [
@@ -199,8 +203,8 @@ def test_odd_ticks_are_flagged_against_their_own_share(spark, tmp_path):
     for delivery in (ticks[:4], ticks[2:]):
         deliver(tmp_path, LIVE_TICKS, delivery)
         stream = stream_table(spark, str(tmp_path), LIVE_TICKS)
-        anomalies.start_anomaly_scoring(stream, str(tmp_path / "norms"), str(tmp_path / "out"), UNTIL_CAUGHT_UP).awaitTermination()
-    scores = anomalies.read_anomaly_scores(spark, str(tmp_path / "out")).orderBy("tick_id").collect()
+        anomalies.start_anomaly_scoring(stream, norms, output, UNTIL_CAUGHT_UP).awaitTermination()
+    scores = anomalies.read_anomaly_scores(spark, output).orderBy("tick_id").collect()
     assert [row.is_anomaly for row in scores] == [False, True, False, True, True, False]
     assert [row.tick_id for row in scores if row.baseline == "market"] == [5]
     assert scores[5].anomaly_score is None

@@ -39,8 +39,7 @@ def sealed_object(text: ColumnOrName, fields: str) -> Column:
 
 def unsealed(sealed: ColumnOrName) -> Column:
     """The object if its text was exactly one, else null. A field of the wrong type is null and spares the others."""
-    is_whole = (F.size(sealed) == 2) & F.get(sealed, 1)[_SEAL].isNotNull()
-    return F.when(is_whole, F.get(sealed, 0))
+    return _if_whole(sealed).dropFields(_SEAL)
 
 
 def json_has_field(text: ColumnOrName, field: str) -> Column:
@@ -75,7 +74,7 @@ def json_field_kinds(text: ColumnOrName) -> Column:
     gets a leading 's' before it is parsed.
     """
     tagged = F.regexp_replace(text, _STRING_TOKEN, '"s$1')
-    members = F.map_entries(_once(_sealed(tagged, "map<string, string>"), unsealed))
+    members = F.map_entries(_once(_sealed(tagged, "map<string, string>"), _if_whole))
     return F.transform(
         _once(members, _last_of_each_name),
         lambda member: F.struct(
@@ -95,6 +94,10 @@ def _sealed(text: ColumnOrName, object_type: str) -> Column:
     return F.from_json(with_seal, f"array<{object_type}>", _STANDARD_JSON)
 
 
+def _if_whole(sealed: ColumnOrName) -> Column:
+    return F.when((F.size(sealed) == 2) & F.get(sealed, 1)[_SEAL].isNotNull(), F.get(sealed, 0))
+
+
 def _once(costly: Column, use: Callable[[Column], Column]) -> Column:
     """`use(costly)`, with `costly` evaluated once however often `use` refers to it."""
     return F.get(F.transform(F.array(costly), use), 0)
