@@ -3,7 +3,9 @@
 import json
 import math
 import random
-from datetime import UTC, date, datetime
+import re
+from contextlib import suppress
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,6 +73,17 @@ def test_dates_must_be_real_and_written_exactly(check):
     check(dates.iso_date, "string", {"2024-02-29": date(2024, 2, 29), **dict.fromkeys(refused)})
 
 
+def test_no_change_of_one_or_two_characters_gets_a_bad_date_through(check):
+    def strictly(text):
+        with suppress(ValueError):
+            return date.fromisoformat(text) if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text) else None
+
+    texts = {"2024-10-12"}
+    for _ in range(2):
+        texts |= {text[:i] + other + text[i + 1 :] for text in texts for i in range(10) for other in "09-+ T\t:٣"}
+    check(dates.iso_date, "string", {text: strictly(text) for text in texts})
+
+
 def test_a_trade_time_falls_on_its_utc_day(check):
     expected = {
         "2024-03-01": date(2024, 3, 1),
@@ -96,6 +109,15 @@ def test_only_one_complete_object_is_json(check):
     check(parsed, "string", {**accepted, **dict.fromkeys(refused)})
 
 
+def test_whatever_passes_for_a_plain_object_is_valid_json(spark):
+    line = '{"Date":"2024-01-02", "Ticker": "A","Open":-10.5,"Volume":0}'
+    edits = [(i, skip, other) for i in range(len(line) + 1) for skip in (0, 1) for other in ["", *'"\\,:{}0.- \n']]
+    texts = [(line[:i] + other + line[i + skip :],) for i, skip, other in edits]
+    texts.append((line[:-1] + ',"a":1' * 50_000 + "}",))
+    plain = frame(spark, "text string", texts).where(json_text.is_plain_object("text", "Date")).collect()
+    assert (line,) in plain and all("Date" in json.loads(row.text) for row in plain)
+
+
 def test_invalid_utf8_is_no_text(check):
     check(json_text.utf8_text, "binary", {"é".encode(): "é", b"\xff": None, b"\xc3": None})
 

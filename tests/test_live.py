@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql.streaming import StreamingQuery
 
 from tests.building import at, candle_json, deliver, price, price_frame, tick
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, assert_same_table, run_sql
+from wickline.catalog import sql_statement
 from wickline.jobs.publish import schedule_messages
 from wickline.plans.landing import load_landing
 from wickline.sources.streams import stream_table
@@ -76,6 +77,12 @@ def test_with_a_lateness_only_ticks_beyond_it_are_ignored(spark, tmp_path):
     assert_same_rows(windows.read_tick_rate(spark, output), [(at(0), 1), (at(500), 2), (at(600), 1)])
 
 
+def test_thinning_copies_as_on_a_large_cluster_changes_no_result(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(windows, "THIN_COPIES_FROM_TASKS", 1)
+    expected = run_sql(sql_statement("stream_minute_candles"), awkward_dir)
+    assert_same_table(windows.stream_minute_candles(spark, awkward_dir), expected)
+
+
 def test_a_stream_leaves_the_session_and_its_scratch_space_as_they_were(spark, tmp_path):
     scratch = Path(shared_root(spark).removeprefix("file:"))
     before = spark.conf.getAll, set(scratch.iterdir())

@@ -15,6 +15,7 @@ from wickline.catalog import sql_statement
 from wickline.operators import ordering
 from wickline.operators.asof import latest_as_of
 from wickline.operators.components import component_roots
+from wickline.operators.copies import thin_copies
 from wickline.operators.latest import latest_per_key
 from wickline.operators.nearby import highest, total, with_nearby
 from wickline.operators.neighbours import nearest_of_other_owners
@@ -82,7 +83,7 @@ def test_nearby_rows_are_aggregated_on_both_sides(spark, events, distance):
 
 def test_as_of_finds_the_latest_event_however_many_cells_back(spark, events):
     probes = [(key, time) for key in "HAZ" for time in range(-520, 900, 7)]
-    stream = frame(spark, SCHEMA, events).withColumn("event", F.struct("time", "value"))
+    stream = frame(spark, SCHEMA, events)
     found = latest_as_of(frame(spark, "key string, time bigint", probes * 2), stream, "key", cell_width=10)
     expected = [(key, at, max((t for k, t, _ in events if k == key and t <= at), default=None)) for key, at in probes]
     assert_same_rows(found.select("key", "time", "event.time"), expected)
@@ -124,3 +125,9 @@ def test_searching_all_cells_in_small_shards_finds_the_exact_neighbours(spark):
         for j in [j for j in np.argsort(np.linalg.norm(points - points[i], axis=1)) if j % 30 != i][:3]
     ]
     assert_same_rows(found.select("owner", "match_item"), expected)
+
+
+def test_thinning_keeps_every_id_and_sends_a_hot_one_once_per_task(spark):
+    rows = spark.range(0, 120_000, numPartitions=2).selectExpr("if(id % 3 = 0, -1, id) AS id")
+    thinned = thin_copies(rows, "id").selectExpr("count_if(id = -1)", "count(DISTINCT id)")
+    assert thinned.first() == (2, 80_001)

@@ -11,8 +11,7 @@ from wickline.functions.numbers import floor_divide
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_DAY = 86_400
 
-_DAY_PATTERN = r"^(?!0000)\d{4}-\d{2}-\d{2}"
-_TIME_AND_OFFSET_PATTERN = r" \d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}"
+_WITH_TIME_AND_OFFSET = r"^(?!0000)\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}\z"
 
 
 def utc_day(instant: ColumnOrName) -> Column:
@@ -62,13 +61,19 @@ def within_years(instant: ColumnOrName, years: tuple[int, int]) -> Column:
 
 
 def iso_date(text: ColumnOrName) -> Column:
-    """The date if the text is a real one written exactly yyyy-MM-dd, else null."""
+    """The date if the text is a real one written exactly yyyy-MM-dd, else null.
+
+    Spark's cast also takes short fields, padding and a trailing time. Looking at three characters rules those out, at
+    a fraction of the cost of a regular expression.
+    """
     text = as_column(text)
-    return F.when(text.rlike(_DAY_PATTERN + r"\z"), text.try_cast("date"))
+    has_dashes = (text.substr(5, 1) == "-") & (text.substr(8, 1) == "-")
+    is_exact = (F.octet_length(text) == 10) & has_dashes & text.substr(10, 1).between("0", "9") & (text >= "0001")
+    return F.when(is_exact, text.try_cast("date"))
 
 
 def trade_instant(text: ColumnOrName) -> Column:
     """The instant of '2024-03-01 22:00:00-05:00', or midnight UTC for a bare '2024-03-01'; else null."""
     text = as_column(text)
-    has_offset = text.rlike(_DAY_PATTERN + _TIME_AND_OFFSET_PATTERN + r"\z")
+    has_offset = text.rlike(_WITH_TIME_AND_OFFSET)
     return F.when(has_offset, text.try_cast("timestamp_ltz")).otherwise(utc_midnight(iso_date(text)))

@@ -16,7 +16,7 @@ _SEAL = f"seal_{uuid.uuid4().hex[:12]}"
 
 # In valid JSON a quote after a letter or digit closes a string, so with a colon behind it, it ends a field's name.
 _END_OF_NAME = r'\w":'
-_PLAIN_STRING = r'(?<quote>")[^"\\\x00-\x1f]++"'
+_PLAIN_TEXT = r'[^"\\\x00-\x1f]++'
 _PLAIN_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?=[,}])"
 
 # Below this size a double still shows the fraction of the number that it was read from.
@@ -39,12 +39,16 @@ def sealed_object(text: ColumnOrName, fields: str) -> Column:
 
 def unsealed(sealed: ColumnOrName) -> Column:
     """The object if its text was exactly one, else null. A field of the wrong type is null and spares the others."""
-    return _if_whole(sealed).dropFields(_SEAL)
+    return F.when(_is_whole(sealed), F.get(sealed, 0).dropFields(_SEAL))
 
 
-def json_has_field(text: ColumnOrName, field: str) -> Column:
-    """Whether a JSON object has this field, even if its value is null."""
-    return F.from_json(text, f"{field} variant", _STANDARD_JSON)[field].isNotNull()
+def is_plain_object(text: ColumnOrName, first_field: str) -> Column:
+    """Whether a text is a JSON object that starts with `first_field` and holds only numbers and unescaped strings.
+
+    Nearly all lines are, and this tells so several times faster than a parser, which need then see only the rest.
+    """
+    value = f': ?(?:"{_PLAIN_TEXT}"|{_PLAIN_NUMBER})'
+    return F.coalesce(as_column(text).rlike(rf'^\{{"{first_field}"{value}(?:, ?"\w++"{value})*+\}}\z'), F.lit(False))
 
 
 def json_integer(text: ColumnOrName, field: str, as_double: Column) -> Column:
@@ -63,7 +67,7 @@ def json_outline(text: ColumnOrName) -> Column:
 
     Millions of messages have only a few outlines, so those can be counted first and examined once each.
     """
-    plain_value = f"(?<name>{_END_OF_NAME} ?)(?:{_PLAIN_STRING}|{_PLAIN_NUMBER})"
+    plain_value = f'(?<name>{_END_OF_NAME} ?)(?:(?<quote>"){_PLAIN_TEXT}"|{_PLAIN_NUMBER})'
     return F.regexp_replace(text, plain_value, "${name}${quote}0${quote}")
 
 
@@ -74,7 +78,8 @@ def json_field_kinds(text: ColumnOrName) -> Column:
     gets a leading 's' before it is parsed.
     """
     tagged = F.regexp_replace(text, _STRING_TOKEN, '"s$1')
-    members = F.map_entries(_once(_sealed(tagged, "map<string, string>"), _if_whole))
+    sealed = _sealed(tagged, "map<string, string>")
+    members = _once(sealed, lambda objects: F.when(_is_whole(objects), F.map_entries(F.get(objects, 0))))
     return F.transform(
         _once(members, _last_of_each_name),
         lambda member: F.struct(
@@ -94,8 +99,8 @@ def _sealed(text: ColumnOrName, object_type: str) -> Column:
     return F.from_json(with_seal, f"array<{object_type}>", _STANDARD_JSON)
 
 
-def _if_whole(sealed: ColumnOrName) -> Column:
-    return F.when((F.size(sealed) == 2) & F.get(sealed, 1)[_SEAL].isNotNull(), F.get(sealed, 0))
+def _is_whole(sealed: ColumnOrName) -> Column:
+    return (F.size(sealed) == 2) & F.get(sealed, 1)[_SEAL].isNotNull()
 
 
 def _once(costly: Column, use: Callable[[Column], Column]) -> Column:

@@ -10,6 +10,7 @@ from wickline.functions.dates import MICROS_PER_SECOND, micros_between
 from wickline.functions.numbers import floor_divide
 from wickline.operators.bars import BAR_KEY
 from wickline.operators.latest import latest_per_key
+from wickline.session import shuffle_partitions
 from wickline.sources.landed import LANDING_ORDER, landed_ticks, placeable, read_landed_lines
 from wickline.sources.tables import CANDLE_FIELDS, LANDED_LINES, read_parquet
 from wickline.storage.files import OwnFolder
@@ -22,7 +23,7 @@ PURGE_GRACE_SECONDS = 60
 PURGE_LOG = TableSpec("file_name string, file_ts timestamp_ltz, line_count bigint", keys=("file_name",))
 
 _MOST_LINES_PER_PART = 1 << 20
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_WITH_MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _COMPACTED_COLUMNS = (*BAR_KEY, "trade_month", "line_id", *CANDLE_COLUMNS, "version_count")
 _COMPACTED_SCHEMA = (
     f"ticker string, trade_date date, line_id bigint, {CANDLE_FIELDS}, version_count bigint, trade_month string"
@@ -79,14 +80,14 @@ class OwnLanding:
     def __init__(self, lines: DataFrame, folder: OwnFolder):
         self._spark, self._folder = lines.sparkSession, folder
         # Opening a file costs more than filling it, so all tasks take part however few bytes there are.
-        tasks = max(self._spark.sparkContext.defaultParallelism, int(self._spark.conf.get(_SHUFFLE_PARTITIONS)))
         part = floor_divide("line_id", _MOST_LINES_PER_PART)
-        entries = lines.withColumn("file", _digest()).repartition(tasks, "file", part)
-        entries.write.partitionBy("file").mode("append").parquet(folder.path)
+        entries = lines.withColumn("file", _digest()).repartition(shuffle_partitions(self._spark), "file", part)
+        entries.write.partitionBy("file").mode("append").options(**_WITH_MICROSECONDS).json(folder.path)
 
     def lines(self) -> DataFrame:
         """The lines of the files that are still there."""
-        return read_parquet(self._spark, self._folder.path, f"{LANDED_LINES.schema}, file string").drop("file")
+        reader = self._spark.read.schema(f"{LANDED_LINES.schema}, file string").options(**_WITH_MICROSECONDS)
+        return reader.json(self._folder.path).drop("file")
 
     def remove(self, files: DataFrame) -> None:
         """Remove the files of these names. One that is already gone is passed over."""

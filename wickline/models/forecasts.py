@@ -8,9 +8,8 @@ import math
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,7 +48,7 @@ def train_volume_model(prices: DataFrame, model_path: str, cutoff: date = LIVE_F
     """Regress log volume on its means over the last bars, all relative to the mean of the last twenty."""
     label = (F.log("volume") - F.col("usual")).alias("label")
     examples = _volume_features(_before(prices, cutoff)).select(label, *_terms(_PLAIN_VOLUME_MODEL))
-    weights = _fit(LinearRegression(solver="normal", regParam=_RIDGE), examples, _PLAIN_VOLUME_MODEL)
+    weights = _fit(GeneralizedLinearRegression(family="gaussian", regParam=_RIDGE), examples, _PLAIN_VOLUME_MODEL)
     save_model(prices.sparkSession, model_path, weights)
 
 
@@ -174,7 +173,7 @@ def _linear(weights: Weights) -> Column:
     return sum((weights[term] * F.col(term) for term in _terms(weights)), F.lit(weights["intercept"]))
 
 
-def _fit(estimator: Estimator, examples: DataFrame, plain_model: Weights) -> Weights:
+def _fit(estimator: GeneralizedLinearRegression, examples: DataFrame, plain_model: Weights) -> Weights:
     """Fit weights for the terms of `plain_model`, which is returned if the labels leave nothing to learn."""
     terms = _terms(plain_model)
     examples.persist()

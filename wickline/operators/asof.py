@@ -5,34 +5,30 @@ from pyspark.sql import functions as F
 
 from wickline.functions.dates import MICROS_PER_SECOND
 from wickline.functions.numbers import floor_divide
+from wickline.storage.scratch import materialise
 
 
-def latest_as_of(probes: DataFrame, events: DataFrame, key: str, cell_width: int = 60 * MICROS_PER_SECOND) -> DataFrame:
-    """For each distinct key and `time` of `probes`, the greatest `event` of that key at or before it, or null.
+def latest_as_of(
+    probes: DataFrame, events: DataFrame, key: str, cell_width: int = 60 * MICROS_PER_SECOND
+) -> DataFrame:
+    """For each distinct key and `time` of `probes`, the latest row of `events` at or before it as the struct `event`.
 
-    `events` has the columns key, time and event. Times are integers, by default microseconds. An event is a struct
-    that starts with its time, followed by whatever breaks ties.
+    `events` holds at most one row per key and time. Times are integers, by default microseconds.
 
-    Time is cut into cells. Only the cells that hold a probe are sorted, each on its own, so a busy key is spread
-    over many tasks. All other cells matter only by their last event, which an aggregate finds.
+    Time is cut into cells that are sorted on their own, so a busy key is spread over many tasks. A probe that finds
+    nothing in its own cell takes the last event of the cells before, and for that one row per cell is enough.
     """
-    cell = floor_divide("time", cell_width)
-    probes = probes.where(F.col(key).isNotNull()).select(key, "time", cell.alias("cell"))
-    events = events.select(key, "time", "event", cell.alias("cell"))
-    probed_cells = probes.select(key, "cell").distinct()
-
-    own_cell = _latest_so_far(probes, events.join(probed_cells, [key, "cell"], "left_semi"), [key, "cell"])
-    earlier_cells = _latest_so_far(
-        probed_cells.select(key, (F.col("cell") - 1).alias("time")),
-        events.select(key, F.col("cell").alias("time"), "event"),
-        [key],
-    ).select(key, (F.col("time") + 1).alias("cell"), F.col("event").alias("earlier"))
-    both = own_cell.join(earlier_cells, [key, "cell"])
-    return both.select(key, "time", F.coalesce("event", "earlier").alias("event"))
-
-
-def _latest_so_far(probes: DataFrame, events: DataFrame, group: list[str]) -> DataFrame:
-    both = probes.withColumn("is_probe", F.lit(True)).unionByName(events, allowMissingColumns=True)
-    instants = both.groupBy(*group, "time").agg(F.max("event").alias("event"), F.max("is_probe").alias("is_probe"))
-    running = F.max("event").over(Window.partitionBy(*group).orderBy("time"))
-    return instants.withColumn("event", running).where("is_probe").drop("is_probe")
+    event = F.struct("time", *[name for name in events.columns if name not in (key, "time")])
+    asked = probes.where(F.col(key).isNotNull()).select(key, "time", F.lit(True).alias("is_probe")).distinct()
+    both = asked.unionByName(events.select(key, "time", event.alias("event")), allowMissingColumns=True)
+
+    in_cell = Window.partitionBy(key, "cell").orderBy("time", F.asc_nulls_first("is_probe"))
+    answered = both.withColumn("cell", floor_divide("time", cell_width)).withColumns(
+        {"event": F.last("event", ignorenulls=True).over(in_cell), "ends_cell": F.lead("time").over(in_cell).isNull()}
+    )
+    answered = materialise(answered.where(F.col("is_probe") | F.col("ends_cell")), "as-of")
+
+    earlier_cells = Window.partitionBy(key).orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    carried = answered.where("ends_cell").select(key, "cell", F.max("event").over(earlier_cells).alias("earlier"))
+    found = answered.where("is_probe").join(carried, [key, "cell"])
+    return found.select(key, "time", F.coalesce("event", "earlier").alias("event"))

@@ -1,0 +1,25 @@
+"""Thinning out copies before a shuffle, where Spark does not do so itself."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def thin_copies(rows: DataFrame, id_column: str) -> DataFrame:
+    """Drop most repeats of a non-null id within each task. At least one row of every id stays.
+
+    Unlike `distinct` on a batch, a stream's `dropDuplicates` shuffles every row, so a row that is repeated without
+    end would swamp one task. After this step such a row leaves each task about once. Memory is that of one Arrow
+    batch, because only the ids that the last batch repeated are remembered.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        repeated = []
+        for batch in batches:
+            ids, first_rows, counts = np.unique(batch[id_column].to_numpy(), return_index=True, return_counts=True)
+            yield batch.take(first_rows[~np.isin(ids, repeated)])
+            repeated = ids[counts > 1]
+
+    return rows.mapInArrow(thin, rows.schema)

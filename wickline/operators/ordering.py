@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.columns import ColumnOrName
+from wickline.session import shuffle_partitions
 from wickline.storage.scratch import materialise
 
 SLICE = "_slice"
@@ -65,7 +66,8 @@ def with_running_max(rows: DataFrame, order: str, value: str, name: str) -> Data
     earlier_slices = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = stored.groupBy(SLICE).agg(F.max(F.max(value)).over(earlier_slices).alias("_carried"))
     in_slice = F.max(value).over(Window.partitionBy(SLICE).orderBy(order))
-    return stored.join(F.broadcast(carried), SLICE).select(*rows.columns, F.greatest(in_slice, "_carried").alias(name))
+    with_carried = _slice_per_task(stored).join(F.broadcast(carried), SLICE)
+    return with_carried.select(*rows.columns, F.greatest(in_slice, "_carried").alias(name))
 
 
 def steps_where(rows: DataFrame, key: str, order: str, condition: Column) -> DataFrame:
@@ -86,3 +88,8 @@ def steps_where(rows: DataFrame, key: str, order: str, condition: Column) -> Dat
         .where(condition)
         .drop(SLICE)
     )
+
+
+def _slice_per_task(rows: DataFrame) -> DataFrame:
+    """Hashing the slices' numbers would give some tasks several slices and others none."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), SLICE)

@@ -43,8 +43,10 @@ def resample(prices: DataFrame, grains: tuple[str, ...] = ZOOM_GRAINS) -> DataFr
     periods = [
         F.struct(F.lit(grain).alias("grain"), F.trunc("trade_date", grain).alias("period_start")) for grain in grains
     ]
+    # With each ticker's bars in one place, the copies for the grains are never shuffled.
     return (
         close_bars(prices, "open_price", "high_price", "low_price", "volume")
+        .repartition("ticker")
         .select("*", F.inline(F.array(*periods)))
         .groupBy("ticker", "grain", "period_start")
         .agg(

@@ -1,7 +1,7 @@
 """Trend and risk indicators along each share's bars."""
 
 import math
-from itertools import accumulate
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,7 @@ from wickline.defaults import TRADING_DAYS_PER_YEAR
 from wickline.functions.statistics import fit_line
 from wickline.operators.bars import BAR_KEY, adjusted_bars, by_day, close_bars, daily_returns, in_day_order, previous
 from wickline.operators.runs import so_far
+from wickline.operators.smoothing import Smoother
 from wickline.sources.tables import DAILY_PRICES
 
 # The fast mean must lead by this much, or noise in the last digits would signal crossings on a flat line.
@@ -125,36 +126,37 @@ def mark_swings(prices: DataFrame, fall_to: float = 0.8, rise_to: float = 1.2) -
 def smooth_momentum(prices: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9, rsi: int = 14) -> DataFrame:
     """MACD and RSI on every bar, for periods given in bars.
 
-    Exponential smoothing never forgets, so no window frame can express it; each ticker's bars go through Arrow.
+    Exponential smoothing never forgets, so no window frame can express it. The sorted bars stream through Arrow.
     """
 
-    def smooth(values: np.ndarray, weight: float) -> np.ndarray:
-        levels = accumulate(values.tolist(), lambda level, value: level + weight * (value - level))
-        return np.fromiter(levels, float, len(values))
-
-    def indicators(bars: pa.Table) -> pa.Table:
-        bars = bars.sort_by("trade_date")
-        closes = bars["close_price"].to_numpy()
-        ema_fast, ema_slow = smooth(closes, 2 / (fast + 1)), smooth(closes, 2 / (slow + 1))
-        macd = ema_fast - ema_slow
-        gains, losses = (smooth(np.maximum(sign * np.diff(closes), 0), 1 / rsi) for sign in (1, -1))
-        strength = np.full(len(closes), np.nan)
-        np.divide(100 * gains, gains + losses, out=strength[1:], where=gains + losses > 0)
-        return pa.table(
-            {
-                **{name: bars[name] for name in BAR_KEY},
-                "ema_fast": ema_fast,
-                "ema_slow": ema_slow,
-                "macd": macd,
-                "macd_signal": smooth(macd, 2 / (signal + 1)),
-                "rsi": pa.array(strength, mask=np.isnan(strength)),
-            }
-        )
-
-    schema = (
-        "ticker string, trade_date date, ema_fast double, ema_slow double, macd double, macd_signal double, rsi double"
+    def indicators(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fast_line, slow_line, signal_line = (Smoother(2 / (period + 1)) for period in (fast, slow, signal))
+        gains, losses = Smoother(1 / rsi), Smoother(1 / rsi)
+        for bars in batches:
+            closes, moves, bar_no = (bars[name].to_numpy() for name in ("close_price", "move", "bar_no"))
+            ema_fast, ema_slow = fast_line(closes, bar_no == 1), slow_line(closes, bar_no == 1)
+            yield pa.record_batch(
+                {
+                    **{name: bars[name] for name in BAR_KEY},
+                    "ema_fast": ema_fast,
+                    "ema_slow": ema_slow,
+                    "macd": ema_fast - ema_slow,
+                    "macd_signal": signal_line(ema_fast - ema_slow, bar_no == 1),
+                    "gains": gains(np.maximum(moves, 0), bar_no <= 2),
+                    "losses": losses(np.maximum(-moves, 0), bar_no <= 2),
+                }
+            )
+
+    move = F.coalesce(F.col("close_price") - previous("close_price"), F.lit(0.0))
+    measures = ("ema_fast", "ema_slow", "macd", "macd_signal", "gains", "losses")
+    return (
+        close_bars(prices)
+        .withColumns({"bar_no": F.row_number().over(by_day()), "move": move})
+        .sortWithinPartitions(*BAR_KEY)
+        .mapInArrow(indicators, "ticker string, trade_date date, " + ", ".join(f"{name} double" for name in measures))
+        .withColumn("rsi", F.try_divide(100 * F.col("gains"), F.col("gains") + F.col("losses")))
+        .drop("gains", "losses")
     )
-    return close_bars(prices).groupBy("ticker").applyInArrow(indicators, schema)
 
 
 @query

@@ -17,7 +17,7 @@ from wickline.functions.labels import in_billions
 from wickline.functions.numbers import finite, floor_divide, is_finite, percent_change, sum_or_zero
 from wickline.operators.asof import latest_as_of
 from wickline.operators.bars import dated_rows, history_candles, in_day_order, live_over_history, tick_candles
-from wickline.operators.latest import last_non_null
+from wickline.operators.latest import last_non_null, latest_per_key
 from wickline.operators.ordering import top_per_group
 from wickline.operators.ranges import RANGE_KEY, aggregate_over_ranges
 from wickline.plans.charts import CHART_PRICES
@@ -133,8 +133,8 @@ def quote_at_requests(requests: DataFrame, ticks: DataFrame, prices: DataFrame,
         .agg(last_non_null("close_price", "trade_date", "row_id").alias("close_price"))
         .withColumn("time", F.lit(_DAWN_OF_TIME))
     )
-    quotes = live.unionByName(last_closes, allowMissingColumns=True)
-    found = latest_as_of(charts, quotes.withColumn("event", F.struct("time", "tick_id", "close_price")), "ticker")
+    quotes = latest_per_key(live, ["ticker", "time"], ["tick_id"]).unionByName(last_closes, allowMissingColumns=True)
+    found = latest_as_of(charts, quotes, "ticker")
 
     quote = F.col("event")
     is_live = quote["tick_id"].isNotNull()

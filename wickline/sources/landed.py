@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wickline.functions.candles import CANDLE_COLUMNS
 from wickline.functions.columns import first_that_applies, has_text
 from wickline.functions.dates import iso_date
-from wickline.functions.json_text import json_has_field
+from wickline.functions.json_text import is_plain_object
 from wickline.operators.parsing import with_json_object
 from wickline.sources.lines import read_lines
 from wickline.sources.messages import with_tick_fields
@@ -20,8 +20,6 @@ LANDING_ORDER = ("written_ts", "line_id")
 
 OnBadLine = Literal["skip_file", "skip_line"]
 
-_TICK_COLUMNS = ("line_id", "file_name", "written_ts", "trade_date", "ticker", *CANDLE_COLUMNS)
-
 
 def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a landing folder or of its archive; no rows if it is missing."""
@@ -30,8 +28,25 @@ def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def file_verdicts(lines: DataFrame) -> DataFrame:
     """Per file, its line_count, bad_lines and dated_lines, and whether its `status` is 'accepted' or why not."""
-    parsed = with_json_object(lines, "tick", "line_text", "Date string")
-    return _verdicts(parsed.withColumns(_line_flags(F.col("tick").isNotNull(), F.col("tick.Date"))))
+    unusual = F.when(~F.col("is_plain") & has_text("line_text"), F.col("line_text"))
+    sifted = lines.withColumn("is_plain", is_plain_object("line_text", "Date")).withColumn("unusual", unusual)
+    # As a variant, a Date that is null differs from one that is missing.
+    counts = (
+        with_json_object(sifted, "tick", "unusual", "Date variant")
+        .groupBy("file_name")
+        .agg(
+            F.count_if(F.col("is_plain") | F.col("unusual").isNotNull()).alias("line_count"),
+            F.count_if(F.col("unusual").isNotNull() & F.col("tick").isNull()).alias("bad_lines"),
+            F.count_if(F.col("is_plain") | F.col("tick.Date").isNotNull()).alias("dated_lines"),
+        )
+    )
+    defects = {
+        "ignored": ~_is_tick_file(),
+        "empty": F.col("line_count") == 0,
+        "corrupt": F.col("bad_lines") > 0,
+        "no_date": F.col("dated_lines") == 0,
+    }
+    return counts.withColumn("status", first_that_applies(defects, otherwise="accepted"))
 
 
 def landed_ticks(lines: DataFrame, on_bad_line: OnBadLine = "skip_file") -> DataFrame:
@@ -42,17 +57,17 @@ def landed_ticks(lines: DataFrame, on_bad_line: OnBadLine = "skip_file") -> Data
     """
     if on_bad_line not in ("skip_file", "skip_line"):
         raise ValueError(f"on_bad_line must be 'skip_file' or 'skip_line', not {on_bad_line!r}")
-    flags = _line_flags(F.col("is_object"), F.col("trade_date"))
-    parsed = (
-        with_tick_fields(lines.where(_is_tick_file()), "line_text")
-        .withColumns({**flags, "trade_date": iso_date("trade_date")})
-        .select(*_TICK_COLUMNS, *flags)
-    )
+    lines = lines.where(_is_tick_file())
     if on_bad_line == "skip_file":
-        # Both the verdicts and the ticks need every line parsed, which costs far more than storing the outcome.
-        parsed = materialise(parsed, "landed-lines")
-        parsed = parsed.join(_verdicts(parsed).where(F.col("status") != "accepted"), "file_name", "left_anti")
-    return parsed.where("is_object").select(*_TICK_COLUMNS)
+        # Once stored, the list has a known size, so Spark broadcasts it if it is small and shuffles no line.
+        skipped = file_verdicts(lines).where(F.col("status") != "accepted").select("file_name")
+        lines = lines.join(materialise(skipped, "skipped-files"), "file_name", "left_anti")
+    return (
+        with_tick_fields(lines, "line_text")
+        .where("is_object")
+        .withColumn("trade_date", iso_date("trade_date"))
+        .select("line_id", "file_name", "written_ts", "trade_date", "ticker", *CANDLE_COLUMNS)
+    )
 
 
 def placeable(ticks: DataFrame) -> DataFrame:
@@ -60,29 +75,5 @@ def placeable(ticks: DataFrame) -> DataFrame:
     return ticks.where(F.col("ticker").isNotNull() & F.col("trade_date").isNotNull())
 
 
-def _line_flags(is_object: Column, date_text: Column) -> dict[str, Column]:
-    """Only the few lines that are no object, or have no value for Date, have their text looked at again."""
-    return {
-        "is_object": is_object,
-        "is_broken": ~is_object & has_text("line_text"),
-        "is_dated": is_object & (date_text.isNotNull() | json_has_field("line_text", "Date")),
-    }
-
-
-def _verdicts(flagged_lines: DataFrame) -> DataFrame:
-    counts = flagged_lines.groupBy("file_name").agg(
-        F.count_if(F.col("is_object") | F.col("is_broken")).alias("line_count"),
-        F.count_if("is_broken").alias("bad_lines"),
-        F.count_if("is_dated").alias("dated_lines"),
-    )
-    defects = {
-        "ignored": ~_is_tick_file(),
-        "empty": F.col("line_count") == 0,
-        "corrupt": F.col("bad_lines") > 0,
-        "no_date": F.col("dated_lines") == 0,
-    }
-    return counts.withColumn("status", first_that_applies(defects, otherwise="accepted"))
-
-
 def _is_tick_file() -> Column:
     return F.col("file_name").endswith(".json")

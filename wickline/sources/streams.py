@@ -3,9 +3,9 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import Literal
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +14,7 @@ from wickline.storage.files import Files
 from wickline.storage.scratch import scratch_folder
 
 BATCH_BYTES_PER_CORE = 128 * 1024**2
+_SAMPLED_BYTES_PER_PORTION = 100_000
 _MAX_TOPIC_PARTITIONS = 1 << 16
 
 # The header of a Kafka record that carries its place in the feed.
@@ -45,25 +46,26 @@ def streams_in_order(
 ) -> Iterator[DataFrame]:
     """Replay a stored table in micro-batches that follow the integer column `order`, whatever the order of its files.
 
-    Each step delivers the next range of `order` and yields the stream, which the caller runs until it has caught
-    up. So the order does not rest on the times of files, which object stores keep only to the second.
+    Each step yields a stream that holds one more range of `order`, and the caller runs it until it has caught up. So
+    the order does not rest on the times of files, which object stores keep only to the second.
     """
-    files, path = Files(spark), table.path(data_dir)
-    portions = math.ceil(files.size(path) / (batch_bytes or _batch_bytes(spark))) if files.exists(path) else 0
+    files, path, batch_bytes = Files(spark), table.path(data_dir), batch_bytes or _batch_bytes(spark)
+    portions = math.ceil(files.size(path) / batch_bytes) if files.exists(path) else 0
     rows, cuts = table.read(spark, data_dir), None
     if portions > 1:
-        shares = [number / portions for number in range(1, portions)]
-        cuts = rows.agg(F.percentile_approx(order, shares, 10 * portions)).first()[0]
+        sample = rows.sample(min(1.0, _SAMPLED_BYTES_PER_PORTION / batch_bytes), seed=0)
+        cuts = sorted(set(sample.approxQuantile(order, [n / portions for n in range(1, portions)], 0.1 / portions)))
     if not cuts:
         yield _new_files(spark, path, table.schema)
         return
 
-    inbox = scratch_folder(spark, "replay").path
-    for low, high in pairwise([None, *sorted(set(cuts)), None]):
-        portion = rows if low is None else rows.where(F.col(order) > low)
-        portion = portion if high is None else portion.where(F.col(order) <= high)
-        portion.write.mode("append").parquet(inbox)
-        yield _new_files(spark, inbox, table.schema)
+    folder = scratch_folder(spark, "replay").path
+    cutter = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order, outputCol="portion")
+    portioned = cutter.transform(rows).withColumn("portion", F.col("portion").cast("int"))
+    portioned.write.partitionBy("portion").mode("append").parquet(folder)
+    for count in range(1, len(cuts) + 2):
+        so_far = ",".join(f"portion={number}" for number in range(count))
+        yield _new_files(spark, f"{folder}/{so_far}", table.schema, recursiveFileLookup=True)
 
 
 def stream_messages(spark: SparkSession, source: Topic | str, checkpoint: str, start_at: StartAt) -> DataFrame:
@@ -102,9 +104,9 @@ def messages_from_records(records: DataFrame) -> DataFrame:
     )
 
 
-def _new_files(spark: SparkSession, path: str, schema: str, **options: int) -> DataFrame:
+def _new_files(spark: SparkSession, path: str, schema: str, **options: int | bool) -> DataFrame:
     parent, _, name = path.rstrip("/").rpartition("/")
-    # As a glob pattern, the path may also name a single file, or a folder that does not exist yet.
+    # As a glob pattern, the path may also end in a single file, a list of names or a folder yet to be made.
     pattern = f"{parent or '.'}/{{{name}}}"
     # By default a file is passed over if it is a week older than the newest, as a restored one can be.
     return spark.readStream.schema(schema).options(maxFileAge="36500d", **options).parquet(pattern)

@@ -16,9 +16,9 @@ from wickline.streaming.runner import EVERY_REFRESH, UNTIL_CAUGHT_UP, Trigger, c
 _ENVELOPE = "msg_id bigint, msg_ts timestamp_ltz"
 _TICK_COLUMNS = ("msg_id", "msg_ts", "trade_date", "ticker", *CANDLE_COLUMNS)
 _LINE_SCHEMA = (
-    f"{_ENVELOPE}, Date string, Ticker string, Open double, High double, Low double, Close double, Volume bigint"
+    "msg_id bigint, msg_micros bigint, "
+    "Date string, Ticker string, Open double, High double, Low double, Close double, Volume bigint"
 )
-_WITH_MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 _ACCEPTED = TableSpec(f"{_ENVELOPE}, trade_date date, ticker string, {CANDLE_FIELDS}")
 _QUARANTINE = TableSpec(f"{_ENVELOPE}, ticker string, reason string, payload binary")
@@ -33,20 +33,18 @@ def start_ingest(
 ) -> StreamingQuery:
     """Append one JSON line per message to the landing folder `output`, exactly once.
 
-    A line holds the candlestick fields under the names they have in the message, beside its msg_id and msg_ts.
-    Nothing is checked: what cannot be parsed is left out of the line.
+    A line holds the candlestick fields under the names they have in the message, beside its msg_id and its time in
+    microseconds since 1970. Nothing is checked: what cannot be parsed is left out of the line.
     """
-    ticks = parse_messages(stream_messages(spark, source, checkpoint_in(output), start_at))
-    lines = ticks.select(*_TICK_COLUMNS).toDF("msg_id", "msg_ts", *TICK_FIELDS)
-    writer = lines.writeStream.format("json").options(**_WITH_MICROSECONDS).trigger(**trigger)
-    return writer.start(output, checkpointLocation=checkpoint_in(output))
+    ticks = parse_messages(stream_messages(spark, source, checkpoint_in(output), start_at)).select(*_TICK_COLUMNS)
+    lines = ticks.withColumn("msg_ts", F.unix_micros("msg_ts")).toDF("msg_id", "msg_micros", *TICK_FIELDS)
+    return lines.writeStream.format("json").trigger(**trigger).start(output, checkpointLocation=checkpoint_in(output))
 
 
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
     """The ticks of the micro-batches that `start_ingest` has committed; no rows before its first start."""
-    if not input_exists(spark, output):
-        return no_rows(spark, _LINE_SCHEMA).toDF(*_TICK_COLUMNS)
-    return spark.read.schema(_LINE_SCHEMA).options(**_WITH_MICROSECONDS).json(output).toDF(*_TICK_COLUMNS)
+    lines = spark.read.json(output, _LINE_SCHEMA) if input_exists(spark, output) else no_rows(spark, _LINE_SCHEMA)
+    return lines.toDF(*_TICK_COLUMNS).withColumn("msg_ts", F.timestamp_micros("msg_ts"))
 
 
 def validation_tables(spark: SparkSession, output: str) -> tuple[StoredTable, StoredTable]:

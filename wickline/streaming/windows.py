@@ -18,6 +18,7 @@ from wickline.catalog import query
 from wickline.defaults import TOP_COUNT
 from wickline.functions.dates import MICROS_PER_SECOND, micros_between
 from wickline.functions.numbers import is_positive, percent_change
+from wickline.operators.copies import thin_copies
 from wickline.operators.ordering import top_per_group
 from wickline.operators.runs import with_run_no
 from wickline.sources.streams import stream_table
@@ -28,6 +29,10 @@ from wickline.streaming.runner import EVERY_REFRESH, UNTIL_CAUGHT_UP, Trigger, s
 
 SESSION_GAP_SECONDS = 60
 
+# Passing over a copy costs a fraction of remembering a new tick. With fewer tasks than this, the one that gets all
+# copies of a tick hardly lags behind, and thinning them out first would cost more than it saves.
+THIN_COPIES_FROM_TASKS = 32
+
 _TICK_RATE = TableSpec("second_start timestamp_ltz, tick_count bigint", keys=("second_start",))
 _MOST_ACTIVE = TableSpec(
     "minute_start timestamp_ltz, place int, ticker string, tick_count bigint", keys=("minute_start", "place")
@@ -180,6 +185,8 @@ def read_sessions(spark: SparkSession, output: str) -> DataFrame:
 
 def _each_tick_once(ticks: DataFrame, lateness: str | None, *columns: str) -> DataFrame:
     ticks = ticks.select("tick_id", "msg_ts", *columns)
+    if ticks.sparkSession.sparkContext.defaultParallelism >= THIN_COPIES_FROM_TASKS:
+        ticks = thin_copies(ticks, "tick_id")
     if lateness:
         ticks = ticks.withWatermark("msg_ts", lateness)
     return ticks.dropDuplicates(["tick_id", "msg_ts"])
