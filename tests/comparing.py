@@ -1,6 +1,8 @@
 """Comparing a Spark result with the result of its SQL statement in DuckDB."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -34,6 +36,13 @@ def assert_same_rows(actual: DataFrame | list, expected: list) -> None:
     assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """What `explain` prints."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, _type_name(field.type)) for field in table.schema]
 

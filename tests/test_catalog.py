@@ -1,13 +1,29 @@
 """Every named query against its SQL statement, on realistic, awkward and empty tables."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.comparing import assert_same_table, run_sql
+from tests.comparing import assert_same_table, physical_plan, run_sql
 from wickline.catalog import all_queries, sql_statement
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if sql_statement(name)]
 
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of everything that is written during a test."""
+    plans, start_writing = [], DataFrameWriter.__init__
+
+    def record_plan(writer, rows):
+        plans.append(physical_plan(rows))
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record_plan)
+    return plans
+
 
 @pytest.mark.parametrize("name", STATED)
 def test_matches_its_sql_on_realistic_tables(spark, medium_dir, name):
@@ -24,9 +40,11 @@ def test_matches_its_sql_on_awkward_tables(spark, many_partitions, awkward_dir,
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    expected = [(None, None, None, 0)] if name == "date_bounds" else []
-    assert QUERIES[name](spark, empty_dir).collect() == expected
+def test_empty_tables_give_no_rows_by_plans_that_scale(spark, empty_dir, written_plans, name):
+    result = QUERIES[name](spark, empty_dir)
+    plans = "".join([*written_plans, physical_plan(result)])
+    assert result.collect() == ([(None, None, None, 0)] if name == "date_bounds" else [])
+    assert [operator for operator in UNSCALABLE_OPERATORS if operator in plans] == []
 
 
 def test_every_query_says_what_it_is_for():

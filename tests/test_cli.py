@@ -36,6 +36,13 @@ def test_the_batch_layer(run):
     assert shown(run("dates ~/prices.parquet"), "last_date", "day_count") == [("2024-01-03", "4")]
 
 
+def test_a_merged_history_can_be_saved_for_the_analyses(run, tmp_path):
+    write_price_file(tmp_path / "restated.csv", [record("2023-12-29", "OLD", 30)])
+    run("merge-prices ~/restated.csv ~/merged --prices ~/prices.csv")
+    run("merged-prices ~/merged --save ~/current.parquet")
+    assert shown(run("gainers ~/current.parquet --count 1"), "Ticker", "% Change") == [("OLD", "+200.00%")]
+
+
 def test_the_speed_layer(run):
     run("publish ~/prices.csv ~/messages")
     run("ingest ~/messages ~/landing --start-at earliest --once")

@@ -23,8 +23,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(argv))
     command: Command = options.pop("command")
     delivery = {name: options.pop(name) for name in ("save", "save_as", "rows") if name in options}
+    if "spark" in inspect.signature(command.run).parameters:
+        options["spark"] = SparkSession.getActiveSession() or build_session()
     try:
-        result = command.run(SparkSession.getActiveSession() or build_session(), **options)
+        result = command.run(**options)
     except (CommandError, FileNotFoundError, ValueError) as error:
         print(f"wickline {command.name}: {error}", file=sys.stderr)
         return 1

@@ -20,7 +20,7 @@ class Argument(NamedTuple):
 
 
 class Command(NamedTuple):
-    """A subcommand. `run` takes the session and the arguments by name, and its docstring is the help."""
+    """A subcommand. `run` takes its arguments, and `spark` if it needs it, by name. Its docstring is the help."""
 
     name: str
     run: Callable[..., Any]

@@ -52,6 +52,11 @@ def merge_prices(spark: SparkSession, files: str, table: str, prices: str | None
     deliveries.merge_deliveries(spark, files, stored)
 
 
+def merged_prices(spark: SparkSession, table: str) -> DataFrame:
+    """Show the history that `merge-prices` keeps, in the form that the analyses take."""
+    return deliveries.as_price_history(deliveries.MERGED_HISTORY.at(spark, table))
+
+
 def hand_over(spark: SparkSession, landing: str, table: str) -> None:
     """Append the finished days that only the ingested ticks have to a loaded price history."""
     handover.append_closed_days(read_ingested(spark, landing).withColumnRenamed("msg_id", "tick_id"), table)
@@ -77,7 +82,7 @@ def forecast(spark: SparkSession, kind: str, prices: str, model: str, cutoff: da
     return FORECASTERS[kind](read_prices(spark, prices), model, cutoff)
 
 
-def list_queries(spark: SparkSession) -> None:
+def list_queries() -> None:
     """List the named queries."""
     for name, query in all_queries().items():
         print(f"{name:30} {inspect.getdoc(query).splitlines()[0]}")
@@ -104,6 +109,7 @@ COMMANDS = (
     Command("sector-years", rebuild_sector_years, [PRICES, _TABLE, year_range(STUDY_YEARS)]),
     Command("load-prices", load_prices, [_FILES, _TABLE, argument("quarantine", "the table of lines set aside")]),
     Command("merge-prices", merge_prices, [_FILES, _TABLE, argument("--prices", f"for a new table, {PRICES_HELP}")]),
+    Command("merged-prices", merged_prices, [argument("table", "the table of `merge-prices`")]),
     Command("hand-over", hand_over, [LANDING, _TABLE]),
     Command("compact", compact, [LANDING, _TABLE]),
     Command(

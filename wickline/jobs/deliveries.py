@@ -85,6 +85,11 @@ def merge_deliveries(spark: SparkSession, input_path: str, table: StoredTable) -
     table.commit(changes)
 
 
+def as_price_history(table: StoredTable) -> DataFrame:
+    """A merged history with the columns that the analyses take. No day has two rows, so row_id only breaks ties."""
+    return table.read().select(F.xxhash64(*BAR_KEY).alias("row_id"), *_FIELDS)
+
+
 @query
 def load_price_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered record as it was loaded into the typed history, or the reason why it was quarantined."""
