@@ -7,7 +7,7 @@ from tests.building import candle_json, day, record, settings, write_lines, writ
 from tests.comparing import assert_same_rows, assert_same_table, run_sql
 from wickline.catalog import sql_statement
 from wickline.plans.landing import audit_landing, load_landing
-from wickline.sources.landed import read_landed_lines
+from wickline.sources.landed import LANDING_ORDER, read_landed_lines
 from wickline.sources.price_csv import HEADER, read_prices
 from wickline.sources.tables import DAILY_PRICES, LANDED_LINES
 
@@ -57,11 +57,12 @@ def test_missing_and_empty_folders_give_no_rows_with_the_same_columns(spark, lan
         assert_same_table(read_prices(spark, str(tmp_path / folder)), DAILY_PRICES.read(spark, str(tmp_path)))
 
 
-def test_line_ids_rise_through_split_files_in_order_of_time(spark, tmp_path):
-    lines = [str(number) for number in range(3000)]
-    write_lines(tmp_path / "b.json", lines[:2000], seconds=0)
-    write_lines(tmp_path / "a.json", lines[2000:], seconds=5)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+@pytest.mark.parametrize("cap", [{}, {"spark.sql.files.maxPartitionNum": "2"}])
+def test_line_ids_rise_through_split_files_in_order_of_time(spark, tmp_path, cap):
+    lines = [str(number) if number % 9 == 0 else "" for number in range(9000)]
+    for name, start, stop in (("c", 0, 6000), ("b", 6000, 6010), ("a", 6010, 9000)):
+        write_lines(tmp_path / f"{name}.json", lines[start:stop], seconds=start)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1", **cap}):
         found = read_landed_lines(spark, str(tmp_path)).orderBy("line_id").collect()
     assert [row.line_text for row in found] == lines
     assert len({row.line_id for row in found}) == len(lines)
@@ -72,7 +73,7 @@ def test_files_and_their_archive_give_the_same_ticks(spark, medium_dir, tmp_path
     for name, lines in archive.groupby("file_name"):
         write_lines(tmp_path / name, lines.line_text.dropna().tolist())
     expected = run_sql(sql_statement("load_landed_ticks"), medium_dir).drop_columns("line_id")
-    assert_same_table(load_landing(spark, str(tmp_path)).drop("line_id", "written_ts"), expected)
+    assert_same_table(load_landing(spark, str(tmp_path)).drop(*LANDING_ORDER), expected)
     assert_same_table(audit_landing(spark, str(tmp_path)), run_sql(sql_statement("landed_file_audit"), medium_dir))
 
 

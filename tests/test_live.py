@@ -1,6 +1,7 @@
 """Streams that run by the clock, start late or bound their state."""
 
 import json
+import os
 import time
 from collections.abc import Callable
 from pathlib import Path
@@ -10,8 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tests.building import at, candle_json, deliver, price, price_frame, tick
 from tests.comparing import assert_same_rows, assert_same_table, run_sql
 from wickline.catalog import sql_statement
+from wickline.jobs.housekeeping import current_lines
 from wickline.jobs.publish import schedule_messages
 from wickline.plans.landing import load_landing
+from wickline.sources.landed import read_landed_lines
 from wickline.sources.streams import stream_table
 from wickline.sources.tables import LIVE_TICKS, TICK_MESSAGES
 from wickline.storage.scratch import shared_root
@@ -42,6 +45,20 @@ def test_starting_at_latest_skips_the_past_but_a_restart_misses_nothing(spark, t
     assert_same_rows(load_landing(spark, landing).select("ticker"), [("WHILE STOPPED",), ("LATER",)])
 
 
+def test_the_later_message_is_current_whichever_file_was_written_last(spark, tmp_path):
+    for number, close in enumerate([11, 12]):
+        deliver(tmp_path, TICK_MESSAGES, [message(number, candle_json("2024-01-02", "A", close))])
+    source, landing = TICK_MESSAGES.path(str(tmp_path)), tmp_path / "landing"
+    ingest.start_ingest(spark, source, str(landing), "earliest", UNTIL_CAUGHT_UP).awaitTermination()
+    _, with_later_message = sorted(landing.glob("*.json"), key=Path.read_text)
+    os.utime(with_later_message, (0, 0))
+    # Without the sink's log, which repeats the files' times, the altered time is the one that is read.
+    for log_file in (landing / "_spark_metadata").iterdir():
+        log_file.unlink()
+    (landing / "_spark_metadata").rmdir()
+    assert current_lines(read_landed_lines(spark, str(landing)), "close_price").first().close_price == 12
+
+
 def test_validation_lands_typed_ticks_and_keeps_other_payloads_unchanged(spark, tmp_path):
     # The broken payload is made up for the test.
     broken = b'{"Ticker": "\xff'

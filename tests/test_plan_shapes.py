@@ -4,13 +4,14 @@ import re
 
 import pytest
 
+from tests.building import record, write_price_file
 from tests.comparing import physical_plan
 from wickline.catalog import all_queries
 from wickline.plans.charts import hybrid_series
 from wickline.plans.gainers import monthly_top_movers, top_gainers
 from wickline.plans.landing import load_landed_ticks
 from wickline.plans.sectors import sector_leaderboard
-from wickline.sources.price_csv import parse_price_lines
+from wickline.sources.price_csv import parse_price_lines, read_prices
 from wickline.sources.tables import PRICE_LINES
 
 PER_TICKER_QUERIES = [
@@ -60,6 +61,11 @@ def test_landed_lines_are_not_shuffled(spark, small_dir):
     assert shuffles(physical_plan(load_landed_ticks(spark, small_dir))) == 0
 
 
+def test_csv_files_are_numbered_without_a_shuffle(spark, tmp_path):
+    path = write_price_file(tmp_path / "prices.csv", [record("2024-01-02", "A", 11)])
+    assert shuffles(physical_plan(read_prices(spark, path))) == 0
+
+
 def test_a_filter_on_parsed_fields_does_not_parse_again(spark, small_dir):
     records = parse_price_lines(PRICE_LINES.read(spark, small_dir)).where("reason IS NULL AND close_price > 0")
     assert physical_plan(records).count("from_csv(") == 1

@@ -14,7 +14,7 @@ from wickline.storage.scratch import materialise, scratch_folder, scratch_scope,
 from wickline.storage.table import TableSpec
 
 SCHEMA = "key string, version bigint, value string"
-KEYED = TableSpec(SCHEMA, keys=("key",), order=("version",))
+KEYED = TableSpec(SCHEMA, keys=("key",), order=("version",), sort_by=("key",))
 
 
 def test_the_greatest_version_wins_whenever_it_is_committed(spark, tmp_path):

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wickline.cli import batch, dashboard, live
-from wickline.cli.arguments import RESULT_OPTIONS, Command, CommandError
+from wickline.cli.arguments import RESULT_OPTIONS, CommandError
 from wickline.session import build_session
 from wickline.storage.csv_files import write_csv_folder
 
@@ -21,10 +21,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one subcommand and return the exit status."""
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     options = vars(build_parser().parse_args(argv))
-    command: Command = options.pop("command")
+    command, log_level = options.pop("command"), options.pop("log_level")
     delivery = {name: options.pop(name) for name in ("save", "save_as", "rows") if name in options}
     if "spark" in inspect.signature(command.run).parameters:
         options["spark"] = SparkSession.getActiveSession() or build_session()
+        options["spark"].sparkContext.setLogLevel(log_level)
     try:
         result = command.run(**options)
     except (CommandError, FileNotFoundError, ValueError) as error:
@@ -39,6 +40,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("wickline", description="Analytics for daily share prices and their live feed.")
+    parser.add_argument("--log-level", choices=("ERROR", "WARN", "INFO"), default="ERROR", help="of Spark's own log")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:
         description = inspect.getdoc(command.run)

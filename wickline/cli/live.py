@@ -14,8 +14,9 @@ from wickline.sources.messages import ticks_from_messages
 from wickline.sources.price_csv import read_prices
 from wickline.sources.streams import StartAt, Topic, stream_files, stream_messages
 from wickline.sources.tables import DAILY_PRICES, VIEW_REQUESTS
+from wickline.storage.files import checkpoint_in
 from wickline.streaming import chart_updates, ingest, pacing, sector_upserts, sequence, serving, windows
-from wickline.streaming.runner import EVERY_REFRESH, UNTIL_CAUGHT_UP, Trigger, checkpoint_in
+from wickline.streaming.runner import EVERY_REFRESH, UNTIL_CAUGHT_UP, Trigger
 
 
 class View(NamedTuple):

@@ -10,7 +10,7 @@ from wickline.functions.dates import MICROS_PER_SECOND, micros_between
 from wickline.functions.numbers import floor_divide
 from wickline.operators.bars import BAR_KEY
 from wickline.operators.latest import latest_per_key
-from wickline.session import shuffle_partitions
+from wickline.session import task_count
 from wickline.sources.landed import LANDING_ORDER, landed_ticks, placeable, read_landed_lines
 from wickline.sources.tables import CANDLE_FIELDS, LANDED_LINES, read_parquet
 from wickline.storage.files import OwnFolder
@@ -81,7 +81,7 @@ class OwnLanding:
         self._spark, self._folder = lines.sparkSession, folder
         # Opening a file costs more than filling it, so all tasks take part however few bytes there are.
         part = floor_divide("line_id", _MOST_LINES_PER_PART)
-        entries = lines.withColumn("file", _digest()).repartition(shuffle_partitions(self._spark), "file", part)
+        entries = lines.withColumn("file", _digest()).repartition(task_count(self._spark), "file", part)
         entries.write.partitionBy("file").mode("append").options(**_WITH_MICROSECONDS).json(folder.path)
 
     def lines(self) -> DataFrame:

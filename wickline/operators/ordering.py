@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.columns import ColumnOrName
-from wickline.session import shuffle_partitions
+from wickline.session import task_count
 from wickline.storage.scratch import materialise
 
 SLICE = "_slice"
@@ -20,6 +20,11 @@ SLICE = "_slice"
 _ROW_COUNTER_BITS = 33
 
 
+def position_in_task() -> Column:
+    """A row's position in its partition, from 1."""
+    return F.monotonically_increasing_id() % (1 << _ROW_COUNTER_BITS) + 1
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int) -> DataFrame:
     """The first `count` rows of each group, with their `place` from 1.
 
@@ -41,8 +46,7 @@ def sliced(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
 def numbered(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number all rows from 1 by a total order, as a bigint column `name`."""
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    position = F.monotonically_increasing_id() % (1 << _ROW_COUNTER_BITS) + 1
-    stored = materialise(in_order.withColumns({SLICE: F.spark_partition_id(), name: position}), "numbered")
+    stored = materialise(in_order.withColumns({SLICE: F.spark_partition_id(), name: position_in_task()}), "numbered")
 
     # One row per shuffle partition, so this is safe to sort in one task and to broadcast.
     rows_before = F.sum("count").over(Window.orderBy(SLICE)) - F.col("count")
@@ -92,4 +96,4 @@ def steps_where(rows: DataFrame, key: str, order: str, condition: Column) -> Dat
 
 def _slice_per_task(rows: DataFrame) -> DataFrame:
     """Hashing the slices' numbers would give some tasks several slices and others none."""
-    return rows.repartitionById(shuffle_partitions(rows.sparkSession), SLICE)
+    return rows.repartitionById(task_count(rows.sparkSession), SLICE)

@@ -39,7 +39,7 @@ def report_live_status(prices: DataFrame, ticks: DataFrame) -> DataFrame:
 @query
 def load_landed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed ticks as the dashboard loads them, without the files that are broken, empty or undated."""
-    return load_landing(spark, LANDED_LINES.path(data_dir)).drop("written_ts")
+    return load_landing(spark, LANDED_LINES.path(data_dir)).drop("msg_id", "written_ts")
 
 
 @query

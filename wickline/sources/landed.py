@@ -10,20 +10,29 @@ from wickline.functions.columns import first_that_applies, has_text
 from wickline.functions.dates import iso_date
 from wickline.functions.json_text import is_plain_object
 from wickline.operators.parsing import with_json_object
-from wickline.sources.lines import read_lines
+from wickline.sources.lines import read_lines, scan_lines
 from wickline.sources.messages import with_tick_fields
 from wickline.sources.tables import LANDED_LINES
+from wickline.storage.files import Files, checkpoint_in
 from wickline.storage.scratch import materialise
 
-# Of the landed lines for one ticker and day, the last in this order is current.
-LANDING_ORDER = ("written_ts", "line_id")
+# Of the landed lines for one ticker and day, the last in this order is current. The ingest writes the files of a
+# micro-batch side by side, so their times say nothing about the order of messages; other files have no msg_id.
+LANDING_ORDER = ("msg_id", "written_ts", "line_id")
 
 OnBadLine = Literal["skip_file", "skip_line"]
 
 
 def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a landing folder or of its archive; no rows if it is missing."""
-    return read_lines(spark, path, LANDED_LINES)
+    """The lines of a landing folder or of its archive; no rows if it is missing.
+
+    In a folder that the ingest keeps, each line starts with its msg_id, which is added and also serves as line_id.
+    """
+    if not Files(spark).exists(checkpoint_in(path)):
+        return read_lines(spark, path, LANDED_LINES)
+    msg_id = F.regexp_extract("line_text", r'^\{"msg_id":(-?\d+)', 1).try_cast("bigint")
+    lines = scan_lines(spark, path).withColumnRenamed("file_ts", "written_ts")
+    return lines.select(msg_id.alias("line_id"), "file_name", "written_ts", "line_text", msg_id.alias("msg_id"))
 
 
 def file_verdicts(lines: DataFrame) -> DataFrame:
@@ -57,6 +66,8 @@ def landed_ticks(lines: DataFrame, on_bad_line: OnBadLine = "skip_file") -> Data
     """
     if on_bad_line not in ("skip_file", "skip_line"):
         raise ValueError(f"on_bad_line must be 'skip_file' or 'skip_line', not {on_bad_line!r}")
+    if "msg_id" not in lines.columns:
+        lines = lines.withColumn("msg_id", F.lit(None).cast("bigint"))
     lines = lines.where(_is_tick_file())
     if on_bad_line == "skip_file":
         # Once stored, the list has a known size, so Spark broadcasts it if it is small and shuffles no line.
@@ -66,7 +77,7 @@ def landed_ticks(lines: DataFrame, on_bad_line: OnBadLine = "skip_file") -> Data
         with_tick_fields(lines, "line_text")
         .where("is_object")
         .withColumn("trade_date", iso_date("trade_date"))
-        .select("line_id", "file_name", "written_ts", "trade_date", "ticker", *CANDLE_COLUMNS)
+        .select(*LANDING_ORDER, "file_name", "trade_date", "ticker", *CANDLE_COLUMNS)
     )
 
 

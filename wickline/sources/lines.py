@@ -4,12 +4,14 @@ Jobs that take text files accept the files themselves or a Parquet archive of th
 columns and a path that ends in `.parquet`.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wickline.operators.ordering import numbered
+from wickline.operators.ordering import position_in_task
 from wickline.sources.tables import Table, input_exists, no_rows, read_parquet
+from wickline.storage.scratch import materialise
 
+# A line_id is made of the file's number and, in this many low bits, of a position in the file.
 _POSITION_BITS = 40
 
 
@@ -28,21 +30,22 @@ def read_lines(spark: SparkSession, path: str, layout: Table, across_files: bool
     empty = no_rows(spark, layout.schema)
     if not input_exists(spark, path):
         return empty
-    scanned = spark.read.text(path).select(
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+    lines = _with_line_id(scan_lines(spark, path), by_file_alone=not across_files)
+    if across_files:
+        first_id = (F.col("file_no") - 1) * (1 << _POSITION_BITS)
+        lines = lines.join(_file_numbers(spark, path), "file_path").withColumn("line_id", first_id + F.col("line_id"))
+    return lines.select("line_id", "file_name", "file_ts", "line_text").toDF(*empty.columns)
+
+
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The unnumbered lines of a file or folder, each with its file and the byte at which its input split starts."""
+    return spark.read.text(path).select(
+        _unescaped(F.col("_metadata.file_name")).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("file_ts"),
         "_metadata.file_path",
         "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("scan_order"),
-        "value",
+        F.col("value").alias("line_text"),
     )
-    # A split has no more lines than bytes, so its byte offset keeps ids rising without one task seeing a whole file.
-    split = Window.partitionBy("file_path", "file_block_start").orderBy("scan_order")
-    lines = scanned.withColumn("line_id", F.col("file_block_start") + F.row_number().over(split))
-    if across_files:
-        first_id = (F.col("file_no") - 1) * (1 << _POSITION_BITS)
-        lines = lines.join(_file_numbers(spark, path), "file_path").withColumn("line_id", first_id + F.col("line_id"))
-    return lines.select("line_id", "file_name", "file_ts", "value").toDF(*empty.columns)
 
 
 def read_texts(spark: SparkSession, path: str) -> DataFrame:
@@ -55,12 +58,28 @@ def read_texts(spark: SparkSession, path: str) -> DataFrame:
 def list_file_names(spark: SparkSession, path: str) -> DataFrame:
     """The file_name of every file in a folder, including the empty ones, which a scan passes over."""
     paths = spark.read.text(path).inputFiles() if input_exists(spark, path) else []
-    name = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
-    return spark.createDataFrame([(path,) for path in paths], "path string").select(
-        F.url_decode(name).alias("file_name")
-    )
+    name = _unescaped(F.substring_index("path", "/", -1))
+    return spark.createDataFrame([(path,) for path in paths], "path string").select(name.alias("file_name"))
+
+
+def _with_line_id(lines: DataFrame, by_file_alone: bool) -> DataFrame:
+    """A split has no more lines than bytes, so its offset keeps ids rising without one task seeing a whole file.
+
+    Counting lines per task needs no shuffle. It is enough while only the last split of a file shares its task with
+    others, which holds unless the number of tasks is capped.
+    """
+    lines, position = lines.withColumn("position", position_in_task()), F.col("position")
+    if by_file_alone or lines.sparkSession.conf.get("spark.sql.files.maxPartitionNum", None):
+        position = F.row_number().over(Window.partitionBy("file_path", "file_block_start").orderBy("position"))
+    return lines.withColumn("line_id", F.col("file_block_start") + position)
 
 
 def _file_numbers(spark: SparkSession, path: str) -> DataFrame:
+    """Spark holds this same listing in memory to plan the scan, so one task can sort it."""
     listing = spark.read.format("binaryFile").load(path).select("_metadata.file_path", "modificationTime")
-    return numbered(listing, ["modificationTime", "file_path"], "file_no").select("file_path", "file_no")
+    file_no = F.row_number().over(Window.orderBy("modificationTime", "file_path")).alias("file_no")
+    return materialise(listing.select("file_path", file_no), "file-numbers")
+
+
+def _unescaped(name: Column) -> Column:
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

@@ -9,11 +9,12 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.session import task_count
 from wickline.sources.tables import TICK_MESSAGES, Table
 from wickline.storage.files import Files
 from wickline.storage.scratch import scratch_folder
 
-BATCH_BYTES_PER_CORE = 128 * 1024**2
+BATCH_BYTES_PER_TASK = 128 * 1024**2
 _SAMPLED_BYTES_PER_PORTION = 100_000
 _MAX_TOPIC_PARTITIONS = 1 << 16
 
@@ -32,7 +33,7 @@ class Topic:
 
 
 def stream_files(spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None) -> DataFrame:
-    """Parquet files as a stream, oldest first, in micro-batches that the cluster reads in one wave of tasks."""
+    """Parquet files as a stream, oldest first, in micro-batches of about one input split per task."""
     return _new_files(spark, path, schema, maxBytesPerTrigger=batch_bytes or _batch_bytes(spark))
 
 
@@ -113,4 +114,4 @@ def _new_files(spark: SparkSession, path: str, schema: str, **options: int | boo
 
 
 def _batch_bytes(spark: SparkSession) -> int:
-    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return BATCH_BYTES_PER_TASK * task_count(spark)

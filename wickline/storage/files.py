@@ -9,6 +9,11 @@ from pyspark.sql import SparkSession
 _PARALLEL_REMOVALS = 16
 
 
+def checkpoint_in(output: str) -> str:
+    """A stream's checkpoint lies inside its output, because the commit numbers of its tables are the checkpoint's."""
+    return f"{output}/_checkpoint"
+
+
 class Files:
     """Paths on HDFS, an object store or a local disk, resolved by the session's Hadoop configuration."""
 

@@ -8,6 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wickline.session import is_single_machine
 from wickline.storage.files import Files, OwnFolder
 
 _made_in_scope: ContextVar[list[OwnFolder]] = ContextVar("made_in_scope")
@@ -19,7 +20,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_single_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="wickline-"))
     return context.getCheckpointDir()

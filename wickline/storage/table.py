@@ -133,13 +133,18 @@ class StoredTable:
 
     def _fold(self, layers: list[_Layer]) -> None:
         """Replace layers by one. Those that this writer made are removed once running readers have had time to end."""
-        self._write(self._merged(layers).hint("rebalance"), layers[0].first, layers[-1].last)
+        self._write(_in_large_files(self._merged(layers), self._spec.sort_by), layers[0].first, layers[-1].last)
         now = time.monotonic()
         self._folded += [(now, folder) for layer in layers for folder in self._own.pop(layer, [])]
         while self._folded and now - self._folded[0][0] >= READER_GRACE_SECONDS:
             self._folded.pop(0)[1].remove()
 
 
+def _in_large_files(rows: DataFrame, sort_by: tuple[str, ...]) -> DataFrame:
+    """Give each file its own range of `sort_by`, so that filters skip whole files. The hash splits a hot value."""
+    return rows.repartitionByRange(*sort_by, F.xxhash64(*rows.columns)) if sort_by else rows.hint("rebalance")
+
+
 def _uncovered(layers: list[_Layer]) -> list[_Layer]:
     """The layers that no wider one covers, oldest first."""
     kept: list[_Layer] = []

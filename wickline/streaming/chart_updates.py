@@ -23,7 +23,9 @@ from wickline.streaming.runner import EVERY_REFRESH, UNTIL_CAUGHT_UP, Trigger, s
 _REFRESH_MICROS = REFRESH_SECONDS * MICROS_PER_SECOND
 
 # A row is either a request or a tick; time is in microseconds.
-_EVENTS = TableSpec("ticker string, time bigint, request_id bigint, tick_id bigint, close_price double")
+_EVENTS = TableSpec(
+    "ticker string, time bigint, request_id bigint, tick_id bigint, close_price double", sort_by=("time",)
+)
 _UPDATES = TableSpec(
     "request_id bigint, ticker string, update_count bigint, last_tick_id bigint, last_close double",
     keys=("request_id",),

@@ -9,9 +9,10 @@ from wickline.functions.candles import CANDLE_COLUMNS
 from wickline.sources.messages import TICK_FIELDS, parse_messages, rejection_reason
 from wickline.sources.streams import StartAt, Topic, stream_messages
 from wickline.sources.tables import CANDLE_FIELDS, TICK_MESSAGES, input_exists, no_rows
+from wickline.storage.files import checkpoint_in
 from wickline.storage.scratch import scratch_folder
 from wickline.storage.table import StoredTable, TableSpec
-from wickline.streaming.runner import EVERY_REFRESH, UNTIL_CAUGHT_UP, Trigger, checkpoint_in, start_commits
+from wickline.streaming.runner import EVERY_REFRESH, UNTIL_CAUGHT_UP, Trigger, start_commits
 
 _ENVELOPE = "msg_id bigint, msg_ts timestamp_ltz"
 _TICK_COLUMNS = ("msg_id", "msg_ts", "trade_date", "ticker", *CANDLE_COLUMNS)

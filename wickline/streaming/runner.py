@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wickline.defaults import REFRESH_SECONDS
+from wickline.session import task_count
+from wickline.storage.files import checkpoint_in
 
 # A trigger is given as the arguments of `DataStreamWriter.trigger`.
 Trigger = Mapping[str, str | bool]
@@ -23,11 +25,6 @@ _STATE_SETTINGS = {
 }
 
 
-def checkpoint_in(output: str) -> str:
-    """A job's checkpoint lies inside its output, because the commit numbers of its tables are the checkpoint's."""
-    return f"{output}/_checkpoint"
-
-
 def start_commits(
     stream: DataFrame, commit: Callable[[DataFrame, int], None], output: str, trigger: Trigger
 ) -> StreamingQuery:
@@ -63,7 +60,7 @@ def start_stateful_commits(
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the settings that the user has not chosen. A stream copies them as it starts, so they are then undone."""
-    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_count(spark))}
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     for key, value in unset.items():
         spark.conf.set(key, value)

@@ -21,6 +21,7 @@ from wickline.functions.numbers import is_positive, percent_change
 from wickline.operators.copies import thin_copies
 from wickline.operators.ordering import top_per_group
 from wickline.operators.runs import with_run_no
+from wickline.session import task_count
 from wickline.sources.streams import stream_table
 from wickline.sources.tables import LIVE_TICKS
 from wickline.storage.scratch import scratch_folder
@@ -185,7 +186,7 @@ def read_sessions(spark: SparkSession, output: str) -> DataFrame:
 
 def _each_tick_once(ticks: DataFrame, lateness: str | None, *columns: str) -> DataFrame:
     ticks = ticks.select("tick_id", "msg_ts", *columns)
-    if ticks.sparkSession.sparkContext.defaultParallelism >= THIN_COPIES_FROM_TASKS:
+    if task_count(ticks.sparkSession) >= THIN_COPIES_FROM_TASKS:
         ticks = thin_copies(ticks, "tick_id")
     if lateness:
         ticks = ticks.withWatermark("msg_ts", lateness)
