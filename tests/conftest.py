@@ -1,5 +1,6 @@
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -10,7 +11,13 @@ from wickline.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def local_dir(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """Where the session's tasks keep their shuffle output."""
+    return tmp_path_factory.mktemp("spark-local")
+
+
+@pytest.fixture(scope="session")
+def spark(local_dir: Path) -> Iterator[SparkSession]:
     """A session far from UTC, so that anything that depends on the time zone fails."""
     session = build_session(
         "wickline-tests",
@@ -18,6 +25,7 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
+            "spark.local.dir": str(local_dir),
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
         },

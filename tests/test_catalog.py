@@ -9,6 +9,7 @@ from wickline.catalog import all_queries, sql_statement
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if sql_statement(name)]
 
+TOTALS_OF_NOTHING = {"date_bounds": [(None, None, None, 0)], "approx_active_tickers": [("all", None, 0, 0)]}
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
@@ -43,7 +44,7 @@ def test_matches_its_sql_on_awkward_tables(spark, many_partitions, awkward_dir,
 def test_empty_tables_give_no_rows_by_plans_that_scale(spark, empty_dir, written_plans, name):
     result = QUERIES[name](spark, empty_dir)
     plans = "".join([*written_plans, physical_plan(result)])
-    assert result.collect() == ([(None, None, None, 0)] if name == "date_bounds" else [])
+    assert result.collect() == TOTALS_OF_NOTHING.get(name, [])
     assert [operator for operator in UNSCALABLE_OPERATORS if operator in plans] == []
 
 

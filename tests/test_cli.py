@@ -76,6 +76,7 @@ def test_a_named_query_is_listed_and_saved(spark, run, small_dir, tmp_path):
     [
         ("gainers ~/missing.csv --start 2023-01-01 --end 2023-03-01", "31 days"),
         ("query nonsense ~", "no query"),
+        ("sector-years ~/mistyped.parquet ~/table", "does not exist"),
         ("keep series ~/messages ~/out", "needs --prices"),
         ("keep quote-board ~/messages ~/out --lateness 1h", "does not take --lateness"),
         ("sector-daily ~/prices.csv nowhere://host/result ~/result.csv", "the result is in"),

@@ -5,17 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import (
-    candle_json,
-    day,
-    price,
-    price_frame,
-    record,
-    tick,
-    tick_frame,
-    write_lines,
-    write_price_file,
-)
+from tests.building import candle_json, price, price_frame, record, tick, tick_frame, write_lines, write_price_file
 from tests.comparing import assert_same_rows, assert_same_table
 from wickline.jobs import deliveries, handover, housekeeping, live_path, publish, sector_daily
 from wickline.sources.price_csv import read_prices
@@ -58,6 +48,17 @@ def test_a_failed_folder_is_reported_and_the_export_still_happens(spark, price_f
     assert (tmp_path / "out.csv").read_text() == SECTOR_CSV
 
 
+def test_a_missing_input_never_empties_an_output(spark, tmp_path):
+    missing, kept = str(tmp_path / "missing"), tmp_path / "output" / "part-0"
+    write_lines(kept, ["earlier result"])
+    deliveries.load_price_files(spark, missing, str(kept.parent), str(kept.parent))
+    housekeeping.compact_landing(spark, missing, str(kept.parent))
+    with pytest.raises(FileNotFoundError):
+        sector_daily.run_sector_daily(spark, missing, str(kept.parent), str(kept))
+    assert kept.read_text() == "earlier result\n"
+    assert deliveries.load_price_csv(spark, missing).collect() == []
+
+
 def test_a_missing_sector_result_gives_an_empty_summary(spark, tmp_path):
     summary = sector_daily.summarise_stored(spark, str(tmp_path / "missing.csv"))
     assert summary.collect() == [] and "total_volume_billion" in summary.columns
@@ -102,10 +103,11 @@ def test_deliveries_give_the_same_history_twice_over_and_in_any_order(spark, tmp
     assert_same_rows(outcomes, [("A", None, "replaced"), ("B", 1.0, "kept"), ("C", 3.0, "inserted")])
 
 
-def test_closed_days_are_handed_over_once(spark, tmp_path):
+@pytest.mark.parametrize("layout", [[], ["trade_year"]])
+def test_closed_days_are_handed_over_once(spark, tmp_path, layout):
     table = str(tmp_path / "prices.parquet")
-    files = write_price_file(tmp_path / "in.csv", [record("2024-01-02", "A", 11)])
-    deliveries.load_price_files(spark, files, table, str(tmp_path / "quarantine"))
+    stored = price_frame(spark, [price("A", "2024-01-02", close_price=11.0, sector="Tech")])
+    stored.withColumns(dict.fromkeys(layout, F.lit(2024))).write.partitionBy(*layout).parquet(table)
     candle = {"open_price": 10.0, "high_price": 99.0, "low_price": 1.0, "volume": 5}
     sent = enumerate([(2, 12.0), (3, 13.0), (3, 14.0), (4, 500.0), (5, 15.0)])
     ticks = tick_frame(spark, [tick(i, i, "A", close, trade_date=f"2024-01-0{d}", **candle) for i, (d, close) in sent])

@@ -94,6 +94,11 @@ def test_with_a_lateness_only_ticks_beyond_it_are_ignored(spark, tmp_path):
     assert_same_rows(windows.read_tick_rate(spark, output), [(at(0), 1), (at(500), 2), (at(600), 1)])
 
 
+def test_equal_prices_have_no_volatility_however_they_are_batched(spark, tmp_path):
+    deliver(tmp_path, LIVE_TICKS, [tick(number, 0, f"T{number % 30}", 0.1 + number % 30) for number in range(900)])
+    assert {row.price_stddev for row in windows.stream_sliding_volatility(spark, str(tmp_path)).collect()} == {0.0}
+
+
 def test_thinning_copies_as_on_a_large_cluster_changes_no_result(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(windows, "THIN_COPIES_FROM_TASKS", 1)
     expected = run_sql(sql_statement("stream_minute_candles"), awkward_dir)

@@ -136,6 +136,12 @@ def test_fewer_shares_than_clusters_are_still_clustered(spark):
     assert [row.cluster_no for row in behaviour.cluster_tickers(prices).collect()] == [0, 0]
 
 
+def test_a_return_that_overflows_does_not_stop_the_clustering(spark):
+    series = {"A": [10, 11], "B": [50, 90], "WILD": [1e-300, 1e300]}
+    rows = [row for ticker, pair in series.items() for row in closes(ticker, pair * 40, volume=5)]
+    assert behaviour.cluster_tickers(price_frame(spark, rows)).where("cluster_no IS NOT NULL").count() == 3
+
+
 def test_sectors_are_recovered_from_prices(spark, medium_dir):
     result = to_pandas(behaviour.infer_missing_sector(spark, medium_dir))
     labelled = result.dropna(subset="known_sector")

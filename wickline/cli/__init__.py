@@ -39,6 +39,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of all subcommands. Those that return rows also get the options to show or save them."""
     parser = argparse.ArgumentParser("wickline", description="Analytics for daily share prices and their live feed.")
     parser.add_argument("--log-level", choices=("ERROR", "WARN", "INFO"), default="ERROR", help="of Spark's own log")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")

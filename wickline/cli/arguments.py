@@ -6,8 +6,12 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Any, NamedTuple
 
+from pyspark.sql import DataFrame, SparkSession
+
 from wickline.defaults import LIVE_FROM
+from wickline.sources.price_csv import read_prices
 from wickline.sources.streams import Topic
+from wickline.sources.tables import require_input
 
 
 class CommandError(Exception):
@@ -15,6 +19,8 @@ class CommandError(Exception):
 
 
 class Argument(NamedTuple):
+    """A flag or positional name, and its other arguments for `ArgumentParser.add_argument`."""
+
     flag: str
     settings: dict[str, Any]
 
@@ -28,25 +34,28 @@ class Command(NamedTuple):
 
 
 def argument(flag: str, description: str, **settings: Any) -> Argument:
-    """An argument, in the terms of `ArgumentParser.add_argument`."""
+    """An argument whose help names its default."""
     if settings.get("default") is not None and "action" not in settings:
         description += " (default: %(default)s)"
     return Argument(flag, {"help": description, **settings})
 
 
 def day(flag: str, description: str, default: date | None = None) -> Argument:
+    """An optional date."""
     return argument(flag, description, type=date.fromisoformat, default=default, metavar="YYYY-MM-DD")
 
 
 def year_range(default: tuple[int, int]) -> Argument:
+    """The option `--years FIRST LAST`."""
     return argument("--years", "both included", type=int, nargs=2, default=default, metavar=("FIRST", "LAST"))
 
 
 def feed(name: str) -> Argument:
-    return argument(name, "kafka://HOST:PORT/TOPIC, or a folder of messages", type=topic_or_folder)
+    """Where messages come from or go to."""
+    return argument(name, "kafka://HOST:PORT/TOPIC, or a folder of messages", type=_topic_or_folder)
 
 
-def topic_or_folder(text: str) -> Topic | str:
+def _topic_or_folder(text: str) -> Topic | str:
     if not text.startswith("kafka://"):
         return text
     if not (address := re.fullmatch(r"kafka://([^/]+)/([^/]+)", text)):
@@ -54,6 +63,11 @@ def topic_or_folder(text: str) -> Topic | str:
     return Topic(*address.groups())
 
 
+def existing_prices(spark: SparkSession, path: str) -> DataFrame:
+    """The price history, for commands that store what they make of it. A mistyped path must not pass for no prices."""
+    return read_prices(spark, require_input(spark, path))
+
+
 PRICES_HELP = "the price history: a table whose path ends in .parquet, or CSV files"
 PRICES = argument("prices", PRICES_HELP)
 LANDING = argument("landing", "the folder of landed JSON-lines files")

@@ -6,12 +6,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.catalog import all_queries
-from wickline.cli.arguments import CUTOFF, LANDING, PRICES, PRICES_HELP, Command, CommandError, argument, year_range
+from wickline.cli.arguments import (
+    CUTOFF,
+    LANDING,
+    PRICES,
+    PRICES_HELP,
+    Command,
+    CommandError,
+    argument,
+    existing_prices,
+    year_range,
+)
 from wickline.defaults import STUDY_YEARS
 from wickline.jobs import deliveries, handover, housekeeping, sector_daily
 from wickline.models import anomalies, forecasts
 from wickline.sources.landed import read_landed_lines
-from wickline.sources.price_csv import read_prices
 from wickline.streaming.ingest import read_ingested
 
 TRAINERS = {
@@ -36,7 +45,7 @@ def aggregate_sectors(spark: SparkSession, files: str, folder: str, export: str)
 
 def rebuild_sector_years(spark: SparkSession, prices: str, table: str, years: tuple[int, int]) -> None:
     """Replace a range of years in a Parquet table of sector-days."""
-    sector_daily.rebuild_years(read_prices(spark, prices), table, years)
+    sector_daily.rebuild_years(existing_prices(spark, prices), table, years)
 
 
 def load_prices(spark: SparkSession, files: str, table: str, quarantine: str) -> None:
@@ -48,7 +57,7 @@ def merge_prices(spark: SparkSession, files: str, table: str, prices: str | None
     """Upsert delivered CSV files, with their restated and new days, into a stored history."""
     stored = deliveries.MERGED_HISTORY.at(spark, table)
     if prices:
-        deliveries.store_history(read_prices(spark, prices), stored)
+        deliveries.store_history(existing_prices(spark, prices), stored)
     deliveries.merge_deliveries(spark, files, stored)
 
 
@@ -74,12 +83,12 @@ def plan_purge(spark: SparkSession, landing: str, log: str, grace_seconds: int)
 
 def train(spark: SparkSession, kind: str, prices: str, model: str, cutoff: date) -> None:
     """Train a model on the days before the cut-off, and store it."""
-    TRAINERS[kind](read_prices(spark, prices), model, cutoff)
+    TRAINERS[kind](existing_prices(spark, prices), model, cutoff)
 
 
 def forecast(spark: SparkSession, kind: str, prices: str, model: str, cutoff: date) -> DataFrame:
     """Score the days from the cut-off on with a stored model."""
-    return FORECASTERS[kind](read_prices(spark, prices), model, cutoff)
+    return FORECASTERS[kind](existing_prices(spark, prices), model, cutoff)
 
 
 def list_queries() -> None:

@@ -6,12 +6,21 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wickline.cli.arguments import LANDING, PRICES, PRICES_HELP, Command, CommandError, argument, feed, year_range
+from wickline.cli.arguments import (
+    LANDING,
+    PRICES,
+    PRICES_HELP,
+    Command,
+    CommandError,
+    argument,
+    existing_prices,
+    feed,
+    year_range,
+)
 from wickline.defaults import LIVE_YEARS, MESSAGES_PER_SECOND
 from wickline.jobs import live_path, publish
 from wickline.models import anomalies
 from wickline.sources.messages import ticks_from_messages
-from wickline.sources.price_csv import read_prices
 from wickline.sources.streams import StartAt, Topic, stream_files, stream_messages
 from wickline.sources.tables import DAILY_PRICES, VIEW_REQUESTS
 from wickline.storage.files import checkpoint_in
@@ -48,7 +57,7 @@ def publish_prices(
     spark: SparkSession, prices: str, target: Topic | str, years: tuple[int, int], rate: int, loop: str | None
 ) -> StreamingQuery | None:
     """Send stored prices as JSON messages in date order: one pass at once, or paced and over and over."""
-    schedule = publish.schedule_messages(read_prices(spark, prices), years, rate)
+    schedule = publish.schedule_messages(existing_prices(spark, prices), years, rate)
     if loop:
         return pacing.start_paced_feed(schedule, target, loop)
     publish.send_pass(schedule, target)
@@ -84,7 +93,7 @@ def keep_view(
     if surplus := sorted(given.keys() - {job.needs, job.takes}):
         raise CommandError(f"{view} does not take {_flag(surplus[0])}")
     if "prices" in given:
-        given["prices"] = read_prices(spark, given["prices"])
+        given["prices"] = existing_prices(spark, given["prices"])
     if "requests" in given:
         given["requests"] = stream_files(spark, given["requests"], VIEW_REQUESTS.schema)
     ticks = ticks_from_messages(stream_messages(spark, source, checkpoint_in(output), start_at))
@@ -105,7 +114,7 @@ def run_live_path(
     spark: SparkSession, prices: str, messages: str, landing: str, passes: int, years: tuple[int, int]
 ) -> DataFrame:
     """Publish, ingest, land and merge with history in one run, and report what each ticker's chart holds."""
-    return live_path.run_live_path(read_prices(spark, prices), messages, landing, passes, years)
+    return live_path.run_live_path(existing_prices(spark, prices), messages, landing, passes, years)
 
 
 def _flag(option: str) -> str:

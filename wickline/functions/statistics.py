@@ -9,6 +9,8 @@ from wickline.functions.numbers import varies
 
 
 class Line(NamedTuple):
+    """A fitted line, and the share of variance that it explains."""
+
     slope: Column
     intercept: Column
     r_squared: Column

@@ -12,7 +12,7 @@ from wickline.operators.latest import latest_per_key
 from wickline.operators.pruning import days_in, on_days
 from wickline.sources.lines import read_lines
 from wickline.sources.price_csv import PRICE_FILE_FIELDS, parse_price_lines
-from wickline.sources.tables import DAILY_PRICES, PRICE_FIELDS, PRICE_LINES, read_parquet
+from wickline.sources.tables import DAILY_PRICES, PRICE_FIELDS, PRICE_LINES, input_exists, read_parquet
 from wickline.storage.scratch import materialise, scratch_folder
 from wickline.storage.table import StoredTable, TableSpec
 
@@ -34,8 +34,11 @@ MERGED_HISTORY = TableSpec(
 def load_price_files(spark: SparkSession, input_path: str, table_path: str, quarantine_path: str) -> None:
     """Replace a price history, split by year, with the records of CSV files; their line_id becomes the row_id.
 
-    Lines that cannot be placed go to the quarantine with their file, the reason and their raw text.
+    Lines that cannot be placed go to the quarantine with their file, the reason and their raw text. If the input
+    is missing, both tables are left as they are.
     """
+    if not input_exists(spark, input_path):
+        return
     records = parse_price_lines(read_lines(spark, input_path, PRICE_LINES))
     is_good = F.col("reason").isNull()
     records = records.withColumn("line_text", F.when(~is_good, F.col("line_text"))).persist()

@@ -12,6 +12,7 @@ from wickline.operators.latest import latest_per_key
 from wickline.operators.ordering import numbered
 from wickline.plans.directory import current_listings
 from wickline.sources.tables import DAILY_PRICES, LIVE_TICKS, read_parquet
+from wickline.storage.files import Files
 from wickline.storage.scratch import scratch_folder
 
 
@@ -43,11 +44,20 @@ def missing_price_rows(ticks: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def append_closed_days(ticks: DataFrame, table_path: str, older_prices: DataFrame | None = None) -> None:
-    """Append the closed days that neither a history, split by year, nor `older_prices` has. A rerun adds nothing."""
-    prices = read_parquet(ticks.sparkSession, table_path, DAILY_PRICES.schema)
+    """Append the closed days that neither a Parquet history nor `older_prices` has. A rerun adds nothing.
+
+    A new table is split by year. An existing one keeps its layout, since Spark reads only part of a mixed folder.
+    """
+    spark = ticks.sparkSession
+    prices = read_parquet(spark, table_path, DAILY_PRICES.schema)
     rows = missing_price_rows(ticks, prices if older_prices is None else prices.unionByName(older_prices))
-    writer = rows.withColumn("trade_year", F.year(utc_day("trade_ts"))).write.partitionBy("trade_year")
-    writer.mode("append").parquet(table_path)
+    entries = {name.partition("=")[0] for name in Files(spark).names(table_path) if not name.startswith(("_", "."))}
+    if entries <= {"trade_year"}:
+        rows.withColumn("trade_year", F.year(utc_day("trade_ts"))).write.parquet(table_path, "append", "trade_year")
+    elif all(name.endswith(".parquet") for name in entries):
+        rows.write.parquet(table_path, "append")
+    else:
+        raise ValueError(f"{table_path} is neither a flat folder of Parquet files nor split by trade_year")
 
 
 @query

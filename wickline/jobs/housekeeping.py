@@ -12,7 +12,7 @@ from wickline.operators.bars import BAR_KEY
 from wickline.operators.latest import latest_per_key
 from wickline.session import task_count
 from wickline.sources.landed import LANDING_ORDER, landed_ticks, placeable, read_landed_lines
-from wickline.sources.tables import CANDLE_FIELDS, LANDED_LINES, read_parquet
+from wickline.sources.tables import CANDLE_FIELDS, LANDED_LINES, input_exists, read_parquet
 from wickline.storage.files import OwnFolder
 from wickline.storage.scratch import materialise, scratch_folder
 from wickline.storage.table import TableSpec
@@ -40,7 +40,12 @@ def current_lines(lines: DataFrame, *columns: str) -> DataFrame:
 
 
 def compact_landing(spark: SparkSession, landing_path: str, table_path: str) -> None:
-    """Replace a Parquet table, split by trade_month, with the current tick of every ticker and day."""
+    """Replace a Parquet table, split by trade_month, with the current tick of every ticker and day.
+
+    If the landing folder is missing, the table is left as it is.
+    """
+    if not input_exists(spark, landing_path):
+        return
     current = current_lines(read_landed_lines(spark, landing_path), *CANDLE_COLUMNS)
     rows = current.withColumn("trade_month", F.left(F.col("trade_date").cast("string"), F.lit(len("yyyy-MM"))))
     # Rebalancing gives a small month one file and splits a large one among several tasks.

@@ -15,7 +15,7 @@ from wickline.functions.dates import within_years
 from wickline.plans.sectors import sector_days, summarise_sectors
 from wickline.sources.lines import read_texts
 from wickline.sources.price_csv import parse_price_lines, unpack_price_lines
-from wickline.sources.tables import DAILY_PRICES, PRICE_LINES, no_rows, read_parquet
+from wickline.sources.tables import DAILY_PRICES, PRICE_LINES, no_rows, read_parquet, require_input
 from wickline.storage.csv_files import export_csv_file, read_csv, write_csv_folder
 from wickline.storage.files import Files
 from wickline.storage.scratch import materialise, scratch_folder
@@ -47,7 +47,8 @@ def run_sector_daily(spark: SparkSession, input_path: str, folder_path: str, exp
 
     The folder may be on a file system that is down. That is logged and returned, and the export still happens.
     """
-    days = materialise(_with_headings(sector_days(parse_price_lines(read_texts(spark, input_path)))), "sector-days")
+    records = parse_price_lines(read_texts(spark, require_input(spark, input_path)))
+    days = materialise(_with_headings(sector_days(records)), "sector-days")
     folder_error = None
     try:
         write_csv_folder(days, folder_path)

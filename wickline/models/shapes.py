@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wickline.catalog import query
-from wickline.functions.numbers import floor_divide
+from wickline.functions.numbers import floor_divide, is_positive, varies
 from wickline.operators.bars import adjusted_bars, in_day_order
 from wickline.operators.neighbours import nearest_of_other_owners
 from wickline.sources.tables import DAILY_PRICES
@@ -25,9 +25,9 @@ def chart_shapes(prices: DataFrame, bars: int = 20) -> DataFrame:
             F.max("trade_date").alias("end_date"),
             in_day_order("adj_close")["adj_close"].alias("closes"),
             F.avg("adj_close").alias("mean"),
-            F.stddev_pop("adj_close").alias("spread"),
+            F.when(varies("adj_close"), F.stddev_pop("adj_close")).alias("spread"),
         )
-        .where((F.size("closes") == bars) & (F.col("spread") > 0))
+        .where((F.size("closes") == bars) & is_positive("spread"))
     )
     return stretches.select(
         "ticker",

@@ -9,22 +9,25 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickline.functions.numbers import finite
+
 RESTARTS = 4
 
 
 def with_cluster_no(rows: DataFrame, features: Sequence[Column], clusters: int) -> DataFrame:
-    """Add cluster_no, from 0. Each feature is standardised over all rows, and counts as 0 if it is constant.
+    """Add cluster_no, from 0. Each feature is standardised over all rows; it counts as 0 if constant or not finite.
 
     K-means can settle in a poor optimum, so several starts run side by side and the tightest result is kept. `rows`
     is read several times.
     """
+    features = [finite(feature) for feature in features]
     mean_and_spread = [F.struct(F.avg(feature), F.stddev_pop(feature)) for feature in features]
     distinct_points, *moments = rows.agg(F.count_distinct(*features), *mean_and_spread).first()
     clusters = min(clusters, distinct_points)
     if clusters < 2:
         return rows.withColumn("cluster_no", F.lit(0))
     scaled = [(feature - mean) / spread if spread else F.lit(0.0) for feature, (mean, spread) in zip(features, moments)]
-    points = rows.withColumn("features", array_to_vector(F.array(*scaled)))
+    points = rows.withColumn("features", array_to_vector(F.array(*[F.coalesce(value, F.lit(0.0)) for value in scaled])))
 
     @inheritable_thread_target(rows.sparkSession)
     def fit(seed: int) -> KMeansModel:

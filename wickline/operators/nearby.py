@@ -23,10 +23,12 @@ class Measure(NamedTuple):
 
 
 def highest(column: str) -> Measure:
+    """The greatest value; null if there is none."""
     return Measure(column, F.max, F.greatest)
 
 
 def total(column: str) -> Measure:
+    """The sum of the values; zero if there are none."""
     return Measure(column, F.sum, lambda one, other: F.coalesce(one, F.lit(0)) + F.coalesce(other, F.lit(0)))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wickline.catalog import query
 from wickline.defaults import MIN_RETURNS
+from wickline.functions.numbers import is_positive
 from wickline.operators.bars import adjusted_bars, daily_returns, return_series, with_returns
 from wickline.operators.components import component_roots
 from wickline.operators.correlation import TILE_MEMBERS, best_of_each, connecting_stars, correlate_within, every_pair
@@ -72,7 +73,7 @@ def extract_market_factor(prices: DataFrame, min_returns: int = MIN_RETURNS) ->
             "spread": F.stddev_pop("daily_return").over(own),
         }
     )
-    standardised = returns.where((F.col("returns") >= min_returns) & (F.col("spread") > 0)).withColumn(
+    standardised = returns.where((F.col("returns") >= min_returns) & is_positive("spread")).withColumn(
         "daily_return", (F.col("daily_return") - F.col("mean")) / F.col("spread")
     )
     return leading_factor(materialise(return_series(standardised), "standard-returns"), "ticker")

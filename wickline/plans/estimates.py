@@ -36,20 +36,14 @@ def sketch_activity(ticks: DataFrame) -> DataFrame:
 
 def estimate_activity(sketches: DataFrame) -> DataFrame:
     """Distinct tickers and ticker-days per 'minute', per 'hour' and over 'all', from the minutes' sketches alone."""
-    starts = {
-        "minute": F.col("minute_start"),
-        "hour": period_start("minute_start", 3600),
-        "all": F.lit(None).cast("timestamp_ltz"),
-    }
-    periods = [F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()]
-    return (
-        sketches.select("tickers", "ticker_days", F.inline(F.array(*periods)))
-        .groupBy("grain", "period_start")
-        .agg(
-            F.hll_sketch_estimate(F.hll_union_agg("tickers")).alias("ticker_estimate"),
-            F.hll_sketch_estimate(F.hll_union_agg("ticker_days")).alias("ticker_day_estimate"),
-        )
-    )
+    estimates = [
+        F.hll_sketch_estimate(F.hll_union_agg("tickers")).alias("ticker_estimate"),
+        F.hll_sketch_estimate(F.hll_union_agg("ticker_days")).alias("ticker_day_estimate"),
+    ]
+    starts = {"minute": F.col("minute_start"), "hour": period_start("minute_start", 3600)}
+    periods = sketches.withColumns(starts).unpivot(["tickers", "ticker_days"], list(starts), "grain", "period_start")
+    overall = sketches.agg(F.lit("all").alias("grain"), *estimates)
+    return periods.groupBy("grain", "period_start").agg(*estimates).unionByName(overall, allowMissingColumns=True)
 
 
 def estimate_heavy_tickers(ticks: DataFrame, share: float = 0.01) -> DataFrame:

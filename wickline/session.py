@@ -31,6 +31,7 @@ def build_session(
 
 
 def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
     return spark.sparkContext.master.startswith("local")
 
 

@@ -16,6 +16,7 @@ _POSITION_BITS = 40
 
 
 def is_parquet(path: str) -> bool:
+    """Whether a path names a Parquet table rather than text files."""
     return path.rstrip("/").endswith(".parquet")
 
 

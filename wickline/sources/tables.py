@@ -29,6 +29,13 @@ def input_exists(spark: SparkSession, path: str) -> bool:
     return exists
 
 
+def require_input(spark: SparkSession, path: str) -> str:
+    """The path of an input that must exist, because taking it for empty would spoil what a job has stored."""
+    if not Files(spark).exists(path):
+        raise FileNotFoundError(f"{path} does not exist")
+    return path
+
+
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read exactly the columns of a declared schema, however the table is split; no rows if the path is missing."""
     if not input_exists(spark, path):
@@ -40,13 +47,17 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Table:
+    """The name of an input table and its columns."""
+
     name: str
     schema: str
 
     def path(self, data_dir: str) -> str:
+        """Where the table lies in a data folder."""
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The table's rows; none if it is missing."""
         return read_parquet(spark, self.path(data_dir), self.schema)
 
 

@@ -38,6 +38,7 @@ class TableSpec:
     sort_by: tuple[str, ...] = ()
 
     def at(self, spark: SparkSession, path: str) -> "StoredTable":
+        """The table of this kind at a path, whether or not it exists yet."""
         return StoredTable(spark, path, self)
 
 

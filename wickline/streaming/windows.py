@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wickline.catalog import query
 from wickline.defaults import TOP_COUNT
 from wickline.functions.dates import MICROS_PER_SECOND, micros_between
-from wickline.functions.numbers import is_positive, percent_change
+from wickline.functions.numbers import is_positive, percent_change, varies
 from wickline.operators.copies import thin_copies
 from wickline.operators.ordering import top_per_group
 from wickline.operators.runs import with_run_no
@@ -140,7 +140,7 @@ def start_sliding_volatility(
         .agg(
             _tick_count(),
             F.avg("close_price").alias("mean_price"),
-            F.stddev_samp("close_price").alias("price_stddev"),
+            F.when(varies("close_price"), F.stddev_samp("close_price")).otherwise(0.0).alias("price_stddev"),
             percent_change(F.min("close_price"), F.max("close_price")).alias("range_pct"),
         )
     )
