@@ -1,5 +1,7 @@
 """Every named query against its SQL statement, on realistic, awkward and empty tables."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -50,3 +52,8 @@ def test_empty_tables_give_no_rows_by_plans_that_scale(spark, empty_dir, written
 
 def test_every_query_says_what_it_is_for():
     assert [name for name, query in QUERIES.items() if not query.__doc__] == []
+
+
+def test_the_readme_lists_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"`{name}`" not in readme] == []

@@ -6,6 +6,8 @@ import time
 from collections.abc import Callable
 from pathlib import Path
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql.streaming import StreamingQuery
 
 from tests.building import at, candle_json, deliver, price, price_frame, tick
@@ -14,11 +16,12 @@ from wickline.catalog import sql_statement
 from wickline.jobs.housekeeping import current_lines
 from wickline.jobs.publish import schedule_messages
 from wickline.plans.landing import load_landing
+from wickline.sources import streams
 from wickline.sources.landed import read_landed_lines
-from wickline.sources.streams import stream_table
-from wickline.sources.tables import LIVE_TICKS, TICK_MESSAGES
+from wickline.sources.replay import safe_lateness, stream_table
+from wickline.sources.tables import DAILY_PRICES, LIVE_TICKS, TICK_MESSAGES
 from wickline.storage.scratch import shared_root
-from wickline.streaming import ingest, pacing, sequence, serving, windows
+from wickline.streaming import ingest, pacing, sector_upserts, sequence, serving, windows
 from wickline.streaming.runner import UNTIL_CAUGHT_UP
 
 
@@ -94,6 +97,30 @@ def test_with_a_lateness_only_ticks_beyond_it_are_ignored(spark, tmp_path):
     assert_same_rows(windows.read_tick_rate(spark, output), [(at(0), 1), (at(500), 2), (at(600), 1)])
 
 
+def test_a_long_replay_forgets_old_state_and_still_ignores_no_tick(spark, medium_dir, tmp_path, monkeypatch):
+    ticks = pq.read_table(LIVE_TICKS.path(medium_dir)).sort_by("tick_id")
+    for first_row in range(0, ticks.num_rows, 5000):
+        deliver(tmp_path, LIVE_TICKS, ticks.slice(first_row, 5000))
+        time.sleep(0.02)
+    monkeypatch.setattr(streams, "BATCH_BYTES_PER_TASK", 1)
+    first, last = pc.min_max(ticks["msg_ts"]).as_py().values()
+    seconds, _ = safe_lateness(spark, str(tmp_path), LIVE_TICKS, "msg_ts").split()
+    assert int(seconds) < (last - first).total_seconds() / 2
+    expected = run_sql(sql_statement("stream_sliding_volatility"), medium_dir)
+    assert_same_table(windows.stream_sliding_volatility(spark, str(tmp_path)), expected)
+
+    deliver(tmp_path, LIVE_TICKS, [tick(1, -2e9)])
+    assert safe_lateness(spark, str(tmp_path), LIVE_TICKS, "msg_ts") is None
+
+
+def test_a_history_that_is_split_into_folders_can_be_streamed(spark, tmp_path):
+    rows = [price("A", "2024-01-02", sector="Tech", close_price=4.0), price("B", "2024-01-02", close_price=6.0)]
+    writer = price_frame(spark, rows).selectExpr("*", "2024 AS trade_year").write.partitionBy("trade_year", "sector")
+    writer.parquet(DAILY_PRICES.path(str(tmp_path)))
+    result = sector_upserts.stream_sector_daily_upsert(spark, str(tmp_path))
+    assert_same_rows(result.select("sector", "avg_close_price"), [("Tech", 4.0), (None, 6.0)])
+
+
 def test_equal_prices_have_no_volatility_however_they_are_batched(spark, tmp_path):
     deliver(tmp_path, LIVE_TICKS, [tick(number, 0, f"T{number % 30}", 0.1 + number % 30) for number in range(900)])
     assert {row.price_stddev for row in windows.stream_sliding_volatility(spark, str(tmp_path)).collect()} == {0.0}

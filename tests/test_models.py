@@ -12,7 +12,7 @@ from tests.comparing import assert_same_rows, assert_same_table
 from tests.plain_pandas import bars, to_pandas
 from wickline.functions.dates import before_day
 from wickline.models import anomalies, behaviour, forecasts, regimes
-from wickline.sources.streams import stream_table
+from wickline.sources.replay import stream_table
 from wickline.sources.tables import DAILY_PRICES, LIVE_TICKS
 from wickline.streaming.runner import UNTIL_CAUGHT_UP
 

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from tests.building import deliver
 from tests.comparing import assert_same_table, run_sql
 from wickline.catalog import sql_statement
-from wickline.sources.streams import stream_table, streams_in_order
+from wickline.sources.replay import stream_table, streams_in_order
 from wickline.sources.tables import DAILY_PRICES, LIVE_TICKS, TICK_MESSAGES, VIEW_REQUESTS, Table
 from wickline.storage.table import StoredTable
 from wickline.streaming import chart_updates, ingest, sector_upserts, sequence, serving, windows

@@ -12,7 +12,7 @@ from wickline.operators.bars import BAR_KEY
 from wickline.operators.latest import latest_per_key
 from wickline.session import task_count
 from wickline.sources.landed import LANDING_ORDER, landed_ticks, placeable, read_landed_lines
-from wickline.sources.tables import CANDLE_FIELDS, LANDED_LINES, input_exists, read_parquet
+from wickline.sources.tables import CANDLE_FIELDS, LANDED_LINES, declared_columns, input_exists, read_parquet
 from wickline.storage.files import OwnFolder
 from wickline.storage.scratch import materialise, scratch_folder
 from wickline.storage.table import TableSpec
@@ -24,9 +24,8 @@ PURGE_LOG = TableSpec("file_name string, file_ts timestamp_ltz, line_count bigin
 
 _MOST_LINES_PER_PART = 1 << 20
 _WITH_MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-_COMPACTED_COLUMNS = (*BAR_KEY, "trade_month", "line_id", *CANDLE_COLUMNS, "version_count")
 _COMPACTED_SCHEMA = (
-    f"ticker string, trade_date date, line_id bigint, {CANDLE_FIELDS}, version_count bigint, trade_month string"
+    f"ticker string, trade_date date, trade_month string, line_id bigint, {CANDLE_FIELDS}, version_count bigint"
 )
 
 
@@ -49,13 +48,13 @@ def compact_landing(spark: SparkSession, landing_path: str, table_path: str) ->
     current = current_lines(read_landed_lines(spark, landing_path), *CANDLE_COLUMNS)
     rows = current.withColumn("trade_month", F.left(F.col("trade_date").cast("string"), F.lit(len("yyyy-MM"))))
     # Rebalancing gives a small month one file and splits a large one among several tasks.
-    writer = rows.select(*_COMPACTED_COLUMNS).hint("rebalance", "trade_month").write.partitionBy("trade_month")
+    writer = declared_columns(rows, _COMPACTED_SCHEMA).hint("rebalance", "trade_month").write.partitionBy("trade_month")
     writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(table_path)
 
 
 def read_compacted(spark: SparkSession, table_path: str) -> DataFrame:
     """The table that `compact_landing` wrote."""
-    return read_parquet(spark, table_path, _COMPACTED_SCHEMA).select(*_COMPACTED_COLUMNS)
+    return read_parquet(spark, table_path, _COMPACTED_SCHEMA)
 
 
 def plan_purge(lines: DataFrame, grace_seconds: int = PURGE_GRACE_SECONDS) -> DataFrame:

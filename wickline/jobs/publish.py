@@ -32,15 +32,9 @@ def schedule_messages(
     if per_second < 1:
         raise ValueError(f"per_second must be at least 1, not {per_second}")
     rows = prices.where(within_years("trade_ts", years)).withColumn("trade_date", utc_day("trade_ts"))
-    seq = F.col("position") - 1
-    return numbered(rows, ["trade_date", "row_id"], "position").select(
-        seq.alias("seq"),
-        floor_divide(seq, per_second).alias("slot"),
-        "row_id",
-        "ticker",
-        "trade_date",
-        price_payload(nulls_as_empty).alias("payload"),
-    )
+    message = "row_id", "ticker", "trade_date", price_payload(nulls_as_empty).alias("payload")
+    messages, seq = numbered(rows, ["trade_date", "row_id"], "position", keep=message), F.col("position") - 1
+    return messages.select(seq.alias("seq"), floor_divide(seq, per_second).alias("slot"), "*").drop("position")
 
 
 def topic_records(schedule: DataFrame, first_id: int) -> DataFrame:

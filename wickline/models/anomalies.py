@@ -17,7 +17,7 @@ from wickline.functions.columns import first_that_applies
 from wickline.functions.dates import before_day
 from wickline.functions.numbers import positive
 from wickline.operators.bars import close_bars
-from wickline.sources.streams import stream_table
+from wickline.sources.replay import stream_table
 from wickline.sources.tables import DAILY_PRICES, LIVE_TICKS
 from wickline.storage.scratch import scratch_folder
 from wickline.storage.table import TableSpec

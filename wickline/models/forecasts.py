@@ -19,7 +19,7 @@ from wickline.functions.dates import before_day
 from wickline.functions.numbers import clamp, varies
 from wickline.operators.bars import BAR_KEY, adjusted_bars, by_day, previous, volume_bars, with_returns
 from wickline.sources.tables import DAILY_PRICES
-from wickline.storage.scratch import scratch_folder
+from wickline.storage.scratch import materialise, scratch_folder
 from wickline.storage.table import TableSpec
 
 Weights = Mapping[str, float]
@@ -175,15 +175,11 @@ def _linear(weights: Weights) -> Column:
 
 def _fit(estimator: GeneralizedLinearRegression, examples: DataFrame, plain_model: Weights) -> Weights:
     """Fit weights for the terms of `plain_model`, which is returned if the labels leave nothing to learn."""
-    terms = _terms(plain_model)
-    examples.persist()
-    try:
-        if not examples.agg(varies("label")).first()[0]:
-            return plain_model
-        model = estimator.fit(VectorAssembler(inputCols=terms, outputCol="features").transform(examples))
-        return {"intercept": model.intercept, **dict(zip(terms, model.coefficients.toArray()))}
-    finally:
-        examples.unpersist()
+    terms, examples = _terms(plain_model), materialise(examples, "examples")
+    if not examples.agg(varies("label")).first()[0]:
+        return plain_model
+    model = estimator.fit(VectorAssembler(inputCols=terms, outputCol="features").transform(examples))
+    return {"intercept": model.intercept, **dict(zip(terms, model.coefficients.toArray()))}
 
 
 @query

@@ -43,16 +43,21 @@ def sliced(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
-def numbered(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Number all rows from 1 by a total order, as a bigint column `name`."""
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+def numbered(
+    rows: DataFrame, order: Sequence[ColumnOrName], name: str, keep: Sequence[ColumnOrName] = ("*",)
+) -> DataFrame:
+    """Number all rows from 1 by a total order, as a bigint column `name` after the columns in `keep`.
+
+    The numbered rows are stored, so `keep` is computed only once however often the result is read.
+    """
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order).select(*keep)
     stored = materialise(in_order.withColumns({SLICE: F.spark_partition_id(), name: position_in_task()}), "numbered")
 
     # One row per shuffle partition, so this is safe to sort in one task and to broadcast.
     rows_before = F.sum("count").over(Window.orderBy(SLICE)) - F.col("count")
     offsets = stored.groupBy(SLICE).count().select(SLICE, rows_before.alias("_offset"))
     with_offsets = stored.join(F.broadcast(offsets), SLICE)
-    return with_offsets.select(*rows.columns, (F.col(name) + F.col("_offset")).alias(name))
+    return with_offsets.select(*in_order.columns, (F.col(name) + F.col("_offset")).alias(name))
 
 
 def numbered_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:

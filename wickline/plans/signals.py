@@ -77,13 +77,12 @@ def find_volume_surges(prices: DataFrame, bars: int = 20, factor: float = 3.0) -
 def find_breakouts(prices: DataFrame, days: int = 364, min_bars: int = 60) -> DataFrame:
     """The bars that close above, or below, every close of the `days` before, if those hold at least `min_bars`."""
     close = F.col("close_price")
-    bars = close_bars(prices).withColumns(
-        {
-            "as_high": F.struct(close.alias("level"), "trade_date"),
-            "as_low": F.struct((-close).alias("level"), "trade_date"),
-            "one": F.lit(1),
-        }
-    )
+    levels = {
+        "as_high": F.struct(close.alias("level"), "trade_date"),
+        "as_low": F.struct((-close).alias("level"), "trade_date"),
+    }
+    # With each ticker's bars in one place, the copies that the look-back needs are never shuffled.
+    bars = close_bars(prices).repartition("ticker").withColumns({**levels, "one": F.lit(1)})
     look_back = {"top": highest("as_high"), "bottom": highest("as_low"), "bars": total("one")}
     is_high, is_low = close > F.col("top.level"), -close > F.col("bottom.level")
     broken = F.when(is_high, F.col("top")).otherwise(F.col("bottom"))

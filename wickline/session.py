@@ -19,6 +19,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+# On one machine tasks start quickly and files open cheaply, so even small inputs are worth spreading over the cores.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
 
 def build_session(
     name: str = "wickline", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -27,7 +33,18 @@ def build_session(
     builder = SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if is_single_machine(spark):
+        set_defaults(spark, SINGLE_MACHINE_SETTINGS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the user has not chosen, and return their keys."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
 
 
 def is_single_machine(spark: SparkSession) -> bool:

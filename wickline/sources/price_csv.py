@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wickline.functions.columns import first_that_applies
 from wickline.functions.dates import trade_instant
 from wickline.functions.numbers import decimal_number, whole_number
 from wickline.operators.parsing import with_parsed
 from wickline.sources.lines import is_parquet, read_lines
-from wickline.sources.tables import DAILY_PRICES, PRICE_LINES, read_parquet
+from wickline.sources.tables import DAILY_PRICES, PRICE_LINES, declared_columns, read_parquet
 
 # The header of a price file, which also names the fields of a message, and the column that each field becomes.
 PRICE_FILE_FIELDS = {
@@ -56,7 +55,7 @@ def parse_price_lines(lines: DataFrame) -> DataFrame:
 def read_price_files(spark: SparkSession, path: str) -> DataFrame:
     """CSV files as a price history, so that any analysis can run on them without loading them first."""
     records = parse_price_lines(read_lines(spark, path, PRICE_LINES)).withColumnRenamed("line_id", "row_id")
-    return records.select(*StructType.fromDDL(DAILY_PRICES.schema).fieldNames())
+    return declared_columns(records, DAILY_PRICES.schema)
 
 
 def read_prices(spark: SparkSession, path: str) -> DataFrame:

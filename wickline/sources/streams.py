@@ -1,21 +1,16 @@
-"""Streaming inputs: a Kafka topic, a folder that files arrive in, or a stored table that is replayed."""
+"""Streaming inputs: a Kafka topic, or a folder that files arrive in."""
 
-import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.session import task_count
-from wickline.sources.tables import TICK_MESSAGES, Table
+from wickline.sources.tables import TICK_MESSAGES, declared_columns
 from wickline.storage.files import Files
-from wickline.storage.scratch import scratch_folder
 
 BATCH_BYTES_PER_TASK = 128 * 1024**2
-_SAMPLED_BYTES_PER_PORTION = 100_000
 _MAX_TOPIC_PARTITIONS = 1 << 16
 
 # The header of a Kafka record that carries its place in the feed.
@@ -32,41 +27,22 @@ class Topic:
     name: str
 
 
-def stream_files(spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None) -> DataFrame:
-    """Parquet files as a stream, oldest first, in micro-batches of about one input split per task."""
-    return _new_files(spark, path, schema, maxBytesPerTrigger=batch_bytes or _batch_bytes(spark))
-
-
-def stream_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """A stored table as a stream, in the order of its files."""
-    return stream_files(spark, table.path(data_dir), table.schema)
-
+def default_batch_bytes(spark: SparkSession) -> int:
+    """The size of a micro-batch that gives each task about one input split."""
+    return BATCH_BYTES_PER_TASK * task_count(spark)
 
-def streams_in_order(
-    spark: SparkSession, data_dir: str, table: Table, order: str, batch_bytes: int | None = None
-) -> Iterator[DataFrame]:
-    """Replay a stored table in micro-batches that follow the integer column `order`, whatever the order of its files.
 
-    Each step yields a stream that holds one more range of `order`, and the caller runs it until it has caught up. So
-    the order does not rest on the times of files, which object stores keep only to the second.
-    """
-    files, path, batch_bytes = Files(spark), table.path(data_dir), batch_bytes or _batch_bytes(spark)
-    portions = math.ceil(files.size(path) / batch_bytes) if files.exists(path) else 0
-    rows, cuts = table.read(spark, data_dir), None
-    if portions > 1:
-        sample = rows.sample(min(1.0, _SAMPLED_BYTES_PER_PORTION / batch_bytes), seed=0)
-        cuts = sorted(set(sample.approxQuantile(order, [n / portions for n in range(1, portions)], 0.1 / portions)))
-    if not cuts:
-        yield _new_files(spark, path, table.schema)
-        return
-
-    folder = scratch_folder(spark, "replay").path
-    cutter = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order, outputCol="portion")
-    portioned = cutter.transform(rows).withColumn("portion", F.col("portion").cast("int"))
-    portioned.write.partitionBy("portion").mode("append").parquet(folder)
-    for count in range(1, len(cuts) + 2):
-        so_far = ",".join(f"portion={number}" for number in range(count))
-        yield _new_files(spark, f"{folder}/{so_far}", table.schema, recursiveFileLookup=True)
+def stream_files(
+    spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None, **options: str
+) -> DataFrame:
+    """Parquet files as a stream, oldest first, in micro-batches of at most `batch_bytes` or of one file."""
+    if not Files(spark).is_folder(path):
+        # As a glob pattern, the path may also end in a single file, a list of names or a folder yet to be made.
+        parent, slash, name = path.rstrip("/").rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
+    # By default a file is passed over if it is a week older than the newest, as a restored one can be.
+    options |= {"maxFileAge": "36500d", "maxBytesPerTrigger": str(batch_bytes or default_batch_bytes(spark))}
+    return declared_columns(spark.readStream.schema(schema).options(**options).parquet(path), schema)
 
 
 def stream_messages(spark: SparkSession, source: Topic | str, checkpoint: str, start_at: StartAt) -> DataFrame:
@@ -103,15 +79,3 @@ def messages_from_records(records: DataFrame) -> DataFrame:
         F.col("timestamp").alias("msg_ts"),
         F.col("value").alias("payload"),
     )
-
-
-def _new_files(spark: SparkSession, path: str, schema: str, **options: int | bool) -> DataFrame:
-    parent, _, name = path.rstrip("/").rpartition("/")
-    # As a glob pattern, the path may also end in a single file, a list of names or a folder yet to be made.
-    pattern = f"{parent or '.'}/{{{name}}}"
-    # By default a file is passed over if it is a week older than the newest, as a restored one can be.
-    return spark.readStream.schema(schema).options(maxFileAge="36500d", **options).parquet(pattern)
-
-
-def _batch_bytes(spark: SparkSession) -> int:
-    return BATCH_BYTES_PER_TASK * task_count(spark)

@@ -36,13 +36,17 @@ def require_input(spark: SparkSession, path: str) -> str:
     return path
 
 
+def declared_columns(rows: DataFrame, schema: str) -> DataFrame:
+    """Exactly the columns of a schema, in its order. A reader also appends those by which a table is split."""
+    names = StructType.fromDDL(schema).names
+    return rows if rows.columns == names else rows.select(*names)
+
+
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read exactly the columns of a declared schema, however the table is split; no rows if the path is missing."""
+    """Read Parquet under a declared schema; no rows if the path is missing."""
     if not input_exists(spark, path):
         return no_rows(spark, schema)
-    rows = spark.read.schema(schema).parquet(path)
-    undeclared = set(rows.columns) - set(StructType.fromDDL(schema).names)
-    return rows.drop(*undeclared) if undeclared else rows
+    return declared_columns(spark.read.schema(schema).parquet(path), schema)
 
 
 @dataclass(frozen=True)

@@ -31,6 +31,11 @@ class Files:
         system, location = self._locate(pattern)
         return bool(system.globStatus(location))
 
+    def is_folder(self, path: str) -> bool:
+        """Whether a path exists and is a folder."""
+        system, location = self._locate(path)
+        return system.exists(location) and system.getFileStatus(location).isDirectory()
+
     def names(self, folder: str) -> list[str]:
         """The names in a folder, sorted; none if it does not exist."""
         system, location = self._locate(folder)
@@ -39,9 +44,9 @@ class Files:
         return sorted(status.getPath().getName() for status in system.listStatus(location))
 
     def size(self, path: str) -> int:
-        """The bytes in a file, or in all files below a folder."""
+        """The bytes in a file, or in all files below a folder; 0 if the path does not exist."""
         system, location = self._locate(path)
-        return system.getContentSummary(location).getLength()
+        return system.getContentSummary(location).getLength() if system.exists(location) else 0
 
     def modified_ms(self, path: str) -> int:
         """When a file was last written, in milliseconds since 1970."""

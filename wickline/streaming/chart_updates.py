@@ -14,7 +14,7 @@ from wickline.defaults import REFRESH_SECONDS
 from wickline.functions.dates import MICROS_PER_SECOND
 from wickline.functions.numbers import floor_divide, is_finite
 from wickline.operators.nearby import highest, total, with_nearby
-from wickline.sources.streams import stream_table
+from wickline.sources.replay import stream_table
 from wickline.sources.tables import LIVE_TICKS, VIEW_REQUESTS
 from wickline.storage.scratch import scratch_folder
 from wickline.storage.table import TableSpec

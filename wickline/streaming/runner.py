@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wickline.defaults import REFRESH_SECONDS
-from wickline.session import task_count
+from wickline.session import set_defaults, task_count
 from wickline.storage.files import checkpoint_in
 
 # A trigger is given as the arguments of `DataStreamWriter.trigger`.
@@ -59,11 +59,8 @@ def start_stateful_commits(
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the settings that the user has not chosen. A stream copies them as it starts, so they are then undone."""
-    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_count(spark))}
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
+    """A stream copies the session's settings as it starts, so these are undone afterwards."""
+    unset = set_defaults(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_count(spark))})
     try:
         yield
     finally:

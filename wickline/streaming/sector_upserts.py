@@ -16,7 +16,7 @@ from wickline.operators.latest import latest_per_key
 from wickline.operators.pruning import days_in, on_days
 from wickline.plans.directory import current_listings
 from wickline.plans.sectors import sector_day_measures
-from wickline.sources.streams import stream_table
+from wickline.sources.replay import stream_table
 from wickline.sources.tables import DAILY_PRICES, LIVE_TICKS
 from wickline.storage.scratch import materialise, scratch_folder
 from wickline.storage.table import TableSpec

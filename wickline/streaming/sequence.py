@@ -12,7 +12,7 @@ from wickline.functions.numbers import is_positive, percent_change
 from wickline.operators.latest import latest_per_key
 from wickline.operators.ordering import steps_where
 from wickline.operators.pruning import days_in, on_days
-from wickline.sources.streams import streams_in_order
+from wickline.sources.replay import streams_in_order
 from wickline.sources.tables import CANDLE_FIELDS, LIVE_TICKS
 from wickline.storage.scratch import scratch_folder
 from wickline.storage.table import TableSpec

@@ -17,7 +17,7 @@ from wickline.functions.numbers import finite, is_positive, percent_change
 from wickline.operators.bars import BAR_KEY, history_candles, tick_candles
 from wickline.operators.latest import latest_per_key
 from wickline.operators.ordering import numbered
-from wickline.sources.streams import stream_table
+from wickline.sources.replay import stream_table
 from wickline.sources.tables import CANDLE_FIELDS, DAILY_PRICES, LIVE_TICKS
 from wickline.storage.scratch import scratch_folder
 from wickline.storage.table import StoredTable, TableSpec

@@ -22,7 +22,8 @@ from wickline.operators.copies import thin_copies
 from wickline.operators.ordering import top_per_group
 from wickline.operators.runs import with_run_no
 from wickline.session import task_count
-from wickline.sources.streams import stream_table
+from wickline.sources.replay import safe_lateness
+from wickline.sources.streams import stream_files
 from wickline.sources.tables import LIVE_TICKS
 from wickline.storage.scratch import scratch_folder
 from wickline.storage.table import TableSpec
@@ -212,10 +213,11 @@ def _keep_windows(
     return start_stateful_commits(windows.withColumn(start_name, F.col("window.start")), table.commit, output, trigger)
 
 
-def _replay(spark: SparkSession, data_dir: str, start: Callable[[DataFrame, str, Trigger], StreamingQuery]) -> str:
-    """Stream the stored ticks through a job, and return its output folder."""
+def _replay(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery]) -> str:
+    """Stream the stored ticks through a job, with bounded state and no tick ignored, and return its output folder."""
     output = scratch_folder(spark, "live-metrics").path
-    start(stream_table(spark, data_dir, LIVE_TICKS), output, UNTIL_CAUGHT_UP).awaitTermination()
+    ticks = stream_files(spark, LIVE_TICKS.path(data_dir), LIVE_TICKS.schema)
+    start(ticks, output, UNTIL_CAUGHT_UP, safe_lateness(spark, data_dir, LIVE_TICKS, "msg_ts")).awaitTermination()
     return output
 
 
