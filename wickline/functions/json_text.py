@@ -42,6 +42,12 @@ def unsealed(sealed: ColumnOrName) -> Column:
     return F.when(_is_whole(sealed), F.get(sealed, 0).dropFields(_SEAL))
 
 
+def has_sound_strings(text: ColumnOrName) -> Column:
+    """Whether every string in a text is closed, and holds neither a control character nor an unknown escape."""
+    escape = r'\\(?:["\\/bfnrt]|u\p{XDigit}{4})'
+    return as_column(text).rlike(rf'^(?:[^"]++|"(?:{_PLAIN_TEXT}|{escape})*+")*+\z')
+
+
 def is_plain_object(text: ColumnOrName, first_field: str) -> Column:
     """Whether a text is a JSON object that starts with `first_field` and holds only numbers and unescaped strings.
 

@@ -81,7 +81,7 @@ class OwnFolder:
         return f"{self.path}/{name}"
 
     def remove_children(self, names: Iterable[str]) -> None:
-        """Remove entries of the folder, many at a time, because each takes a round trip to the file system."""
+        """Remove entries of the folder, many at a time, because each removal waits for the file system."""
 
         def remove(name: str) -> None:
             self._system.delete(self._files._path_class(self.child(name)), True)
