@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from tests.plain_pandas import groups_of
-from wickline.operators.correlation import TilePair, connecting_stars, pairwise_pearson
+from wickline.operators.correlation import TilePair, best_of_each, connecting_stars, pairwise_pearson
 
 WITH_GAPS = st.sampled_from([np.nan, np.nan, 0.0, 0.1, 0.1, -0.3, 0.25, 500.0])
 
@@ -31,3 +31,9 @@ def test_stars_connect_what_the_strong_correlations_of_two_tiles_connect(correla
     picked = connecting_stars(0.6)(TilePair(correlations, ~np.isnan(correlations), is_one_tile=False))
     assert groups_of(links(picked)) == groups_of(links(correlations >= 0.6))
     assert picked.sum() < sum(correlations.shape)
+
+
+def test_equal_correlations_go_to_the_first_names_and_never_to_all_pairs():
+    correlations = np.ones((50, 40))
+    picked = best_of_each(3, decimals=9)(TilePair(correlations, correlations > 0, is_one_tile=False))
+    assert picked[:3].all() and picked[:, :3].all() and not picked[3:, 3:].any()

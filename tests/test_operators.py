@@ -41,6 +41,12 @@ def test_the_latest_row_wins_whole_with_its_nulls(spark, kind):
     assert_same_rows(latest.withColumn("value", F.col("value").cast("int")), [("A", 2, None), (None, 1, 7)])
 
 
+def test_one_huge_group_is_cut_into_slices_of_similar_size(spark):
+    rows = spark.range(20_000).selectExpr("'HOT' AS key", "if(id = 0, -9e18, id) AS time")
+    sizes = [size for _, size in ordering.sliced(rows, ["key", "time"]).groupBy(ordering.SLICE).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 20_000 / 5
+
+
 def test_rows_are_numbered_without_gaps(spark, events):
     result = ordering.numbered(frame(spark, SCHEMA, events), ["key", F.desc("time")], "place")
     in_order = sorted(events, key=lambda event: (event[0], -event[1]))

@@ -31,7 +31,7 @@ def with_cluster_no(rows: DataFrame, features: Sequence[Column], clusters: int)
 
     @inheritable_thread_target(rows.sparkSession)
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster_no").fit(points)
+        return KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-2, predictionCol="cluster_no").fit(points)
 
     with ThreadPoolExecutor(RESTARTS) as pool:
         best = min(pool.map(fit, range(RESTARTS)), key=lambda model: model.summary.trainingCost)

@@ -111,8 +111,10 @@ def best_of_each(count: int, decimals: int) -> Picker:
     """Picker of each member's `count` highest correlations, compared at `decimals` and then by name."""
 
     def best_per_row(scores: np.ndarray) -> np.ndarray:
-        picked = np.zeros(scores.shape, bool)
-        np.put_along_axis(picked, np.argsort(-scores, axis=1, kind="stable")[:, :count], True, axis=1)
+        picked, left = np.zeros(scores.shape, bool), np.where(np.isnan(scores), -np.inf, scores)
+        for _ in range(min(count, scores.shape[1])):
+            best = np.arange(len(left)), left.argmax(axis=1)
+            picked[best], left[best] = True, -np.inf
         return picked
 
     def pick(tiles: TilePair) -> np.ndarray:
