@@ -11,14 +11,16 @@ from wickline.session import build_session
 
 
 @pytest.fixture(scope="session")
-def local_dir(tmp_path_factory: pytest.TempPathFactory) -> Path:
-    """Where the session's tasks keep their shuffle output."""
-    return tmp_path_factory.mktemp("spark-local")
+def local_dir(tmp_path_factory: pytest.TempPathFactory) -> Iterator[Path]:
+    """Where tasks keep their shuffle output. The session that uses it is stopped after the last test."""
+    yield tmp_path_factory.mktemp("spark-local")
+    if session := SparkSession.getActiveSession():
+        session.stop()
 
 
-@pytest.fixture(scope="session")
-def spark(local_dir: Path) -> Iterator[SparkSession]:
-    """A session far from UTC, so that anything that depends on the time zone fails."""
+@pytest.fixture(scope="module")
+def spark(local_dir: Path) -> SparkSession:
+    """The running session, or a new one. It is far from UTC, so that anything that depends on the time zone fails."""
     session = build_session(
         "wickline-tests",
         "local[*]",
@@ -31,8 +33,7 @@ def spark(local_dir: Path) -> Iterator[SparkSession]:
         },
     )
     session.sparkContext.setLogLevel("ERROR")
-    yield session
-    session.stop()
+    return session
 
 
 @pytest.fixture

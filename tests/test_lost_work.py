@@ -12,6 +12,13 @@ from wickline.streaming.sequence import find_tick_spikes
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
 
+@pytest.fixture(scope="module", autouse=True)
+def session_is_used_up(spark):
+    """Spark writes off the executor that lost the files, and a local session has no other for later tests."""
+    yield
+    spark.stop()
+
+
 def assert_survives_losses(result, local_dir: Path) -> None:
     """Collect a result, lose the output of every other task that fed it, and collect it again."""
     earlier = set(local_dir.rglob("shuffle_*.data"))
