@@ -102,7 +102,7 @@ def test_blank_and_unnamed_texts(check):
 
 def test_only_one_complete_object_is_json(check):
     def parsed(name):
-        return json_text.unsealed(json_text.sealed_object(name, "a double"))
+        return json_text.json_object(name, "a double")
 
     refused = ["", "1", "null", "[{}]", '{"a":1', "{} x", "{}{}", "{},{}", "{},{}]", "{}]", "{'a':1}", '{"a":NaN}']
     accepted = {' {"a":1} ': {"a": 1.0}, '{"a":"1"}': {"a": None}, '{"A":1,"b":{"a":2}}': {"a": None}}

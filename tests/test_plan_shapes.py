@@ -71,6 +71,11 @@ def test_a_filter_on_parsed_fields_does_not_parse_again(spark, small_dir):
     assert physical_plan(records).count("from_csv(") == 1
 
 
+def test_the_checks_on_a_landed_line_are_not_copied_into_filters(spark, small_dir):
+    conditions = re.findall(r"^Condition : .*", physical_plan(hybrid_series(spark, small_dir)), re.MULTILINE)
+    assert conditions and not [condition for condition in conditions if re.search("from_json|seal_|RLIKE", condition)]
+
+
 @pytest.mark.parametrize("name", PER_TICKER_QUERIES)
 def test_bars_take_one_shuffle_to_reduce_and_one_to_order(spark, small_dir, name):
     plan = physical_plan(all_queries()[name](spark, small_dir))

@@ -2,9 +2,12 @@
 
 import uuid
 from collections.abc import Callable, Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wickline.functions.columns import ColumnOrName, as_column, first_that_applies
 
@@ -28,24 +31,19 @@ def utf8_text(payload: ColumnOrName) -> Column:
     return F.try_validate_utf8(as_column(payload).cast("string"))
 
 
-def sealed_object(text: ColumnOrName, fields: str) -> Column:
-    """Parse a text under the declared `fields`, in a form from which `unsealed` can tell whether it was one object.
+def json_object(text: ColumnOrName, fields: str) -> Column:
+    """The declared `fields` of a text that is exactly one JSON object, as a struct; null for any other text.
 
-    `from_json` alone stops after the first object and ignores whatever follows. So `[text, seal]` is parsed instead:
-    the seal comes out as the second and last element only if the text was one complete value.
+    A field of the wrong type is null and leaves the others alone. Spark treats a broken string in the same way and
+    reads on, so a text that leaves a field null has its strings checked as well.
     """
-    return _sealed(text, f"struct<{fields}, {_SEAL} string>")
 
+    def checked(sealed: Column) -> Column:
+        found = F.get(sealed, 0)
+        is_complete = reduce(and_, (found[name].isNotNull() for name in StructType.fromDDL(fields).names))
+        return F.when(_is_whole(sealed) & (is_complete | _has_sound_strings(text)), found.dropFields(_SEAL))
 
-def unsealed(sealed: ColumnOrName) -> Column:
-    """The object if its text was exactly one, else null. A field of the wrong type is null and spares the others."""
-    return F.when(_is_whole(sealed), F.get(sealed, 0).dropFields(_SEAL))
-
-
-def has_sound_strings(text: ColumnOrName) -> Column:
-    """Whether every string in a text is closed, and holds neither a control character nor an unknown escape."""
-    escape = r'\\(?:["\\/bfnrt]|u\p{XDigit}{4})'
-    return as_column(text).rlike(rf'^(?:[^"]++|"(?:{_PLAIN_TEXT}|{escape})*+")*+\z')
+    return _once(_sealed(text, f"struct<{fields}, {_SEAL} string>"), checked)
 
 
 def is_plain_object(text: ColumnOrName, first_field: str) -> Column:
@@ -101,14 +99,22 @@ def to_json_object(fields: Mapping[str, Column], nulls_as_empty: bool = False) -
 
 
 def _sealed(text: ColumnOrName, object_type: str) -> Column:
+    """Parse `[text, seal]`, because `from_json` alone stops after the first object and ignores whatever follows."""
     with_seal = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":""}}]'))
     return F.from_json(with_seal, f"array<{object_type}>", _STANDARD_JSON)
 
 
-def _is_whole(sealed: ColumnOrName) -> Column:
+def _is_whole(sealed: Column) -> Column:
+    """The seal comes out as the second and last element only if the text was one complete value."""
     return (F.size(sealed) == 2) & F.get(sealed, 1)[_SEAL].isNotNull()
 
 
+def _has_sound_strings(text: ColumnOrName) -> Column:
+    """Whether every string in a text is closed, and holds neither a control character nor an unknown escape."""
+    escape = r'\\(?:["\\/bfnrt]|u\p{XDigit}{4})'
+    return as_column(text).rlike(rf'^(?:[^"]++|"(?:{_PLAIN_TEXT}|{escape})*+")*+\z')
+
+
 def _once(costly: Column, use: Callable[[Column], Column]) -> Column:
     """`use(costly)`, with `costly` evaluated once however often `use` refers to it."""
     return F.get(F.transform(F.array(costly), use), 0)

@@ -1,13 +1,7 @@
 """Parsing each row's text exactly once."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from wickline.functions.json_text import has_sound_strings, sealed_object, unsealed
 
 
 def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
@@ -17,14 +11,3 @@ def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
     condition on it. It cannot push them through a generator, here one of a single element.
     """
     return rows.withColumn(name, F.explode(F.array(parsed)))
-
-
-def with_json_object(rows: DataFrame, name: str, text: str, fields: str) -> DataFrame:
-    """Add the declared `fields` of a column of texts as a struct, which is null unless the text is one JSON object.
-
-    Spark takes a broken string for a value of the wrong type and reads on, so a text that leaves a field null has its
-    strings checked as well.
-    """
-    parsed = with_parsed(rows, name, sealed_object(text, fields)).withColumn(name, unsealed(name))
-    is_complete = reduce(and_, (F.col(name)[field].isNotNull() for field in StructType.fromDDL(fields).names))
-    return parsed.withColumn(name, F.when(is_complete | has_sound_strings(text), F.col(name)))

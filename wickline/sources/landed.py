@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from wickline.functions.candles import CANDLE_COLUMNS
 from wickline.functions.columns import first_that_applies, has_text
 from wickline.functions.dates import iso_date
-from wickline.functions.json_text import is_plain_object
-from wickline.operators.parsing import with_json_object
+from wickline.functions.json_text import is_plain_object, json_object
+from wickline.operators.parsing import with_parsed
 from wickline.sources.lines import read_lines, scan_lines
 from wickline.sources.messages import with_tick_fields
 from wickline.sources.tables import LANDED_LINES
@@ -41,7 +41,7 @@ def file_verdicts(lines: DataFrame) -> DataFrame:
     sifted = lines.withColumn("is_plain", is_plain_object("line_text", "Date")).withColumn("unusual", unusual)
     # As a variant, a Date that is null differs from one that is missing.
     counts = (
-        with_json_object(sifted, "tick", "unusual", "Date variant")
+        with_parsed(sifted, "tick", json_object("unusual", "Date variant"))
         .groupBy("file_name")
         .agg(
             F.count_if(F.col("is_plain") | F.col("unusual").isNotNull()).alias("line_count"),
