@@ -7,6 +7,7 @@ adds links or gathers the neighbours of a node.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickline.operators.skew import salted_lookup, with_group_facts
 from wickline.storage.scratch import materialise
 
 
@@ -29,15 +30,15 @@ def _are_stars(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's greater neighbours to the least node that it knows."""
     least = links.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("least"))
-    moved = links.withColumnRenamed("root", "via").join(least, "via", "left")
+    moved = salted_lookup(links.withColumnRenamed("root", "via"), least, "via", spread_by="node")
     return moved.select("node", F.coalesce("least", "via").alias("root")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and its lesser neighbours to the least of those."""
-    least = links.groupBy("node").agg(F.min("root").alias("least"))
+    known = with_group_facts(links, "node", spread_by="root", least=F.min("root"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return links.join(least, "node").select(moved.alias("node"), F.col("least").alias("root")).distinct()
+    return known.select(moved.alias("node"), F.col("least").alias("root")).distinct()
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

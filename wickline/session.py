@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs. Results do not depend on them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +39,17 @@ def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     return unset
 
 
+@contextmanager
+def defaults_applied(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the user has not chosen, for the length of a block."""
+    applied = set_defaults(spark, defaults)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
     return spark.sparkContext.master.startswith("local")

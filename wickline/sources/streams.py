@@ -59,7 +59,7 @@ def stream_messages(spark: SparkSession, source: Topic | str, checkpoint: str, s
 
     files, first_start = Files(spark), f"{checkpoint}/first-start"
     if start_at == "latest" and not files.exists(checkpoint):
-        files.create_marker(first_start)
+        files.create(first_start)
     messages = stream_files(spark, source, TICK_MESSAGES.schema)
     if files.exists(first_start):
         return messages.where(F.unix_millis("_metadata.file_modification_time") >= files.modified_ms(first_start))

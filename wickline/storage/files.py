@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from itertools import islice
 
 from pyspark.sql import SparkSession
@@ -26,6 +27,11 @@ class Files:
         location = self._path_class(path)
         return location.getFileSystem(self._configuration), location
 
+    def qualified(self, path: str) -> str:
+        """An absolute path with the scheme of its file system."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def exists(self, pattern: str) -> bool:
         """Whether a path, or anything that matches a glob pattern, exists."""
         system, location = self._locate(pattern)
@@ -53,10 +59,11 @@ class Files:
         system, location = self._locate(path)
         return system.getFileStatus(location).getModificationTime()
 
-    def create_marker(self, path: str) -> None:
-        """Create an empty file; fail if it exists."""
+    def create(self, path: str, content: bytes = b"") -> None:
+        """Create a small file; fail if it exists."""
         system, location = self._locate(path)
-        system.create(location, False).close()
+        with closing(system.create(location, False)) as stream:
+            stream.write(content)
 
     def copy(self, source: str, target: str) -> None:
         """Stream one file to `target`, replacing a file of that name."""

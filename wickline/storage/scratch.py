@@ -2,15 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.session import is_single_machine
+from wickline.session import defaults_applied, is_single_machine
 from wickline.storage.files import Files, OwnFolder
 
+# Nothing reads a query's shuffle files once its result is stored, but Spark would keep them until a garbage collection.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _made_in_scope: ContextVar[list[OwnFolder]] = ContextVar("made_in_scope")
 
 
@@ -55,7 +58,18 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage as a checkpoint does, and also lets later steps prune columns and know the size.
     """
+    return _stored_in(scratch_folder(rows.sparkSession, label), rows)
+
+
+def materialise_result(spark: SparkSession, label: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialise what `compute` returns, and remove the scratch tables that it made on the way."""
+    folder = scratch_folder(spark, label)
+    with scratch_scope():
+        return _stored_in(folder, compute())
+
+
+def _stored_in(folder: OwnFolder, rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
-    path = scratch_folder(spark, label).path
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with defaults_applied(spark, _FREE_SHUFFLE_FILES):
+        rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
