@@ -2,12 +2,19 @@
 
 from importlib import resources
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.llm.decontamination import find_leaks
 from wickline.llm.exact_dedup import mark_copies
 from wickline.llm.extraction import extract_main_text
-from wickline.llm.tables import DOCUMENTS, PAGES
+from wickline.llm.jaccard import jaccard_join
+from wickline.llm.lines import remove_repeated_lines
+from wickline.llm.pieces import encode
+from wickline.llm.quality import score_quality, train_quality_model
+from wickline.llm.support.training import is_held_out
+from wickline.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
+from wickline.llm.toxicity import TOXIC_FROM, learn_lexicon, score_toxicity
 from wickline.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 from wickline.llm.warc import read_records, resolve_revisits, write_archive
 from wickline.storage.scratch import scratch_folder
@@ -23,6 +30,40 @@ def sql_statement(name: str) -> str | None:
     return file.read_text(encoding="utf-8") if file.is_file() else None
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels of the documents that are not held out."""
+    return LABELS.read(spark, data_dir).where(~is_held_out())
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for insults and threats, with a lexicon learned from the training labels."""
+    docs = DOCUMENTS.read(spark, data_dir)
+    scores = score_toxicity(docs, learn_lexicon(docs, training_labels(spark, data_dir)))
+    return scores.select(*_prediction(TOXIC_FROM), F.size("attacks").alias("n_attacks"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold benchmark text: for each item in one, how many passages, with what edits, and where."""
+    leaks = find_leaks(DOCUMENTS.read(spark, data_dir), BENCHMARK.read(spark, data_dir))
+    return leaks.groupBy("doc_id", "item_id").agg(
+        F.count("*").alias("n_passages"),
+        F.sum("edits").alias("edits"),
+        F.min("start").alias("span_start"),
+        F.max("end").alias("span_end"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality, with an additive model learned from the training labels."""
+    docs = DOCUMENTS.read(spark, data_dir)
+    return score_quality(docs, train_quality_model(docs, training_labels(spark, data_dir))).select(*_prediction(0.5))
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents that are linked by a Jaccard similarity of 0.9 or more between their three-word shingles."""
+    return jaccard_join(DOCUMENTS.read(spark, data_dir), shingle_words=3, threshold=0.9)
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page as a WARC response or revisit, and report what reading the archive back finds."""
     folder = scratch_folder(spark, "warc").path
@@ -43,6 +84,16 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_copies(DOCUMENTS.read(spark, data_dir))
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat, exactly or nearly, an earlier line of the corpus."""
+    return remove_repeated_lines(DOCUMENTS.read(spark, data_dir).select("doc_id", "text"))
+
+
+def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SentencePiece ids of every document, and whether decoding them gives its text back."""
+    return encode(DOCUMENTS.read(spark, data_dir)).withColumn("n_tokens", F.size("token_ids").cast("long"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's URL. `rule` is the site rule that decided, and `pattern` any rule that did."""
     rules = [(pattern, action, 1) for pattern, action in SITE_RULES.items()]
@@ -50,3 +101,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = judge_urls(PAGES.read(spark, data_dir), rule_table(spark, rules))
     site_rule = F.when(F.col("priority") == 1, F.col("pattern"))
     return judged.select("page_id", "host", "path", site_rule.alias("rule"), "verdict", "pattern")
+
+
+def _prediction(positive_from: float) -> list[Column]:
+    predicted = (F.col("score") >= positive_from).cast("int")
+    return [F.col("doc_id"), is_held_out().alias("held_out"), F.col("score"), predicted.alias("predicted")]
