@@ -36,9 +36,9 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document for insults and threats, with a lexicon learned from the training labels."""
+    """Score every document for insults and threats, with a lexicon learned from the rows that are not held out."""
     docs = DOCUMENTS.read(spark, data_dir)
-    scores = score_toxicity(docs, learn_lexicon(docs, training_labels(spark, data_dir)))
+    scores = score_toxicity(docs, learn_lexicon(docs.where(~is_held_out()), training_labels(spark, data_dir)))
     return scores.select(*_prediction(TOXIC_FROM), F.size("attacks").alias("n_attacks"))
 
 

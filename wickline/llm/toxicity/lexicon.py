@@ -26,7 +26,7 @@ _WORDS_BY_CLASS = {
 WORD_CLASSES = {word: word_class for word_class, words in _WORDS_BY_CLASS.items() for word in words.split()}
 
 # An attack of severity s that its clause bears out fully makes a text toxic with probability 1 - exp(-s).
-_STARTING_SEVERITY = {grammar.INSULTING: 2.0, grammar.HARM: 3.0}
+STARTING_SEVERITY = {grammar.INSULTING: 2.0, grammar.HARM: 3.0}
 
 _CLAUSE = re.compile(r'[^.!?;\n]+[.!?;]*["”»]*')
 _TOKEN = re.compile(r"""\w+(?:'t\b)?|[,"“”„«»]""")
@@ -66,5 +66,5 @@ class Lexicon:
 
 
 STARTING_LEXICON = Lexicon(
-    {word: _STARTING_SEVERITY[kind] for word, kind in WORD_CLASSES.items() if kind in _STARTING_SEVERITY}
+    {word: STARTING_SEVERITY[kind] for word, kind in WORD_CLASSES.items() if kind in STARTING_SEVERITY}
 )

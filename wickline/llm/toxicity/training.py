@@ -2,27 +2,33 @@
 
 Spark counts words by label to shortlist those that go with toxic documents, and runs the grammar with the shortlist.
 The severities are then fitted to the very formula that scores, so a word that merely occurs beside insults gets none.
+
+Rare insults are missing from any set of labels, but insults keep company. So the words that nearly always come with
+known insults anywhere in the corpus join the lexicon as if they had been listed by hand, and all is fitted again.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import partial
+from zlib import crc32
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.support.tasks import SOURCE_ROW, map_texts
 from wickline.llm.support.training import MAX_TRAINING_ROWS, labelled_sample
-from wickline.llm.toxicity.lexicon import STARTING_LEXICON, WORD_CLASSES, Lexicon, tokens_of
+from wickline.llm.toxicity.grammar import INSULTING
+from wickline.llm.toxicity.lexicon import STARTING_LEXICON, STARTING_SEVERITY, WORD_CLASSES, Lexicon, tokens_of
 from wickline.storage.scratch import materialise, scratch_scope
 
 MAX_NEW_WORDS = 5000
 
 _MIN_TOXIC_DOCUMENTS = 2
-_MIN_SEVERITY, _MAX_SEVERITY = 0.1, 4.0
+_MIN_COMPANIES, _MIN_ACCOMPANIED_SHARE = 4, 0.6
+_MIN_SEVERITY, _SURE_SEVERITY, _MAX_SEVERITY = 0.1, 1.0, 4.0
 
-# The starting severity, zero for a new word, counts as much as this many fully borne out uses of the word.
-_PRIOR_USES = 0.5
+# A word's starting severity counts as much as this many fully borne out uses of it.
+_PRIOR_USES = 0.3
 _ITERATIONS = 300
 
 
@@ -35,10 +41,11 @@ def learn_lexicon(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> Lexicon:
-    """The starting lexicon, refitted and extended on a sample of at most `max_training_rows` labelled documents.
+    """The starting lexicon, extended and fitted to a sample of at most `max_training_rows` labelled documents.
 
-    Only one number per shortlisted word and toxic document of the sample is collected. Unless the sample has both
-    labels, there is nothing to learn and the starting lexicon is returned.
+    The labels and the company of insults in all of `docs` each add at most `max_new_words`. Only one number per such
+    word and toxic document of the sample is collected. Unless the sample has both labels, there is nothing to learn and
+    the starting lexicon is returned.
     """
     with scratch_scope():
         sample = labelled_sample(docs, labels, label_column, max_training_rows, id_column, text_column)
@@ -47,20 +54,8 @@ def learn_lexicon(
             return STARTING_LEXICON
         shortlist = _shortlist(sample, sizes[1] / (sizes[0] + sizes[1]), max_new_words)
         priors = dict.fromkeys(shortlist, 0.0) | dict(STARTING_LEXICON.severities)
-        weigh = partial(_weigh_words, Lexicon(priors), {word: number for number, word in enumerate(priors)})
-        uses = map_texts(sample, "text", [F.col("doc_id"), F.col("label")], weigh, "word int, weight double")
-        uses = materialise(uses, "word-uses")
-        totals = uses.groupBy("word").agg(F.sum("weight").alias("weight")).toArrow()
-        in_toxic = uses.where(F.col("label") == 1).toArrow().sort_by([("doc_id", "ascending"), ("word", "ascending")])
-    severities = _fit_severities(
-        np.array(list(priors.values())),
-        np.bincount(totals["word"].to_numpy(), totals["weight"].to_numpy(), len(priors)),
-        np.unique(in_toxic["doc_id"].to_numpy(), return_inverse=True)[1],
-        in_toxic["word"].to_numpy(),
-        in_toxic["weight"].to_numpy(),
-    )
-    fitted = zip(priors, severities.round(6).tolist())
-    return Lexicon({word: severity for word, severity in fitted if severity >= _MIN_SEVERITY or word in WORD_CLASSES})
+        companions = _companions(docs, text_column, _fit_lexicon(sample, priors), max_new_words)
+        return _fit_lexicon(sample, priors | dict.fromkeys(companions, STARTING_SEVERITY[INSULTING]))
 
 
 def _shortlist(sample: DataFrame, toxic_share: float, max_words: int) -> list[str]:
@@ -73,9 +68,59 @@ def _shortlist(sample: DataFrame, toxic_share: float, max_words: int) -> list[st
     counts = counts.groupBy("word").agg(F.sum("documents").alias("documents"), F.sum("toxic").alias("toxic"))
     toxic, documents = F.col("toxic"), F.col("documents")
     telling = (toxic >= _MIN_TOXIC_DOCUMENTS) & (toxic >= documents * (1 + toxic_share) / 2)
-    surprise = (toxic - documents * toxic_share) / F.sqrt(documents)
-    new_words = counts.where(telling & ~F.col("word").isin(list(WORD_CLASSES)))
-    return new_words.orderBy(surprise.desc(), "word").limit(max_words).toArrow()["word"].to_pylist()
+    return _best_new_words(counts.where(telling), (toxic - documents * toxic_share) / F.sqrt(documents), max_words)
+
+
+def _companions(docs: DataFrame, text_column: str, lexicon: Lexicon, max_words: int) -> list[str]:
+    """The words whose documents mostly have some other insult. Copies of one document are only one company."""
+    severe = (word for word, severity in lexicon.severities.items() if severity >= _SURE_SEVERITY)
+    count = partial(_count_company, frozenset(w for w in severe if WORD_CLASSES.get(w, INSULTING) == INSULTING))
+    counts = map_texts(docs, text_column, [], count, "word string, documents bigint, accompanied bigint, companies bigint")
+    counts = counts.groupBy("word").agg(
+        (F.sum("accompanied") / F.sum("documents")).alias("share"), F.bit_count(F.bit_or("companies")).alias("companies")
+    )
+    telling = (F.col("companies") >= _MIN_COMPANIES) & (F.col("share") >= _MIN_ACCOMPANIED_SHARE)
+    return _best_new_words(counts.where(telling), F.col("companies") * F.col("share"), max_words)
+
+
+def _best_new_words(words: DataFrame, merit: Column, max_words: int) -> list[str]:
+    new_words = words.where(~F.col("word").isin(list(WORD_CLASSES)))
+    return new_words.orderBy(merit.desc(), "word").limit(max_words).toArrow()["word"].to_pylist()
+
+
+def _fit_lexicon(sample: DataFrame, priors: dict[str, float]) -> Lexicon:
+    weigh = partial(_weigh_words, Lexicon(priors), {word: number for number, word in enumerate(priors)})
+    uses = map_texts(sample, "text", [F.col("doc_id"), F.col("label")], weigh, "word int, weight double")
+    uses = materialise(uses, "word-uses")
+    totals = uses.groupBy("word").agg(F.sum("weight").alias("weight")).toArrow()
+    in_toxic = uses.where(F.col("label") == 1).toArrow().sort_by([("doc_id", "ascending"), ("word", "ascending")])
+    severities = _fit_severities(
+        np.array(list(priors.values())),
+        np.bincount(totals["word"].to_numpy(), totals["weight"].to_numpy(), len(priors)),
+        np.unique(in_toxic["doc_id"].to_numpy(), return_inverse=True)[1],
+        in_toxic["word"].to_numpy(),
+        in_toxic["weight"].to_numpy(),
+    )
+    fitted = zip(priors, severities.round(6).tolist())
+    return Lexicon({word: severity for word, severity in fitted if severity >= _MIN_SEVERITY or word in WORD_CLASSES})
+
+
+def _count_company(insults: frozenset[str], texts: list[str]) -> dict:
+    """Per word, its documents, those with another insult, and a 64-bit sketch of the different sets of such insults."""
+    documents, accompanied, companies = Counter(), Counter(), defaultdict(int)
+    for words in map(set, map(tokens_of, texts)):
+        documents.update(words)
+        if company := words & insults:
+            bit = 1 << crc32(" ".join(sorted(company)).encode()) % 63
+            for word in words - company if len(company) == 1 else words:
+                accompanied[word] += 1
+                companies[word] |= bit
+    return {
+        "word": list(documents),
+        "documents": list(documents.values()),
+        "accompanied": [accompanied.get(word, 0) for word in documents],
+        "companies": [companies.get(word, 0) for word in documents],
+    }
 
 
 def _count_words(texts: list[str]) -> dict:
