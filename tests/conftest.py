@@ -13,7 +13,11 @@ from wickline.session import build_session
 @pytest.fixture(scope="session")
 def local_dir(tmp_path_factory: pytest.TempPathFactory) -> Iterator[Path]:
     """Where tasks keep their shuffle output. The session that uses it is stopped after the last test."""
-    yield tmp_path_factory.mktemp("spark-local")
+    folder = tmp_path_factory.mktemp("spark-local")
+    # This variable overrides the setting spark.local.dir, so it must be in place before the JVM starts.
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv("SPARK_LOCAL_DIRS", str(folder))
+        yield folder
     if session := SparkSession.getActiveSession():
         session.stop()
 
@@ -27,7 +31,6 @@ def spark(local_dir: Path) -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
-            "spark.local.dir": str(local_dir),
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
         },

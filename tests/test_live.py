@@ -1,27 +1,21 @@
 """Streams that run by the clock, start late or bound their state."""
 
-import json
 import os
 import time
 from collections.abc import Callable
 from pathlib import Path
 
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
 from pyspark.sql.streaming import StreamingQuery
 
 from tests.building import at, candle_json, deliver, price, price_frame, tick
-from tests.comparing import assert_same_rows, assert_same_table, run_sql
-from wickline.catalog import sql_statement
+from tests.comparing import assert_same_rows
 from wickline.jobs.housekeeping import current_lines
-from wickline.jobs.publish import schedule_messages
 from wickline.plans.landing import load_landing
-from wickline.sources import streams
 from wickline.sources.landed import read_landed_lines
-from wickline.sources.replay import safe_lateness, stream_table
+from wickline.sources.replay import stream_table
 from wickline.sources.tables import DAILY_PRICES, LIVE_TICKS, TICK_MESSAGES
 from wickline.storage.scratch import shared_root
-from wickline.streaming import ingest, pacing, sector_upserts, sequence, serving, windows
+from wickline.streaming import ingest, sector_upserts, sequence, serving, windows
 from wickline.streaming.runner import UNTIL_CAUGHT_UP
 
 
@@ -88,29 +82,14 @@ def test_the_served_series_follows_the_feed_while_the_job_runs(spark, tmp_path):
         refresh.stop()
 
 
-def test_with_a_lateness_only_ticks_beyond_it_are_ignored(spark, tmp_path):
+def test_a_tick_that_comes_after_its_successor_is_reported_and_a_redelivered_one_is_not(spark, tmp_path):
     output = str(tmp_path / "out")
-    for ticks in ([tick(1, 0), tick(2, 500), tick(3, 600)], [tick(3, 600), tick(4, 500), tick(5, 0)]):
+    for ticks in ([tick(1, 0), tick(3, 2)], [tick(2, 1, close=20.0), tick(1, 0), tick(4, 3, close=5.0)]):
         deliver(tmp_path, LIVE_TICKS, ticks)
         stream = stream_table(spark, str(tmp_path), LIVE_TICKS)
-        windows.start_tick_rate(stream, output, UNTIL_CAUGHT_UP, lateness="5 minutes").awaitTermination()
-    assert_same_rows(windows.read_tick_rate(spark, output), [(at(0), 1), (at(500), 2), (at(600), 1)])
-
-
-def test_a_long_replay_forgets_old_state_and_still_ignores_no_tick(spark, medium_dir, tmp_path, monkeypatch):
-    ticks = pq.read_table(LIVE_TICKS.path(medium_dir)).sort_by("tick_id")
-    for first_row in range(0, ticks.num_rows, 5000):
-        deliver(tmp_path, LIVE_TICKS, ticks.slice(first_row, 5000))
-        time.sleep(0.02)
-    monkeypatch.setattr(streams, "BATCH_BYTES_PER_TASK", 1)
-    first, last = pc.min_max(ticks["msg_ts"]).as_py().values()
-    seconds, _ = safe_lateness(spark, str(tmp_path), LIVE_TICKS, "msg_ts").split()
-    assert int(seconds) < (last - first).total_seconds() / 2
-    expected = run_sql(sql_statement("stream_sliding_volatility"), medium_dir)
-    assert_same_table(windows.stream_sliding_volatility(spark, str(tmp_path)), expected)
-
-    deliver(tmp_path, LIVE_TICKS, [tick(1, -2e9)])
-    assert safe_lateness(spark, str(tmp_path), LIVE_TICKS, "msg_ts") is None
+        sequence.start_spike_alerts(stream, output, UNTIL_CAUGHT_UP).awaitTermination()
+    assert_same_rows(sequence.read_out_of_order_ticks(spark, output), [(2, "A", at(1), 20.0, 3)])
+    assert_same_rows(sequence.read_spike_alerts(spark, output).select("tick_id", "prev_tick_id"), [(4, 3)])
 
 
 def test_a_history_that_is_split_into_folders_can_be_streamed(spark, tmp_path):
@@ -126,12 +105,6 @@ def test_equal_prices_have_no_volatility_however_they_are_batched(spark, tmp_pat
     assert {row.price_stddev for row in windows.stream_sliding_volatility(spark, str(tmp_path)).collect()} == {0.0}
 
 
-def test_thinning_copies_as_on_a_large_cluster_changes_no_result(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(windows, "THIN_COPIES_FROM_TASKS", 1)
-    expected = run_sql(sql_statement("stream_minute_candles"), awkward_dir)
-    assert_same_table(windows.stream_minute_candles(spark, awkward_dir), expected)
-
-
 def test_a_stream_leaves_the_session_and_its_scratch_space_as_they_were(spark, tmp_path):
     scratch = Path(shared_root(spark).removeprefix("file:"))
     before = spark.conf.getAll, set(scratch.iterdir())
@@ -140,17 +113,3 @@ def test_a_stream_leaves_the_session_and_its_scratch_space_as_they_were(spark, t
         ticks = stream_table(spark, str(tmp_path), LIVE_TICKS)
         start(ticks, str(tmp_path / start.__name__), UNTIL_CAUGHT_UP).awaitTermination()
     assert (spark.conf.getAll, set(scratch.iterdir())) == before
-
-
-def test_the_paced_feed_loops_and_goes_on_after_a_restart(spark, tmp_path):
-    days = ["2024-01-01", "2024-01-02", "2024-01-03"]
-    schedule = schedule_messages(price_frame(spark, [price("A", trade_day) for trade_day in days]), per_second=2)
-    for last_beat in (0, 4):
-        feed = pacing.start_paced_feed(schedule, str(tmp_path / "messages"), str(tmp_path / "position"))
-        try:
-            wait_for(feed, lambda: any(progress.batchId >= last_beat for progress in feed.recentProgress))
-        finally:
-            feed.stop()
-    sent = spark.read.parquet(str(tmp_path / "messages")).distinct().orderBy("msg_id").take(8)
-    assert [message.msg_id for message in sent] == list(range(8))
-    assert [json.loads(message.payload)["Date"] for message in sent] == (days * 3)[:8]

@@ -32,7 +32,7 @@ def assert_survives_losses(result, local_dir: Path) -> None:
 
 def test_slices_are_cut_alike_when_computed_again(spark, awkward_dir, local_dir):
     ticks = LIVE_TICKS.read(spark, awkward_dir).where("close_price BETWEEN 1 AND 9999")
-    ticks = ticks.selectExpr("ticker", "tick_id", "msg_ts", "DATE '2024-01-02' AS day", "close_price")
+    ticks = ticks.selectExpr("ticker", "tick_id", "msg_ts", "DATE '2024-01-02' AS day", "close_price").distinct()
     assert_survives_losses(find_tick_spikes(ticks, ticks.limit(0), percent=10), local_dir)
 
 

@@ -177,14 +177,23 @@ def test_regimes_find_a_planted_storm_and_ignore_a_single_wild_day(spark):
     assert ((result.regime == "turbulent") == stormy[1:]).mean() >= 0.97
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
-def test_regimes_last_and_cover_every_day_with_a_return(spark, request, tables):
+@pytest.mark.parametrize("seed", range(3))
+def test_a_market_of_constant_volatility_is_one_calm_regime(spark, seed):
+    chance, rows = np.random.default_rng(seed), []
+    for number in range(12):
+        own = closes(f"T{number}", 100 * np.exp(chance.normal(0, 0.01, 300).cumsum()), sector=f"S{number % 3}")
+        rows += [{**row, "volume": int(volume)} for row, volume in zip(own, chance.lognormal(10, 0.3, 300))]
+    assert regimes.find_regimes(price_frame(spark, rows)).select("regime", "regime_no").distinct().collect() == [("calm", 1)]
+
+
+# The awkward prices are drawn with constant volatility.
+@pytest.mark.parametrize(("tables", "by_rising_moves"), [("medium_dir", ["calm", "turbulent"]), ("awkward_dir", ["calm"])])
+def test_regimes_last_and_cover_every_day_with_a_return(spark, request, tables, by_rising_moves):
     data_dir = request.getfixturevalue(tables)
     result = to_pandas(regimes.market_regimes(spark, data_dir))
     assert sorted(result.trade_date) == sorted(set(bars(data_dir, "adj_close").dropna(subset="change").trade_date))
     assert result.groupby("regime_no").size().min() >= 10
-    moves = result.groupby("regime").move_ratio.mean()
-    assert moves["turbulent"] > moves["calm"]
+    assert result.groupby("regime").move_ratio.mean().sort_values().index.tolist() == by_rising_moves
 
 
 def test_odd_ticks_are_flagged_against_their_own_share(spark, tmp_path):
@@ -205,13 +214,17 @@ def test_odd_ticks_are_flagged_against_their_own_share(spark, tmp_path):
         tick(4, 3, "CALM", 100.1, **{**usual, "volume": 10**7}),
         tick(5, 4, "NEW", 1001.0, **usual),
         tick(6, 5, "CALM", None),
+        tick(7, 6, "CALM", 0.0, **usual),
+        tick(8, 7, "CALM", 100.1, **{**usual, "low_price": -100.0}),
     ]
     for delivery in (ticks[:4], ticks[2:]):
         deliver(tmp_path, LIVE_TICKS, delivery)
         stream = stream_table(spark, str(tmp_path), LIVE_TICKS)
         anomalies.start_anomaly_scoring(stream, norms, output, UNTIL_CAUGHT_UP).awaitTermination()
     scores = anomalies.read_anomaly_scores(spark, output).orderBy("tick_id").collect()
-    assert [row.is_anomaly for row in scores] == [False, True, False, True, True, False]
+    assert [row.is_anomaly for row in scores] == [False, True, False, True, True, False, True, True]
+    reasons = ["unusual_move", "unusual_volume", "unusual_move", "impossible_price", "impossible_price"]
+    assert [row.reason for row in scores if row.is_anomaly] == reasons
     assert [row.tick_id for row in scores if row.baseline == "market"] == [5]
     assert scores[5].anomaly_score is None
 

@@ -8,18 +8,20 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import frame
+from tests.building import frame, settings
 from tests.comparing import assert_same_rows, assert_same_table, run_sql
 from tests.plain_pandas import groups_of
 from wickline.catalog import sql_statement
 from wickline.operators import ordering
 from wickline.operators.asof import latest_as_of
 from wickline.operators.components import component_roots
-from wickline.operators.copies import thin_copies
 from wickline.operators.latest import latest_per_key
 from wickline.operators.nearby import highest, total, with_nearby
 from wickline.operators.neighbours import nearest_of_other_owners
+from wickline.operators.pruning import covering_spans
 from wickline.operators.ranges import aggregate_over_ranges
+from wickline.operators.skew import salted_lookup, with_group_facts
+from wickline.operators.smoothing import Smoother
 from wickline.plans.comovement import find_peers, group_by_comovement
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -133,7 +135,30 @@ def test_searching_all_cells_in_small_shards_finds_the_exact_neighbours(spark):
     assert_same_rows(found.select("owner", "match_item"), expected)
 
 
-def test_thinning_keeps_every_id_and_sends_a_hot_one_once_per_task(spark):
-    rows = spark.range(0, 120_000, numPartitions=2).selectExpr("if(id % 3 = 0, -1, id) AS id")
-    thinned = thin_copies(rows, "id").selectExpr("count_if(id = -1)", "count(DISTINCT id)")
-    assert thinned.first() == (2, 80_001)
+def test_salted_lookups_spread_a_hot_key_over_the_tasks(spark):
+    rows = spark.range(60_000).selectExpr("id", "if(id % 3 = 0, -1, id % 1000) AS key")
+    sizes = rows.groupBy("key").agg(F.count("*").alias("size"))
+    only_salt = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, {**only_salt, "spark.sql.shuffle.partitions": "50"}):
+        for joined in (with_group_facts(rows, "key", "id", size=F.count("*")), salted_lookup(rows, sizes, "key", "id")):
+            assert joined.exceptAll(rows.join(sizes, "key")).isEmpty()
+            loads = [row["count"] for row in joined.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+            assert sum(loads) == 60_000 and max(loads) < 12_000
+
+
+def test_scattered_values_are_covered_by_few_spans_that_leave_the_wide_gaps_open():
+    assert covering_spans([]) == [] and covering_spans([(9, 9), (1, 2), (3, 5)]) == [(1, 5), (9, 9)]
+    values = [-10**6, *range(0, 2000, 2), 10**6]
+    spans = covering_spans(zip(values, values))
+    assert len(spans) == 32 and sum(last - first + 1 for first, last in spans) < 2002
+    assert all(any(first <= value <= last for first, last in spans) for value in values)
+
+
+def test_smoothing_follows_its_recurrence_across_batches_and_restarts():
+    chance = np.random.default_rng(1)
+    values, restarts = chance.lognormal(size=3000), np.arange(3000) % 1100 == 0
+    steps = zip(values, restarts)
+    expected = list(accumulate(steps, lambda level, s: s[0] if s[1] else level + 0.1 * (s[0] - level), initial=0))[1:]
+    smooth = Smoother(0.1)
+    found = [smooth(values[part], restarts[part]) for part in (slice(1), slice(1, 1500), slice(1500, None))]
+    assert np.concatenate(found) == pytest.approx(expected, rel=1e-12)

@@ -10,6 +10,7 @@ from wickline.catalog import all_queries
 from wickline.plans.charts import hybrid_series
 from wickline.plans.gainers import monthly_top_movers, top_gainers
 from wickline.plans.landing import load_landed_ticks
+from wickline.plans.requests import requested_chart_series, top_gainers_by_request
 from wickline.plans.sectors import sector_leaderboard
 from wickline.sources.price_csv import parse_price_lines, read_prices
 from wickline.sources.tables import PRICE_LINES
@@ -48,6 +49,15 @@ def test_the_gainers_read_only_their_range_and_never_sort_all_shares(spark, smal
     assert "TakeOrderedAndProject" in plan and shuffles(plan) == 1
 
 
+def test_requested_gainers_read_only_the_requested_days(spark, small_dir):
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(trade_ts", physical_plan(top_gainers_by_request(spark, small_dir)))
+
+
+def test_requested_charts_drop_other_tickers_before_merging_and_sort_no_tick(spark, small_dir):
+    tree = physical_plan(requested_chart_series(spark, small_dir)).partition("\n\n")[0]
+    assert tree.partition("Union")[2].count("BroadcastHashJoin LeftSemi") == 2 and "SortAggregate" not in tree
+
+
 def test_the_chart_of_one_ticker_reads_only_its_history(spark, small_dir):
     plan = physical_plan(hybrid_series(spark, small_dir, ticker="AAPL"))
     assert re.search(r"PushedFilters: .*EqualTo\(ticker,AAPL\)", plan) and shuffles(plan) == 1

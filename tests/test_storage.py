@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import frame
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, physical_plan
 from wickline.storage import table as table_module
 from wickline.storage.csv_files import export_csv_file, read_csv
 from wickline.storage.files import Files, OwnFolder
 from wickline.storage.scratch import materialise, scratch_folder, scratch_scope, shared_root
-from wickline.storage.table import TableSpec
+from wickline.storage.table import TableSpec, superseded_folders
+from wickline.storage.task_files import OwnFiles, write_files
 
 SCHEMA = "key string, version bigint, value string"
 KEYED = TableSpec(SCHEMA, keys=("key",), order=("version",), sort_by=("key",))
@@ -42,16 +43,37 @@ def test_a_commit_that_fails_midway_is_never_seen_and_can_be_repeated(spark, tmp
     assert KEYED.at(spark, str(tmp_path)).read().count() == 8
 
 
-def test_small_commits_are_folded_without_changing_the_table(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize(("compact_from", "layers"), [(1000, 3), (0.25, 2)])
+def test_small_commits_are_folded_without_changing_the_table(spark, tmp_path, monkeypatch, compact_from, layers):
     monkeypatch.setattr(table_module, "FOLD_FAN_IN", 3)
     monkeypatch.setattr(table_module, "READER_GRACE_SECONDS", 0)
+    monkeypatch.setattr(table_module, "COMPACT_FROM_SHARE", compact_from)
     table = KEYED.at(spark, str(tmp_path))
     table.commit(frame(spark, SCHEMA, [("gone", 0, ""), ("kept", 0, "")]), 0)
     table.commit(frame(spark, SCHEMA, [("gone", 1, "")]), removed=True)
     for version in range(2, 11):
         table.commit(frame(spark, SCHEMA, [(f"k{version % 2}", version, "")]))
     assert_same_rows(KEYED.at(spark, str(tmp_path)).read(), [("kept", 0, ""), ("k0", 10, ""), ("k1", 9, "")])
-    assert len(list((tmp_path / "data").iterdir())) == 3
+    assert len(list((tmp_path / "data").iterdir())) == layers
+
+
+def test_a_small_upsert_leaves_the_rest_of_the_table_unshuffled_and_a_large_one_is_compacted(spark, tmp_path):
+    def rows(count, version):
+        return spark.range(count).selectExpr("md5(string(id)) AS key", f"{version} AS version", "'' AS value")
+
+    table = KEYED.at(spark, str(tmp_path))
+    table.commit(rows(50_000, 1), 0)
+    table.commit(rows(5, 2))
+    assert not table.compact_if_due()
+    unchanged = physical_plan(table.read()).partition("BroadcastExchange")[0]
+    assert "BroadcastHashJoin LeftAnti" in unchanged and "Scan parquet" in unchanged and "Exchange" not in unchanged
+
+    restarted = KEYED.at(spark, str(tmp_path))
+    restarted.commit(rows(30_000, 3))
+    assert restarted.compact_if_due() and "Exchange" not in physical_plan(restarted.read())
+    assert_same_rows(restarted.read().groupBy("version").count(), [(1, 20_000), (3, 30_000)])
+    superseded = superseded_folders(spark, str(tmp_path))
+    assert len(superseded) == 6 and not any(folder in file for folder in superseded for file in restarted.read().inputFiles())
 
 
 def test_a_reader_keeps_its_snapshot_while_the_table_is_compacted(spark, tmp_path):
@@ -97,5 +119,14 @@ def test_only_a_newly_made_folder_can_be_removed_from(spark, tmp_path):
     with pytest.raises(FileExistsError):
         OwnFolder(Files(spark), str(tmp_path))
     with pytest.raises(ValueError):
-        OwnFolder(Files(spark), str(tmp_path / "own")).remove_children([".."])
+        OwnFolder(Files(spark), str(tmp_path / "own")).child("..")
     assert (tmp_path / "own").is_dir()
+
+
+def test_tasks_remove_only_files_that_this_run_wrote(spark, tmp_path):
+    made = frame(spark, "entry string, content binary", [("a", b"1"), ("b", b"2")])
+    write_files(made, str(tmp_path))
+    (tmp_path / "foreign").write_text("3")
+    for _ in range(2):
+        OwnFiles(str(tmp_path), made).remove(frame(spark, "entry string", [("a",), ("foreign",)]))
+    assert {file.name: file.read_text() for file in tmp_path.iterdir()} == {"b": "2", "foreign": "3"}

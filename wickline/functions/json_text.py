@@ -78,26 +78,43 @@ def json_outline(text: ColumnOrName) -> Column:
 def json_field_kinds(text: ColumnOrName) -> Column:
     """The top-level fields of a JSON object as an array of (field_name, value_kind); null for any other text.
 
-    Of a name that is repeated, the last value counts. Read as text, the value "12" looks like 12, so every string
-    gets a leading 's' before it is parsed.
+    Of a name that is repeated, the last value counts.
     """
-    tagged = F.regexp_replace(text, _STRING_TOKEN, '"s$1')
-    sealed = _sealed(tagged, "map<string, string>")
-    members = _once(sealed, lambda objects: F.when(_is_whole(objects), F.map_entries(F.get(objects, 0))))
     return F.transform(
-        _once(members, _last_of_each_name),
-        lambda member: F.struct(
-            F.substr(member["key"], F.lit(2)).alias("field_name"), _value_kind(member["value"]).alias("value_kind")
-        ),
+        _once(_tagged_members(text), _last_of_each_name),
+        lambda member: F.struct(_field_name(member), _value_kind(member["value"]).alias("value_kind")),
     )
 
 
+def json_members(text: ColumnOrName) -> Column:
+    """All top-level members of a JSON object in order, as an array of (field_name, value); null for any other text.
+
+    The value is a string's content, null for null, and otherwise its JSON text.
+    """
+
+    def untagged(value: Column) -> Column:
+        nested = F.regexp_replace(value, _STRING_TOKEN.replace('"', '"s', 1), '"$1')
+        return F.when(value.startswith("s"), F.substr(value, F.lit(2))).otherwise(nested).alias("value")
+
+    return F.transform(_tagged_members(text), lambda member: F.struct(_field_name(member), untagged(member["value"])))
+
+
 def to_json_object(fields: Mapping[str, Column], nulls_as_empty: bool = False) -> Column:
     """A JSON object with exactly these fields, whose names are words. Nulls are JSON nulls, or else the empty text."""
     text = F.to_json(F.struct(*[value.alias(name) for name, value in fields.items()]), {"ignoreNullFields": "false"})
     return F.regexp_replace(text, f"null(?<={_END_OF_NAME}null)", '""') if nulls_as_empty else text
 
 
+def _tagged_members(text: ColumnOrName) -> Column:
+    """Read as text, the value "12" looks like 12, so every string gets a leading 's' before it is parsed."""
+    sealed = _sealed(F.regexp_replace(text, _STRING_TOKEN, '"s$1'), "map<string, string>")
+    return _once(sealed, lambda objects: F.when(_is_whole(objects), F.map_entries(F.get(objects, 0))))
+
+
+def _field_name(member: Column) -> Column:
+    return F.substr(member["key"], F.lit(2)).alias("field_name")
+
+
 def _sealed(text: ColumnOrName, object_type: str) -> Column:
     """Parse `[text, seal]`, because `from_json` alone stops after the first object and ignores whatever follows."""
     with_seal = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":""}}]'))

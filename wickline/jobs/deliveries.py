@@ -86,6 +86,7 @@ def merge_deliveries(spark: SparkSession, input_path: str, table: StoredTable) -
     loaded = stored.where(F.col("outcome") != "inserted").select(*BAR_KEY, F.lit("replaced").alias("outcome"))
     changes = delivered.join(loaded, list(BAR_KEY), "left").fillna({"outcome": "inserted"})
     table.commit(changes)
+    table.compact_if_due()
 
 
 def as_price_history(table: StoredTable) -> DataFrame:

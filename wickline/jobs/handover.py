@@ -7,9 +7,9 @@ from wickline.catalog import query
 from wickline.functions.candles import any_price, is_bad_candle
 from wickline.functions.columns import is_unnamed
 from wickline.functions.dates import utc_day, utc_midnight
-from wickline.operators.bars import BAR_KEY, by_day, dated_rows, tick_candles
+from wickline.operators.bars import BAR_KEY, dated_rows, tick_candles
 from wickline.operators.latest import latest_per_key
-from wickline.operators.ordering import numbered
+from wickline.operators.ordering import numbered, steps_where
 from wickline.plans.directory import current_listings
 from wickline.sources.tables import DAILY_PRICES, LIVE_TICKS, read_parquet
 from wickline.storage.files import Files
@@ -17,14 +17,15 @@ from wickline.storage.scratch import scratch_folder
 
 
 def closed_days(ticks: DataFrame) -> DataFrame:
-    """The last tick of each ticker and day, if it is a sound candle and the ticker has since had a later day."""
+    """The closing tick of each ticker and day, if it is a sound candle.
+
+    A tick may close its day only if the ticker's very next tick has a later date. The feed starts over and can break
+    off, so a day may have several such ticks; the one with the highest running volume, then the latest, is taken.
+    """
     is_sound = ~is_unnamed("ticker") & ~any_price(lambda price: price <= 0) & ~is_bad_candle() & (F.col("volume") >= 0)
-    return (
-        latest_per_key(tick_candles(ticks), BAR_KEY, ["tick_id"])
-        .withColumn("is_closed", F.lead("trade_date").over(by_day()).isNotNull())
-        .where(F.col("is_closed") & is_sound)
-        .drop("is_closed", "tick_id")
-    )
+    moves_on = F.col("trade_date") > F.col("previous.trade_date")
+    closing = steps_where(tick_candles(ticks).distinct(), "ticker", "tick_id", moves_on).select("ticker", "previous.*")
+    return latest_per_key(closing, BAR_KEY, ["volume", "tick_id"]).where(is_sound).drop("tick_id")
 
 
 def missing_price_rows(ticks: DataFrame, prices: DataFrame) -> DataFrame:

@@ -10,20 +10,19 @@ from wickline.functions.dates import MICROS_PER_SECOND, micros_between
 from wickline.functions.numbers import floor_divide
 from wickline.operators.bars import BAR_KEY
 from wickline.operators.latest import latest_per_key
-from wickline.session import task_count
 from wickline.sources.landed import LANDING_ORDER, landed_ticks, placeable, read_landed_lines
 from wickline.sources.tables import CANDLE_FIELDS, LANDED_LINES, declared_columns, input_exists, read_parquet
 from wickline.storage.files import OwnFolder
 from wickline.storage.scratch import materialise, scratch_folder
 from wickline.storage.table import TableSpec
+from wickline.storage.task_files import OwnFiles, write_files
 
 PURGE_GRACE_SECONDS = 60
 
 # Every file that has been found superseded, so that a removal can be accounted for or repeated.
 PURGE_LOG = TableSpec("file_name string, file_ts timestamp_ltz, line_count bigint", keys=("file_name",))
 
-_MOST_LINES_PER_PART = 1 << 20
-_WITH_MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+_MOST_LINES_PER_PART = 1 << 16
 _COMPACTED_SCHEMA = (
     f"ticker string, trade_date date, trade_month string, line_id bigint, {CANDLE_FIELDS}, version_count bigint"
 )
@@ -75,43 +74,50 @@ def record_purge(lines: DataFrame, log_path: str, grace_seconds: int = PURGE_GRA
     return plan
 
 
-class OwnLanding:
-    """A landing folder that this run has restored from an archive, and from which it may therefore remove files.
+class RestoredLanding:
+    """A landing folder of JSON-lines files that this run has restored from an archive, and may therefore purge.
 
-    Each file is kept under a digest of its name, so no name in the data can point outside the folder.
+    Files are named by a digest, so no name in the data can point outside the folder, and a huge one is restored in
+    parts. What a file cannot hold, its first name and the id and time of each line, is kept in a table beside it.
     """
 
     def __init__(self, lines: DataFrame, folder: OwnFolder):
-        self._spark, self._folder = lines.sparkSession, folder
-        # Opening a file costs more than filling it, so all tasks take part however few bytes there are.
-        part = floor_divide("line_id", _MOST_LINES_PER_PART)
-        entries = lines.withColumn("file", _digest()).repartition(task_count(self._spark), "file", part)
-        entries.write.partitionBy("file").mode("append").options(**_WITH_MICROSECONDS).json(folder.path)
+        self._spark, self._path = lines.sparkSession, folder.path
+        suffix = F.when(F.col("file_name").endswith(".json"), "json").otherwise("other")
+        entry = F.concat_ws(".", F.sha2("file_name", 256), floor_divide("line_id", _MOST_LINES_PER_PART), suffix)
+        # To JSON a tab means what a line break means: white space between values, and an error inside a string.
+        text = F.regexp_replace(F.coalesce("line_text", F.lit("")), "[\r\n]", "\t").alias("text")
+        in_order = F.sort_array(F.collect_list(F.struct("line_id", "written_ts", text))).alias("lines")
+        files = materialise(lines.groupBy(entry.alias("entry"), "file_name").agg(in_order), "archived-files")
+        content = F.concat(F.array_join("lines.text", "\n"), F.lit("\n")).cast("binary")
+        write_files(files.withColumn("content", content), folder.path)
+        self._labels = files.select("entry", "file_name", "lines.line_id", "lines.written_ts")
+        self._own_files = OwnFiles(folder.path, files)
 
     def lines(self) -> DataFrame:
-        """The lines of the files that are still there."""
-        reader = self._spark.read.schema(f"{LANDED_LINES.schema}, file string").options(**_WITH_MICROSECONDS)
-        return reader.json(self._folder.path).drop("file")
+        """The lines that are in the folder now."""
+        texts = self._spark.read.text(self._path, wholetext=True).withColumn("entry", F.col("_metadata.file_name"))
+        files = texts.join(self._labels, "entry")
+        files = files.withColumn("line_text", F.slice(F.split("value", "\n"), 1, F.size("line_id")))
+        return files.select("file_name", F.inline(F.arrays_zip("line_id", "written_ts", "line_text")))
 
     def remove(self, files: DataFrame) -> None:
-        """Remove the files of these names. One that is already gone is passed over."""
-        self._folder.remove_children(f"file={digest}" for (digest,) in files.select(_digest()).toLocalIterator())
+        """Remove the files of these names, inside tasks. One that is already gone is passed over."""
+        self._own_files.remove(self._labels.join(files, "file_name", "left_semi"))
 
 
-def purge(lines: DataFrame, landing: OwnLanding, log_path: str, grace_seconds: int = PURGE_GRACE_SECONDS) -> DataFrame:
-    """Record the superseded files among the `lines` of a landing folder, then remove them, and return the plan.
+def purge(landing: RestoredLanding, log_path: str, grace_seconds: int = PURGE_GRACE_SECONDS) -> DataFrame:
+    """Record the superseded files of a landing folder, then remove all that the log lists, and return the plan.
 
     Removing a superseded file changes no other file's verdict, so a purge that was stopped is simply run again.
     """
-    plan = record_purge(lines, log_path, grace_seconds)
-    landing.remove(plan.where("purged"))
+    plan = record_purge(landing.lines(), log_path, grace_seconds)
+    logged = PURGE_LOG.at(plan.sparkSession, log_path).read()
+    # A file that was written again under a logged name is another file.
+    landing.remove(plan.join(logged, ["file_name", "file_ts", "line_count"], "left_semi"))
     return plan
 
 
-def _digest() -> Column:
-    return F.sha2("file_name", 256)
-
-
 @query
 def compact_landed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The many small landed files, compacted into a table with one row per ticker and day."""
@@ -123,6 +129,5 @@ def compact_landed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def purge_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed files, and which were purged because they hold the current version of no ticker's day."""
-    lines = LANDED_LINES.read(spark, data_dir)
-    landing = OwnLanding(lines, scratch_folder(spark, "landing"))
-    return purge(lines, landing, scratch_folder(spark, "purge-log").path)
+    landing = RestoredLanding(LANDED_LINES.read(spark, data_dir), scratch_folder(spark, "landing"))
+    return purge(landing, scratch_folder(spark, "purge-log").path)

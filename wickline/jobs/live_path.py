@@ -1,6 +1,6 @@
 """The whole live path in one run: publish, ingest, land, and merge with history."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from wickline.catalog import query
 from wickline.defaults import LIVE_YEARS
 from wickline.functions.dates import iso_date
 from wickline.functions.numbers import sum_or_zero
-from wickline.jobs.publish import schedule_messages, send_pass
+from wickline.jobs.publish import next_message_id, schedule_messages, send
 from wickline.operators.bars import history_candles, live_over_history
 from wickline.sources.landed import placeable
 from wickline.sources.tables import DAILY_PRICES
@@ -27,8 +27,9 @@ def run_live_path(
     """
     spark = prices.sparkSession
     schedule = schedule_messages(prices, years, nulls_as_empty=False)
-    for _ in range(passes):
-        send_pass(schedule, messages_path)
+    first_id, per_pass = next_message_id(spark, messages_path), schedule.count()
+    for done in range(passes):
+        send(schedule, messages_path, first_id + done * per_pass, datetime.now(UTC))
         start_ingest(spark, messages_path, landing_path, "earliest", UNTIL_CAUGHT_UP).awaitTermination()
     return describe_charts(prices, read_ingested(spark, landing_path), date(years[0], 1, 1))
 

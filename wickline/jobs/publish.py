@@ -12,7 +12,7 @@ from wickline.functions.dates import utc_day, within_years
 from wickline.functions.numbers import floor_divide
 from wickline.operators.ordering import numbered
 from wickline.sources.messages import price_payload
-from wickline.sources.streams import ID_HEADER, Topic
+from wickline.sources.streams import Topic, write_topic
 from wickline.sources.tables import DAILY_PRICES, TICK_MESSAGES
 from wickline.storage.files import Files
 from wickline.storage.scratch import scratch_folder
@@ -37,16 +37,6 @@ def schedule_messages(
     return messages.select(seq.alias("seq"), floor_divide(seq, per_second).alias("slot"), "*").drop("position")
 
 
-def topic_records(schedule: DataFrame, first_id: int) -> DataFrame:
-    """Scheduled messages in the shape of Spark's Kafka sink.
-
-    Their order travels in a header. So they need no key, and a busy ticker fills neither one task nor one partition.
-    """
-    msg_id = (F.col("seq") + first_id).cast("string").cast("binary")
-    header = F.struct(F.lit(ID_HEADER).alias("key"), msg_id.alias("value"))
-    return schedule.select(F.col("payload").cast("binary").alias("value"), F.array(header).alias("headers"))
-
-
 def next_message_id(spark: SparkSession, target: Topic | str) -> int:
     """An id above those sent so far: one more than a folder's highest, or for a topic the time in nanoseconds."""
     if isinstance(target, Topic):
@@ -60,31 +50,27 @@ def next_message_id(spark: SparkSession, target: Topic | str) -> int:
 def send(schedule: DataFrame, target: Topic | str, first_id: int, start: datetime) -> None:
     """Write scheduled messages to a topic or append them to a folder. msg_id counts on from `first_id`.
 
-    In a folder, msg_ts is the second in which a message is due after `start`. A topic stamps the time itself.
+    In a folder, msg_ts is the second in which a message is due after `start`. A topic stamps the time itself, and
+    its records are keyed by ticker.
     """
+    msg_id = (F.col("seq") + first_id).alias("msg_id")
     if isinstance(target, Topic):
-        options = {"kafka.bootstrap.servers": target.servers, "topic": target.name}
-        topic_records(schedule, first_id).write.format("kafka").options(**options).mode("append").save()
+        write_topic(schedule.select(msg_id, F.col("ticker").alias("key"), "payload"), target)
         return
     messages = schedule.select(
-        (F.col("seq") + first_id).alias("msg_id"),
+        msg_id,
         F.timestamp_seconds(F.col("slot") + int(start.timestamp())).alias("msg_ts"),
         F.col("payload").cast("binary"),
     )
     messages.write.mode("append").parquet(target)
 
 
-def send_pass(schedule: DataFrame, target: Topic | str) -> None:
-    """Send a whole pass at once, with ids that follow those of the earlier passes."""
-    send(schedule, target, next_message_id(schedule.sparkSession, target), datetime.now(UTC))
-
-
 def run_publish(
     prices: DataFrame, target: Topic | str, years: tuple[int, int] = LIVE_YEARS, per_second: int = MESSAGES_PER_SECOND
 ) -> DataFrame:
-    """Publish one pass to a topic or folder, and return its schedule."""
+    """Publish one pass to a topic or folder, with ids that follow those of earlier passes, and return its schedule."""
     schedule = schedule_messages(prices, years, per_second)
-    send_pass(schedule, target)
+    send(schedule, target, next_message_id(prices.sparkSession, target), datetime.now(UTC))
     return schedule
 
 

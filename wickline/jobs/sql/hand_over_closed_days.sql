@@ -1,5 +1,10 @@
-WITH closed AS (
-    SELECT * FROM {{latest_ticks}} QUALIFY trade_date < max(trade_date) OVER (PARTITION BY ticker)
+WITH closing AS (
+    SELECT * EXCLUDE (trade_date, real_date), real_date AS trade_date
+    FROM {{distinct_ticks}}
+    WHERE ticker IS NOT NULL AND real_date IS NOT NULL
+    QUALIFY lead(real_date) OVER (PARTITION BY ticker ORDER BY tick_id) > real_date
+), closed AS (
+    FROM closing QUALIFY row_number() OVER (PARTITION BY ticker, trade_date ORDER BY volume DESC, tick_id DESC) = 1
 )
 SELECT
     (SELECT coalesce(max(row_id), 0) FROM daily_prices) + row_number() OVER (ORDER BY trade_date, ticker) AS row_id,

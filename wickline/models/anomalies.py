@@ -13,15 +13,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wickline.catalog import query
 from wickline.defaults import LIVE_FROM
+from wickline.functions.candles import any_price
 from wickline.functions.columns import first_that_applies
 from wickline.functions.dates import before_day
 from wickline.functions.numbers import positive
 from wickline.operators.bars import close_bars
+from wickline.operators.skew import salted_lookup
 from wickline.sources.replay import stream_table
 from wickline.sources.tables import DAILY_PRICES, LIVE_TICKS
 from wickline.storage.scratch import scratch_folder
 from wickline.storage.table import TableSpec
-from wickline.streaming.runner import EVERY_REFRESH, UNTIL_CAUGHT_UP, Trigger, start_commits
+from wickline.streaming.new_ticks import start_on_new_ticks
+from wickline.streaming.runner import EVERY_REFRESH, UNTIL_CAUGHT_UP, Trigger
 
 ANOMALY_SCORE = 8.0
 MIN_BARS = 20
@@ -36,8 +39,8 @@ _LEAST_SPREAD = 1e-3
 _NORMS = TableSpec(", ".join(["ticker string", *(f"{name} double" for name in _NORM_COLUMNS)]), keys=("ticker",))
 _SCORES = TableSpec(
     "tick_id bigint, msg_ts timestamp_ltz, ticker string, close_price double, volume bigint, baseline string, "
-    "move_score double, range_score double, volume_score double, anomaly_score double, is_anomaly boolean",
-    keys=("tick_id",),
+    "move_score double, range_score double, volume_score double, anomaly_score double, is_anomaly boolean, "
+    "reason string"
 )
 
 
@@ -59,7 +62,8 @@ def start_anomaly_scoring(
     """Score every tick that has a ticker, in standard deviations from the usual, and flag those from `threshold` up.
 
     A ticker without history is judged by the typical share's norms, which `baseline` shows. Range and volume only
-    grow during a day, so only their excess counts. A measure whose numbers are unusable has no score.
+    grow during a day, so only their excess counts. A measure whose numbers are unusable has no score, but a price of
+    zero or less and a negative volume are flagged as impossible. `reason` says why a tick is flagged.
     """
     spark = ticks.sparkSession
     norms, scores = _NORMS.at(spark, model_path).read(), _SCORES.at(spark, output)
@@ -72,18 +76,22 @@ def start_anomaly_scoring(
 
     parts = {f"{name}_score": deviation(name, value) for name, value in _measures().items()}
     baseline = first_that_applies({"ticker": F.coalesce(*_NORM_COLUMNS).isNotNull()}, otherwise="market")
+    reasons = {
+        "impossible_price": any_price(lambda price: price <= 0),
+        "impossible_volume": F.col("volume") < 0,
+        **{f"unusual_{name}": F.col(f"{name}_score") >= threshold for name in _MEASURES},
+    }
 
-    def score(batch: DataFrame, number: int) -> None:
+    def score(new: DataFrame, touched: Column, number: int) -> None:
         scored = (
-            batch.distinct()
-            .join(norms, "ticker", "left")
+            salted_lookup(new, norms, "ticker", spread_by="tick_id")
             .withColumns({**parts, "baseline": baseline})
-            .withColumn("anomaly_score", F.greatest(*parts))
-            .withColumn("is_anomaly", F.coalesce(F.col("anomaly_score") >= threshold, F.lit(False)))
+            .withColumns({"anomaly_score": F.greatest(*parts), "reason": first_that_applies(reasons)})
+            .withColumn("is_anomaly", F.col("reason").isNotNull())
         )
         scores.commit(scored, number)
 
-    return start_commits(ticks.where(F.col("ticker").isNotNull()).drop("trade_date"), score, output, trigger)
+    return start_on_new_ticks(ticks.where(F.col("ticker").isNotNull()).drop("trade_date"), score, output, trigger)
 
 
 def read_anomaly_scores(spark: SparkSession, output: str) -> DataFrame:

@@ -15,6 +15,10 @@ from wickline.sources.tables import DAILY_PRICES
 # Returns beyond this are cut off, so that one misprinted price cannot make a day turbulent.
 _LARGEST_RETURN = 0.15
 
+# How far the raw stress of turbulent days must lie above that of calm ones, in standard deviations within the two.
+# Cutting smoothed noise in two gives about half of one.
+_LEAST_CONTRAST = 1.0
+
 
 def measure_stress(prices: DataFrame) -> DataFrame:
     """Per day, the mean return, and how large moves and volumes were as multiples of each share's own norm.
@@ -73,13 +77,19 @@ def _with_mood(days: DataFrame) -> DataFrame:
     """Split the days into two clusters by stress, at the level that leaves the least variance within them.
 
     In one dimension every cut can be scored from a running sum, so this is the exact optimum of 2-means (Otsu, 1979).
+    There always is a best cut, so it is accepted only if the two clusters also differ in their unsmoothed stress.
     """
     by_stress = Window.orderBy("stress")
     calmer = F.count("*").over(by_stress)
     separation = F.try_divide(F.sum("stress").over(by_stress) ** 2, calmer * (F.count("*").over(_all_days()) - calmer))
     is_turbulent = F.col("stress") > F.max_by("stress", "separation").over(_all_days())
-    mood = F.when(is_turbulent, "turbulent").otherwise("calm")
-    return days.withColumn("separation", separation).withColumn("mood", mood)
+    clustered = days.withColumn("separation", separation).withColumn("is_turbulent", is_turbulent)
+
+    raw = (F.col("move_ratio") + F.col("volume_ratio")) / 2
+    levelled = clustered.withColumn("level", F.avg(raw).over(Window.partitionBy("is_turbulent")))
+    gap = F.max("level").over(_all_days()) - F.min("level").over(_all_days())
+    really_differ = gap > _LEAST_CONTRAST * F.stddev_pop(raw - F.col("level")).over(_all_days())
+    return levelled.withColumn("mood", F.when(F.col("is_turbulent") & really_differ, "turbulent").otherwise("calm"))
 
 
 def _with_lasting_regime(days: DataFrame, min_days: int) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wickline.functions.candles import CANDLE_COLUMNS, finite_candle
-from wickline.functions.dates import before_day, iso_date, utc_day
+from wickline.functions.dates import before_day, iso_date, utc_day, within_days
 from wickline.functions.numbers import is_positive
 from wickline.operators.latest import latest_per_key
+from wickline.operators.pruning import any_of, covering_spans
 
 BAR_KEY = ("ticker", "trade_date")
 
@@ -39,6 +40,12 @@ def dated_rows(prices: DataFrame) -> DataFrame:
     return placed.withColumn("trade_date", utc_day("trade_ts"))
 
 
+def on_trade_days(days: Sequence[date]) -> Column:
+    """A filter on price rows that reaches the scan. It passes these days, and few others if they are scattered."""
+    spans = covering_spans((day.toordinal(), day.toordinal()) for day in days)
+    return any_of(within_days("trade_ts", *map(date.fromordinal, span)) for span in spans)
+
+
 def daily_bars(prices: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per ticker and day, `columns` of the row that was written last."""
     rows = dated_rows(prices).select(*BAR_KEY, "row_id", *columns)
@@ -107,6 +114,14 @@ def live_over_history(history: DataFrame, live: DataFrame, live_order: Sequence[
         live.select(*BAR_KEY, *CANDLE_COLUMNS, *live_order, F.lit(True).alias("is_live")), allowMissingColumns=True
     )
     live_rows = F.count_if("is_live").alias("live_rows")
-    latest = latest_per_key(versions, BAR_KEY, ["is_live", *live_order, "row_id"], live_rows)
-    origin = F.when(F.col("is_live"), "live").otherwise("history")
-    return latest.select(*BAR_KEY, origin.alias("origin"), *CANDLE_COLUMNS, "live_rows")
+    origin = F.when(F.col("live_rows") > 0, "live").otherwise("history").alias("origin")
+    if len(live_order) > 1:
+        latest = latest_per_key(versions, BAR_KEY, ["is_live", *live_order, "row_id"], live_rows)
+    else:
+        # With one order column on each side, a hash aggregate can pick both winners, and no row is sorted.
+        winners = [
+            F.when(F.max("is_live"), F.max_by(name, *live_order)).otherwise(F.max_by(name, "row_id")).alias(name)
+            for name in CANDLE_COLUMNS
+        ]
+        latest = versions.groupBy(*BAR_KEY).agg(*winners, live_rows)
+    return latest.select(*BAR_KEY, origin, *CANDLE_COLUMNS, "live_rows")

@@ -97,8 +97,9 @@ def pairwise_pearson(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, n
         spread_x, spread_y = squares_x - sum_x**2 / shared, squares_y - sum_y**2 / shared
         correlations = (x @ y.T - sum_x * sum_y / shared) / np.sqrt(spread_x * spread_y)
     shaky = (spread_x < _WELL_CONDITIONED * squares_x) | (spread_y < _WELL_CONDITIONED * squares_y)
-    for i, j in zip(*np.nonzero(shaky & (shared > 1))):
-        correlations[i, j] = _pearson(left[i], right[j])
+    shaky &= shared > 1
+    for i in np.flatnonzero(shaky.any(axis=1)):
+        correlations[i, shaky[i]] = _pearson(left[i], right[shaky[i]])
     return shared, np.where(shared > 1, np.clip(correlations, -1, 1), np.nan)
 
 
@@ -163,10 +164,14 @@ def _centred(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.where(present, matrix - medians, 0.0), present.astype(float)
 
 
-def _pearson(x: np.ndarray, y: np.ndarray) -> float:
-    shared = ~np.isnan(x) & ~np.isnan(y)
-    x, y = x[shared], y[shared]
-    return np.corrcoef(x, y)[0, 1] if np.ptp(x) > 0 and np.ptp(y) > 0 else np.nan
+def _pearson(series: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The correlation of one series with each of several, each pair centred on just the columns that it shares."""
+    shared = ~np.isnan(series) & ~np.isnan(others)
+    x, y = (np.where(shared, side, np.nan) for side in (series, others))
+    x, y = (side - np.nanmin(side, axis=1, keepdims=True) for side in (x, y))
+    x, y = (side - np.nanmean(side, axis=1, keepdims=True) for side in (x, y))
+    with np.errstate(all="ignore"):
+        return np.nansum(x * y, axis=1) / np.sqrt(np.nansum(x * x, axis=1)) / np.sqrt(np.nansum(y * y, axis=1))
 
 
 ship_with_tasks(__name__)

@@ -1,10 +1,20 @@
-"""Restricting a stored table to the days that a batch of changes touches."""
+"""Restricting a stored table to the days or minutes that a batch of changes touches."""
 
+from collections.abc import Iterable
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickline.functions.numbers import floor_divide
+
+# A first and a last value, both included.
+Span = tuple[int, int]
+
+_MOST_SPANS = 32
+
 
 def days_in(rows: DataFrame, column: str) -> list[date | None]:
     """The distinct values of a date column. The calendar bounds their number, so they are safe to collect."""
@@ -16,3 +26,29 @@ def on_days(column: str, days: list[date | None]) -> Column:
     listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days if day is not None)
     among = F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
     return among | F.col(column).isNull() if None in days else among
+
+
+def around_minutes_of(rows: DataFrame, column: str) -> Column:
+    """A few literal ranges that cover a column of minutes since 1970. One row per hour is collected to find them."""
+    hours = rows.groupBy(floor_divide(column, 60)).agg(F.min(column), F.max(column)).collect()
+    spans = covering_spans((first, last) for _, first, last in hours)
+    return any_of(F.col(column).between(first, last) for first, last in spans)
+
+
+def covering_spans(spans: Iterable[Span]) -> list[Span]:
+    """Cover spans that do not overlap with as few as a scan can filter on, leaving open only the widest gaps."""
+    spans = sorted(spans)
+    gaps = sorted(((spans[n][0] - spans[n - 1][1], n) for n in range(1, len(spans))), reverse=True)
+    firsts = [0, *sorted(n for width, n in gaps[: _MOST_SPANS - 1] if width > 1)]
+    return [(spans[first][0], spans[end - 1][1]) for first, end in zip(firsts, [*firsts[1:], len(spans)]) if spans]
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one condition holds; false if there is none."""
+    return reduce(or_, conditions, F.lit(False))
+
+
+def same_key(left: DataFrame, right: DataFrame, keys: Iterable[str], how: str) -> DataFrame:
+    """The rows of `left` whose key is ('left_semi') or is not ('left_anti') in `right`. Null equals null."""
+    wanted = right.select(*[F.col(key).alias(f"_wanted_{key}") for key in keys])
+    return left.join(wanted, [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in keys], how)

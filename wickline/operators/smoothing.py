@@ -12,13 +12,20 @@ class Smoother:
         self._weight, self._level = weight, 0.0
 
     def __call__(self, values: np.ndarray, restarts: np.ndarray) -> np.ndarray:
-        """The level after each value. Where `restarts` holds, a new series begins at its own value."""
-        weight, level, levels = self._weight, self._level, []
-        for value, restart in zip(values.tolist(), restarts.tolist()):
-            level = value if restart else level + weight * (value - level)
-            levels.append(level)
-        self._level = level
-        return np.array(levels)
+        """The level after each value. Where `restarts` holds, a new series begins at its own value.
+
+        Each step maps the level's lag behind the value linearly, so steps compose: every pass over the batch doubles
+        the number of steps that each position has taken in.
+        """
+        memory = np.where(restarts, 0.0, 1 - self._weight)
+        lags, reach = -memory * np.diff(values, prepend=self._level), 1
+        while reach < len(values):
+            lags[reach:] += memory[reach:] * lags[:-reach]
+            memory[reach:] = memory[reach:] * memory[:-reach]
+            reach *= 2
+        levels = values + lags
+        self._level = levels[-1]
+        return levels
 
 
 ship_with_tasks(__name__)

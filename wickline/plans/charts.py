@@ -27,7 +27,8 @@ def merge_series(
 
     One whole row wins each day: live beats history, and on either side the row that was written last.
     """
-    series = live_over_history(history_candles(prices, cutoff), placeable(ticks), LANDING_ORDER).drop("live_rows")
+    order = [name for name in LANDING_ORDER if name in ticks.columns]
+    series = live_over_history(history_candles(prices, cutoff), placeable(ticks), order).drop("live_rows")
     return series if ticker is None else series.where(F.col("ticker") == ticker)
 
 

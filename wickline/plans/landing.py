@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wickline.catalog import query
 from wickline.functions.columns import first_that_applies
-from wickline.sources.landed import OnBadLine, file_verdicts, landed_ticks, read_landed_lines
+from wickline.sources.landed import OnBadLine, file_verdicts, is_kept_by_ingest, landed_ticks, read_landed_lines
 from wickline.sources.lines import is_parquet, list_file_names
 from wickline.sources.tables import DAILY_PRICES, LANDED_LINES
 from wickline.storage.scratch import materialise
@@ -19,15 +19,20 @@ def load_landing(spark: SparkSession, path: str, on_bad_line: OnBadLine = "skip_
 def audit_landing(spark: SparkSession, path: str) -> DataFrame:
     """The verdict on every file of a landing folder or its archive, with the dated lines that a skip loses."""
     lines = read_landed_lines(spark, path)
-    if not is_parquet(path):
+    # The ingest never leaves an empty file, so only other folders need to be listed.
+    if not is_parquet(path) and not is_kept_by_ingest(spark, path):
         lines = lines.unionByName(list_file_names(spark, path), allowMissingColumns=True)
     lost_lines = F.when(F.col("status") == "corrupt", F.col("dated_lines")).otherwise(0)
     return file_verdicts(lines).withColumn("lost_lines", lost_lines)
 
 
 def report_live_status(prices: DataFrame, ticks: DataFrame) -> DataFrame:
-    """Per listed ticker, its landed rows and 'LIVE'; 'NO_TICKS' if only others have landed; else 'WAITING'."""
-    counts = materialise(ticks.groupBy("ticker").count(), "live-rows")
+    """Per listed ticker, its landed rows and 'LIVE'; 'NO_TICKS' if only others have landed; else 'WAITING'.
+
+    A compacted tick counts for its `versions`.
+    """
+    landed = F.sum("versions") if "versions" in ticks.columns else F.count("*")
+    counts = materialise(ticks.groupBy("ticker").agg(landed.alias("count")), "live-rows")
     live_rows = F.coalesce("count", F.lit(0))
     status = first_that_applies(
         {"LIVE": live_rows > 0, "NO_TICKS": counts.agg(F.count("*")).scalar() > 0}, otherwise="WAITING"

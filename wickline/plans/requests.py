@@ -16,14 +16,23 @@ from wickline.functions.dates import before_day, utc_day
 from wickline.functions.labels import in_billions
 from wickline.functions.numbers import finite, floor_divide, is_finite, percent_change, sum_or_zero
 from wickline.operators.asof import latest_as_of
-from wickline.operators.bars import dated_rows, history_candles, in_day_order, live_over_history, tick_candles
+from wickline.operators.bars import (
+    dated_rows,
+    history_candles,
+    in_day_order,
+    live_over_history,
+    on_trade_days,
+    tick_candles,
+)
 from wickline.operators.latest import last_non_null, latest_per_key
 from wickline.operators.ordering import top_per_group
+from wickline.operators.pruning import days_in
 from wickline.operators.ranges import RANGE_KEY, aggregate_over_ranges
 from wickline.plans.charts import CHART_PRICES
 from wickline.plans.gainers import MOVE_COLUMNS, SHARE, best_gain_first, share_rows
 from wickline.plans.sectors import sector_days
 from wickline.sources.tables import DAILY_PRICES, LIVE_TICKS, VIEW_REQUESTS
+from wickline.storage.scratch import materialise
 
 _PRICE_LISTS = {"opens": "open_price", "highs": "high_price", "lows": "low_price", "closes": "close_price"}
 
@@ -62,8 +71,9 @@ def rank_gainers_per_range(requests: DataFrame, prices: DataFrame, count: int =
         F.max("close_date").alias("close_date"),
         *_sums("total_volume"),
     ]
+    asked_days = days_in(ranges.select(F.explode(F.sequence(*RANGE_KEY)).alias("day")), "day")
     # With each share's days in one place, its periods need no further shuffle, and only the leaders leave a task.
-    days = _daily_moves(prices).repartition(*SHARE)
+    days = _daily_moves(prices.where(on_trade_days(asked_days))).repartition(*SHARE)
     periods = aggregate_over_ranges(days, ranges, SHARE, merged, MAX_GAINER_SPAN_DAYS + 1)
     moves = periods.withColumn("pct_change", percent_change("open_start", "close_end"))
     ranked = top_per_group(moves, RANGE_KEY, best_gain_first(), count)
@@ -99,12 +109,11 @@ def prepare_charts(requests: DataFrame, prices: DataFrame, ticks: DataFrame, cut
     """
     is_chart = (F.col("panel") == "chart") & F.col("ticker").isNotNull() & F.col("chart_type").isin(*CHART_PRICES)
     charts = requests.where(is_chart).select("ticker", "chart_type").distinct()
-    series = (
-        live_over_history(history_candles(prices, cutoff), tick_candles(ticks), ["tick_id"])
-        .join(charts, "ticker", "left_semi")
-        .groupBy("ticker")
-        .agg(in_day_order(*PRICE_COLUMNS).alias("points"))
-    )
+    # Once stored, the list has a known size, so Spark broadcasts it if it is small and filters both inputs in place.
+    charts = materialise(charts, "requested-charts")
+    history, live = (rows.join(charts, "ticker", "left_semi") for rows in (prices, ticks))
+    candles = live_over_history(history_candles(history, cutoff), tick_candles(live), ["tick_id"])
+    series = candles.groupBy("ticker").agg(in_day_order(*PRICE_COLUMNS).alias("points"))
     points = F.coalesce("points", F.array().cast(series.schema["points"].dataType))
 
     def drawn(price: str) -> Column:

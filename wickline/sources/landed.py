@@ -23,15 +23,21 @@ LANDING_ORDER = ("msg_id", "written_ts", "line_id")
 OnBadLine = Literal["skip_file", "skip_line"]
 
 
+def is_kept_by_ingest(spark: SparkSession, path: str) -> bool:
+    """Whether a landing folder is the output of this library's ingest stream."""
+    return Files(spark).exists(checkpoint_in(path))
+
+
 def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a landing folder or of its archive; no rows if it is missing.
 
     In a folder that the ingest keeps, each line starts with its msg_id, which is added and also serves as line_id.
+    Its log still lists the files that have been purged, and those are passed over.
     """
-    if not Files(spark).exists(checkpoint_in(path)):
+    if not is_kept_by_ingest(spark, path):
         return read_lines(spark, path, LANDED_LINES)
     msg_id = F.regexp_extract("line_text", r'^\{"msg_id":(-?\d+)', 1).try_cast("bigint")
-    lines = scan_lines(spark, path).withColumnRenamed("file_ts", "written_ts")
+    lines = scan_lines(spark, path, ignoreMissingFiles=True).withColumnRenamed("file_ts", "written_ts")
     return lines.select(msg_id.alias("line_id"), "file_name", "written_ts", "line_text", msg_id.alias("msg_id"))
 
 

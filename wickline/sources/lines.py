@@ -38,9 +38,9 @@ def read_lines(spark: SparkSession, path: str, layout: Table, across_files: bool
     return lines.select("line_id", "file_name", "file_ts", "line_text").toDF(*empty.columns)
 
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+def scan_lines(spark: SparkSession, path: str, **options: bool) -> DataFrame:
     """The unnumbered lines of a file or folder, each with its file and the byte at which its input split starts."""
-    return spark.read.text(path).select(
+    return spark.read.options(**options).text(path).select(
         _unescaped(F.col("_metadata.file_name")).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("file_ts"),
         "_metadata.file_path",

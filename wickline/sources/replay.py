@@ -1,75 +1,42 @@
 """Stored tables as streams, for catching up on a backlog or running a live job over the past."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.functions.numbers import floor_divide
+from wickline.session import task_count
 from wickline.sources.streams import default_batch_bytes, stream_files
 from wickline.sources.tables import Table
 from wickline.storage.files import Files
 from wickline.storage.scratch import scratch_folder
 
-# A job may look at all it has stored in every micro-batch. Keeping those few keeps a replay linear in its table.
-REPLAY_BATCHES = 8
 
-_SAMPLED_BYTES = 1_000_000
-_ALL_BYTES = 2**62
-
-
-def stream_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """A stored table as a stream of a few micro-batches, in the order of its files."""
-    path = table.path(data_dir)
-    return stream_files(spark, path, table.schema, _replay_batch_bytes(spark, Files(spark).size(path)))
+def stream_table(spark: SparkSession, data_dir: str, table: Table, batch_bytes: int | None = None) -> DataFrame:
+    """A stored table as a stream of bounded micro-batches, in the order of its files."""
+    return stream_files(spark, table.path(data_dir), table.schema, batch_bytes)
 
 
 def streams_in_order(
     spark: SparkSession, data_dir: str, table: Table, order: str, batch_bytes: int | None = None
 ) -> Iterator[DataFrame]:
-    """Replay a stored table in micro-batches that follow the integer column `order`, whatever the order of its files.
-
-    Each step yields a stream that holds one more range of `order`, and the caller runs it until it has caught up. So
-    the order does not rest on the times of files, which object stores keep only to the second.
-    """
-    size, rows, cuts = Files(spark).size(table.path(data_dir)), table.read(spark, data_dir), None
-    portions = math.ceil(size / (batch_bytes or _replay_batch_bytes(spark, size)))
-    if portions > 1:
-        sample = rows.sample(min(1.0, _SAMPLED_BYTES / size), seed=0)
-        cuts = sorted(set(sample.approxQuantile(order, [n / portions for n in range(1, portions)], 0.1 / portions)))
-    if not cuts:
-        yield stream_files(spark, table.path(data_dir), table.schema, _ALL_BYTES)
-        return
-
+    """Replay the distinct rows of a table in micro-batches that follow `order`, whatever the order of its files."""
+    size, tasks = Files(spark).size(table.path(data_dir)), task_count(spark)
+    portions = max(1, math.ceil(size / (batch_bytes or default_batch_bytes(spark))))
+    ranged = table.read(spark, data_dir).distinct().repartitionByRange(portions * tasks, order)
     folder = scratch_folder(spark, "replay").path
-    cutter = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order, outputCol="portion")
-    portioned = cutter.transform(rows).withColumn("portion", F.col("portion").cast("int"))
-    portioned.write.partitionBy("portion").mode("append").parquet(folder)
-    for count in range(1, len(cuts) + 2):
-        so_far = ",".join(f"portion={number}" for number in range(count))
-        yield stream_files(spark, f"{folder}/{so_far}", table.schema, _ALL_BYTES, recursiveFileLookup="true")
+    ranged.withColumn("portion", floor_divide(F.spark_partition_id(), tasks)).write.parquet(folder, "append", "portion")
+    return streams_of_folders(spark, folder, [f"portion={number}" for number in range(portions)], table.schema)
 
 
-def safe_lateness(spark: SparkSession, data_dir: str, table: Table, time_column: str) -> str | None:
-    """A watermark delay under which no row is late when a stored table is streamed in the order of its files.
+def streams_of_folders(spark: SparkSession, parent: str, names: Sequence[str], schema: str) -> Iterator[DataFrame]:
+    """For each folder in turn, a stream whose next micro-batch it is. The caller runs each until it has caught up.
 
-    It is the furthest that a file reaches back behind the newest time in the files up to it. There is none for a table
-    that fits into one micro-batch, which needs no watermark, or that has times before 1970, which any watermark drops.
+    So the order does not rest on the times of files, which object stores keep only to the second.
     """
-    if Files(spark).size(table.path(data_dir)) <= default_batch_bytes(spark):
-        return None
-    second = F.unix_seconds(time_column)
-    files = (
-        table.read(spark, data_dir)
-        .groupBy("_metadata.file_path", F.unix_millis("_metadata.file_modification_time").alias("written"))
-        .agg(F.min(second).alias("first"), F.max(second).alias("last"))
-    )
-    # One row per file, like the listing that Spark holds in memory anyway.
-    reach = F.max("last").over(Window.orderBy("written")) - F.col("first")
-    first, furthest = files.withColumn("reach", reach).agg(F.min("first"), F.max("reach")).first()
-    return f"{furthest + 2} seconds" if first is not None and first > 0 else None
-
-
-def _replay_batch_bytes(spark: SparkSession, table_bytes: int) -> int:
-    return max(default_batch_bytes(spark), math.ceil(table_bytes / REPLAY_BATCHES))
+    for name in names:
+        yield spark.readStream.schema(schema).options(maxFileAge="36500d", recursiveFileLookup=True).parquet(
+            f"{parent}/{{{name}}}"
+        )

@@ -3,18 +3,20 @@
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.functions.columns import ColumnOrName
 from wickline.session import task_count
 from wickline.sources.tables import TICK_MESSAGES, declared_columns
 from wickline.storage.files import Files
 
 BATCH_BYTES_PER_TASK = 128 * 1024**2
+BATCH_MESSAGES_PER_TASK = 500_000
 _MAX_TOPIC_PARTITIONS = 1 << 16
 
-# The header of a Kafka record that carries its place in the feed.
-ID_HEADER = "msg_id"
+# The headers of a Kafka record that carry its place in the feed, and its time of sending in microseconds.
+_ID_HEADER, _TIME_HEADER = "msg_id", "msg_micros"
 
 StartAt = Literal["earliest", "latest"]
 
@@ -32,6 +34,11 @@ def default_batch_bytes(spark: SparkSession) -> int:
     return BATCH_BYTES_PER_TASK * task_count(spark)
 
 
+def default_batch_messages(spark: SparkSession) -> int:
+    """About as many messages as `default_batch_bytes` holds."""
+    return BATCH_MESSAGES_PER_TASK * task_count(spark)
+
+
 def stream_files(
     spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None, **options: str
 ) -> DataFrame:
@@ -54,8 +61,7 @@ def stream_messages(spark: SparkSession, source: Topic | str, checkpoint: str, s
     if start_at not in ("earliest", "latest"):
         raise ValueError(f"start_at must be 'earliest' or 'latest', not {start_at!r}")
     if isinstance(source, Topic):
-        options = {"kafka.bootstrap.servers": source.servers, "subscribe": source.name, "startingOffsets": start_at}
-        return messages_from_records(spark.readStream.format("kafka").options(includeHeaders=True, **options).load())
+        return messages_from_records(read_topic(spark, source, start_at, default_batch_messages(spark)))
 
     files, first_start = Files(spark), f"{checkpoint}/first-start"
     if start_at == "latest" and not files.exists(checkpoint):
@@ -66,16 +72,44 @@ def stream_messages(spark: SparkSession, source: Topic | str, checkpoint: str, s
     return messages
 
 
-def messages_from_records(records: DataFrame) -> DataFrame:
-    """Kafka records as messages.
+def read_topic(spark: SparkSession, topic: Topic, start_at: StartAt, batch_limit: int) -> DataFrame:
+    """The records of a topic, in micro-batches of at most `batch_limit` however large the backlog."""
+    options = {"kafka.bootstrap.servers": topic.servers, "subscribe": topic.name, "startingOffsets": start_at}
+    return spark.readStream.load(format="kafka", includeHeaders=True, maxOffsetsPerTrigger=batch_limit, **options)
+
+
+def write_topic(messages: DataFrame, topic: Topic) -> None:
+    """Send messages to a topic as `records_from_messages` shapes them. A retried request keeps their order."""
+    options = {"kafka.bootstrap.servers": topic.servers, "topic": topic.name, "kafka.enable.idempotence": "true"}
+    records_from_messages(messages).write.save(format="kafka", mode="append", **options)
+
+
+def records_from_messages(messages: DataFrame) -> DataFrame:
+    """Messages with msg_id, payload and `key`, and optionally msg_ts and `partition`, as records for the Kafka sink.
 
-    The id is the one that the publisher put into the header. For other senders it is made of offset and partition,
-    so it is unique and rises within a partition.
+    A topic keeps the order of a key only as one sender gives it, so each key is sent by one task, in msg_id order.
     """
-    header = F.get(F.filter("headers", lambda header: header["key"] == ID_HEADER), 0)
+    numbers = {_ID_HEADER: F.col("msg_id")} | ({_TIME_HEADER: F.unix_micros("msg_ts")} if "msg_ts" in messages.columns else {})
+    headers = [F.struct(F.lit(name).alias("key"), n.cast("string").cast("binary").alias("value")) for name, n in numbers.items()]
+    in_order = messages.repartition(F.coalesce("key", F.col("msg_id").cast("string"))).sortWithinPartitions("msg_id")
+    placement = [name for name in ("key", "partition") if name in messages.columns]
+    return in_order.select(*placement, F.col("payload").cast("binary").alias("value"), F.array(*headers).alias("headers"))
+
+
+def messages_from_records(records: DataFrame, *also: ColumnOrName) -> DataFrame:
+    """Kafka records as messages, followed by the columns in `also`.
+
+    Id and time are those that the publisher put into the headers. For other senders the time is the record's, and the id
+    is made of offset and partition, so it is unique and rises within a partition.
+    """
+
+    def header(name: str) -> Column:
+        return F.get(F.filter("headers", lambda each: each["key"] == name), 0)["value"].cast("string").try_cast("bigint")
+
     position = F.col("offset") * _MAX_TOPIC_PARTITIONS + F.col("partition")
     return records.select(
-        F.coalesce(header["value"].cast("string").try_cast("bigint"), position).alias("msg_id"),
-        F.col("timestamp").alias("msg_ts"),
+        F.coalesce(header(_ID_HEADER), position).alias("msg_id"),
+        F.coalesce(F.timestamp_micros(header(_TIME_HEADER)), "timestamp").alias("msg_ts"),
         F.col("value").alias("payload"),
+        *also,
     )

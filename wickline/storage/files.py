@@ -1,14 +1,9 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
-from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
-from itertools import islice
 
 from pyspark.sql import SparkSession
 
-_PARALLEL_REMOVALS = 16
-
 
 def checkpoint_in(output: str) -> str:
     """A stream's checkpoint lies inside its output, because the commit numbers of its tables are the checkpoint's."""
@@ -71,7 +66,7 @@ class Files:
 
 
 class OwnFolder:
-    """A folder that this process has just made. It is the only thing that the library ever removes from."""
+    """A folder that this process has just made, and may therefore remove."""
 
     def __init__(self, files: Files, path: str):
         self._files = files
@@ -87,17 +82,6 @@ class OwnFolder:
             raise ValueError(f"{name!r} does not name an entry of {self.path}")
         return f"{self.path}/{name}"
 
-    def remove_children(self, names: Iterable[str]) -> None:
-        """Remove entries of the folder, many at a time, because each removal waits for the file system."""
-
-        def remove(name: str) -> None:
-            self._system.delete(self._files._path_class(self.child(name)), True)
-
-        names = iter(names)
-        with ThreadPoolExecutor(_PARALLEL_REMOVALS) as pool:
-            while some := list(islice(names, 100 * _PARALLEL_REMOVALS)):
-                list(pool.map(remove, some))
-
     def remove(self) -> None:
         """Remove the folder with all that it holds."""
         self._system.cancelDeleteOnExit(self._location)

@@ -2,7 +2,8 @@
 
 Every commit writes one folder under `data/` and then an empty marker of the same name under `commits/`. Readers
 take only marked folders, so they never see half a commit. An upsert writes just its own rows, whatever the size of
-the table, and the winner of each key is picked on reading. Runs of small commits are folded into larger ones.
+the table, and the winner of each key is picked on reading. The oldest layer takes part in that only with the keys that
+have changed since. Runs of small commits are folded into larger ones, and into the oldest once they rival it in size.
 A table has one writer at a time.
 """
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wickline.operators.latest import latest_per_key
+from wickline.operators.pruning import same_key
 from wickline.sources.tables import no_rows
 from wickline.storage.files import Files, OwnFolder
 
@@ -23,6 +25,9 @@ FOLD_FAN_IN = 16
 LONGEST_FOLD = FOLD_FAN_IN**3
 READER_GRACE_SECONDS = 3600
 
+# Rewriting a table whenever its changes reach this share of it costs a constant per byte that is upserted.
+COMPACT_FROM_SHARE = 0.25
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -63,7 +68,7 @@ class StoredTable:
     """A table at a path. Commit 0 is its initial load, if it has one."""
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
-        self._spark, self._path, self._spec = spark, path, spec
+        self._spark, self._path, self._spec, self.keys = spark, path, spec, spec.keys
         self._fields = StructType.fromDDL(spec.schema)
         self._files = Files(spark)
         self._layers_as_written: list[_Layer] = []
@@ -72,7 +77,16 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as of the latest commit; none while nothing is committed."""
-        return self._merged(self._layers()).where(~F.col("_removed")).select(*self._fields.names)
+        return self.snapshot()[1]
+
+    def snapshot(self) -> tuple[int, DataFrame]:
+        """The number of the latest commit, and the rows as of just that one."""
+        layers = self._layers()
+        return _last_commit(layers), self._merged(layers).where(~F.col("_removed")).select(*self._fields.names)
+
+    def last_commit(self) -> int:
+        """The number of the latest commit; 0 if there is none."""
+        return _last_commit(self._layers())
 
     def has_commit(self, number: int) -> bool:
         """Whether the table has reached this commit number."""
@@ -85,7 +99,7 @@ class StoredTable:
         the rows were written.
         """
         if number is None:
-            number = max((layer.last for layer in self._layers()), default=0) + 1
+            number = self.last_commit() + 1
         elif self.has_commit(number):
             return False
         stamps = F.lit(number).cast("bigint").alias("_commit"), F.lit(removed).alias("_removed")
@@ -100,6 +114,16 @@ class StoredTable:
         if len(layers) > 1:
             self._fold(layers)
 
+    def compact_if_due(self) -> bool:
+        """Compact a keyed table if its changes have grown large beside its oldest layer. Returns whether it did."""
+        layers = self._layers()
+        if not self.keys or len(layers) < 2:
+            return False
+        oldest, *changes = (self._files.size(self._data_path(layer)) for layer in layers)
+        if is_due := sum(changes) >= COMPACT_FROM_SHARE * oldest:
+            self.compact()
+        return is_due
+
     def _layers(self) -> list[_Layer]:
         """The current layers, oldest first. The writer knows them without listing the markers again."""
         if self._layers_as_written:
@@ -107,17 +131,27 @@ class StoredTable:
         return _uncovered([_Layer.named(name) for name in self._files.names(f"{self._path}/commits")])
 
     def _merged(self, layers: list[_Layer]) -> DataFrame:
+        """The changed keys have a known size, so Spark broadcasts them while they are few and shuffles no old row."""
+        if not self.keys or len(layers) < 2:
+            return self._scan(layers)
+        oldest, changes = self._scan(layers[:1]), self._scan(layers[1:])
+        unchanged = same_key(oldest, changes, self.keys, "left_anti")
+        if self._spec.order:
+            changes = changes.union(same_key(oldest, changes, self.keys, "left_semi"))
+        return unchanged.union(latest_per_key(changes, self.keys, (*self._spec.order, "_commit")))
+
+    def _scan(self, layers: list[_Layer]) -> DataFrame:
         schema = f"{self._spec.schema}, _commit bigint, _removed boolean"
         if not layers:
             return no_rows(self._spark, schema)
-        rows = self._spark.read.schema(schema).parquet(*[f"{self._path}/data/{layer.name}" for layer in layers])
-        if self._spec.keys and len(layers) > 1:
-            return latest_per_key(rows, self._spec.keys, (*self._spec.order, "_commit"))
-        return rows
+        return self._spark.read.schema(schema).parquet(*map(self._data_path, layers))
+
+    def _data_path(self, layer: _Layer) -> str:
+        return f"{self._path}/data/{layer.name}"
 
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
         layer = _Layer.named(f"{first:012d}-{last:012d}-{uuid.uuid4().hex}")
-        folder = OwnFolder(self._files, f"{self._path}/data/{layer.name}")
+        folder = OwnFolder(self._files, self._data_path(layer))
         if self._spec.sort_by:
             rows = rows.sortWithinPartitions(*self._spec.sort_by)
         rows.write.mode("append").parquet(folder.path)
@@ -130,7 +164,8 @@ class StoredTable:
             newest = [layer for layer in self._layers() if layer.first > 0][-FOLD_FAN_IN:]
             if len(newest) < FOLD_FAN_IN or newest[0].span > newest[-1].span or newest[0].span >= LONGEST_FOLD:
                 return
-            self._fold(newest)
+            if not self.compact_if_due():
+                self._fold(newest)
 
     def _fold(self, layers: list[_Layer]) -> None:
         """Replace layers by one. Those that this writer made are removed once running readers have had time to end."""
@@ -141,6 +176,20 @@ class StoredTable:
             self._folded.pop(0)[1].remove()
 
 
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a table that have been folded into others, and that the writer which made them did not remove.
+
+    A writer removes only its own, so these remain after it is restarted. No read that begins now needs them.
+    """
+    layers = [_Layer.named(name) for name in Files(spark).names(f"{path}/commits")]
+    folded = sorted(set(layers) - set(_uncovered(layers)))
+    return [f"{path}/{part}/{layer.name}" for layer in folded for part in ("commits", "data")]
+
+
+def _last_commit(layers: list[_Layer]) -> int:
+    return layers[-1].last if layers else 0
+
+
 def _in_large_files(rows: DataFrame, sort_by: tuple[str, ...]) -> DataFrame:
     """Give each file its own range of `sort_by`, so that filters skip whole files. The hash splits a hot value."""
     return rows.repartitionByRange(*sort_by, F.xxhash64(*rows.columns)) if sort_by else rows.hint("rebalance")

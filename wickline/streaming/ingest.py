@@ -12,7 +12,7 @@ from wickline.sources.tables import CANDLE_FIELDS, TICK_MESSAGES, input_exists,
 from wickline.storage.files import checkpoint_in
 from wickline.storage.scratch import scratch_folder
 from wickline.storage.table import StoredTable, TableSpec
-from wickline.streaming.runner import EVERY_REFRESH, UNTIL_CAUGHT_UP, Trigger, start_commits
+from wickline.streaming.runner import EVERY_REFRESH, UNTIL_CAUGHT_UP, Trigger, cached, start_commits
 
 _ENVELOPE = "msg_id bigint, msg_ts timestamp_ltz"
 _TICK_COLUMNS = ("msg_id", "msg_ts", "trade_date", "ticker", *CANDLE_COLUMNS)
@@ -44,8 +44,17 @@ def start_ingest(
 
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
     """The ticks of the micro-batches that `start_ingest` has committed; no rows before its first start."""
-    lines = spark.read.json(output, _LINE_SCHEMA) if input_exists(spark, output) else no_rows(spark, _LINE_SCHEMA)
-    return lines.toDF(*_TICK_COLUMNS).withColumn("msg_ts", F.timestamp_micros("msg_ts"))
+    return scan_ingested(spark, output).select(*_TICK_COLUMNS)
+
+
+def scan_ingested(spark: SparkSession, output: str) -> DataFrame:
+    """The committed ticks with the name and time of their file. The sink's log also lists files that were purged."""
+    if input_exists(spark, output):
+        files = "_metadata.file_name", F.unix_millis("_metadata.file_modification_time")
+        lines = spark.read.options(ignoreMissingFiles=True).json(output, _LINE_SCHEMA).select("*", *files)
+    else:
+        lines = no_rows(spark, f"{_LINE_SCHEMA}, file_name string, file_millis bigint")
+    return lines.toDF(*_TICK_COLUMNS, "file_name", "file_millis").withColumn("msg_ts", F.timestamp_micros("msg_ts"))
 
 
 def validation_tables(spark: SparkSession, output: str) -> tuple[StoredTable, StoredTable]:
@@ -53,6 +62,11 @@ def validation_tables(spark: SparkSession, output: str) -> tuple[StoredTable, St
     return _ACCEPTED.at(spark, f"{output}/accepted"), _QUARANTINE.at(spark, f"{output}/quarantine")
 
 
+def recovered_table(spark: SparkSession, output: str) -> StoredTable:
+    """The part of the accepted ticks that was repaired later. It has its own commits, as the stream may be running."""
+    return _ACCEPTED.at(spark, f"{output}/accepted/recovered")
+
+
 def start_validation(
     spark: SparkSession,
     source: Topic | str,
@@ -70,26 +84,33 @@ def start_validation(
     )
 
     def commit(messages: DataFrame, number: int) -> None:
-        messages.persist()
-        try:
+        with cached(messages):
             accepted.commit(messages.where(~is_rejected), number)
             quarantine.commit(messages.where(is_rejected), number)
-        finally:
-            messages.unpersist()
 
     return start_commits(checked, commit, output, trigger)
 
 
-def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
-    """The messages set aside, with each payload as readable text."""
+def read_accepted(spark: SparkSession, output: str) -> DataFrame:
+    """All valid ticks, those that were recovered from the quarantine included."""
+    accepted, _ = validation_tables(spark, output)
+    return accepted.read().union(recovered_table(spark, output).read())
+
+
+def still_quarantined(spark: SparkSession, output: str) -> DataFrame:
+    """The messages that were set aside and have not been recovered, with their reason and unchanged payload."""
     _, quarantine = validation_tables(spark, output)
-    return quarantine.read().withColumn("payload", F.make_valid_utf8(F.col("payload").cast("string")))
+    return quarantine.read().join(recovered_table(spark, output).read(), "msg_id", "left_anti")
+
+
+def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
+    """The messages still set aside, with each payload as readable text."""
+    return still_quarantined(spark, output).withColumn("payload", F.make_valid_utf8(F.col("payload").cast("string")))
 
 
 def read_verdicts(spark: SparkSession, output: str) -> DataFrame:
     """Per validated message, whether it was accepted or the reason why not."""
-    accepted, quarantine = validation_tables(spark, output)
-    both = accepted.read().unionByName(quarantine.read(), allowMissingColumns=True)
+    both = read_accepted(spark, output).unionByName(still_quarantined(spark, output), allowMissingColumns=True)
     return both.select("msg_id", "ticker", F.col("reason").isNull().alias("accepted"), "reason")
 
 

@@ -3,11 +3,11 @@
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wickline.defaults import REFRESH_SECONDS
-from wickline.session import set_defaults, task_count
+from wickline.session import defaults_applied, task_count
 from wickline.storage.files import checkpoint_in
 
 # A trigger is given as the arguments of `DataStreamWriter.trigger`.
@@ -15,54 +15,28 @@ Trigger = Mapping[str, str | bool]
 EVERY_REFRESH: Trigger = {"processingTime": f"{REFRESH_SECONDS} seconds"}
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
-# State is kept off the heap, a micro-batch uploads only its changes, and no write is preceded by a read for a metric.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def start_commits(
     stream: DataFrame, commit: Callable[[DataFrame, int], None], output: str, trigger: Trigger
 ) -> StreamingQuery:
-    """Call `commit(rows, number)` with the new or changed rows of every micro-batch.
+    """Call `commit(rows, number)` with the rows of every micro-batch.
 
     Numbers count from 1. A micro-batch that is run again after a failure has the same rows and the same number.
     """
     writer = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(lambda rows, batch_id: commit(rows, batch_id + 1))
+        stream.writeStream.foreachBatch(lambda rows, batch_id: commit(rows, batch_id + 1))
         .option("checkpointLocation", checkpoint_in(output))
         .trigger(**trigger)
     )
-    with _state_defaults(stream.sparkSession):
+    # Spark does not always merge the small partitions of a micro-batch. A stream copies this setting as it starts.
+    with defaults_applied(stream.sparkSession, {"spark.sql.shuffle.partitions": str(task_count(stream.sparkSession))}):
         return writer.start()
 
 
-def start_stateful_commits(
-    stream: DataFrame, commit: Callable[[DataFrame, int], bool], output: str, trigger: Trigger
-) -> StreamingQuery:
-    """`start_commits` for a stream with state, where `commit` returns False if it had already been done.
-
-    State is saved only as a micro-batch is computed, so one that is repeated is computed even though it is not stored.
-    """
-
-    def commit_or_drain(rows: DataFrame, number: int) -> None:
-        if not commit(rows, number):
-            rows.write.format("noop").mode("append").save()
-
-    return start_commits(stream, commit_or_drain, output, trigger)
-
-
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so these are undone afterwards."""
-    unset = set_defaults(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_count(spark))})
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that a micro-batch uses several times. They keep their lineage, so a lost copy is computed again."""
     try:
-        yield
+        yield rows.persist()
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        rows.unpersist()

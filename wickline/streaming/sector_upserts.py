@@ -1,7 +1,7 @@
 """Sector-days that follow a stream of price rows or of ticks.
 
 A newer version of a ticker's day replaces the older one whole, and may move it to another sector. So the current
-bars are stored too, and each micro-batch aggregates again just the days that it touches.
+bars are stored too, and each micro-batch aggregates again just the sector-days that its bars enter or leave.
 """
 
 from collections.abc import Callable
@@ -13,14 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 from wickline.catalog import query
 from wickline.operators.bars import BAR_KEY, dated_rows, tick_candles
 from wickline.operators.latest import latest_per_key
-from wickline.operators.pruning import days_in, on_days
+from wickline.operators.pruning import days_in, on_days, same_key
 from wickline.plans.directory import current_listings
 from wickline.plans.sectors import sector_day_measures
 from wickline.sources.replay import stream_table
 from wickline.sources.tables import DAILY_PRICES, LIVE_TICKS
 from wickline.storage.scratch import materialise, scratch_folder
 from wickline.storage.table import TableSpec
-from wickline.streaming.runner import EVERY_REFRESH, UNTIL_CAUGHT_UP, Trigger, start_commits
+from wickline.streaming.runner import EVERY_REFRESH, UNTIL_CAUGHT_UP, Trigger, cached, start_commits
 
 _CURRENT_BARS = TableSpec(
     "ticker string, trade_date date, version bigint, sector string, close_price double, volume bigint",
@@ -61,22 +61,29 @@ def _keep_sector_days(
     days = _SECTOR_DAYS.at(versions.sparkSession, f"{output}/sector-days")
 
     def revise(batch: DataFrame, number: int) -> None:
-        bars.commit(with_sector(latest_per_key(batch, BAR_KEY, ["version"])), number)
-        touched = on_days("trade_date", days_in(batch, "trade_date"))
-        # Stored sector-days take part as rows without a ticker, so that one which has lost all its bars counts zero.
-        stored = days.read().where(touched).select(*_SECTOR_DAYS.keys)
-        revised = (
-            bars.read()
-            .where(touched)
-            .unionByName(stored, allowMissingColumns=True)
-            .groupBy(*_SECTOR_DAYS.keys)
-            .agg(F.count("ticker").alias("ticker_count"), *sector_day_measures())
-        )
-        days.commit(revised, number, removed=F.col("ticker_count") == 0)
+        with cached(with_sector(latest_per_key(batch, BAR_KEY, ["version"]))) as new:
+            stored = bars.read().where(on_days("trade_date", days_in(new, "trade_date")))
+            # The bars go last: if the job stops before that, their old sectors are still known.
+            with cached(new.unionByName(stored.join(new, list(BAR_KEY), "left_semi"))) as rivals:
+                days.commit(_revised_sector_days(stored, rivals), number, removed=F.col("ticker_count") == 0)
+            bars.commit(new, number)
 
     return start_commits(versions, revise, output, trigger)
 
 
+def _revised_sector_days(stored: DataFrame, rivals: DataFrame) -> DataFrame:
+    """The sector-days of `rivals`, the new bars and the stored versions of them, once the winners are in place."""
+    touched = rivals.select(*_SECTOR_DAYS.keys).distinct()
+    bystanders = same_key(stored, touched, _SECTOR_DAYS.keys, "left_semi").join(rivals, list(BAR_KEY), "left_anti")
+    # A touched sector-day also takes part as a row without a ticker, so that one which has lost all bars counts zero.
+    return (
+        bystanders.unionByName(latest_per_key(rivals, BAR_KEY, ["version"]))
+        .unionByName(touched, allowMissingColumns=True)
+        .groupBy(*_SECTOR_DAYS.keys)
+        .agg(F.count("ticker").alias("ticker_count"), *sector_day_measures())
+    )
+
+
 @query
 def stream_sector_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sector-day table, maintained as price rows and corrections arrive rather than rebuilt."""

@@ -1,6 +1,6 @@
-"""Jobs that compare a tick with earlier ones. Their micro-batches must follow tick_id, apart from redeliveries."""
+"""Jobs that compare a tick with earlier ones. Each ticker's micro-batches should follow tick_id, as a keyed topic's do."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,16 +12,19 @@ from wickline.functions.numbers import is_positive, percent_change
 from wickline.operators.latest import latest_per_key
 from wickline.operators.ordering import steps_where
 from wickline.operators.pruning import days_in, on_days
+from wickline.operators.skew import salted_lookup
 from wickline.sources.replay import streams_in_order
 from wickline.sources.tables import CANDLE_FIELDS, LIVE_TICKS
 from wickline.storage.scratch import scratch_folder
 from wickline.storage.table import TableSpec
-from wickline.streaming.runner import EVERY_REFRESH, UNTIL_CAUGHT_UP, Trigger, start_commits
+from wickline.streaming.new_ticks import start_on_new_ticks
+from wickline.streaming.runner import EVERY_REFRESH, UNTIL_CAUGHT_UP, Trigger, cached, start_commits
 
 _ALERTS = TableSpec(
     "tick_id bigint, ticker string, msg_ts timestamp_ltz, prev_tick_id bigint, prev_close double, "
     "close_price double, pct_change double, kind string"
 )
+_OUT_OF_ORDER = TableSpec("tick_id bigint, ticker string, msg_ts timestamp_ltz, close_price double, came_after bigint")
 _LAST_TICKS = TableSpec(
     "ticker string, tick_id bigint, msg_ts timestamp_ltz, day date, close_price double",
     keys=("ticker",),
@@ -36,27 +39,21 @@ _FIRST_OCCURRENCES = TableSpec(
 
 
 def find_tick_spikes(ticks: DataFrame, last_ticks: DataFrame, percent: float) -> DataFrame:
-    """The alerts among new ticks, given each ticker's last tick before them.
+    """The alerts among distinct new ticks, given each ticker's last tick before them.
 
     A tick that is dated before its predecessor is the feed starting over and no move, so it raises none.
     """
     change = percent_change("previous.close_price", "close_price")
     is_spike = (F.col("day") >= F.col("previous.day")) & (F.abs(change) >= percent)
-    seen = last_ticks.select(F.col("ticker").alias("seen_ticker"), F.col("tick_id").alias("seen_up_to"))
-    is_redelivered = (F.col("ticker") == F.col("seen_ticker")) & (F.col("tick_id") <= F.col("seen_up_to"))
-    return (
-        steps_where(ticks.unionByName(last_ticks).distinct(), "ticker", "tick_id", is_spike)
-        .join(seen, is_redelivered, "left_anti")
-        .select(
-            "tick_id",
-            "ticker",
-            "msg_ts",
-            F.col("previous.tick_id").alias("prev_tick_id"),
-            F.col("previous.close_price").alias("prev_close"),
-            "close_price",
-            change.alias("pct_change"),
-            move_kind(change).alias("kind"),
-        )
+    return steps_where(ticks.select(last_ticks.columns).union(last_ticks), "ticker", "tick_id", is_spike).select(
+        "tick_id",
+        "ticker",
+        "msg_ts",
+        F.col("previous.tick_id").alias("prev_tick_id"),
+        F.col("previous.close_price").alias("prev_close"),
+        "close_price",
+        change.alias("pct_change"),
+        move_kind(change).alias("kind"),
     )
 
 
@@ -65,20 +62,32 @@ def start_spike_alerts(
 ) -> StreamingQuery:
     """Append an alert for every tick priced at least `percent` above or below its ticker's previous tick.
 
-    Each ticker's last tick is kept in a table. Per-key state would send all ticks of a busy ticker to one task.
+    Each ticker's last tick is kept in a table. Per-key state would send all ticks of a busy ticker to one task. A tick
+    that arrives after a later one of its ticker was judged cannot take back that alert, so it is reported instead.
     """
     alerts = _ALERTS.at(ticks.sparkSession, f"{output}/alerts")
+    out_of_order = _OUT_OF_ORDER.at(ticks.sparkSession, f"{output}/out-of-order")
     last_ticks = _LAST_TICKS.at(ticks.sparkSession, f"{output}/last-ticks")
     usable = ticks.select("ticker", "tick_id", "msg_ts", iso_date("trade_date").alias("day"), "close_price").where(
         F.col("ticker").isNotNull() & F.col("day").isNotNull() & is_positive("close_price")
     )
 
-    def raise_alerts(batch: DataFrame, number: int) -> None:
-        # Alerts go first: if the job stops in between, they are already stored when the last ticks move on.
-        alerts.commit(find_tick_spikes(batch, last_ticks.read(), percent), number)
-        last_ticks.commit(latest_per_key(batch, ["ticker"], ["tick_id"]), number)
+    def raise_alerts(new: DataFrame, touched: Column, number: int) -> None:
+        before = last_ticks.read()
+        fronts = before.select("ticker", F.col("tick_id").alias("came_after"))
+        is_late = F.coalesce(F.col("tick_id") < F.col("came_after"), F.lit(False))
+        # The last ticks move on at the end: if the job stops before that, it compares with the same ones again.
+        with cached(salted_lookup(new, fronts, "ticker", spread_by="tick_id")) as placed:
+            out_of_order.commit(placed.where(is_late), number)
+            alerts.commit(find_tick_spikes(placed.where(~is_late), before, percent), number)
+        last_ticks.commit(latest_per_key(new, ["ticker"], ["tick_id"]), number)
+
+    return start_on_new_ticks(usable, raise_alerts, output, trigger)
+
 
-    return start_commits(usable, raise_alerts, output, trigger)
+def read_out_of_order_ticks(spark: SparkSession, output: str) -> DataFrame:
+    """The ticks that the spike alerts could not judge, each with the later tick that it `came_after`."""
+    return _OUT_OF_ORDER.at(spark, f"{output}/out-of-order").read()
 
 
 def read_spike_alerts(spark: SparkSession, output: str) -> DataFrame:

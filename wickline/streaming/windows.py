@@ -1,14 +1,12 @@
 """Live metrics over windows of the time at which ticks were sent.
 
-Windows follow msg_ts and never the trade date, which runs backwards whenever the feed starts over. Every job
-counts a redelivered tick once, and revises its stored windows when late ticks come.
-
-`lateness` bounds the state. With a value such as "20 minutes", ticks and windows older than that are forgotten, and
-a tick that comes later still is ignored; `late_tick_audit` measures the value that a feed needs. Without it nothing
-is ever ignored, and the state, which is kept on disk, grows by one small entry per tick.
+Windows follow msg_ts and never the trade date, which runs backwards whenever the feed starts over. Every job counts a
+redelivered tick once and ignores none as late. A micro-batch summarises its new ticks and merges the summaries into the
+stored windows that they fall in, so the tables are the only state.
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,162 +14,142 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wickline.catalog import query
 from wickline.defaults import TOP_COUNT
-from wickline.functions.dates import MICROS_PER_SECOND, micros_between
-from wickline.functions.numbers import is_positive, percent_change, varies
-from wickline.operators.copies import thin_copies
+from wickline.functions.dates import MICROS_PER_SECOND, micros_between, period_start
+from wickline.functions.numbers import is_positive, percent_change
 from wickline.operators.ordering import top_per_group
 from wickline.operators.runs import with_run_no
-from wickline.session import task_count
-from wickline.sources.replay import safe_lateness
-from wickline.sources.streams import stream_files
+from wickline.sources.replay import stream_table
 from wickline.sources.tables import LIVE_TICKS
 from wickline.storage.scratch import scratch_folder
-from wickline.storage.table import TableSpec
-from wickline.streaming.runner import EVERY_REFRESH, UNTIL_CAUGHT_UP, Trigger, start_stateful_commits
+from wickline.storage.table import StoredTable, TableSpec
+from wickline.streaming.new_ticks import start_on_new_ticks
+from wickline.streaming.runner import EVERY_REFRESH, UNTIL_CAUGHT_UP, Trigger
 
 SESSION_GAP_SECONDS = 60
 
-# Passing over a copy costs a fraction of remembering a new tick. With fewer tasks than this, the one that gets all
-# copies of a tick hardly lags behind, and thinning them out first would cost more than it saves.
-THIN_COPIES_FROM_TASKS = 32
-
-_TICK_RATE = TableSpec("second_start timestamp_ltz, tick_count bigint", keys=("second_start",))
-_MOST_ACTIVE = TableSpec(
-    "minute_start timestamp_ltz, place int, ticker string, tick_count bigint", keys=("minute_start", "place")
-)
-_MINUTE_CANDLES = TableSpec(
-    "ticker string, minute_start timestamp_ltz, first_price double, max_price double, min_price double, "
-    "last_price double, tick_count bigint",
-    keys=("ticker", "minute_start"),
-)
-_VOLATILITY = TableSpec(
-    "ticker string, window_start timestamp_ltz, tick_count bigint, mean_price double, price_stddev double, "
-    "range_pct double",
-    keys=("ticker", "window_start"),
-)
-_ACTIVE_SPANS = TableSpec(
-    "ticker string, span_start timestamp_ltz, first_ts timestamp_ltz, last_ts timestamp_ltz, tick_count bigint",
-    keys=("ticker", "span_start"),
-)
-
-
-def start_tick_rate(
-    ticks: DataFrame, output: str, trigger: Trigger = EVERY_REFRESH, lateness: str | None = None
-) -> StreamingQuery:
+_TIMED_PRICE = "struct<msg_ts: timestamp_ltz, tick_id: bigint, close_price: double>"
+
+
+def _per_minute(key: str, measures: str = "") -> TableSpec:
+    schema = ", ".join(filter(None, ("minute bigint", key, "tick_count bigint", measures)))
+    return TableSpec(schema, keys=("minute", key.split()[0]), sort_by=("minute",))
+
+
+_TICK_RATE = _per_minute("second_start timestamp_ltz")
+_TICKER_COUNTS = _per_minute("ticker string")
+_MOST_ACTIVE = _per_minute("place int", "ticker string")
+_CANDLES = _per_minute("ticker string", f"first {_TIMED_PRICE}, last {_TIMED_PRICE}, min_price double, max_price double")
+_MOMENTS = _per_minute("ticker string", "mean_price double, squares double, min_price double, max_price double")
+_ACTIVE_SPANS = _per_minute("ticker string", "first_ts timestamp_ltz, last_ts timestamp_ltz")
+
+
+class _Measure(NamedTuple):
+    """An aggregate of new ticks, and the aggregate that merges it with the stored value, given its column's name."""
+
+    of_ticks: Column
+    merged: Callable[[str], Column]
+
+
+def start_tick_rate(ticks: DataFrame, output: str, trigger: Trigger = EVERY_REFRESH) -> StreamingQuery:
     """Keep the number of ticks of every second, whatever they hold."""
-    seconds = _each_tick_once(ticks, lateness).groupBy(F.window("msg_ts", "1 second")).agg(_tick_count())
-    return _keep_windows(seconds, "second_start", _TICK_RATE, output, trigger)
+    seconds = ticks.select("tick_id", "msg_ts", period_start("msg_ts", 1).alias("second_start"))
+    return _keep_windows(seconds, _TICK_RATE, {}, output, trigger)
 
 
 def read_tick_rate(spark: SparkSession, output: str) -> DataFrame:
     """The seconds that had a tick, with their tick_count."""
-    return _TICK_RATE.at(spark, output).read()
+    return _TICK_RATE.at(spark, output).read().drop("minute")
 
 
 def start_most_active(
-    ticks: DataFrame, output: str, trigger: Trigger = EVERY_REFRESH, lateness: str | None = None, count: int = TOP_COUNT
+    ticks: DataFrame, output: str, trigger: Trigger = EVERY_REFRESH, count: int = TOP_COUNT
 ) -> StreamingQuery:
-    """Keep the `count` tickers with the most ticks in every minute.
-
-    Counts only grow, so a minute's new leaders are among its stored leaders and the tickers that just changed.
-    """
+    """Keep the `count` tickers with the most ticks in every minute. Only the minutes that change are ranked again."""
+    counts = _TICKER_COUNTS.at(ticks.sparkSession, f"{output}/counts")
     ranking = _MOST_ACTIVE.at(ticks.sparkSession, output)
-    counts = (
-        _each_tick_once(_with_ticker(ticks), lateness, "ticker")
-        .groupBy(F.window("msg_ts", "1 minute"), "ticker")
-        .agg(_tick_count())
-        .select(F.col("window.start").alias("minute_start"), "ticker", "tick_count")
-    )
 
-    def revise(changed: DataFrame, number: int) -> bool:
-        candidates = (
-            ranking.read()
-            .unionByName(changed.withColumn("is_changed", F.lit(True)), allowMissingColumns=True)
-            .groupBy("minute_start", "ticker")
-            .agg(F.max("tick_count").alias("tick_count"), F.max("is_changed").alias("is_changed"))
-        )
-        leaders = top_per_group(candidates, ["minute_start"], [F.desc("tick_count"), "ticker"], count)
-        is_revised = F.max("is_changed").over(Window.partitionBy("minute_start"))
-        return ranking.commit(leaders.withColumn("is_revised", is_revised).where("is_revised"), number)
+    def revise(new: DataFrame, touched: Column, number: int) -> None:
+        counts.commit(_revised_windows(counts, {}, new, touched), number)
+        leaders = top_per_group(counts.read().where(touched), ["minute"], [F.desc("tick_count"), "ticker"], count)
+        ranking.commit(leaders, number)
 
-    return start_stateful_commits(counts, revise, output, trigger)
+    return start_on_new_ticks(_with_ticker(ticks), revise, output, trigger)
 
 
 def read_most_active(spark: SparkSession, output: str) -> DataFrame:
     """Each minute's ranking, with the ticks per second of every ticker in it."""
-    return _MOST_ACTIVE.at(spark, output).read().withColumn("ticks_per_second", F.col("tick_count") / 60)
+    rate = (F.col("tick_count") / 60).alias("ticks_per_second")
+    return _MOST_ACTIVE.at(spark, output).read().select(_minute_start(), "place", "ticker", "tick_count", rate)
 
 
-def start_minute_candles(
-    ticks: DataFrame, output: str, trigger: Trigger = EVERY_REFRESH, lateness: str | None = None
-) -> StreamingQuery:
+def start_minute_candles(ticks: DataFrame, output: str, trigger: Trigger = EVERY_REFRESH) -> StreamingQuery:
     """Keep the first, highest, lowest and last price of every ticker and minute."""
-    sent = F.struct("msg_ts", "tick_id")
-    candles = (
-        _each_tick_once(_with_price(ticks), lateness, "ticker", "close_price")
-        .groupBy(F.window("msg_ts", "1 minute"), "ticker")
-        .agg(
-            F.min_by("close_price", sent).alias("first_price"),
-            F.max("close_price").alias("max_price"),
-            F.min("close_price").alias("min_price"),
-            F.max_by("close_price", sent).alias("last_price"),
-            _tick_count(),
-        )
-    )
-    return _keep_windows(candles, "minute_start", _MINUTE_CANDLES, output, trigger)
+    timed = F.struct("msg_ts", "tick_id", "close_price")
+    measures = {"first": _Measure(F.min(timed), F.min), "last": _Measure(F.max(timed), F.max), **_price_extremes()}
+    return _keep_windows(_with_price(ticks), _CANDLES, measures, output, trigger)
 
 
 def read_minute_candles(spark: SparkSession, output: str) -> DataFrame:
     """The candles so far, including that of the minute in progress."""
-    return _MINUTE_CANDLES.at(spark, output).read()
+    first, last = (F.col(f"{end}.close_price").alias(f"{end}_price") for end in ("first", "last"))
+    candles = _CANDLES.at(spark, output).read()
+    return candles.select("ticker", _minute_start(), first, "max_price", "min_price", last, "tick_count")
 
 
-def start_sliding_volatility(
-    ticks: DataFrame,
-    output: str,
-    trigger: Trigger = EVERY_REFRESH,
-    lateness: str | None = None,
-    length: str = "5 minutes",
-    slide: str = "1 minute",
-) -> StreamingQuery:
-    """Keep the mean, standard deviation and range of each ticker's price in sliding windows of two or more ticks."""
-    windows = (
-        _each_tick_once(_with_price(ticks), lateness, "ticker", "close_price")
-        .groupBy(F.window("msg_ts", length, slide), "ticker")
+def start_sliding_volatility(ticks: DataFrame, output: str, trigger: Trigger = EVERY_REFRESH) -> StreamingQuery:
+    """Keep the mean and the squared deviations of each ticker's price per minute, from which any window follows."""
+
+    def merged_squares(name: str) -> Column:
+        weight = F.min("tick_count") / F.sum("tick_count") * F.max("tick_count")
+        return F.sum(name) + (F.max("mean_price") - F.min("mean_price")) ** 2 * weight
+
+    measures = {
+        "mean_price": _Measure(F.avg("close_price"), _weighted_mean),
+        "squares": _Measure(F.var_pop("close_price") * F.count("*"), merged_squares),
+        **_price_extremes(),
+    }
+    return _keep_windows(_with_price(ticks), _MOMENTS, measures, output, trigger)
+
+
+def read_sliding_volatility(spark: SparkSession, output: str, minutes: int = 5) -> DataFrame:
+    """The mean, standard deviation and range of each ticker's price in the windows that hold two or more ticks.
+
+    A window starts every minute and lasts `minutes`. Those that have not ended are included.
+    """
+    starts = F.explode(F.sequence(F.col("minute") - minutes + 1, "minute"))
+    parts = _MOMENTS.at(spark, output).read().withColumn("minute", starts)
+    same_window, ticks = Window.partitionBy("ticker", "minute"), F.col("tick_count")
+    offset = F.col("mean_price") - F.sum(F.col("mean_price") * ticks).over(same_window) / F.sum(ticks).over(same_window)
+    lowest, highest = F.min("min_price"), F.max("max_price")
+    variance = F.try_divide(F.sum("squares"), F.sum(ticks) - 1)
+    return (
+        parts.withColumn("squares", F.col("squares") + ticks * offset**2)
+        .groupBy("ticker", "minute")
         .agg(
-            _tick_count(),
-            F.avg("close_price").alias("mean_price"),
-            F.when(varies("close_price"), F.stddev_samp("close_price")).otherwise(0.0).alias("price_stddev"),
-            percent_change(F.min("close_price"), F.max("close_price")).alias("range_pct"),
+            F.sum(ticks).alias("tick_count"),
+            _weighted_mean("mean_price").alias("mean_price"),
+            F.when(lowest < highest, F.sqrt(variance)).otherwise(0.0).alias("price_stddev"),
+            percent_change(lowest, highest).alias("range_pct"),
         )
+        .where(ticks >= 2)
+        .withColumn("minute", _minute_start())
+        .withColumnRenamed("minute", "window_start")
     )
-    return _keep_windows(windows.where(F.col("tick_count") >= 2), "window_start", _VOLATILITY, output, trigger)
-
 
-def read_sliding_volatility(spark: SparkSession, output: str) -> DataFrame:
-    """The windows so far, including those that have not ended."""
-    return _VOLATILITY.at(spark, output).read()
 
-
-def start_sessions(
-    ticks: DataFrame, output: str, trigger: Trigger = EVERY_REFRESH, lateness: str | None = None
-) -> StreamingQuery:
-    """Keep each ticker's activity in spans as long as the session gap, which `read_sessions` joins into sessions.
+def start_sessions(ticks: DataFrame, output: str, trigger: Trigger = EVERY_REFRESH) -> StreamingQuery:
+    """Keep each ticker's activity per minute, which `read_sessions` joins into sessions.
 
     Spark's session windows would put all ticks of a busy ticker into one task and hold back sessions that are open.
-    Ticks of one span always share a session, so spans lose nothing and are aggregated before the shuffle.
+    Ticks of one minute always share a session, so minutes lose nothing and are aggregated before the shuffle.
     """
-    spans = (
-        _each_tick_once(_with_ticker(ticks), lateness, "ticker")
-        .groupBy(F.window("msg_ts", f"{SESSION_GAP_SECONDS} seconds"), "ticker")
-        .agg(F.min("msg_ts").alias("first_ts"), F.max("msg_ts").alias("last_ts"), _tick_count())
-    )
-    return _keep_windows(spans, "span_start", _ACTIVE_SPANS, output, trigger)
+    measures = {"first_ts": _Measure(F.min("msg_ts"), F.min), "last_ts": _Measure(F.max("msg_ts"), F.max)}
+    return _keep_windows(_with_ticker(ticks), _ACTIVE_SPANS, measures, output, trigger)
 
 
 def read_sessions(spark: SparkSession, output: str) -> DataFrame:
     """Each ticker's bursts of activity, separated by silences of more than a minute. Open sessions are included."""
-    in_time = Window.partitionBy("ticker").orderBy("span_start")
+    in_time = Window.partitionBy("ticker").orderBy("minute")
     silence = micros_between(F.lag("last_ts").over(in_time), "first_ts")
     return (
         with_run_no(_ACTIVE_SPANS.at(spark, output).read(), in_time, silence > SESSION_GAP_SECONDS * MICROS_PER_SECOND)
@@ -185,39 +163,50 @@ def read_sessions(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def _each_tick_once(ticks: DataFrame, lateness: str | None, *columns: str) -> DataFrame:
-    ticks = ticks.select("tick_id", "msg_ts", *columns)
-    if task_count(ticks.sparkSession) >= THIN_COPIES_FROM_TASKS:
-        ticks = thin_copies(ticks, "tick_id")
-    if lateness:
-        ticks = ticks.withWatermark("msg_ts", lateness)
-    return ticks.dropDuplicates(["tick_id", "msg_ts"])
+def _with_ticker(ticks: DataFrame, *also: str) -> DataFrame:
+    return ticks.where(F.col("ticker").isNotNull()).select("tick_id", "msg_ts", "ticker", *also)
 
 
-def _with_ticker(ticks: DataFrame) -> DataFrame:
-    return ticks.where(F.col("ticker").isNotNull())
+def _with_price(ticks: DataFrame) -> DataFrame:
+    return _with_ticker(ticks, "close_price").where(is_positive("close_price"))
 
 
-def _with_price(ticks: DataFrame) -> DataFrame:
-    return _with_ticker(ticks).where(is_positive("close_price"))
+def _price_extremes() -> dict[str, _Measure]:
+    return {"min_price": _Measure(F.min("close_price"), F.min), "max_price": _Measure(F.max("close_price"), F.max)}
+
+
+def _weighted_mean(name: str) -> Column:
+    return F.sum(F.col(name) * F.col("tick_count")) / F.sum("tick_count")
 
 
-def _tick_count() -> Column:
-    return F.count("*").alias("tick_count")
+def _minute_start() -> Column:
+    return F.timestamp_seconds(F.col("minute") * 60).alias("minute_start")
 
 
 def _keep_windows(
-    windows: DataFrame, start_name: str, spec: TableSpec, output: str, trigger: Trigger
+    ticks: DataFrame, spec: TableSpec, measures: dict[str, _Measure], output: str, trigger: Trigger
 ) -> StreamingQuery:
-    table = spec.at(windows.sparkSession, output)
-    return start_stateful_commits(windows.withColumn(start_name, F.col("window.start")), table.commit, output, trigger)
+    table = spec.at(ticks.sparkSession, output)
+
+    def revise(new: DataFrame, touched: Column, number: int) -> None:
+        table.commit(_revised_windows(table, measures, new, touched), number)
+
+    return start_on_new_ticks(ticks, revise, output, trigger)
+
+
+def _revised_windows(table: StoredTable, measures: dict[str, _Measure], new: DataFrame, touched: Column) -> DataFrame:
+    """The windows that new ticks fall in, each merged from its stored row, if any, and one row for those ticks."""
+    measures = {"tick_count": _Measure(F.count("*"), F.sum), **measures}
+    added = new.groupBy(*table.keys).agg(*[measure.of_ticks.alias(name) for name, measure in measures.items()])
+    both = added.withColumn("is_new", F.lit(True)).unionByName(table.read().where(touched), allowMissingColumns=True)
+    merged = [measure.merged(name).alias(name) for name, measure in measures.items()]
+    return both.groupBy(*table.keys).agg(F.max("is_new").alias("is_new"), *merged).where("is_new")
 
 
 def _replay(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery]) -> str:
-    """Stream the stored ticks through a job, with bounded state and no tick ignored, and return its output folder."""
+    """Stream the stored ticks through a job, and return its output folder."""
     output = scratch_folder(spark, "live-metrics").path
-    ticks = stream_files(spark, LIVE_TICKS.path(data_dir), LIVE_TICKS.schema)
-    start(ticks, output, UNTIL_CAUGHT_UP, safe_lateness(spark, data_dir, LIVE_TICKS, "msg_ts")).awaitTermination()
+    start(stream_table(spark, data_dir, LIVE_TICKS), output, UNTIL_CAUGHT_UP).awaitTermination()
     return output
 
 
