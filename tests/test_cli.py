@@ -39,6 +39,7 @@ def test_the_batch_layer(run):
 def test_a_merged_history_can_be_saved_for_the_analyses(run, tmp_path):
     write_price_file(tmp_path / "restated.csv", [record("2023-12-29", "OLD", 30)])
     run("merge-prices ~/restated.csv ~/merged --prices ~/prices.csv")
+    assert shown(run("log-prices ~/restated.csv ~/prices.csv ~/log"), "changed_fields") == [("[Close, Adj_Close]",)]
     run("merged-prices ~/merged --save ~/current.parquet")
     assert shown(run("gainers ~/current.parquet --count 1"), "Ticker", "% Change") == [("OLD", "+200.00%")]
 
@@ -52,6 +53,11 @@ def test_the_speed_layer(run):
     assert shown(run("audit ~/landing"), "status") == [("accepted",)]
     assert shown(run("plan-purge ~/landing ~/log"), "file_name") == []
 
+    assert len(shown(run("compact-new ~/landing ~/store"), "file_name")) == 1
+    assert shown(run("chart ~/prices.csv ~/landing --kind line --compacted ~/store"), "close_price") == closes
+    assert shown(run("upkeep ~/prices.csv ~/messages ~/kept --start-at earliest --once"), "ticker").count(("AAPL",)) == 4
+    assert shown(run("status ~/prices.csv ~/kept/landing --compacted ~/kept/compacted"), "live_rows") == [("2",), ("0",)]
+
     run("keep spike-alerts ~/messages ~/alerts --start-at earliest --once")
     assert shown(run("show spike-alerts ~/alerts"), "prev_close", "kind") == [("13.0", "spike")]
     run("keep sector-days ~/messages ~/live --prices ~/prices.csv --start-at earliest --once")
@@ -78,7 +84,7 @@ def test_a_named_query_is_listed_and_saved(spark, run, small_dir, tmp_path):
         ("query nonsense ~", "no query"),
         ("sector-years ~/mistyped.parquet ~/table", "does not exist"),
         ("keep series ~/messages ~/out", "needs --prices"),
-        ("keep quote-board ~/messages ~/out --lateness 1h", "does not take --lateness"),
+        ("keep quote-board ~/messages ~/out --prices ~/prices.csv", "does not take --prices"),
         ("sector-daily ~/prices.csv nowhere://host/result ~/result.csv", "the result is in"),
     ],
 )

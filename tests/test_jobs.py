@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tests.building import candle_json, price, price_frame, record, tick, tick_frame, write_lines, write_price_file
 from tests.comparing import assert_same_rows, assert_same_table
-from wickline.jobs import deliveries, handover, housekeeping, live_path, publish, sector_daily
+from wickline.jobs import change_log, deliveries, handover, housekeeping, live_path, publish, sector_daily
+from wickline.plans.landing import load_landing
+from wickline.sources.landed import LANDING_ORDER
 from wickline.sources.price_csv import read_prices
-from wickline.sources.streams import messages_from_records
 from wickline.sources.tables import DAILY_PRICES, LANDED_LINES
 from wickline.storage.files import Files, OwnFolder
 
@@ -117,6 +118,17 @@ def test_closed_days_are_handed_over_once(spark, tmp_path, layout):
     assert history.collect() == [("Tech", 11.0), ("Tech", 14.0)]
 
 
+@pytest.mark.parametrize("replay", [[], [(2, 11.0, 100)], [(2, 11.0, 100), (3, 12.0, 50)], [(2, 11.0, 100), (2, 13.0, 400)]])
+def test_a_replay_that_breaks_off_does_not_change_a_closed_day(spark, replay):
+    sent, prices = [(2, 11.0, 100), (2, 15.0, 900), (3, 12.0, 50), *replay], {"open_price": 10.0, "low_price": 1.0}
+    ticks = [
+        tick(number, number, "A", close, trade_date=f"2024-01-0{day}", volume=volume, high_price=99.0, **prices)
+        for number, (day, close, volume) in enumerate(sent)
+    ]
+    closed = handover.closed_days(tick_frame(spark, ticks * 2))
+    assert_same_rows(closed.select(F.day("trade_date"), "close_price", "volume"), [(2, 15.0, 900)])
+
+
 def test_a_further_pass_appends_the_same_messages_in_the_same_order(spark, tmp_path):
     days = ["2025-01-03", "2025-01-01", "2024-12-31", "2025-01-02"]
     prices, folder = price_frame(spark, [price("É", trade_day) for trade_day in days]), str(tmp_path / "messages")
@@ -130,17 +142,6 @@ def test_a_further_pass_appends_the_same_messages_in_the_same_order(spark, tmp_p
         publish.run_publish(prices, folder, per_second=0)
 
 
-def test_the_order_of_messages_survives_a_topic_that_mixes_them(spark):
-    schedule = publish.schedule_messages(price_frame(spark, [price("A", f"2024-01-0{n}") for n in range(1, 5)]))
-    position = {"partition": F.lit(3), "offset": F.abs(F.hash("value")).cast("bigint"), "timestamp": F.now()}
-    records = publish.topic_records(schedule, first_id=100).withColumns(position)
-    received = messages_from_records(records).select("msg_id", F.col("payload").cast("string"))
-    assert_same_rows(received, [(100 + message.seq, message.payload) for message in schedule.collect()])
-
-    without_headers = records.withColumn("headers", F.when(F.lit(False), F.col("headers")))
-    assert messages_from_records(without_headers).select("msg_id").dropna().distinct().count() == 4
-
-
 def test_further_passes_of_the_live_path_change_only_the_landed_rows(spark, small_dir, tmp_path):
     prices, folders = DAILY_PRICES.read(spark, small_dir), (str(tmp_path / "messages"), str(tmp_path / "landing"))
     once = live_path.run_live_path(prices, *folders, passes=1)
@@ -162,7 +163,7 @@ def test_compaction_leaves_one_file_per_month_even_after_a_broken_run(spark, tmp
 
 def test_a_purge_is_recorded_first_loses_nothing_and_can_be_repeated(spark, awkward_dir, tmp_path, monkeypatch):
     lines, log_path = LANDED_LINES.read(spark, awkward_dir), str(tmp_path / "log")
-    landing = housekeeping.OwnLanding(lines, OwnFolder(Files(spark), str(tmp_path / "landing")))
+    landing = housekeeping.RestoredLanding(lines, OwnFolder(Files(spark), str(tmp_path / "landing")))
     remove = landing.remove
 
     def remove_one_and_stop(files):
@@ -171,11 +172,40 @@ def test_a_purge_is_recorded_first_loses_nothing_and_can_be_repeated(spark, awkw
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(landing, "remove", remove_one_and_stop)
-        housekeeping.purge(landing.lines(), landing, log_path)
+        housekeeping.purge(landing, log_path)
     recorded = housekeeping.PURGE_LOG.at(spark, log_path).read()
     assert recorded.count() > 1
 
-    housekeeping.purge(landing.lines(), landing, log_path)
-    assert_same_table(landing.lines(), lines.join(recorded, "file_name", "left_anti").select(*lines.columns))
+    kept = lines.join(recorded, "file_name", "left_anti").select("file_name", "line_id", "written_ts")
+    in_new_process = housekeeping.RestoredLanding(landing.lines(), OwnFolder(Files(spark), str(tmp_path / "again")))
+    for resumed, folder in ((landing, "landing"), (in_new_process, "again")):
+        housekeeping.purge(resumed, log_path)
+        assert_same_table(resumed.lines().drop("line_text"), kept)
+        assert len(list((tmp_path / folder).iterdir())) == kept.select("file_name").distinct().count()
     assert_same_table(*[housekeeping.current_lines(side).drop("version_count") for side in (lines, landing.lines())])
     assert housekeeping.plan_purge(landing.lines()).where("purged").isEmpty()
+
+
+def test_a_restored_landing_folder_is_read_like_any_other(spark, small_dir, tmp_path):
+    folder = OwnFolder(Files(spark), str(tmp_path / "landing"))
+    housekeeping.RestoredLanding(LANDED_LINES.read(spark, small_dir), folder)
+    ticks = [load_landing(spark, path, "skip_line") for path in (folder.path, LANDED_LINES.path(small_dir))]
+    assert_same_table(*[side.drop("file_name", *LANDING_ORDER) for side in ticks])
+
+
+def test_the_change_log_is_the_same_twice_over_and_in_any_order(spark, tmp_path):
+    history = read_prices(spark, write_price_file(tmp_path / "history.csv", [record("2024-01-02", "A", 1)]))
+    early = write_price_file(tmp_path / "early.csv", [record("2024-01-02", "A", 2), record("2024-01-02", "B", 5)], 0)
+    late = write_price_file(tmp_path / "late.csv", [record("2024-01-02", "A", 2), record("2024-01-02", "B", 5, "")], 60)
+    for name, files in (("in order", [early, late]), ("mixed", [late, early, late])):
+        for file in files:
+            change_log.log_deliveries(history, file, str(tmp_path / name))
+        log = change_log.read_change_log(spark, str(tmp_path / name))
+        assert_same_rows(
+            log.select("file_name", "ticker", "kind", "changed_fields", "old.close_price", "old.volume", "new.volume"),
+            [
+                ("early.csv", "A", "restated", ["Close", "Adj_Close"], 1.0, 100, 100),
+                ("early.csv", "B", "added", [], None, None, 100),
+                ("late.csv", "B", "restated", ["Volume"], 5.0, 100, None),
+            ],
+        )

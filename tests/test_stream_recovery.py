@@ -9,13 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.building import deliver
+from tests.building import deliver, tick
 from tests.comparing import assert_same_table, run_sql
 from wickline.catalog import sql_statement
 from wickline.sources.replay import stream_table, streams_in_order
 from wickline.sources.tables import DAILY_PRICES, LIVE_TICKS, TICK_MESSAGES, VIEW_REQUESTS, Table
 from wickline.storage.table import StoredTable
-from wickline.streaming import chart_updates, ingest, sector_upserts, sequence, serving, windows
+from wickline.streaming import chart_updates, ingest, sector_upserts, sequence, serving, vwap, windows
 from wickline.streaming.runner import UNTIL_CAUGHT_UP
 
 
@@ -39,6 +39,7 @@ JOBS = {
     "stream_minute_candles": Job(windows.start_minute_candles, windows.read_minute_candles),
     "stream_sliding_volatility": Job(windows.start_sliding_volatility, windows.read_sliding_volatility),
     "stream_ticker_sessions": Job(windows.start_sessions, windows.read_sessions),
+    "stream_vwap": Job(vwap.start_vwap, vwap.read_vwap),
     "stream_refresh_series": Job(serving.start_series_refresh, serving.read_series, needs_history=True),
     "stream_quote_board": Job(serving.start_quote_board, serving.read_quote_board),
     "stream_sector_daily_upsert": Job(sector_upserts.start_sector_upsert, read_upserted_sectors, (DAILY_PRICES,)),
@@ -97,6 +98,31 @@ def test_stops_crashes_and_redeliveries_do_not_change_the_result(spark, awkward_
     assert_same_table(job.read(spark, str(output)), run_sql(sql_statement(name), awkward_dir))
 
 
+@pytest.fixture(scope="module")
+def straggling_dir(tmp_path_factory) -> str:
+    """Six files of ticks. A third of each are copies of one tick, and the last has one from before 1970."""
+    folder = tmp_path_factory.mktemp("straggling")
+    for file_no in range(6):
+        ticks = [tick(n, n * 7 % 400, "AB"[n % 5 == 0], 10.0 + n % 7) for n in range(100 * file_no + 1, 100 * file_no + 101)]
+        ancient = [tick(1000, -2e9), tick(1001, -2e9, close=11.0)] if file_no == 5 else []
+        deliver(folder, LIVE_TICKS, [*ticks, *[tick(0, 0)] * 50, *ancient])
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if job.start.__module__ in (windows.__name__, sequence.__name__)])
+def test_many_micro_batches_lose_no_late_tick_and_count_a_hot_one_once(spark, straggling_dir, tmp_path, name):
+    job = JOBS[name]
+    if job.needs_order:
+        streams = streams_in_order(spark, straggling_dir, LIVE_TICKS, "tick_id", batch_bytes=4000)
+    else:
+        streams = [stream_table(spark, straggling_dir, LIVE_TICKS, batch_bytes=1)]
+    for ticks in streams:
+        running = job.start(ticks, str(tmp_path), UNTIL_CAUGHT_UP)
+        running.awaitTermination()
+    assert running.lastProgress.batchId >= 5 and not running.lastProgress.stateOperators
+    assert_same_table(job.read(spark, str(tmp_path)), run_sql(sql_statement(name), straggling_dir))
+
+
 def test_a_table_larger_than_a_micro_batch_is_replayed_in_order(spark, many_partitions, awkward_dir, tmp_path):
     for ticks in streams_in_order(spark, awkward_dir, LIVE_TICKS, "tick_id", batch_bytes=15_000):
         running = sequence.start_spike_alerts(ticks, str(tmp_path), UNTIL_CAUGHT_UP)

@@ -18,9 +18,10 @@ from wickline.cli.arguments import (
     year_range,
 )
 from wickline.defaults import STUDY_YEARS
-from wickline.jobs import deliveries, handover, housekeeping, sector_daily
+from wickline.jobs import change_log, deliveries, handover, housekeeping, sector_daily, upkeep
 from wickline.models import anomalies, forecasts
-from wickline.sources.landed import read_landed_lines
+from wickline.sources.landed import is_kept_by_ingest, read_landed_lines
+from wickline.storage.table import superseded_folders
 from wickline.streaming.ingest import read_ingested
 
 TRAINERS = {
@@ -66,6 +67,12 @@ def merged_prices(spark: SparkSession, table: str) -> DataFrame:
     return deliveries.as_price_history(deliveries.MERGED_HISTORY.at(spark, table))
 
 
+def log_prices(spark: SparkSession, files: str, prices: str, log: str) -> DataFrame:
+    """Log what delivered CSV files add to a history or restate in it, and show the whole log."""
+    change_log.log_deliveries(existing_prices(spark, prices), files, log)
+    return change_log.read_change_log(spark, log)
+
+
 def hand_over(spark: SparkSession, landing: str, table: str) -> None:
     """Append the finished days that only the ingested ticks have to a loaded price history."""
     handover.append_closed_days(read_ingested(spark, landing).withColumnRenamed("msg_id", "tick_id"), table)
@@ -76,6 +83,21 @@ def compact(spark: SparkSession, landing: str, table: str) -> None:
     housekeeping.compact_landing(spark, landing, table)
 
 
+def compact_new(spark: SparkSession, landing: str, store: str) -> DataFrame:
+    """Merge the files that `ingest` has landed since last time into a store, and list all that may now be removed."""
+    if not is_kept_by_ingest(spark, landing):
+        raise CommandError(f"{landing} is not the output of `ingest`")
+    compacted = upkeep.CompactedLanding(spark, landing, store)
+    compacted.compact()
+    return compacted.compacted_files()
+
+
+def list_superseded(spark: SparkSession, table: str) -> None:
+    """List the folders of a stored table that earlier runs folded into others. Nothing is removed."""
+    for folder in superseded_folders(spark, table):
+        print(folder)
+
+
 def plan_purge(spark: SparkSession, landing: str, log: str, grace_seconds: int) -> DataFrame:
     """Record and list the landed files that hold no current line any more. Nothing is removed."""
     return housekeeping.record_purge(read_landed_lines(spark, landing), log, grace_seconds).where("purged")
@@ -119,8 +141,11 @@ COMMANDS = (
     Command("load-prices", load_prices, [_FILES, _TABLE, argument("quarantine", "the table of lines set aside")]),
     Command("merge-prices", merge_prices, [_FILES, _TABLE, argument("--prices", f"for a new table, {PRICES_HELP}")]),
     Command("merged-prices", merged_prices, [argument("table", "the table of `merge-prices`")]),
+    Command("log-prices", log_prices, [_FILES, PRICES, argument("log", "the table of the change log")]),
     Command("hand-over", hand_over, [LANDING, _TABLE]),
     Command("compact", compact, [LANDING, _TABLE]),
+    Command("compact-new", compact_new, [LANDING, argument("store", "the folder of the compacted ticks")]),
+    Command("superseded", list_superseded, [argument("table", "the folder of a stored table")]),
     Command(
         "plan-purge",
         plan_purge,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline.cli.arguments import CUTOFF, LANDING, PRICES, Command, argument, day
 from wickline.defaults import PREFERRED_TICKER, TOP_COUNT
 from wickline.jobs.sector_daily import summarise_stored
+from wickline.jobs.upkeep import CompactedLanding
 from wickline.plans.charts import CHART_PRICES, chart_points, merge_series
 from wickline.plans.directory import default_ticker, find_date_bounds, list_tickers
 from wickline.plans.gainers import display_table, rank_gainers
@@ -20,13 +21,11 @@ def gainers(spark: SparkSession, prices: str, start: date | None, end: date | No
     return display_table(rank_gainers(read_prices(spark, prices), start, end, count))
 
 
-def chart(
-    spark: SparkSession, prices: str, landing: str, ticker: str | None, kind: str, cutoff: date, on_bad_line: OnBadLine
-) -> DataFrame:
+def chart(spark: SparkSession, prices: str, ticker: str | None, kind: str, cutoff: date, **live: str) -> DataFrame:
     """Show the points of one share's chart: history before the cut-off, and landed live ticks."""
     history = read_prices(spark, prices)
     chosen = default_ticker(history) if ticker is None else ticker
-    return chart_points(merge_series(history, load_landing(spark, landing, on_bad_line), cutoff, chosen), kind)
+    return chart_points(merge_series(history, _live_ticks(spark, **live), cutoff, chosen), kind)
 
 
 def sectors(spark: SparkSession, result: str, start: date | None, end: date | None) -> DataFrame:
@@ -44,9 +43,9 @@ def dates(spark: SparkSession, prices: str) -> DataFrame:
     return find_date_bounds(read_prices(spark, prices))
 
 
-def status(spark: SparkSession, prices: str, landing: str, on_bad_line: OnBadLine) -> DataFrame:
+def status(spark: SparkSession, prices: str, **live: str) -> DataFrame:
     """Show for every ticker whether live rows have landed, and how many."""
-    return report_live_status(read_prices(spark, prices), load_landing(spark, landing, on_bad_line)).orderBy("ticker")
+    return report_live_status(read_prices(spark, prices), _live_ticks(spark, **live)).orderBy("ticker")
 
 
 def audit(spark: SparkSession, landing: str) -> DataFrame:
@@ -54,8 +53,15 @@ def audit(spark: SparkSession, landing: str) -> DataFrame:
     return audit_landing(spark, landing).orderBy("file_name")
 
 
+def _live_ticks(spark: SparkSession, landing: str, on_bad_line: OnBadLine, compacted: str | None) -> DataFrame:
+    if compacted:
+        return CompactedLanding(spark, landing, compacted).current_ticks()
+    return load_landing(spark, landing, on_bad_line)
+
+
 _RANGE = day("--start", "the first day"), day("--end", "the last day")
 _ON_BAD_LINE = argument("--on-bad-line", "what to leave out", choices=("skip_file", "skip_line"), default="skip_file")
+_COMPACTED = argument("--compacted", "the store of `compact-new` or `upkeep`; only newer files are then read")
 
 COMMANDS = (
     Command("gainers", gainers, [PRICES, *_RANGE, argument("--count", "how many", type=int, default=TOP_COUNT)]),
@@ -69,11 +75,12 @@ COMMANDS = (
             argument("--kind", "the type of chart", choices=CHART_PRICES, default="candlestick"),
             CUTOFF,
             _ON_BAD_LINE,
+            _COMPACTED,
         ],
     ),
     Command("sectors", sectors, [argument("result", "the CSV folder or file of `sector-daily`"), *_RANGE]),
     Command("tickers", tickers, [PRICES]),
     Command("dates", dates, [PRICES]),
-    Command("status", status, [PRICES, LANDING, _ON_BAD_LINE]),
+    Command("status", status, [PRICES, LANDING, _ON_BAD_LINE, _COMPACTED]),
     Command("audit", audit, [LANDING]),
 )

@@ -1,5 +1,6 @@
 """Subcommands for the feed and the streaming jobs."""
 
+import time
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -17,35 +18,35 @@ from wickline.cli.arguments import (
     feed,
     year_range,
 )
-from wickline.defaults import LIVE_YEARS, MESSAGES_PER_SECOND
-from wickline.jobs import live_path, publish
+from wickline.defaults import LIVE_YEARS, MESSAGES_PER_SECOND, REFRESH_SECONDS
+from wickline.jobs import live_path, publish, recovery, upkeep
 from wickline.models import anomalies
 from wickline.sources.messages import ticks_from_messages
 from wickline.sources.streams import StartAt, Topic, stream_files, stream_messages
-from wickline.sources.tables import DAILY_PRICES, VIEW_REQUESTS
+from wickline.sources.tables import DAILY_PRICES, TICK_MESSAGES, VIEW_REQUESTS, read_parquet, require_input
 from wickline.storage.files import checkpoint_in
-from wickline.streaming import chart_updates, ingest, pacing, sector_upserts, sequence, serving, windows
+from wickline.streaming import chart_updates, ingest, keyed_topic, sector_upserts, sequence, serving, vwap, windows
 from wickline.streaming.runner import EVERY_REFRESH, UNTIL_CAUGHT_UP, Trigger
 
 
 class View(NamedTuple):
-    """A result that a stream of ticks keeps current, and the options that its job `needs` or also `takes`."""
+    """A result that a stream of ticks keeps current, and the option that its job `needs`."""
 
     start: Callable[..., StreamingQuery]
     read: Callable[[SparkSession, str], DataFrame]
     needs: str | None = None
-    takes: str | None = None
 
 
 VIEWS = {
     "series": View(serving.start_series_refresh, serving.read_series, needs="prices"),
     "quote-board": View(serving.start_quote_board, serving.read_quote_board),
     "sector-days": View(sector_upserts.start_live_sectors, sector_upserts.read_streamed_sector_days, needs="prices"),
-    "tick-rate": View(windows.start_tick_rate, windows.read_tick_rate, takes="lateness"),
-    "most-active": View(windows.start_most_active, windows.read_most_active, takes="lateness"),
-    "minute-candles": View(windows.start_minute_candles, windows.read_minute_candles, takes="lateness"),
-    "volatility": View(windows.start_sliding_volatility, windows.read_sliding_volatility, takes="lateness"),
-    "sessions": View(windows.start_sessions, windows.read_sessions, takes="lateness"),
+    "tick-rate": View(windows.start_tick_rate, windows.read_tick_rate),
+    "most-active": View(windows.start_most_active, windows.read_most_active),
+    "minute-candles": View(windows.start_minute_candles, windows.read_minute_candles),
+    "volatility": View(windows.start_sliding_volatility, windows.read_sliding_volatility),
+    "sessions": View(windows.start_sessions, windows.read_sessions),
+    "vwap": View(vwap.start_vwap, vwap.read_vwap),
     "spike-alerts": View(sequence.start_spike_alerts, sequence.read_spike_alerts),
     "distinct-ticks": View(sequence.start_replay_filter, sequence.read_first_occurrences),
     "chart-updates": View(chart_updates.start_chart_updates, chart_updates.read_chart_updates, needs="requests"),
@@ -53,15 +54,9 @@ VIEWS = {
 }
 
 
-def publish_prices(
-    spark: SparkSession, prices: str, target: Topic | str, years: tuple[int, int], rate: int, loop: str | None
-) -> StreamingQuery | None:
-    """Send stored prices as JSON messages in date order: one pass at once, or paced and over and over."""
-    schedule = publish.schedule_messages(existing_prices(spark, prices), years, rate)
-    if loop:
-        return pacing.start_paced_feed(schedule, target, loop)
-    publish.send_pass(schedule, target)
-    return None
+def publish_prices(spark: SparkSession, prices: str, target: Topic | str, years: tuple[int, int], rate: int) -> None:
+    """Send one pass of the stored prices as JSON messages in date order."""
+    publish.run_publish(existing_prices(spark, prices), target, years, rate)
 
 
 def land_ticks(
@@ -83,6 +78,36 @@ def show_quarantine(spark: SparkSession, output: str) -> DataFrame:
     return ingest.read_quarantine(spark, output)
 
 
+def recover_quarantined(spark: SparkSession, output: str) -> None:
+    """Repair the messages that `validate` has set aside although their data is all there, and land them."""
+    recovery.recover_messages(spark, require_input(spark, output))
+
+
+def show_out_of_order(spark: SparkSession, output: str) -> DataFrame:
+    """Show the ticks that came too late for the spike-alerts view to judge them."""
+    return sequence.read_out_of_order_ticks(spark, output)
+
+
+def relay(
+    spark: SparkSession, messages: str, target: Topic | str, output: str, partitions: int, batch_limit: int | None
+) -> DataFrame:
+    """Carry stored messages through a topic keyed by ticker, and show those that were out of order."""
+    stored = read_parquet(spark, require_input(spark, messages), TICK_MESSAGES.schema)
+    keyed_topic.relay_messages(stored, target, output, partitions, batch_limit)
+    return keyed_topic.read_out_of_order_messages(spark, output)
+
+
+def keep_landing_small(
+    spark: SparkSession, prices: str, source: Topic | str, output: str, start_at: StartAt, trigger: Trigger
+) -> DataFrame:
+    """Ingest to OUTPUT/landing, compact to OUTPUT/compacted and purge, over and over; with --once, show the charts."""
+    cycles = upkeep.keep_charts(existing_prices(spark, prices), source, output, start_at)
+    while trigger != UNTIL_CAUGHT_UP:
+        next(cycles)
+        time.sleep(REFRESH_SECONDS)
+    return next(cycles)
+
+
 def keep_view(
     spark: SparkSession, view: str, source: Topic | str, output: str, start_at: StartAt, trigger: Trigger, **options
 ) -> StreamingQuery:
@@ -90,7 +115,7 @@ def keep_view(
     job, given = VIEWS[view], {name: value for name, value in options.items() if value}
     if job.needs and job.needs not in given:
         raise CommandError(f"{view} needs {_flag(job.needs)}")
-    if surplus := sorted(given.keys() - {job.needs, job.takes}):
+    if surplus := sorted(given.keys() - {job.needs}):
         raise CommandError(f"{view} does not take {_flag(surplus[0])}")
     if "prices" in given:
         given["prices"] = existing_prices(spark, given["prices"])
@@ -138,12 +163,25 @@ COMMANDS = (
             feed("target"),
             year_range(LIVE_YEARS),
             argument("--rate", "messages per second", type=int, default=MESSAGES_PER_SECOND),
-            argument("--loop", "send at that rate until stopped, keeping the position here", metavar="FOLDER"),
         ],
     ),
     Command("ingest", land_ticks, [_SOURCE, LANDING, _START_AT, _ONCE]),
     Command("validate", validate_ticks, [_SOURCE, _OUTPUT, _START_AT, _ONCE]),
     Command("quarantine", show_quarantine, [_OUTPUT]),
+    Command("recover", recover_quarantined, [_OUTPUT]),
+    Command("out-of-order", show_out_of_order, [_OUTPUT]),
+    Command(
+        "relay",
+        relay,
+        [
+            argument("messages", "the folder of messages"),
+            feed("target"),
+            _OUTPUT,
+            argument("--partitions", "of the topic", type=int, default=keyed_topic.TOPIC_PARTITIONS),
+            argument("--batch-limit", "the most messages in a micro-batch", type=int),
+        ],
+    ),
+    Command("upkeep", keep_landing_small, [PRICES, _SOURCE, _OUTPUT, _START_AT, _ONCE]),
     Command(
         "keep",
         keep_view,
@@ -154,7 +192,6 @@ COMMANDS = (
             _START_AT,
             _ONCE,
             argument("--prices", f"for series and sector-days, {PRICES_HELP}"),
-            argument("--lateness", "for windowed views, ignore and forget ticks later than this, such as '20 minutes'"),
             argument("--requests", "for chart-updates, the folder in which dashboard requests arrive"),
             argument("--model-path", "for anomalies, the model that `train anomalies` stored"),
         ],
