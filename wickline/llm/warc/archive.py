@@ -16,7 +16,6 @@ from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -31,6 +30,7 @@ from wickline.operators.skew import with_group_facts
 from wickline.session import task_count
 from wickline.storage.files import Files
 from wickline.storage.scratch import materialise, scratch_scope
+from wickline.storage.task_files import file_system
 
 INDEX_SCHEMA = "record_id string, page_id bigint, bundle string, frame int, offset bigint, length bigint"
 
@@ -129,7 +129,7 @@ def _write_bundles(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Write a task's pages to as many bundles as they fill, and return their index rows."""
-    system, path = _file_system(folder)
+    system, path = file_system(folder)
     system.create_dir(path)
     pages = (
         page
@@ -154,7 +154,7 @@ def _write_bundles(
 
 
 def _scan_bundles(folder: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, path = _file_system(folder)
+    system, path = file_system(folder)
 
     def records(bundle: str) -> Iterator[dict]:
         with system.open_input_file(f"{path}/{bundle}") as source:
@@ -170,7 +170,7 @@ def _scan_bundles(folder: str, schema: pa.Schema, batches: Iterator[pa.RecordBat
 
 
 def _fetch_from_frames(folder: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, path = _file_system(folder)
+    system, path = file_system(folder)
 
     def records() -> Iterator[dict]:
         wanted = chain.from_iterable(batch.to_pylist() for batch in batches)
@@ -202,11 +202,5 @@ def _bundle_folder(spark: SparkSession, folder: str) -> str:
     return Files(spark).qualified(f"{folder}/bundles")
 
 
-def _file_system(folder: str) -> tuple[FileSystem, str]:
-    if folder.startswith("file:"):
-        return LocalFileSystem(), folder.removeprefix("file:")
-    return FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-
-
 def _arrow(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
