@@ -8,6 +8,7 @@ Only fingerprints are shuffled for all lines. The lines that share a block meet
 many blocks they share, and only their texts are fetched. A meeting that is too large for a task is tiled, never capped.
 """
 
+import uuid
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain, groupby
@@ -54,13 +55,13 @@ def remove_repeated_lines(
     that already has the count's name is replaced.
     """
     repeats = find_repeated_lines(docs, similarity, min_chars, id_column, text_column)
-    repeats = repeats.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "line_no")
-    repeats = materialise(repeats.groupBy("_id", "_hash").agg(F.collect_set("line_no").alias("_repeats")), "cuts")
-    suspects, others = BloomFilter.of(repeats).split(docs, F.col(id_column))
-    same_row = suspects[id_column].eqNullSafe(repeats["_id"]) & (F.xxhash64(suspects[text_column]) == repeats["_hash"])
-    cut = F.coalesce(repeats["_repeats"], F.array())
-    changes = {text_column: _without_lines(suspects[text_column], cut), count_column: F.size(cut)}
-    edited = suspects.join(repeats, same_row, "left").withColumns(changes).drop(*[repeats[c] for c in repeats.columns])
+    cuts = materialise(repeats.groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("lines")), "cuts")
+    suspects, others = BloomFilter.of(cuts).split(docs, F.col(id_column))
+    cut_id, cut_hash, cut_lines = own_names = [f"{name}_{uuid.uuid4().hex}" for name in cuts.columns]
+    same_row = F.col(id_column).eqNullSafe(F.col(cut_id)) & (F.xxhash64(text_column) == F.col(cut_hash))
+    numbers = F.coalesce(cut_lines, F.array())
+    changes = {text_column: _without_lines(F.col(text_column), numbers), count_column: F.size(numbers)}
+    edited = suspects.join(cuts.toDF(*own_names), same_row, "left").withColumns(changes).drop(*own_names)
     return others.withColumn(count_column, F.lit(0)).union(edited)
 
 
