@@ -38,7 +38,7 @@ def lattice() -> Lattice:
 def scanned(lattice: Lattice, text: str, chunk_chars: int) -> list[int]:
     chunks = list(lattice.chunks(lattice.vocabulary.normalise(text), chunk_chars))
     states = best_states([lattice.transfer_matrix(chunk) for chunk in chunks])
-    return np.frombuffer(b"".join(map(lattice.backtrace, chunks, states, states[1:])), np.int32).tolist()
+    return np.concatenate(list(map(lattice.backtrace, chunks, states, states[1:]))).tolist()
 
 
 @settings(deadline=None, max_examples=300)

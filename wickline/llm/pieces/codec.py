@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from wickline.llm.pieces.lattice import Chunk, Lattice, best_states
 from wickline.llm.pieces.vocabulary import Vocabulary
-from wickline.llm.support.arrays import as_lists, slices_within
+from wickline.llm.support.arrays import as_lists, flattened, slices_within
 from wickline.llm.support.tasks import SLICE_BYTES, SOURCE_ROW, map_batches, map_groups, map_texts, utf8
 from wickline.storage.scratch import materialise
 
@@ -66,7 +66,7 @@ def encode(
     matrices = map_batches(chunks, partial(_transfer_matrices, model), f"{_DOCUMENT}, number int, matrix array<array<double>>")
     states = map_groups(matrices, ["document"], _scan_matrices, f"{_DOCUMENT}, number int, entering int, leaving int")
     traced = chunks.join(states, ["document", "number"])
-    traced = map_batches(traced, partial(_trace_chunks, model), f"{_DOCUMENT}, number int, ids binary")
+    traced = map_batches(traced, partial(_trace_chunks, model), f"{_DOCUMENT}, number int, ids array<int>")
     joined = map_groups(traced, ["document"], partial(_join_chunks, model), f"{_DOCUMENT}, {schema}")
     joined = joined.select("document.*", "*", F.explode(F.sequence(F.lit(1), "document.copies"))).select(whole.columns)
 
@@ -98,7 +98,7 @@ def _lattice(model: bytes) -> Lattice:
 
 def _trace_documents(model: Broadcast, texts: list[str]) -> dict:
     lattice = _lattice(model.value)
-    return _with_digests(lattice.vocabulary, [lattice.best_path(lattice.vocabulary.normalise(text)) for text in texts])
+    return _with_digests(lattice.vocabulary, lattice.best_paths([lattice.vocabulary.normalise(text) for text in texts]))
 
 
 def _cut_chunks(model: Broadcast, chunk_chars: int, texts: list[str]) -> dict:
@@ -129,16 +129,16 @@ def _trace_chunks(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterat
     for batch in batches:
         rows = zip(batch["chunk"], batch["entering"].to_pylist(), batch["leaving"].to_pylist())
         ids = [lattice.backtrace(Chunk(**chunk.as_py()), entering, leaving) for chunk, entering, leaving in rows]
-        yield batch.select(["document", "number"]).append_column("ids", pa.array(ids, pa.binary()))
+        yield batch.select(["document", "number"]).append_column("ids", pa.array(ids))
 
 
 def _join_chunks(model: Broadcast, chunks: pa.Table) -> dict:
-    ids = b"".join(chunks.sort_by("number")["ids"].to_pylist())
-    return {"document": chunks["document"][:1], **_with_digests(_lattice(model.value).vocabulary, [ids])}
+    ids, _ = flattened(chunks.sort_by("number")["ids"])
+    tokens = _with_digests(_lattice(model.value).vocabulary, as_lists(ids, [len(ids)]))
+    return {"document": chunks["document"][:1], **tokens}
 
 
-def _with_digests(vocabulary: Vocabulary, packed_ids: list[bytes]) -> dict:
-    token_ids = as_lists(np.frombuffer(b"".join(packed_ids), np.int32), [len(ids) // 4 for ids in packed_ids])
+def _with_digests(vocabulary: Vocabulary, token_ids: pa.ListArray) -> dict:
     digests = [hashlib.md5(text.encode(), usedforsecurity=False).hexdigest() for text in vocabulary.decode(token_ids)]
     return {"token_ids": token_ids, "decoded_md5": digests}
 

@@ -5,7 +5,7 @@ matrix has the best score from each state at its start to each at its end. Max-p
 associative, so they can be combined as a tree, which fixes the state at every cut and leaves the chunks independent.
 """
 
-import re
+import sys
 from collections.abc import Iterator
 from functools import reduce
 from itertools import pairwise
@@ -13,12 +13,12 @@ from math import ceil, inf
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 
-from wickline.llm.pieces.vocabulary import SPACE_MARK, Vocabulary
-
-_WORD = re.compile(f"{SPACE_MARK}*[^{SPACE_MARK}]+|{SPACE_MARK}+")
-_WHOLE_TEXT = re.compile(".+", re.DOTALL)
-_MAX_REMEMBERED_WORDS, _MAX_REMEMBERED_CHARS = 500_000, 32
+from wickline.llm.pieces.vocabulary import Vocabulary
+from wickline.llm.support.arrays import as_lists, bounds_of
+from wickline.llm.support.text import code_points
 
 # Where a piece starts and ends.
 Span = tuple[int, int]
@@ -53,20 +53,40 @@ def best_states(matrices: list[np.ndarray]) -> list[int]:
     return states
 
 
-class Lattice:
-    """Paths over normalised text. Ids are returned packed as 32-bit integers.
+class _Sweep(NamedTuple):
+    """Arrays over the characters of some texts, each of which is preceded by one position of its own, its origin.
 
-    If no piece reaches from one word into the next, every path passes through every start of a word. The best path
-    through a word is then the same wherever it stands, and is remembered.
+    A segment is a stretch that no piece reaches out of, as a word usually is. Every path passes its borders.
     """
 
+    codes: np.ndarray
+    origins: np.ndarray
+    opens_segment: np.ndarray
+    best_in_segment: np.ndarray
+    last_piece: np.ndarray
+
+
+class Lattice:
+    """Paths over normalised texts. All segments of all texts advance together, one character at a time."""
+
     def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary, scores = vocabulary, vocabulary.scores
-        self.longest_piece = max(map(len, scores))
-        self._words = (_WORD if all(_WORD.fullmatch(piece) for piece in scores) else _WHOLE_TEXT).findall
-        self._remembered: dict[str, bytes] = {}
-        beginnings = {piece[:length] for piece in scores for length in range(1, len(piece) + 1)}
-        self._endings = {beginning: self._pieces_ending(beginning) for beginning in beginnings}
+        self.vocabulary, pieces = vocabulary, vocabulary.pieces
+        self.longest_piece = max(map(len, pieces))
+        self._numbers = {piece: number for number, piece in enumerate(pieces)}
+        self._lengths = np.array([max(len(piece), 1) for piece in pieces], np.int32)
+
+        # The endings of pieces form a tree that is walked backwards from a character.
+        endings = sorted({piece[start:] for piece in pieces for start in range(len(piece) + 1)}, key=len)
+        nodes, longest = {ending: node for node, ending in enumerate(endings)}, {}
+        for ending in endings:
+            longest[ending] = self._numbers[ending] if ending in self._numbers else longest[ending[1:]]
+        self._longest_at_node = np.array(list(longest.values()), np.int32)
+        self._next_shorter = np.array([longest[piece[1:]] for piece in pieces], np.int32)
+        self._alphabet_size = sum(len(ending) <= 1 for ending in endings)
+        self._letters = np.zeros(sys.maxunicode + 1, np.int32)
+        self._letters[code_points("".join(endings[: self._alphabet_size]))] = range(1, self._alphabet_size)
+        longer = endings[self._alphabet_size :]
+        self._branches = pd.Index([nodes[ending[1:]] * self._alphabet_size + nodes[ending[0]] for ending in longer])
 
     def chunks(self, text: str, chunk_chars: int) -> Iterator[Chunk]:
         """Cut a text into equal chunks, wherever that falls."""
@@ -78,35 +98,49 @@ class Lattice:
     def transfer_matrix(self, chunk: Chunk) -> np.ndarray:
         """The best score between each state at a chunk's start and each at its end, up to a constant.
 
-        That constant is the score of the whole words in between, which every path shares.
+        That constant is the score of the whole segments in between, which every path shares.
         """
         text, entries, exits = chunk.text, self._states(chunk.text, chunk.start), self._states(chunk.text, chunk.end)
-        settled = max(end for _, end in entries)
-        first, *inner = self._words(text[settled : min(start for start, _ in exits)]) or [""]
-        skipped = sum(map(len, inner[:-1]))
-        shortened = text[: settled + len(first)] + text[settled + len(first) + skipped :]
-
-        matrix = np.full((len(entries), len(exits)), -inf)
-        for row, (entry_start, origin) in enumerate(entries):
-            best, last = self._sweep(shortened[origin:], text[entry_start:origin])
-            for column, (start, end) in enumerate(exits):
-                piece, reached = text[start:end], start - skipped - origin
-                if reached >= 0 and best[reached] > -inf and self.vocabulary.may_follow(last[reached], piece):
-                    matrix[row, column] = best[reached] + self._score(piece)
-        return matrix
-
-    def backtrace(self, chunk: Chunk, entering: int, leaving: int) -> bytes:
+        origins, reached = np.array([end for _, end in entries]), np.array([start for start, _ in exits])
+        borders = np.flatnonzero(self._segment_openings(self._longest_pieces(*self._laid_out([text])))) - 1
+        borders = borders[(borders >= origins.max()) & (borders <= reached.min())]
+        first, last = borders[[0, -1]].tolist() if len(borders) else (len(text), len(text))
+
+        heads = [text[origin:first] for origin in origins]
+        sweep = self._sweep([*heads, text[last:]], [*(text[start:end] for start, end in entries), ""])
+        if len(borders):
+            so_far = self._totals(sweep, sweep.origins[:-1], sweep.origins[1:] - 1)[:, None]
+            starts, steps = np.full((len(entries), 1), sweep.origins[-1]), reached - last
+        else:
+            starts, steps = sweep.origins[:-1, None], reached - origins[:, None]
+            so_far = np.where(steps < 0, -inf, 0)
+        ends = starts + np.maximum(steps, 0)
+        leaving = np.tile([self._numbers.get(text[start:end], 0) for start, end in exits], (len(entries), 1))
+        allowed = self.vocabulary.may_follow(sweep.last_piece[ends].ravel(), leaving.ravel()).reshape(ends.shape)
+        return np.where(allowed, so_far + self._totals(sweep, starts, ends) + self.vocabulary.scores[leaving], -inf)
+
+    def backtrace(self, chunk: Chunk, entering: int, leaving: int) -> np.ndarray:
         """The ids of the pieces that start in a chunk, on the best path between two of its states."""
         text = chunk.text
         entry_start, origin = self._states(text, chunk.start)[entering]
         start, end = self._states(text, chunk.end)[leaving]
-        return self.best_path(text[origin:start], text[entry_start:origin]) + self.vocabulary.packed_ids(text[start:end])
-
-    def best_path(self, text: str, before: str = "") -> bytes:
-        """The ids on the best path through a text that follows the piece `before`."""
-        first, *others = self._words(text) or [""]
-        known = self._remembered.get
-        return self._trace(first, before) + b"".join([known(word) or self._remember(word) for word in others])
+        ids = self.best_paths([text[origin:start]], [text[entry_start:origin]]).values.to_numpy()
+        last_code = code_points(text[start:end][-1:])
+        last_ids, _ = self.vocabulary.token_ids(np.full(len(last_code), self._numbers.get(text[start:end], 0)), last_code)
+        return np.concatenate((ids, last_ids))
+
+    def best_paths(self, texts: list[str], befores: list[str] | None = None) -> pa.ListArray:
+        """The ids on the best path through each text, which may follow a given piece."""
+        sweep = self._sweep(texts, befores or [""] * len(texts))
+        ends_piece, here = np.zeros(len(sweep.codes), bool), np.flatnonzero(sweep.opens_segment[1:])
+        here = np.delete(here, np.searchsorted(here, sweep.origins))
+        while len(here):
+            ends_piece[here] = True
+            here = here - self._lengths.take(sweep.last_piece.take(here))
+            here = here.compress(~sweep.opens_segment.take(here + 1))
+        ends = np.flatnonzero(ends_piece)
+        ids, counts = self.vocabulary.token_ids(sweep.last_piece.take(ends), sweep.codes.take(ends))
+        return as_lists(ids, np.diff(bounds_of(counts)[np.searchsorted(ends, sweep.origins)], append=len(ids)))
 
     def _states(self, text: str, cut: int) -> list[Span]:
         if cut == 0:
@@ -115,44 +149,61 @@ class Lattice:
             (start, end)
             for start in range(max(0, cut - self.longest_piece), cut)
             for end in range(cut, min(start + self.longest_piece, len(text)) + 1)
-            if end - start == 1 or text[start:end] in self.vocabulary.scores
+            if end - start == 1 or text[start:end] in self._numbers
         ]
 
-    def _sweep(self, text: str, before: str) -> tuple[list[float], list[str]]:
-        """For every prefix of a text, the score of its best path and the last piece on it."""
-        endings, may_follow = self._endings, self.vocabulary.may_follow
-        best, last, recent = [0.0], [before], ""
-        for char in text:
-            recent += char
-            while recent not in endings and len(recent) > 1:
-                recent = recent[1:]
-            top, winner = -inf, ""
-            for piece, back, score in endings.get(recent) or self._pieces_ending(char):
-                if best[back] + score > top and may_follow(last[back], piece):
-                    top, winner = best[back] + score, piece
-            best.append(top)
-            last.append(winner)
-        return best, last
-
-    def _trace(self, text: str, before: str) -> bytes:
-        last, position, ids = self._sweep(text, before)[1], len(text), []
-        while position:
-            ids.append(self.vocabulary.packed_ids(last[position]))
-            position -= len(last[position])
-        return b"".join(reversed(ids))
-
-    def _remember(self, word: str) -> bytes:
-        ids = self._trace(word, "")
-        if len(self._remembered) >= _MAX_REMEMBERED_WORDS:
-            self._remembered.clear()
-        if len(word) <= _MAX_REMEMBERED_CHARS:
-            self._remembered[word] = ids
-        return ids
-
-    def _pieces_ending(self, text: str) -> tuple[tuple[str, int, float], ...]:
-        """Each piece that a text ends with, longest first, with its negated length and its score."""
-        pieces = [text[start:] for start in range(len(text) - 1) if text[start:] in self.vocabulary.scores]
-        return tuple((piece, -len(piece), self._score(piece)) for piece in (*pieces, text[-1]))
-
-    def _score(self, piece: str) -> float:
-        return self.vocabulary.scores.get(piece, self.vocabulary.unknown_score)
+    def _sweep(self, texts: list[str], befores: list[str]) -> _Sweep:
+        """For every character, the best path to it from the start of its segment. Ties go to the longer last piece."""
+        codes, origins = self._laid_out(texts)
+        longest = self._longest_pieces(codes, origins)
+        opens = self._segment_openings(longest)
+        best, last, before = np.full(len(codes), -inf), np.zeros(len(codes), np.int32), np.zeros(len(codes), np.int32)
+        best[origins] = 0
+        last[origins] = before[origins] = [self._numbers.get(piece, 0) for piece in befores]
+
+        front, depth = np.flatnonzero(opens[:-1] & (best < 0)), 1
+        while len(front):
+            ends, pieces = front, longest.take(front)
+            while len(ends):
+                lengths = self._lengths.take(pieces)
+                back, opening = ends - lengths, np.flatnonzero(lengths == depth)
+                totals, previous = best.take(back), last.take(back)
+                totals[opening], previous[opening] = 0, before.take(back.take(opening))
+                totals += self.vocabulary.scores.take(pieces)
+                is_better = (totals > best.take(ends)) & self.vocabulary.may_follow(previous, pieces)
+                better = np.flatnonzero(is_better)
+                improved = ends.take(better)
+                best[improved], last[improved] = totals.take(better), pieces.take(better)
+                further = np.flatnonzero((lengths > 1) & ~(is_better & self.vocabulary.has_one_path))
+                ends, pieces = ends.take(further), self._next_shorter.take(pieces.take(further))
+            front, depth = front.compress(~opens[1:].take(front)) + 1, depth + 1
+        return _Sweep(codes, origins, opens, best, last)
+
+    def _longest_pieces(self, codes: np.ndarray, origins: np.ndarray) -> np.ndarray:
+        """The longest piece that ends at each position. The others that end there are its own endings."""
+        letters = self._letters.take(codes)
+        letters[origins] = 0
+        longest = self._longest_at_node.take(letters)
+        ends, nodes, depth = np.arange(len(codes)), letters.astype(np.int64), 1
+        while len(ends):
+            branches = self._branches.get_indexer(nodes * self._alphabet_size + letters.take(ends - depth))
+            found = np.flatnonzero(branches >= 0)
+            ends, nodes, depth = ends.take(found), branches.take(found) + self._alphabet_size, depth + 1
+            longest[ends] = self._longest_at_node.take(nodes)
+        return longest
+
+    def _segment_openings(self, longest: np.ndarray) -> np.ndarray:
+        """Whether no piece reaches back across the start of each position, and true for one more at the end."""
+        positions = np.arange(len(longest), dtype=np.int32)
+        earliest_start = np.minimum.accumulate((positions - self._lengths.take(longest) + 1)[::-1])[::-1]
+        return np.append(earliest_start == positions, True)
+
+    @staticmethod
+    def _laid_out(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return code_points("".join(f"\0{text}" for text in texts)), bounds_of([len(text) + 1 for text in texts])[:-1]
+
+    @staticmethod
+    def _totals(sweep: _Sweep, origins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The best scores from the origins of texts to positions in them, over the segments on the way."""
+        finished = np.where(sweep.opens_segment[1:], sweep.best_in_segment, 0)
+        return np.vectorize(lambda origin, end: finished[origin:end].sum())(origins, ends) + sweep.best_in_segment[ends]

@@ -14,15 +14,24 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
+from wickline.llm.support.text import text_of
+
 SPACE_MARK = "▁"
 
 # Field numbers and values in the model file's protocol buffer, and the format's handicap for an unknown character.
 _TRAINER_SPEC, _MODEL_TYPE, _UNIGRAM, _BPE = 2, 3, 1, 2
 _UNKNOWN_PENALTY = 10.0
 
+_LONGER_IN_UTF8_FROM = (0x80, 0x800, 0x10000)
+_LINK_SLOTS, _SLOT_MULTIPLIER = 1 << 21, 0x2545F4914F6CDD1D
+
 
 class Vocabulary:
-    """The pieces of a model. The library only reads the file and applies its character normalisation."""
+    """The pieces of a model. The library only reads the file and applies its character normalisation.
+
+    Pieces are known by their number in `pieces`, which also has the characters that the model knows only as part of
+    longer pieces. Number 0 is the empty text. It stands for every other character, and for the start of a text.
+    """
 
     def __init__(self, model: bytes):
         processor = SentencePieceProcessor(model_proto=model)
@@ -30,28 +39,50 @@ class Vocabulary:
         model_type = dict(_fields(trainer_spec)).get(_MODEL_TYPE, _UNIGRAM)
         if model_type not in (_UNIGRAM, _BPE):
             raise ValueError("only unigram and BPE models are supported")
+        self.has_one_path = model_type == _BPE
         self.normalise = processor.normalize
         self._adds_leading_space = self.normalise("a").startswith(SPACE_MARK)
         self._unknown_id = processor.unk_id()
-        self._packed_ids: dict[str, bytes] = {}
-        self._byte_ids: dict[int, int] = {}
+        self._piece_ids: dict[str, int] = {}
         self._model_scores: dict[str, float] = {}
+        self._byte_ids = np.full(256, -1, np.int32)
         surfaces = [self._register(processor, piece_id) for piece_id in range(processor.get_piece_size())]
         self._surfaces = pa.array(surfaces, pa.large_binary())
 
-        if model_type == _BPE:
-            self.scores, self.unknown_score = dict.fromkeys(self._model_scores, -1.0), -1.0
-            self.may_follow = lru_cache(maxsize=200_000)(self._stay_apart)
-        else:
-            self.scores, self.unknown_score = self._model_scores, min(self._model_scores.values()) - _UNKNOWN_PENALTY
-            self.may_follow = lambda before, piece: True
-
-    def packed_ids(self, piece: str) -> bytes:
-        """A piece's id as a 32-bit integer. An unknown character is its UTF-8 bytes, or else the unknown id."""
-        if known := self._packed_ids.get(piece):
-            return known
-        ids = [self._byte_ids[byte] for byte in piece.encode()] if self._byte_ids else [self._unknown_id] * len(piece)
-        return np.array(ids, np.int32).tobytes()
+        self.pieces = list(dict.fromkeys(["", *self._piece_ids, *"".join(self._piece_ids)]))
+        self._ids = np.array([self._piece_ids.get(piece, -1) for piece in self.pieces], np.int32)
+        unknown_score = min(self._model_scores.values()) - _UNKNOWN_PENALTY
+        scores = np.array([self._model_scores.get(piece, unknown_score) for piece in self.pieces])
+        self.scores = np.full_like(scores, -1) if self.has_one_path else scores
+        self._known_links = np.full(_LINK_SLOTS, -1, np.int64)
+        self._link = lru_cache(maxsize=50_000)(self._stay_apart)
+
+    def may_follow(self, befores: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """Whether each piece may come after the one before it. Answers are kept in a table of a fixed size."""
+        if not self.has_one_path:
+            return np.ones(len(pieces), bool)
+        pairs = befores.astype(np.int64) * len(self.pieces) + pieces
+        slots = pairs * _SLOT_MULTIPLIER >> 32 & _LINK_SLOTS - 1
+        links = self._known_links.take(slots)
+        if len(missing := np.flatnonzero(links >> 1 != pairs)):
+            new, places = np.unique(pairs[missing], return_inverse=True)
+            links[missing] = np.array([pair << 1 | self._link(pair) for pair in new.tolist()])[places]
+            self._known_links[slots[missing]] = links[missing]
+        return links & 1 == 1
+
+    def token_ids(self, pieces: np.ndarray, last_codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of pieces that end in these code points, and how many each has.
+
+        An unknown character becomes the ids of its UTF-8 bytes, or the unknown id if the model has none for bytes.
+        """
+        ids, counts = self._ids.take(pieces), np.ones(len(pieces), np.int64)
+        if self._byte_ids[0] < 0:
+            return np.where(ids < 0, np.int32(self._unknown_id), ids), counts
+        unknown = last_codes[ids < 0]
+        counts[ids < 0] += np.searchsorted(_LONGER_IN_UTF8_FROM, unknown, "right")
+        ids = np.repeat(ids, counts)
+        ids[ids < 0] = self._byte_ids[np.frombuffer(text_of(unknown).encode(), np.uint8)]
+        return ids, counts
 
     def decode(self, token_ids: pa.ListArray) -> list[str | None]:
         """The text of each list of ids. Control ids give nothing, and null or impossible ids count as unknown."""
@@ -73,17 +104,18 @@ class Vocabulary:
             self._byte_ids[int(piece[1:-1], 16)] = piece_id
             return bytes.fromhex(piece[3:-1])
         if not processor.is_unused(piece_id):
-            self._packed_ids[piece] = np.int32(piece_id).tobytes()
+            self._piece_ids[piece] = piece_id
             self._model_scores[piece] = processor.get_score(piece_id)
         return piece.replace(SPACE_MARK, " ").encode()
 
-    def _stay_apart(self, before: str, piece: str) -> bool:
+    def _stay_apart(self, pair: int) -> bool:
         """Whether merging the characters of two pieces, best and then leftmost merge first, ends in those two."""
+        before, piece = (self.pieces[number] for number in divmod(pair, len(self.pieces)))
         parts, ranks = list(before + piece), self._model_scores
         while merges := [(-ranks[a + b], place) for place, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
             place = min(merges)[1]
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        return parts == ([before, piece] if before else [piece])
+        return parts == [part for part in (before, piece) if part]
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
