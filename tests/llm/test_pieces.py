@@ -18,7 +18,9 @@ from wickline.llm.pieces.lattice import Lattice, best_states, max_plus
 from wickline.llm.pieces.vocabulary import Vocabulary
 from wickline.llm.tables import DOCUMENTS
 
-FRAGMENTS = ["a", "aaaa", "in", "tion", "the", " ", "     ", "\n", "\r", "\0", "=", "=====", "é", "字", "😀", "🜚", "<s>", "7"]
+FRAGMENTS = [
+    "a", "aaaa", "in", "tion", "the", " ", "     ", "\n", "\r", "\0", "=", "=====", "é", "字", "😀", "🜚", "<s>", "7"
+]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=120).map("".join)
 
 # Appended to a model file, this field overrides its type: the same pieces and scores, read as a unigram model.
@@ -36,9 +38,9 @@ def lattice() -> Lattice:
 
 
 def scanned(lattice: Lattice, text: str, chunk_chars: int) -> list[int]:
-    chunks = list(lattice.chunks(lattice.vocabulary.normalise(text), chunk_chars))
+    chunks = lattice.chunks(lattice.vocabulary.normalise(text), chunk_chars)
     states = best_states([lattice.transfer_matrix(chunk) for chunk in chunks])
-    return np.concatenate(list(map(lattice.backtrace, chunks, states, states[1:]))).tolist()
+    return np.concatenate([lattice.backtrace([chunk], states[n : n + 2]) for n, chunk in enumerate(chunks)]).tolist()
 
 
 @settings(deadline=None, max_examples=300)
@@ -48,16 +50,17 @@ def test_any_cuts_give_the_ids_of_the_library(library, lattice, text, chunk_char
 
 
 @pytest.mark.parametrize("text", ["a" * 1001, " " * 333 + "x", "-" * 517, "ha" * 400, prose(1, 200).replace(" ", "")])
-def test_choices_carry_across_many_chunks_without_a_word_boundary(library, lattice, text):
-    assert scanned(lattice, text, 37) == library.encode(text)
+@pytest.mark.parametrize("chunk_chars", [37, 450, 5000])
+def test_choices_carry_across_many_chunks_without_a_word_boundary(library, lattice, text, chunk_chars):
+    assert scanned(lattice, text, chunk_chars) == library.encode(text)
 
 
 def test_a_unigram_model_gets_a_segmentation_with_the_best_score():
     model = Path(default_model_path()).read_bytes() + AS_UNIGRAM
     library, lattice = SentencePieceProcessor(model_proto=model), Lattice(Vocabulary(model))
     for seed in range(20):
-        text = prose(seed, 30).replace(" ", "", seed)
-        found, expected = scanned(lattice, text, 32), library.encode(text)
+        text = prose(seed, 30).replace(" ", "", seed) + "ha" * 20 * seed
+        found, expected = scanned(lattice, text, 32 + 20 * seed), library.encode(text)
         assert library.decode(found) == text
         assert sum(map(library.get_score, found)) == sum(map(library.get_score, expected))
 
@@ -76,7 +79,16 @@ def test_the_product_is_associative():
 
 def test_giant_documents_nulls_and_repeated_rows(spark, library):
     giant = "".join(random.Random(1).choices(FRAGMENTS, k=150_000))
-    rows = [(1, None), (2, ""), (3, " short "), (4, giant), (4, giant), (4, prose(2, 900)), (None, prose(3, 900)), (5, "a▁b")]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, " short "),
+        (4, giant),
+        (4, giant),
+        (4, prose(2, 900)),
+        (None, prose(3, 900)),
+        (5, "a▁b"),
+    ]
     tokens = encode(with_clashing_columns(documents(spark, rows)), chunk_chars=1000)
     assert_same_rows(tokens, [(number, library.encode(text or ""), number != 5) for number, text in rows])
     assert_same_rows(decode(with_clashing_columns(tokens)), [(n, (text or "").replace("▁", " ")) for n, text in rows])

@@ -14,7 +14,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +28,7 @@ CHUNK_CHARS = 32_768
 
 # What tells documents apart while they are in chunks: the id, the text's digest, and how many rows have both.
 _DOCUMENT = "document struct<doc_id: bigint, text_md5: string, copies: bigint>"
+_TOKENS = "token_ids array<int>, decoded_md5 string"
 
 
 def default_model_path() -> str:
@@ -52,26 +53,10 @@ def encode(
     """
     model = _broadcast_model(docs.sparkSession, model_path)
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), utf8(text_column).alias("text"))
-    carried = [F.col("doc_id"), F.md5("text").alias("text_md5")]
     fits_one_chunk = F.length("text") <= chunk_chars
-    schema = "token_ids array<int>, decoded_md5 string"
-    whole = map_texts(texts.where(fits_one_chunk), "text", carried, partial(_trace_documents, model), schema)
-
-    cut = partial(_cut_chunks, model, chunk_chars)
-    chunk_schema = "number int, chunk struct<text: string, start: int, end: int>"
-    chunks = map_texts(texts.where(~fits_one_chunk), "text", carried, cut, chunk_schema)
-    chunks = chunks.groupBy("doc_id", "text_md5", "number").agg(F.first("chunk").alias("chunk"), F.count("*").alias("copies"))
-    chunks = materialise(chunks.select(F.struct("doc_id", "text_md5", "copies").alias("document"), "number", "chunk"), "chunks")
-
-    matrices = map_batches(chunks, partial(_transfer_matrices, model), f"{_DOCUMENT}, number int, matrix array<array<double>>")
-    states = map_groups(matrices, ["document"], _scan_matrices, f"{_DOCUMENT}, number int, entering int, leaving int")
-    traced = chunks.join(states, ["document", "number"])
-    traced = map_batches(traced, partial(_trace_chunks, model), f"{_DOCUMENT}, number int, ids array<int>")
-    joined = map_groups(traced, ["document"], partial(_join_chunks, model), f"{_DOCUMENT}, {schema}")
-    joined = joined.select("document.*", "*", F.explode(F.sequence(F.lit(1), "document.copies"))).select(whole.columns)
-
-    round_trips = F.col("text_md5") == F.col("decoded_md5")
-    return whole.union(joined).select("doc_id", "token_ids", round_trips.alias("round_trips"))
+    whole = map_texts(texts.where(fits_one_chunk), "text", _identity(), partial(_trace_documents, model), _TOKENS)
+    tokens = whole.union(_scan_documents(texts.where(~fits_one_chunk), model, chunk_chars).select(whole.columns))
+    return tokens.select("doc_id", "token_ids", (F.col("text_md5") == F.col("decoded_md5")).alias("round_trips"))
 
 
 def decode(
@@ -87,6 +72,27 @@ def decode(
     return map_batches(rows, spell_out, StructType([rows.schema["doc_id"]]).add("text", "string"))
 
 
+def _scan_documents(texts: DataFrame, model: Broadcast, chunk_chars: int) -> DataFrame:
+    schema = "number int, chunk struct<text: string, start: int, end: int>"
+    chunks = (
+        map_texts(texts, "text", _identity(), partial(_cut_chunks, model, chunk_chars), schema)
+        .groupBy("doc_id", "text_md5", "number")
+        .agg(F.first("chunk").alias("chunk"), F.count("*").alias("copies"))
+        .select(F.struct("doc_id", "text_md5", "copies").alias("document"), "number", "chunk")
+    )
+    chunks, per_chunk = materialise(chunks, "chunks"), f"{_DOCUMENT}, number int"
+    matrices = map_batches(chunks, partial(_transfer_matrices, model), f"{per_chunk}, matrix array<array<double>>")
+    states = map_groups(matrices, ["document"], _scan_matrices, f"{per_chunk}, entering int, leaving int")
+    settled = chunks.join(states, ["document", "number"])
+    traced = map_batches(settled, partial(_trace_chunks, model), f"{per_chunk}, ids array<int>")
+    joined = map_groups(traced, ["document"], partial(_join_chunks, model), f"{_DOCUMENT}, {_TOKENS}")
+    return joined.select("document.*", "*", F.explode(F.sequence(F.lit(1), "document.copies")))
+
+
+def _identity() -> list[Column]:
+    return [F.col("doc_id"), F.md5("text").alias("text_md5")]
+
+
 def _broadcast_model(spark: SparkSession, model_path: str | None) -> Broadcast:
     return spark.sparkContext.broadcast(Path(model_path or default_model_path()).read_bytes())
 
@@ -128,17 +134,18 @@ def _trace_chunks(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterat
     lattice = _lattice(model.value)
     for batch in batches:
         rows = zip(batch["chunk"], batch["entering"].to_pylist(), batch["leaving"].to_pylist())
-        ids = [lattice.backtrace(Chunk(**chunk.as_py()), entering, leaving) for chunk, entering, leaving in rows]
+        ids = [lattice.backtrace([Chunk(**chunk.as_py())], states) for chunk, *states in rows]
         yield batch.select(["document", "number"]).append_column("ids", pa.array(ids))
 
 
 def _join_chunks(model: Broadcast, chunks: pa.Table) -> dict:
     ids, _ = flattened(chunks.sort_by("number")["ids"])
-    tokens = _with_digests(_lattice(model.value).vocabulary, as_lists(ids, [len(ids)]))
+    tokens = _with_digests(_lattice(model.value).vocabulary, [ids])
     return {"document": chunks["document"][:1], **tokens}
 
 
-def _with_digests(vocabulary: Vocabulary, token_ids: pa.ListArray) -> dict:
+def _with_digests(vocabulary: Vocabulary, paths: list[np.ndarray]) -> dict:
+    token_ids = as_lists(np.concatenate(paths), [len(path) for path in paths])
     digests = [hashlib.md5(text.encode(), usedforsecurity=False).hexdigest() for text in vocabulary.decode(token_ids)]
     return {"token_ids": token_ids, "decoded_md5": digests}
 
@@ -148,4 +155,4 @@ def _spell_out(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[
     for batch in batches:
         for part in slices_within(batch["ids"].value_lengths().fill_null(0).to_numpy(), SLICE_BYTES):
             rows = batch.take(np.arange(part.start, part.stop))
-            yield pa.record_batch({"doc_id": rows["doc_id"], "text": pa.array(vocabulary.decode(rows["ids"]), pa.string())})
+            yield rows.select(["doc_id"]).append_column("text", pa.array(vocabulary.decode(rows["ids"]), pa.string()))

@@ -3,10 +3,11 @@
 The state at a cut is the piece that holds the last character before it, which may reach across. A chunk's transfer
 matrix has the best score from each state at its start to each at its end. Max-plus products of such matrices are
 associative, so they can be combined as a tree, which fixes the state at every cut and leaves the chunks independent.
+The same scan runs again within a task on a long run of characters that offers no border, such as "hahaha…".
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Sequence
 from functools import reduce
 from itertools import pairwise
 from math import ceil, inf
@@ -14,15 +15,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 
 from wickline.llm.pieces.vocabulary import Vocabulary
-from wickline.llm.support.arrays import as_lists, bounds_of
+from wickline.llm.support.arrays import bounds_of
 from wickline.llm.support.text import code_points
 
 # Where a piece starts and ends.
 Span = tuple[int, int]
 
+# A sweep takes one step per character of its longest segment, so longer segments are scanned in parts of this size.
+_PART_CHARS, _PARTS_PER_SWEEP = 128, 64
+
+_NO_CHARACTER = chr(sys.maxunicode)
+
 
 class Chunk(NamedTuple):
     """The stretch from `start` to `end` of a text that also has enough of its surroundings to list the states."""
@@ -65,6 +70,12 @@ class _Sweep(NamedTuple):
     best_in_segment: np.ndarray
     last_piece: np.ndarray
 
+    def best_so_far(self) -> np.ndarray:
+        """The best score of each position from the origin of its text, over all segments on the way."""
+        finished = np.where(self.opens_segment[1:], self.best_in_segment, 0)
+        earlier = [np.append(0, text[:-1]).cumsum() for text in np.split(finished, self.origins[1:])]
+        return np.concatenate(earlier) + self.best_in_segment
+
 
 class Lattice:
     """Paths over normalised texts. All segments of all texts advance together, one character at a time."""
@@ -88,59 +99,87 @@ class Lattice:
         longer = endings[self._alphabet_size :]
         self._branches = pd.Index([nodes[ending[1:]] * self._alphabet_size + nodes[ending[0]] for ending in longer])
 
-    def chunks(self, text: str, chunk_chars: int) -> Iterator[Chunk]:
+    def chunks(self, text: str, chunk_chars: int) -> list[Chunk]:
         """Cut a text into equal chunks, wherever that falls."""
-        count = max(1, ceil(len(text) / max(chunk_chars, 2 * self.longest_piece)))
-        for start, end in pairwise(len(text) * number // count for number in range(count + 1)):
-            origin = max(0, start - self.longest_piece)
-            yield Chunk(text[origin : end + self.longest_piece], start - origin, end - origin)
+        return self._split(Chunk(text, 0, len(text)), chunk_chars)
 
     def transfer_matrix(self, chunk: Chunk) -> np.ndarray:
         """The best score between each state at a chunk's start and each at its end, up to a constant.
 
-        That constant is the score of the whole segments in between, which every path shares.
+        That constant is the score of the whole segments in between, which every path shares. They are left out.
         """
-        text, entries, exits = chunk.text, self._states(chunk.text, chunk.start), self._states(chunk.text, chunk.end)
-        origins, reached = np.array([end for _, end in entries]), np.array([start for start, _ in exits])
+        text, start, end = chunk
         borders = np.flatnonzero(self._segment_openings(self._longest_pieces(*self._laid_out([text])))) - 1
-        borders = borders[(borders >= origins.max()) & (borders <= reached.min())]
-        first, last = borders[[0, -1]].tolist() if len(borders) else (len(text), len(text))
-
-        heads = [text[origin:first] for origin in origins]
-        sweep = self._sweep([*heads, text[last:]], [*(text[start:end] for start, end in entries), ""])
-        if len(borders):
-            so_far = self._totals(sweep, sweep.origins[:-1], sweep.origins[1:] - 1)[:, None]
-            starts, steps = np.full((len(entries), 1), sweep.origins[-1]), reached - last
-        else:
-            starts, steps = sweep.origins[:-1, None], reached - origins[:, None]
-            so_far = np.where(steps < 0, -inf, 0)
-        ends = starts + np.maximum(steps, 0)
-        leaving = np.tile([self._numbers.get(text[start:end], 0) for start, end in exits], (len(entries), 1))
-        allowed = self.vocabulary.may_follow(sweep.last_piece[ends].ravel(), leaving.ravel()).reshape(ends.shape)
-        return np.where(allowed, so_far + self._totals(sweep, starts, ends) + self.vocabulary.scores[leaving], -inf)
-
-    def backtrace(self, chunk: Chunk, entering: int, leaving: int) -> np.ndarray:
-        """The ids of the pieces that start in a chunk, on the best path between two of its states."""
-        text = chunk.text
-        entry_start, origin = self._states(text, chunk.start)[entering]
-        start, end = self._states(text, chunk.end)[leaving]
-        ids = self.best_paths([text[origin:start]], [text[entry_start:origin]]).values.to_numpy()
-        last_code = code_points(text[start:end][-1:])
-        last_ids, _ = self.vocabulary.token_ids(np.full(len(last_code), self._numbers.get(text[start:end], 0)), last_code)
-        return np.concatenate((ids, last_ids))
-
-    def best_paths(self, texts: list[str], befores: list[str] | None = None) -> pa.ListArray:
+        borders = borders[(borders >= start + self.longest_piece) & (borders <= end - self.longest_piece)].tolist()
+        if borders:
+            shortened = text[: borders[0]] + _NO_CHARACTER + text[borders[-1] :]
+            chunk = Chunk(shortened, start, end + len(shortened) - len(text))
+        return reduce(max_plus, self._matrices(self._split(chunk, _PART_CHARS)))
+
+    def backtrace(self, chunks: list[Chunk], states: list[int]) -> np.ndarray:
+        """The ids of the pieces that start in consecutive chunks, on the best path through these states."""
+        insides, befores, lasts = [], [], []
+        for (text, start, end), entering, leaving in zip(chunks, states, states[1:]):
+            entry, departure = slice(*self._states(text, start)[entering]), slice(*self._states(text, end)[leaving])
+            insides.append(text[entry.stop : departure.start])
+            befores.append(text[entry])
+            last_code = code_points(text[departure][-1:])
+            last_piece = np.full(len(last_code), self._numbers.get(text[departure], 0))
+            lasts.append(self.vocabulary.token_ids(last_piece, last_code)[0])
+        return np.concatenate([ids for both in zip(self.best_paths(insides, befores), lasts) for ids in both])
+
+    def best_paths(self, texts: list[str], befores: list[str] | None = None) -> list[np.ndarray]:
         """The ids on the best path through each text, which may follow a given piece."""
-        sweep = self._sweep(texts, befores or [""] * len(texts))
+        befores = befores or [""] * len(texts)
+        sweep = self._sweep(texts, befores)
         ends_piece, here = np.zeros(len(sweep.codes), bool), np.flatnonzero(sweep.opens_segment[1:])
         here = np.delete(here, np.searchsorted(here, sweep.origins))
+        was_swept = sweep.best_in_segment.take(here) > -inf
+        unfinished, here = set(np.searchsorted(sweep.origins, here[~was_swept]) - 1), here[was_swept]
         while len(here):
             ends_piece[here] = True
             here = here - self._lengths.take(sweep.last_piece.take(here))
             here = here.compress(~sweep.opens_segment.take(here + 1))
         ends = np.flatnonzero(ends_piece)
         ids, counts = self.vocabulary.token_ids(sweep.last_piece.take(ends), sweep.codes.take(ends))
-        return as_lists(ids, np.diff(bounds_of(counts)[np.searchsorted(ends, sweep.origins)], append=len(ids)))
+        paths = np.split(ids, bounds_of(counts)[np.searchsorted(ends, sweep.origins[1:])])
+        return [self._scan(befores[n], texts[n]) if n in unfinished else path for n, path in enumerate(paths)]
+
+    def _scan(self, before: str, text: str) -> np.ndarray:
+        parts = self._split(Chunk(before + text, len(before), len(before) + len(text)), _PART_CHARS)
+        entering = self._states(parts[0].text, len(before)).index((0, len(before)))
+        first, *others = self._matrices(parts)
+        return self.backtrace(parts, [entering, *best_states([first[[entering]], *others])[1:]])
+
+    def _split(self, whole: Chunk, chars: int) -> list[Chunk]:
+        length, margin = whole.end - whole.start, self.longest_piece
+        count = max(1, ceil(length / max(chars, 2 * margin)))
+        cuts = [whole.start + length * number // count for number in range(count + 1)]
+        origins = [max(0, cut - margin) for cut in cuts]
+        return [
+            Chunk(whole.text[at : end + margin], start - at, end - at)
+            for at, start, end in zip(origins, cuts, cuts[1:])
+        ]
+
+    def _matrices(self, parts: list[Chunk]) -> list[np.ndarray]:
+        """The transfer matrices of short chunks. Each different one is swept once from every state at its start."""
+        different, matrices = list(dict.fromkeys(parts)), {}
+        for first in range(0, len(different), _PARTS_PER_SWEEP):
+            some = [(part, self._states(part.text, part.start)) for part in different[first : first + _PARTS_PER_SWEEP]]
+            lanes = [(part.text[end:], part.text[start:end]) for part, entries in some for start, end in entries]
+            sweep = self._sweep(*zip(*lanes))
+            prefixes = zip(*[np.split(values, sweep.origins[1:]) for values in (sweep.best_so_far(), sweep.last_piece)])
+            matrices |= {part: self._matrix(part, entries, [next(prefixes) for _ in entries]) for part, entries in some}
+        return [matrices[part] for part in parts]
+
+    def _matrix(self, part: Chunk, entries: list[Span], prefixes: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Extend each entry's best scores and last pieces, given for every prefix after it, by each final piece."""
+        exits = self._states(part.text, part.end)
+        steps = np.array([[start - entry_end for start, _ in exits] for _, entry_end in entries])
+        scores, lasts = (np.array([lane[at] for lane, at in zip(lanes, steps.clip(0))]) for lanes in zip(*prefixes))
+        finals = np.tile([self._numbers.get(part.text[start:end], 0) for start, end in exits], (len(entries), 1))
+        allowed = (steps >= 0) & self.vocabulary.may_follow(lasts.ravel(), finals.ravel()).reshape(steps.shape)
+        return np.where(allowed, scores + self.vocabulary.scores[finals], -inf)
 
     def _states(self, text: str, cut: int) -> list[Span]:
         if cut == 0:
@@ -152,8 +191,11 @@ class Lattice:
             if end - start == 1 or text[start:end] in self._numbers
         ]
 
-    def _sweep(self, texts: list[str], befores: list[str]) -> _Sweep:
-        """For every character, the best path to it from the start of its segment. Ties go to the longer last piece."""
+    def _sweep(self, texts: Sequence[str], befores: Sequence[str]) -> _Sweep:
+        """For every character, the best path to it from the start of its segment. Ties go to the longer last piece.
+
+        Segments that are longer than a part and its margins are left without one.
+        """
         codes, origins = self._laid_out(texts)
         longest = self._longest_pieces(codes, origins)
         opens = self._segment_openings(longest)
@@ -161,7 +203,9 @@ class Lattice:
         best[origins] = 0
         last[origins] = before[origins] = [self._numbers.get(piece, 0) for piece in befores]
 
-        front, depth = np.flatnonzero(opens[:-1] & (best < 0)), 1
+        borders = np.flatnonzero(opens)
+        is_swept = (best[borders[:-1]] < 0) & (np.diff(borders) <= _PART_CHARS + 3 * self.longest_piece)
+        front, depth = borders[:-1][is_swept], 1
         while len(front):
             ends, pieces = front, longest.take(front)
             while len(ends):
@@ -201,9 +245,3 @@ class Lattice:
     @staticmethod
     def _laid_out(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         return code_points("".join(f"\0{text}" for text in texts)), bounds_of([len(text) + 1 for text in texts])[:-1]
-
-    @staticmethod
-    def _totals(sweep: _Sweep, origins: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The best scores from the origins of texts to positions in them, over the segments on the way."""
-        finished = np.where(sweep.opens_segment[1:], sweep.best_in_segment, 0)
-        return np.vectorize(lambda origin, end: finished[origin:end].sum())(origins, ends) + sweep.best_in_segment[ends]
