@@ -55,8 +55,10 @@ def test_the_speed_layer(run):
 
     assert len(shown(run("compact-new ~/landing ~/store"), "file_name")) == 1
     assert shown(run("chart ~/prices.csv ~/landing --kind line --compacted ~/store"), "close_price") == closes
-    assert shown(run("upkeep ~/prices.csv ~/messages ~/kept --start-at earliest --once"), "ticker").count(("AAPL",)) == 4
-    assert shown(run("status ~/prices.csv ~/kept/landing --compacted ~/kept/compacted"), "live_rows") == [("2",), ("0",)]
+    charts = run("upkeep ~/prices.csv ~/messages ~/kept --start-at earliest --once")
+    assert shown(charts, "ticker").count(("AAPL",)) == 4
+    status = run("status ~/prices.csv ~/kept/landing --compacted ~/kept/compacted")
+    assert shown(status, "live_rows") == [("2",), ("0",)]
 
     run("keep spike-alerts ~/messages ~/alerts --start-at earliest --once")
     assert shown(run("show spike-alerts ~/alerts"), "prev_close", "kind") == [("13.0", "spike")]

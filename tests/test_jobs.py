@@ -118,7 +118,9 @@ def test_closed_days_are_handed_over_once(spark, tmp_path, layout):
     assert history.collect() == [("Tech", 11.0), ("Tech", 14.0)]
 
 
-@pytest.mark.parametrize("replay", [[], [(2, 11.0, 100)], [(2, 11.0, 100), (3, 12.0, 50)], [(2, 11.0, 100), (2, 13.0, 400)]])
+@pytest.mark.parametrize(
+    "replay", [[], [(2, 11.0, 100)], [(2, 11.0, 100), (3, 12.0, 50)], [(2, 11.0, 100), (2, 13.0, 400)]]
+)
 def test_a_replay_that_breaks_off_does_not_change_a_closed_day(spark, replay):
     sent, prices = [(2, 11.0, 100), (2, 15.0, 900), (3, 12.0, 50), *replay], {"open_price": 10.0, "low_price": 1.0}
     ticks = [

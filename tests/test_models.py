@@ -183,11 +183,14 @@ def test_a_market_of_constant_volatility_is_one_calm_regime(spark, seed):
     for number in range(12):
         own = closes(f"T{number}", 100 * np.exp(chance.normal(0, 0.01, 300).cumsum()), sector=f"S{number % 3}")
         rows += [{**row, "volume": int(volume)} for row, volume in zip(own, chance.lognormal(10, 0.3, 300))]
-    assert regimes.find_regimes(price_frame(spark, rows)).select("regime", "regime_no").distinct().collect() == [("calm", 1)]
+    result = regimes.find_regimes(price_frame(spark, rows))
+    assert result.select("regime", "regime_no").distinct().collect() == [("calm", 1)]
 
 
 # The awkward prices are drawn with constant volatility.
-@pytest.mark.parametrize(("tables", "by_rising_moves"), [("medium_dir", ["calm", "turbulent"]), ("awkward_dir", ["calm"])])
+@pytest.mark.parametrize(
+    ("tables", "by_rising_moves"), [("medium_dir", ["calm", "turbulent"]), ("awkward_dir", ["calm"])]
+)
 def test_regimes_last_and_cover_every_day_with_a_return(spark, request, tables, by_rising_moves):
     data_dir = request.getfixturevalue(tables)
     result = to_pandas(regimes.market_regimes(spark, data_dir))

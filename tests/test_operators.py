@@ -142,7 +142,8 @@ def test_salted_lookups_spread_a_hot_key_over_the_tasks(spark):
     with settings(spark, {**only_salt, "spark.sql.shuffle.partitions": "50"}):
         for joined in (with_group_facts(rows, "key", "id", size=F.count("*")), salted_lookup(rows, sizes, "key", "id")):
             assert joined.exceptAll(rows.join(sizes, "key")).isEmpty()
-            loads = [row["count"] for row in joined.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+            tasks = joined.select(F.spark_partition_id().alias("task"))
+            loads = [load for _, load in tasks.groupBy("task").count().collect()]
             assert sum(loads) == 60_000 and max(loads) < 12_000
 
 

@@ -50,7 +50,9 @@ def test_the_gainers_read_only_their_range_and_never_sort_all_shares(spark, smal
 
 
 def test_requested_gainers_read_only_the_requested_days(spark, small_dir):
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(trade_ts", physical_plan(top_gainers_by_request(spark, small_dir)))
+    assert re.search(
+        r"PushedFilters: .*GreaterThanOrEqual\(trade_ts", physical_plan(top_gainers_by_request(spark, small_dir))
+    )
 
 
 def test_requested_charts_drop_other_tickers_before_merging_and_sort_no_tick(spark, small_dir):

@@ -73,7 +73,8 @@ def test_a_small_upsert_leaves_the_rest_of_the_table_unshuffled_and_a_large_one_
     assert restarted.compact_if_due() and "Exchange" not in physical_plan(restarted.read())
     assert_same_rows(restarted.read().groupBy("version").count(), [(1, 20_000), (3, 30_000)])
     superseded = superseded_folders(spark, str(tmp_path))
-    assert len(superseded) == 6 and not any(folder in file for folder in superseded for file in restarted.read().inputFiles())
+    assert len(superseded) == 6
+    assert not any(folder in file for folder in superseded for file in restarted.read().inputFiles())
 
 
 def test_a_reader_keeps_its_snapshot_while_the_table_is_compacted(spark, tmp_path):

@@ -103,13 +103,17 @@ def straggling_dir(tmp_path_factory) -> str:
     """Six files of ticks. A third of each are copies of one tick, and the last has one from before 1970."""
     folder = tmp_path_factory.mktemp("straggling")
     for file_no in range(6):
-        ticks = [tick(n, n * 7 % 400, "AB"[n % 5 == 0], 10.0 + n % 7) for n in range(100 * file_no + 1, 100 * file_no + 101)]
+        ticks = [
+            tick(n, n * 7 % 400, "AB"[n % 5 == 0], 10.0 + n % 7) for n in range(100 * file_no + 1, 100 * file_no + 101)
+        ]
         ancient = [tick(1000, -2e9), tick(1001, -2e9, close=11.0)] if file_no == 5 else []
         deliver(folder, LIVE_TICKS, [*ticks, *[tick(0, 0)] * 50, *ancient])
     return str(folder)
 
 
-@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if job.start.__module__ in (windows.__name__, sequence.__name__)])
+@pytest.mark.parametrize(
+    "name", [name for name, job in JOBS.items() if job.start.__module__ in (windows.__name__, sequence.__name__)]
+)
 def test_many_micro_batches_lose_no_late_tick_and_count_a_hot_one_once(spark, straggling_dir, tmp_path, name):
     job = JOBS[name]
     if job.needs_order:

@@ -21,7 +21,9 @@ TOPIC = Topic("broker.invalid:9092", "prices")
 
 
 def as_received(records):
-    return records.withColumns({"partition": F.lit(3), "offset": F.abs(F.hash("value")).cast("long"), "timestamp": F.now()})
+    return records.withColumns(
+        {"partition": F.lit(3), "offset": F.abs(F.hash("value")).cast("long"), "timestamp": F.now()}
+    )
 
 
 def assert_is_a_keyed_topic(received, data_dir: str) -> set[int]:
@@ -66,13 +68,17 @@ def test_a_backlog_is_read_in_bounded_batches_across_stops(spark, awkward_dir, t
 def test_published_records_are_keyed_by_ticker_and_sent_in_order(spark, many_partitions, monkeypatch):
     sent = []
     monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **options: sent.append((writer._df, options)))
-    schedule = publish.schedule_messages(price_frame(spark, [price("AB"[n % 2], f"2024-01-{n}") for n in range(10, 30)]))
+    schedule = publish.schedule_messages(
+        price_frame(spark, [price("AB"[n % 2], f"2024-01-{n}") for n in range(10, 30)])
+    )
     publish.send(schedule, TOPIC, first_id=100, start=at(0))
     ((records, options),) = sent
     assert (options["format"], options["topic"]) == ("kafka", "prices")
 
     received = messages_from_records(as_received(records), "key", F.spark_partition_id().alias("task")).collect()
-    assert_same_rows(schedule.select("seq", "ticker", "payload"), [(r.msg_id - 100, r.key, r.payload.decode()) for r in received])
+    assert_same_rows(
+        schedule.select("seq", "ticker", "payload"), [(r.msg_id - 100, r.key, r.payload.decode()) for r in received]
+    )
     for key in "AB":
         ids, tasks = zip(*[(row.msg_id, row.task) for row in received if row.key == key])
         assert list(ids) == sorted(ids) and len(set(tasks)) == 1
@@ -89,4 +95,5 @@ def test_id_and_time_survive_a_topic_and_other_senders_get_their_own(spark):
 def test_a_topic_is_read_with_a_limit_per_batch(spark, monkeypatch):
     monkeypatch.setattr(DataStreamReader, "load", lambda reader, **options: options)
     options = read_topic(spark, TOPIC, "earliest", 500)
-    assert (options["subscribe"], options["startingOffsets"], options["maxOffsetsPerTrigger"]) == ("prices", "earliest", 500)
+    assert (options["subscribe"], options["startingOffsets"]) == ("prices", "earliest")
+    assert options["maxOffsetsPerTrigger"] == 500

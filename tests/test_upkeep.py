@@ -33,12 +33,14 @@ def test_the_chart_survives_a_purge_by_the_user_and_the_ingest_resumes(spark, hi
     compacted = CompactedLanding(spark, str(landing), str(tmp_path / "store"))
 
     def ingest(first_id: int, *ticks: tuple[str, float]) -> None:
-        start_ingest(spark, send(tmp_path, first_id, *ticks), str(landing), "earliest", UNTIL_CAUGHT_UP).awaitTermination()
+        source = send(tmp_path, first_id, *ticks)
+        start_ingest(spark, source, str(landing), "earliest", UNTIL_CAUGHT_UP).awaitTermination()
 
     ingest(0, ("2024-01-02", 11))
     ingest(1, ("2024-01-02", 12), ("2024-01-03", 13))
     compacted.compact()
-    (superseded,) = record_purge(read_landed_lines(spark, str(landing)), f"{tmp_path}/log", -1).where("purged").collect()
+    plan = record_purge(read_landed_lines(spark, str(landing)), f"{tmp_path}/log", grace_seconds=-1)
+    (superseded,) = plan.where("purged").collect()
     (landing / superseded.file_name).unlink()
     ingest(3, ("2024-01-03", 14))
 
@@ -69,6 +71,10 @@ def test_a_new_process_finishes_a_stopped_compaction(spark, history, tmp_path, m
     charts = next(keep_charts(history, send(tmp_path, 3, ("2023-12-29", 10)), str(output)))
     assert_same_rows(
         charts.select("ticker", "trade_date", "msg_id", "close_price", "ticker_live_rows"),
-        [("A", day("2023-12-29"), 3, 10.0, 4), ("A", day("2024-01-02"), 2, 12.0, 4), ("B", day("2023-12-29"), None, 1.0, 0)],
+        [
+            ("A", day("2023-12-29"), 3, 10.0, 4),
+            ("A", day("2024-01-02"), 2, 12.0, 4),
+            ("B", day("2023-12-29"), None, 1.0, 0),
+        ],
     )
     assert list(output.glob("landing/*.json")) == left_by_the_old_process != []

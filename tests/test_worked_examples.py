@@ -60,7 +60,9 @@ def test_tied_sectors_both_lead_and_a_missing_figure_never_does(run):
 
 def test_price_and_volume_ranks_share_ties_and_put_missing_prices_last(run):
     result = run("price_vs_liquidity", [*SECTOR_ROWS, in_sector("E", "2021-01-01", 12.0, 11)])
-    expected = [("A", 11.0, 11, 3, 1, -2), ("B", 12.00000005, 4, 1, 3, 2), ("C", None, 0, 5, 4, -1), ("D", 1.0, 0, 4, 4, 0)]
+    expected = [
+        ("A", 11.0, 11, 3, 1, -2), ("B", 12.00000005, 4, 1, 3, 2), ("C", None, 0, 5, 4, -1), ("D", 1.0, 0, 4, 4, 0)
+    ]
     assert_same_rows(result, [*expected, ("E", 12.0, 11, 1, 1, 0)])
 
 
@@ -98,7 +100,9 @@ GAINER_ROWS = [
 
 def test_requested_gainers_break_ties_by_ticker_and_put_undefined_changes_last(run):
     prices = [*GAINER_ROWS, price("A", "2023-01-04", open_price=3.0, close_price=99.0)]
-    requests = [ranged("gainers", "2023-01-01", end) for end in ("2023-01-03", "2023-01-03", "2023-02-02", "2022-12-31")]
+    requests = [
+        ranged("gainers", "2023-01-01", end) for end in ("2023-01-03", "2023-01-03", "2023-02-02", "2022-12-31")
+    ]
     expected = [(1, "A", 2.0, 3.0, 0, 50.0), (2, "B", 10.0, 15.0, 10**6, 50.0), (3, "0", 0.0, 5.0, 10**9, None)]
     result = run("top_gainers_by_request", prices, requests=requests)
     assert_same_rows(result.drop("start_date", "end_date", "company_name"), expected)
@@ -118,15 +122,21 @@ def test_a_requested_sector_summary_is_the_mean_of_daily_means(run):
 
 def test_a_requested_chart_takes_whole_ticks_over_history_and_no_history_from_the_live_period(run):
     prices = closes("A", [1, 2, 3], "2023-12-30", open_price=7.0)
-    ticks = [tick(2, 0, "A", math.inf, trade_date="2023-12-31"), tick(1, 9, "A", 5.0, trade_date="2023-12-31"), tick(3, 9)]
-    result = run("requested_chart_series", prices, ticks, [chart("A"), chart("A", "candlestick"), chart("a"), chart(None)])
+    ticks = [
+        tick(2, 0, "A", math.inf, trade_date="2023-12-31"), tick(1, 9, "A", 5.0, trade_date="2023-12-31"), tick(3, 9)
+    ]
+    result = run(
+        "requested_chart_series", prices, ticks, [chart("A"), chart("A", "candlestick"), chart("a"), chart(None)]
+    )
     expected = [("A", 3, None, [1.0, None, 10.0]), ("A", 3, [7.0, None, None], [1.0, None, 10.0]), ("a", 0, None, [])]
     assert_same_rows(result.select("ticker", "point_count", "opens", "closes"), expected)
 
 
 def test_a_quote_may_be_from_the_very_instant_of_the_request_but_not_after_it(run):
     ticks = [tick(1, 10, "A", 5.0), tick(2, 10, "A", 6.0), tick(3, 11, "A", math.nan), tick(4, 12, "A", 7.0)]
-    requests = [chart("A", seconds=9.999999), chart("A", seconds=10), chart("A", seconds=11.9999), chart(None, seconds=99)]
+    requests = [
+        chart("A", seconds=9.999999), chart("A", seconds=10), chart("A", seconds=11.9999), chart(None, seconds=99)
+    ]
     expected = [(1, "A", "history", 2.0, None, None), (2, "A", "live", 6.0, 2, 0), (3, "A", "live", 6.0, 2, 1999)]
     result = run("quote_as_of_request", closes("A", [1, 2, 3], "2023-12-30"), ticks, requests)
     assert_same_rows(result, [*expected, (4, None, "none", None, None, None)])
@@ -152,12 +162,16 @@ def test_a_backtest_buys_the_bar_after_a_crossing_and_pays_for_each_trade(spark)
 
 def test_the_aftermath_counts_only_events_that_have_a_later_bar(spark):
     result = study_aftermath(price_frame(spark, closes("A", [100, 110, 99, 99, 198])), horizons=[1])
-    assert_same_rows(result, [(2023, "spike", 1, 1, -0.1, 0.0), (2023, "crash", 1, 1, 0.0, 0.0), (2023, "ordinary", 1, 1, 1.0, 1.0)])
+    assert_same_rows(
+        result, [(2023, "spike", 1, 1, -0.1, 0.0), (2023, "crash", 1, 1, 0.0, 0.0), (2023, "ordinary", 1, 1, 1.0, 1.0)]
+    )
 
 
 def test_a_replayed_volume_is_traded_once_at_its_latest_price(run):
     sent = [(10.0, 100), (20.0, 300), (12.0, 100), (99.0, 400), (15.0, 0)]
-    ticks = [tick(n, n, "A", close, volume=volume, low_price=10.0, high_price=20.0) for n, (close, volume) in enumerate(sent)]
+    ticks = [
+        tick(n, n, "A", close, volume=volume, low_price=10.0, high_price=20.0) for n, (close, volume) in enumerate(sent)
+    ]
     assert_same_rows(run("stream_vwap", ticks=ticks * 2), [("A", day("2024-01-02"), 2, 300, 5200.0, 5200 / 300)])
 
 

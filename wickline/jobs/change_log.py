@@ -15,14 +15,14 @@ from wickline.sources.tables import DAILY_PRICES, PRICE_FIELDS, PRICE_LINES
 from wickline.storage.scratch import materialise, scratch_folder, scratch_scope
 from wickline.storage.table import TableSpec
 
-_VALUES = f"struct<company_name string, sector string, industry string, {PRICE_FIELDS}, adj_close double, volume bigint>"
+_VALUES = f"company_name string, sector string, industry string, {PRICE_FIELDS}, adj_close double, volume bigint"
 _COMPARED = {field: column for field, column in PRICE_FILE_FIELDS.items() if field not in ("Date", "Ticker")}
 _DELIVERY_ORDER = ("delivered_ts", "line_id", "file_name")
 
 # Every record is kept with the version before it, also if they are equal: a file that comes late may get in between.
 _VERSIONS = TableSpec(
     "ticker string, trade_date date, delivered_ts timestamp_ltz, line_id bigint, file_name string, "
-    f"old {_VALUES}, new {_VALUES}",
+    f"old struct<{_VALUES}>, new struct<{_VALUES}>",
     keys=(*BAR_KEY, *_DELIVERY_ORDER),
     sort_by=("trade_date",),
 )
@@ -57,7 +57,10 @@ def read_change_log(spark: SparkSession, log_path: str) -> DataFrame:
         F.when(~is_first & ~F.col("old")[column].eqNullSafe(F.col("new")[column]), field)
         for field, column in _COMPARED.items()
     ]
-    labels = {"kind": F.when(is_first, "added").otherwise("restated"), "changed_fields": F.array_compact(F.array(*differing))}
+    labels = {
+        "kind": F.when(is_first, "added").otherwise("restated"),
+        "changed_fields": F.array_compact(F.array(*differing)),
+    }
     return _VERSIONS.at(spark, log_path).read().withColumns(labels).where(is_first | (F.size("changed_fields") > 0))
 
 

@@ -30,7 +30,8 @@ def repaired_ticks(messages: DataFrame) -> DataFrame:
         for name, kind in TICK_FIELDS.items()
         if kind == "double"
     ]
-    ticks = with_tick_fields(members.withColumn("numbers", F.format_string("{%s}", F.concat_ws(",", *numbers))), "numbers")
+    unquoted = members.withColumn("numbers", F.format_string("{%s}", F.concat_ws(",", *numbers)))
+    ticks = with_tick_fields(unquoted, "numbers")
     high, low = F.col("high_price"), F.col("low_price")
     repairs = {
         "trade_date": _value_of("Date"),

@@ -1,45 +1,40 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., SoCC 2014).
+"""Connected components by hooking and shortcutting (Liu and Tarjan, SOSA 2019).
 
-The number of steps grows with the logarithm of a component's size and not with the length of its chains, and no step
-adds links or gathers the neighbours of a node.
+Every node hooks on to its least lesser neighbour. A step moves each hook on to the grandparent and every other link to
+the parents of its ends, so chains are halved each time. No step adds links or gathers the neighbours of a node.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.operators.skew import salted_lookup, with_group_facts
+from wickline.operators.skew import SALT, salt_of
 from wickline.storage.scratch import materialise
 
 
 def component_roots(links: DataFrame) -> DataFrame:
     """For links given as two columns, (node, root) with the least node of its component for every other node in it."""
-    one, other = links.columns
-    stars = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    stars = materialise(stars.where(F.col("node") != F.col("root")).distinct(), "links")
-    while not _are_stars(stars):
-        stars = materialise(_small_star(_large_star(stars)), "links")
-    return stars
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that points to a lesser one has no other link."""
-    ends = _both_ways(links).groupBy("node").agg(F.count("*").alias("degree"), F.min("root").alias("least"))
-    return ends.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty()
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Point each node's greater neighbours to the least node that it knows."""
-    least = links.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("least"))
-    moved = salted_lookup(links.withColumnRenamed("root", "via"), least, "via", spread_by="node")
-    return moved.select("node", F.coalesce("least", "via").alias("root")).distinct()
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Point each node and its lesser neighbours to the least of those."""
-    known = with_group_facts(links, "node", spread_by="root", least=F.min("root"))
-    moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return known.select(moved.alias("node"), F.col("least").alias("root")).distinct()
-
-
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.union(links.select("root", "node"))
+    while True:
+        one, other = links.columns
+        links = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
+        links = materialise(links.where(F.col("node") != F.col("root")).distinct(), "links")
+        parents = materialise(_parents_of_inner_nodes(links), "parents")
+        if parents.isEmpty():
+            return links
+        known = _with_parent(_with_parent(links, parents, "node", "root"), parents, "root", "node")
+        is_hook = F.coalesce(F.col("node_parent") == F.col("root"), F.lit(True))
+        node = F.when(is_hook, F.col("node")).otherwise(F.col("node_parent"))
+        links = known.select(node.alias("node"), F.coalesce("root_parent", "root").alias("root"))
+
+
+def _parents_of_inner_nodes(links: DataFrame) -> DataFrame:
+    """The nodes that have a parent and some other link, once per salt of their neighbours. Stars have none."""
+    salts = F.collect_set(salt_of(links.sparkSession, "root")).alias(SALT)
+    ends = links.union(links.select("root", "node")).groupBy("node")
+    ends = ends.agg(F.count("*").alias("degree"), F.min("root").alias("parent"), salts)
+    inner = ends.where((F.col("parent") < F.col("node")) & (F.col("degree") > 1))
+    return inner.select("node", F.explode(SALT).alias(SALT), "parent")
+
+
+def _with_parent(links: DataFrame, parents: DataFrame, end: str, other_end: str) -> DataFrame:
+    salted = links.withColumn(SALT, salt_of(links.sparkSession, other_end))
+    return salted.join(parents.toDF(end, SALT, f"{end}_parent"), [end, SALT], "left")

@@ -58,9 +58,12 @@ def read_texts(spark: SparkSession, path: str) -> DataFrame:
 
 def list_file_names(spark: SparkSession, path: str) -> DataFrame:
     """The file_name of every file in a folder, including the empty ones, which a scan passes over."""
-    paths = spark.read.text(path).inputFiles() if input_exists(spark, path) else []
-    name = _unescaped(F.substring_index("path", "/", -1))
-    return spark.createDataFrame([(path,) for path in paths], "path string").select(name.alias("file_name"))
+    if not input_exists(spark, path):
+        return no_rows(spark, "file_name string")
+    # Spark holds this listing to plan a scan. It becomes a table inside the JVM, without a trip through Python.
+    paths = spark._jvm.java.util.Arrays.asList(spark.read.text(path)._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).select(_unescaped(F.substring_index("value", "/", -1)).alias("file_name"))
 
 
 def _with_line_id(lines: DataFrame, by_file_alone: bool) -> DataFrame:

@@ -89,22 +89,31 @@ def records_from_messages(messages: DataFrame) -> DataFrame:
 
     A topic keeps the order of a key only as one sender gives it, so each key is sent by one task, in msg_id order.
     """
-    numbers = {_ID_HEADER: F.col("msg_id")} | ({_TIME_HEADER: F.unix_micros("msg_ts")} if "msg_ts" in messages.columns else {})
-    headers = [F.struct(F.lit(name).alias("key"), n.cast("string").cast("binary").alias("value")) for name, n in numbers.items()]
+
+    def header(name: str, number: Column) -> Column:
+        return F.struct(F.lit(name).alias("key"), number.cast("string").cast("binary").alias("value"))
+
+    headers = [header(_ID_HEADER, F.col("msg_id"))]
+    if "msg_ts" in messages.columns:
+        headers.append(header(_TIME_HEADER, F.unix_micros("msg_ts")))
     in_order = messages.repartition(F.coalesce("key", F.col("msg_id").cast("string"))).sortWithinPartitions("msg_id")
-    placement = [name for name in ("key", "partition") if name in messages.columns]
-    return in_order.select(*placement, F.col("payload").cast("binary").alias("value"), F.array(*headers).alias("headers"))
+    return in_order.select(
+        *[name for name in ("key", "partition") if name in messages.columns],
+        F.col("payload").cast("binary").alias("value"),
+        F.array(*headers).alias("headers"),
+    )
 
 
 def messages_from_records(records: DataFrame, *also: ColumnOrName) -> DataFrame:
     """Kafka records as messages, followed by the columns in `also`.
 
-    Id and time are those that the publisher put into the headers. For other senders the time is the record's, and the id
-    is made of offset and partition, so it is unique and rises within a partition.
+    Id and time are those that the publisher put into the headers. For other senders the time is the record's, and the
+    id is made of offset and partition, so it is unique and rises within a partition.
     """
 
     def header(name: str) -> Column:
-        return F.get(F.filter("headers", lambda each: each["key"] == name), 0)["value"].cast("string").try_cast("bigint")
+        found = F.get(F.filter("headers", lambda each: each["key"] == name), 0)
+        return found["value"].cast("string").try_cast("bigint")
 
     position = F.col("offset") * _MAX_TOPIC_PARTITIONS + F.col("partition")
     return records.select(

@@ -38,7 +38,11 @@ _FRONTS = TableSpec("message_key string, msg_id bigint, msg_ts timestamp_ltz", k
 
 
 def relay_messages(
-    messages: DataFrame, target: Topic | str, output: str, partitions: int = TOPIC_PARTITIONS, batch_limit: int | None = None
+    messages: DataFrame,
+    target: Topic | str,
+    output: str,
+    partitions: int = TOPIC_PARTITIONS,
+    batch_limit: int | None = None,
 ) -> None:
     """Send the messages that have not been sent yet, and receive them in micro-batches of at most `batch_limit`.
 
@@ -64,7 +68,7 @@ def keyed_records(messages: DataFrame, partitions: int) -> DataFrame:
 
 
 def read_received(spark: SparkSession, output: str) -> DataFrame:
-    """Every message received, with its place in the topic, its key's previous message and whether it is out of order."""
+    """Every message received, its place in the topic, its key's previous message and whether it is out of order."""
     return _RECEIVED.at(spark, f"{output}/received").read()
 
 
@@ -109,7 +113,9 @@ class _Receiver:
 
 def _with_order_checked(messages: DataFrame) -> DataFrame:
     """A busy key is cut into slices. Keys rise along the order, so the running maximum starts afresh with each."""
-    placed = messages.withColumns({"place": F.struct("message_key", "msg_id"), "sent": F.struct("message_key", "msg_ts")})
+    placed = messages.withColumns(
+        {"place": F.struct("message_key", "msg_id"), "sent": F.struct("message_key", "msg_ts")}
+    )
     checked = with_running_max(placed, "place", "sent", "latest")
     checked = checked.select(*messages.columns, (F.col("latest.msg_ts") > F.col("msg_ts")).alias("out_of_order"))
     steps = steps_where(checked, "message_key", "msg_id", F.lit(True))
@@ -119,14 +125,16 @@ def _with_order_checked(messages: DataFrame) -> DataFrame:
 def _append_to_folder(records: DataFrame, folder: str, limit: int) -> None:
     spark = records.sparkSession
     segments = [f"{folder}/{name}" for name in _segments(spark, folder)]
-    held = spark.read.schema(_RECORDS).parquet(*segments, recursiveFileLookup=True) if segments else no_rows(spark, _RECORDS)
+    reader = spark.read.schema(_RECORDS).options(recursiveFileLookup=True)
+    held = reader.parquet(*segments) if segments else no_rows(spark, _RECORDS)
     ranked = numbered(records, ["partition", "msg_id"], "rank")
     # One row per partition of the topic, so this is safe to broadcast.
     firsts = ranked.groupBy("partition").agg(F.min("rank").alias("first_rank"))
     starts = F.broadcast(firsts.join(held.groupBy("partition").count(), "partition", "left"))
     offset = F.col("rank") - F.col("first_rank") + F.coalesce("count", F.lit(0))
-    placed = numbered(ranked.join(starts, "partition").select(*records.columns, offset.alias("offset")), ["msg_id"], "rank")
-    segmented = placed.withColumn("segment", floor_divide(F.col("rank") - 1, limit)).drop("rank")
+    placed = ranked.join(starts, "partition").select(*records.columns, offset.alias("offset"))
+    segment = floor_divide(F.col("rank") - 1, limit)
+    segmented = numbered(placed, ["msg_id"], "rank").withColumn("segment", segment).drop("rank")
     segmented.write.partitionBy("segment").parquet(f"{folder}/{len(segments):012d}-{uuid.uuid4().hex}")
 
 

@@ -36,4 +36,5 @@ def start_on_new_ticks(
                 commit(new, touched, number)
                 seen.commit(new, number)
 
-    return start_commits(ticks.withColumn("minute", floor_divide(F.unix_seconds("msg_ts"), 60)), commit_new, output, trigger)
+    minute = floor_divide(F.unix_seconds("msg_ts"), 60)
+    return start_commits(ticks.withColumn("minute", minute), commit_new, output, trigger)

@@ -1,4 +1,4 @@
-"""Jobs that compare a tick with earlier ones. Each ticker's micro-batches should follow tick_id, as a keyed topic's do."""
+"""Jobs that compare a tick with earlier ones. Each ticker's ticks should come in order, as from a keyed topic."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -38,7 +38,9 @@ def _per_minute(key: str, measures: str = "") -> TableSpec:
 _TICK_RATE = _per_minute("second_start timestamp_ltz")
 _TICKER_COUNTS = _per_minute("ticker string")
 _MOST_ACTIVE = _per_minute("place int", "ticker string")
-_CANDLES = _per_minute("ticker string", f"first {_TIMED_PRICE}, last {_TIMED_PRICE}, min_price double, max_price double")
+_CANDLES = _per_minute(
+    "ticker string", f"first {_TIMED_PRICE}, last {_TIMED_PRICE}, min_price double, max_price double"
+)
 _MOMENTS = _per_minute("ticker string", "mean_price double, squares double, min_price double, max_price double")
 _ACTIVE_SPANS = _per_minute("ticker string", "first_ts timestamp_ltz, last_ts timestamp_ltz")
 
