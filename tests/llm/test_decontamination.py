@@ -47,10 +47,14 @@ def test_unrelated_text_is_not_aligned_at_all():
 def test_leaks_are_found_through_case_punctuation_typos_and_odd_rows(spark):
     long, essay = prose(1, 300_000), prose(2, 100)
     edited = "WHICH river -- runs thru the old town\nof Lower Tesing"
-    rows = [(1, f"Quiz: {QUESTION} Guess!"), (2, edited), (3, f"{long} {QUESTION}"), (None, QUESTION), (4, essay[200:400])]
+    rows = [
+        (1, f"Quiz: {QUESTION} Guess!"), (2, edited), (3, f"{long} {QUESTION}"), (None, QUESTION), (4, essay[200:400])
+    ]
     rows += [(1, "Same id, and clean."), (None, "Yes"), (5, None), (6, ""), (7, "Which river runs through the town?")]
     docs = with_clashing_columns(documents(spark, [*rows, rows[1]]))
-    items = with_clashing_columns(benchmark(spark, [(0, QUESTION), (0, QUESTION), (None, essay), (2, "Yes"), (3, None)]))
+    items = with_clashing_columns(
+        benchmark(spark, [(0, QUESTION), (0, QUESTION), (None, essay), (2, "Yes"), (3, None)])
+    )
 
     leaks = find_leaks(docs, items, passages_per_block=4)
     assert_same_rows(
@@ -67,7 +71,9 @@ def test_no_documents_or_no_benchmark(spark):
 
 
 def test_every_verbatim_item_in_the_corpus_is_found(spark, medium_dir):
-    verbatim = run_sql("SELECT doc_id, item_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)", medium_dir)
+    verbatim = run_sql(
+        "SELECT doc_id, item_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)", medium_dir
+    )
     expected = {tuple(row.values()) for row in verbatim.to_pylist()}
     found = set(queries.benchmark_leaks(spark, medium_dir).select("doc_id", "item_id").collect())
     assert expected and expected <= found and len(found) <= 1.2 * len(expected)

@@ -11,7 +11,9 @@ from wickline.llm.exact_dedup import drop_copies, mark_copies, split_by_repetiti
 
 def test_nulls_repeated_rows_and_long_texts(spark):
     long = "x" * 3_000_000
-    rows = [(1, None), (2, ""), (3, "Same"), (3, "Same"), (None, "sAME"), (None, "no id"), (5, f"{long}a"), (6, f"{long}b")]
+    rows = [
+        (1, None), (2, ""), (3, "Same"), (3, "Same"), (None, "sAME"), (None, "no id"), (5, f"{long}a"), (6, f"{long}b")
+    ]
     marked = mark_copies(with_clashing_columns(documents(spark, rows)))
     assert_same_rows(
         marked.drop("text_sha256"),

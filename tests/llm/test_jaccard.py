@@ -17,7 +17,9 @@ from wickline.llm.jaccard.geometry import Sets, similar_pairs, voronoi_cells
 def brute_force(texts: list[str], width: int, threshold: Fraction) -> list[tuple]:
     worded = [text.encode().lower().split() for text in texts]
     sets = [{tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} - {()} for words in worded]
-    links = [(i, j) for (i, a), (j, b) in combinations(enumerate(sets), 2) if a and len(a & b) >= threshold * len(a | b)]
+    links = [
+        (i, j) for (i, a), (j, b) in combinations(enumerate(sets), 2) if a and len(a & b) >= threshold * len(a | b)
+    ]
     roots, degrees = least_reachable(range(len(sets)), links), Counter(end for link in links for end in link)
     return [(number, len(shingles), roots[number], degrees[number]) for number, shingles in enumerate(sets)]
 
@@ -53,7 +55,9 @@ def as_sets(sets: list[set]) -> Sets:
 @pytest.mark.parametrize("threshold", [Fraction(1), Fraction(9, 10), Fraction(4, 5), Fraction(1, 2)])
 def test_a_task_finds_each_similar_pair_once(threshold):
     draw = random.Random(3)
-    sets = [set(draw.sample(range(first, first + 40), draw.randint(37, 40))) for first in draw.choices(range(150), k=600)]
+    sets = [
+        set(draw.sample(range(first, first + 40), draw.randint(37, 40))) for first in draw.choices(range(150), k=600)
+    ]
     found = [
         tuple(sorted((rows[row], columns[column])))
         for rows, columns, similar in similar_pairs(as_sets(sets), threshold)

@@ -28,7 +28,9 @@ def test_edit_distances_are_exact(one, other):
     assert within_edits(one, other, distance) and not within_edits(one, other, distance - 1)
 
 
-@pytest.mark.parametrize(("words", "changes", "least_recall"), [(10, 1, 0.9), (60, 1, 0.98), (60, 2, 0.8), (600, 3, 0.9)])
+@pytest.mark.parametrize(
+    ("words", "changes", "least_recall"), [(10, 1, 0.9), (60, 1, 0.98), (60, 2, 0.8), (600, 3, 0.9)]
+)
 def test_lightly_edited_lines_share_a_block(words, changes, least_recall):
     draw, lines = random.Random(1), [prose(seed, words) for seed in range(300)]
     prints = fingerprints([line.encode() for line in lines])

@@ -14,14 +14,35 @@ STATED = [queries.exact_copies, queries.jaccard_components, queries.url_verdicts
 @pytest.fixture(scope="module")
 def odd_dir(tmp_path_factory) -> str:
     folder, long = tmp_path_factory.mktemp("odd-corpus"), prose(1, 200)
-    texts = [None, "", " \t", "One", "one", "one\n", "É", "é", "a b", "a\xa0b", "a  B", long, f"{long} end", "x " * 50, "x x x"]
+    texts = [
+        None,
+        "",
+        " \t",
+        "One",
+        "one",
+        "one\n",
+        "É",
+        "é",
+        "a b",
+        "a\xa0b",
+        "a  B",
+        long,
+        f"{long} end",
+        "x " * 50,
+        "x x x",
+    ]
     deliver(folder, DOCUMENTS, [{"doc_id": number - 3, "text": text} for number, text in enumerate(texts)])
     urls = [
-        *(None, "", "example.com/en/", "http://com", "http://com/", "HTTP://WWW.Example.COM/en/a", "x://a.example.com/en/"),
-        *("http://example.com/EN/", "http://myexample.com/en/", "http://a.net/es", "http://a.net/es/?x#y", "http://planet/fr/"),
+        *(None, "", "example.com/en/", "http://com", "http://com/", "HTTP://WWW.Example.COM/en/a"),
+        *("x://a.example.com/en/", "http://example.com/EN/", "http://myexample.com/en/"),
+        *("http://a.net/es", "http://a.net/es/?x#y", "http://planet/fr/"),
         *("http://a.net:80/fr/", "http://a.org?u=http://b.net/fr/", "http://casino-bets.org/", "http://a.org/casino"),
     ]
-    deliver(folder, PAGES, [(number, url, [None, "", "<p>é</p>", f"{number}"][number % 4]) for number, url in enumerate(urls)])
+    deliver(
+        folder,
+        PAGES,
+        [(number, url, [None, "", "<p>é</p>", f"{number}"][number % 4]) for number, url in enumerate(urls)],
+    )
     return str(folder)
 
 

@@ -56,7 +56,8 @@ def test_a_bloom_filter_holds_its_keys_and_few_others_without_shuffling_rows(spa
 def test_listed_keys_are_removed_whole_and_null_equals_null(spark):
     rows = documents(spark, [(1, "a"), (1, "b"), (None, "c"), (None, None), (2, "a")])
     listed = documents(spark, [(1, "a"), (None, None)])
-    assert set(without_listed(rows, [F.col("doc_id"), F.col("text")], listed).collect()) == {(1, "b"), (None, "c"), (2, "a")}
+    kept = without_listed(rows, [F.col("doc_id"), F.col("text")], listed)
+    assert set(kept.collect()) == {(1, "b"), (None, "c"), (2, "a")}
 
 
 def test_shared_postings_are_those_of_keys_with_two_owners(spark):
@@ -70,7 +71,9 @@ def test_shared_postings_are_those_of_keys_with_two_owners(spark):
 
 
 def test_the_postings_of_a_hot_key_are_spread_over_buckets():
-    batches = [pa.record_batch({"owner": range(first, first + 100), "keys": [b"hot"] * 100}) for first in range(0, 9000, 100)]
+    batches = [
+        pa.record_batch({"owner": range(first, first + 100), "keys": [b"hot"] * 100}) for first in range(0, 9000, 100)
+    ]
     load = Counter()
     for packet in pa.Table.from_batches(postings._pack_postings(3, 30, iter(batches))).to_pylist():
         load[packet["bucket"]] += len(packet["keys"]) // 3

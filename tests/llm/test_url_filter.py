@@ -27,30 +27,51 @@ def test_the_index_finds_the_rule_that_trying_all_rules_finds(spark):
         return "".join(draw.choices(parts.split(), k=draw.randint(1, most)))
 
     urls = [(made_of("a b ab . . -", 6), draw.choice(["", "/" + made_of("a b A / . + $ (", 5)])) for _ in range(1500)]
-    patterns = {made_of("a B ab . - * ^", 4) + draw.choice(["", "/" + made_of("a b A / . + $ ( * ^", 4)]) for _ in range(400)}
-    rules = [(pattern, draw.choice([ALLOW, BLOCK]), draw.randint(0, 1)) for pattern in sorted(patterns) if pattern.strip("*^")]
+    patterns = {
+        made_of("a B ab . - * ^", 4) + draw.choice(["", "/" + made_of("a b A / . + $ ( * ^", 4)]) for _ in range(400)
+    }
+    rules = [
+        (pattern, draw.choice([ALLOW, BLOCK]), draw.randint(0, 1))
+        for pattern in sorted(patterns) if pattern.strip("*^")
+    ]
     expected = []
     for number, (host, path) in enumerate(urls):
-        ranked = [(rank, len(text), action == BLOCK, text, action) for text, action, rank in rules if fits(text, host, path)]
+        ranked = [
+            (rank, len(text), action == BLOCK, text, action) for text, action, rank in rules if fits(text, host, path)
+        ]
         expected.append((number, *max(ranked, default=(None, ALLOW))[-2:]))
     assert len({pattern for _, pattern, _ in expected}) > 30
 
     rows = pages(spark, [(number, f"http://{host}{path}?a.b", None) for number, (host, path) in enumerate(urls)])
-    assert_same_rows(judge_urls(rows, frame(spark, RULE_SCHEMA, rules)).select("page_id", "pattern", "verdict"), expected)
+    assert_same_rows(
+        judge_urls(rows, frame(spark, RULE_SCHEMA, rules)).select("page_id", "pattern", "verdict"), expected
+    )
 
 
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     usage = {"": 9, "com": 9, "shop": 4, "cart": 2, "item": 1}
     tokens = frame(spark, "token string", [(token,) for token, uses in usage.items() for _ in range(uses)])
     patterns = ["shop.com/cart/", "shop.com/item", "item*.com", "*cart*", "unseen.com"]
-    index = index_rules(rule_table(spark, [(pattern, BLOCK, 0) for pattern in patterns]), tokens.withColumn(SALT, F.lit(0)))
+    index = index_rules(
+        rule_table(spark, [(pattern, BLOCK, 0) for pattern in patterns]), tokens.withColumn(SALT, F.lit(0))
+    )
     assert_same_rows(index.select("pattern", "token"), list(zip(patterns, ["cart", "shop", "com", ""])))
 
 
 def test_odd_urls_and_odd_rules(spark):
     long = "http://a.org/" + "a" * 200_000
-    rows = [(1, None), (2, ""), (None, "http://a.org/b"), (3, "http://A.ORG"), (3, "http://A.ORG"), (4, long), (5, f"{long}z")]
-    rules = [("a.org", ALLOW, None), ("a.org", BLOCK, 0), ("a.org/*a*a*a*a*z", ALLOW, 0), (None, BLOCK, 9), ("org", None, 9)]
+    rows = [
+        (1, None),
+        (2, ""),
+        (None, "http://a.org/b"),
+        (3, "http://A.ORG"),
+        (3, "http://A.ORG"),
+        (4, long),
+        (5, f"{long}z"),
+    ]
+    rules = [
+        ("a.org", ALLOW, None), ("a.org", BLOCK, 0), ("a.org/*a*a*a*a*z", ALLOW, 0), (None, BLOCK, 9), ("org", None, 9)
+    ]
     urls = with_clashing_columns(pages(spark, [(*row, None) for row in rows]))
     judged = judge_urls(urls, frame(spark, RULE_SCHEMA, rules), default="unknown")
     expected = [(1, "unknown"), (2, "unknown"), (None, BLOCK), (3, BLOCK), (4, BLOCK), (5, ALLOW)]
@@ -60,4 +81,5 @@ def test_odd_urls_and_odd_rules(spark):
 
 def test_no_pages_or_no_rules(spark):
     assert judge_urls(pages(spark, []), rule_table(spark, [("com", BLOCK, 0)])).collect() == []
-    assert judge_urls(pages(spark, [(1, "http://a.com/", None)]), frame(spark, RULE_SCHEMA, [])).first().verdict == ALLOW
+    judged = judge_urls(pages(spark, [(1, "http://a.com/", None)]), frame(spark, RULE_SCHEMA, []))
+    assert judged.first().verdict == ALLOW

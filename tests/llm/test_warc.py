@@ -31,7 +31,8 @@ def test_pages_come_back_and_a_failed_attempt_is_not_read(spark, archive):
 
 def test_the_seek_table_and_the_index_lead_to_each_record(spark, archive):
     index = read_index(spark, archive).collect()
-    assert len({row.bundle for row in index}) > 2 and max(row.frame for row in index) > 2 and any(row.offset for row in index)
+    assert len({row.bundle for row in index}) > 2
+    assert max(row.frame for row in index) > 2 and any(row.offset for row in index)
     for row in index:
         data = Path(archive, "bundles", row.bundle).read_bytes()
         frames, _, magic = struct.unpack("<IBI", data[-9:])

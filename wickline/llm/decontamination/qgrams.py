@@ -65,7 +65,7 @@ class PassageIndex:
         return list(best.values())
 
     def candidate_bands(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passages and first diagonals of all bands, two strides wide, that have the q-grams that the lemma asks."""
+        """The passages and first diagonals of all bands, two strides wide, that reach the lemma's count."""
         slots = self._slots(codes)
         positions = np.flatnonzero(self._slot_is_used.take(slots))
         firsts = self._slot_bounds[slots[positions]]
@@ -124,5 +124,5 @@ class PassageIndex:
             cells = np.minimum.accumulate(cells - width * lanes, axis=1) + width * lanes
             np.copyto(last_cells, cells, where=(lengths == row + 1)[:, None])
         edits, first_lanes = np.divmod(last_cells.min(axis=1), width)
-        span = np.clip([diagonals + first_lanes, diagonals + last_cells.argmin(axis=1) + lengths - 1], 0, len(codes) - 1)
+        span = np.clip(diagonals + [first_lanes, last_cells.argmin(axis=1) + lengths - 1], 0, len(codes) - 1)
         return np.column_stack((passages, *span, edits))[edits <= self.budgets[passages]]

@@ -15,9 +15,9 @@ from xxhash import xxh3_64_hexdigest
 
 # Element names of HTML, by the part that they play in a page's text.
 _BLOCKS = frozenset(
-    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer "
-    "form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot "
-    "th thead tr ul".split()
+    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
+    "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody "
+    "td tfoot th thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NEVER_SHOWN = "script|style|title|textarea|noscript|iframe"
@@ -28,8 +28,8 @@ _ENDED_BY_SIBLING["tr"] = ("td", "th", "tr")
 # Words by which classes, ids and ARIA roles commonly announce that an element is not the article.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
-    "related replies reply share sidebar social sponsor sponsored subscribe".split()
+    "contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination "
+    "popup promo related replies reply share sidebar social sponsor sponsored subscribe".split()
 )
 # Classes like `has-sidebar` and `tag-social` describe an element and do not name it.
 _DESCRIBING_WORDS = frozenset("category has is no tag with without".split())
@@ -125,10 +125,11 @@ class _Reader:
         parent = self._open[-1]
         says_furniture, says_article = _announced(attributes) if tag not in ("html", "body") else (False, False)
         marks_article = says_article or tag in ("article", "main")
+        is_furniture = says_furniture or tag in _FURNITURE or (tag == "header" and not parent.in_article)
         element = _Element(
             tag,
             len(self._blocks),
-            parent.is_furniture or says_furniture or tag in _FURNITURE or (tag == "header" and not parent.in_article),
+            is_furniture or (parent.is_furniture and tag != "main"),
             parent.in_article or marks_article,
             # Some frameworks wrap the whole page in a form, so an article inside one counts as outside.
             (parent.in_form or tag == "form") and not marks_article,

@@ -47,7 +47,8 @@ class Sets:
         step = max(1, _MATRIX_CELLS // (len(ones) + len(others)))
         overlaps = np.zeros((len(ones), len(others)), np.int64)
         for first in range(0, column_count, step):
-            left, right = (np.zeros((len(side), min(step, column_count - first)), np.float32) for side in (ones, others))
+            width = min(step, column_count - first)
+            left, right = (np.zeros((len(side), width), np.float32) for side in (ones, others))
             for matrix, (rows, elements) in zip((left, right), sides):
                 column = columns[elements] - first
                 inside = (column >= 0) & (column < step)

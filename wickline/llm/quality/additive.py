@@ -1,6 +1,6 @@
 """A generalised additive model with pairwise interactions (Lou, Caruana, Gehrke and Hooker, KDD 2013).
 
-The log-odds are a sum of lookups: one table over the bins of each feature, and one over the bins of each of a few pairs.
+The log-odds are a sum of lookups: one table over the bins of each feature, and one for each of a few pairs of features.
 Boosting visits the tables in a cycle and adds a shallow tree to each, with steps so small that their order hardly
 matters. The pairs are chosen afterwards, by how much one cut in each of two features explains of what is left.
 """

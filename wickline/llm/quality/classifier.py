@@ -42,7 +42,8 @@ def score_quality(
     The score depends on the text alone, all of which is measured, so equal texts tie. A null text is scored as the
     empty one. Null ids are carried, repeated rows are each scored, and no rows give no rows.
     """
-    return map_texts(docs, text_column, [F.col(id_column).alias("doc_id")], partial(_add_up_tables, model), "score double")
+    carried = [F.col(id_column).alias("doc_id")]
+    return map_texts(docs, text_column, carried, partial(_add_up_tables, model), "score double")
 
 
 def _measure(texts: list[str]) -> dict:

@@ -1,9 +1,8 @@
-"""A Bloom filter that is built and probed with DataFrame functions, and joins that use it to spare rows a shuffle."""
+"""A Bloom filter that is built and probed with DataFrame functions, and a join that uses it to spare rows a shuffle."""
 
 from dataclasses import dataclass
 from functools import reduce
 from math import ceil
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,21 +45,12 @@ class BloomFilter:
         return rows.join(pages, holds, "left_semi"), rows.join(pages, holds, "left_anti")
 
 
-def only_listed(rows: DataFrame, key: list[Column], listed: DataFrame) -> DataFrame:
-    """The rows whose key is a row of the stored table `listed`. Hardly any other row is shuffled."""
-    suspects, _ = BloomFilter.of(listed).split(rows, key[0])
-    return _join_on_key(suspects, key, listed, "left_semi")
-
-
 def without_listed(rows: DataFrame, key: list[Column], listed: DataFrame) -> DataFrame:
     """The rows whose key is not a row of the stored table `listed`. Hardly any of them is shuffled."""
     suspects, others = BloomFilter.of(listed).split(rows, key[0])
-    return others.union(_join_on_key(suspects, key, listed, "left_anti"))
-
-
-def _join_on_key(rows: DataFrame, key: list[Column], listed: DataFrame, how: str) -> DataFrame:
     listed = listed.toDF(*[f"_listed_{place}" for place in range(len(key))])
-    return rows.join(listed, reduce(and_, [part.eqNullSafe(listed[place]) for place, part in enumerate(key)]), how)
+    same_key = [part.eqNullSafe(listed[place]) for place, part in enumerate(key)]
+    return others.union(suspects.join(listed, same_key, "left_anti"))
 
 
 def _place(key: Column, page_count: int) -> tuple[Column, Column, Column]:

@@ -35,8 +35,9 @@ def normalise(codes: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np
     kept = folded != SPACE
     kept[1:] |= folded[:-1] > SPACE
     origins = np.flatnonzero(kept)
-    before_separator = np.searchsorted(origins, separators) - 1
-    origins = np.delete(origins, before_separator[folded[origins[before_separator]] == SPACE])
+    before_separator = origins[np.searchsorted(origins, separators) - 1]
+    kept[before_separator] = folded[before_separator] != SPACE
+    origins = np.flatnonzero(kept)
     return folded.take(origins), origins
 
 

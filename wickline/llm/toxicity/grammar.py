@@ -74,7 +74,8 @@ def targets() -> Transducer:
         else:
             yield symbol, _UNTARGETED[phase], done
 
-    return Transducer.explore(_ALPHABET, (before, 0), step, lambda state: {before: 0.0, **_UNTARGETED}.get(state[0], 1.0))
+    final_weights = {before: 0.0, **_UNTARGETED}
+    return Transducer.explore(_ALPHABET, (before, 0), step, lambda state: final_weights.get(state[0], 1.0))
 
 
 def negation() -> Transducer:

@@ -9,15 +9,15 @@ from wickline.llm.toxicity import grammar
 
 # Starting vocabulary by word class: English, then German, French and Spanish.
 _WORDS_BY_CLASS = {
-    grammar.INSULTING: "asshole bastard bitch clown cretin disgusting dumb fool idiot idiots imbecile jerk loser losers "
-    "moron morons pathetic scum stupid trash ugly vermin worthless "
+    grammar.INSULTING: "asshole bastard bitch clown cretin disgusting dumb fool idiot idiots imbecile jerk "
+    "loser losers moron morons pathetic scum stupid trash ugly vermin worthless "
     "abschaum arschloch dummkopf trottel abruti connard crétin imbécile estúpido gilipollas idiota imbécil",
     grammar.HARM: "beat choke destroy hang hurt kill murder punch shoot stab strangle "
     "erschieße töte frapper tuer golpear matar",
     grammar.INTENT: "going gonna hope ll shall should wanna want will werde vais voy",
     grammar.TARGET: "he her him she them they u you your yourself dich dir du toi tu vous eres tú usted",
-    grammar.NEGATION: "ain't aren't can't cannot didn't doesn't don't isn't neither never no nobody nor not wasn't won't "
-    "wouldn't kein keine nicht niemals jamais pas nunca",
+    grammar.NEGATION: "ain't aren't can't cannot didn't doesn't don't isn't neither never no nobody nor not "
+    "wasn't won't wouldn't kein keine nicht niemals jamais pas nunca",
     grammar.REPORT: "alleged called claimed quoted reported said says shouted told wrote yelled "
     "nannte sagte schrieb dit traité dijo llamó",
     grammar.PAUSE: ", but however aber sondern mais pero sino",

@@ -13,7 +13,8 @@ from wickline.storage.scratch import materialise
 
 TOXIC_FROM = 0.7
 
-_SCHEMA = "score double, attacks array<struct<start: bigint, end: bigint, kind: string, word: string, severity: double>>"
+_ATTACK = "struct<start: bigint, end: bigint, kind: string, word: string, severity: double>"
+_SCHEMA = f"score double, attacks array<{_ATTACK}>"
 
 
 def score_toxicity(

@@ -75,10 +75,10 @@ def _companions(docs: DataFrame, text_column: str, lexicon: Lexicon, max_words:
     """The words whose documents mostly have some other insult. Copies of one document are only one company."""
     severe = (word for word, severity in lexicon.severities.items() if severity >= _SURE_SEVERITY)
     count = partial(_count_company, frozenset(w for w in severe if WORD_CLASSES.get(w, INSULTING) == INSULTING))
-    counts = map_texts(docs, text_column, [], count, "word string, documents bigint, accompanied bigint, companies bigint")
-    counts = counts.groupBy("word").agg(
-        (F.sum("accompanied") / F.sum("documents")).alias("share"), F.bit_count(F.bit_or("companies")).alias("companies")
-    )
+    schema = "word string, documents bigint, accompanied bigint, companies bigint"
+    share, companies = F.sum("accompanied") / F.sum("documents"), F.bit_count(F.bit_or("companies"))
+    by_word = map_texts(docs, text_column, [], count, schema).groupBy("word")
+    counts = by_word.agg(share.alias("share"), companies.alias("companies"))
     telling = (F.col("companies") >= _MIN_COMPANIES) & (F.col("share") >= _MIN_ACCOMPANIED_SHARE)
     return _best_new_words(counts.where(telling), F.col("companies") * F.col("share"), max_words)
 

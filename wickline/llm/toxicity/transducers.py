@@ -37,7 +37,9 @@ class Transducer:
 
         while len(arcs) < len(states):
             state = states[len(arcs)]
-            arcs.append({read: [(out, weight, number(to)) for out, weight, to in step(state, read)] for read in alphabet})
+            arcs.append(
+                {read: [(out, weight, number(to)) for out, weight, to in step(state, read)] for read in alphabet}
+            )
         return cls(arcs, [final_weight(state) for state in states])
 
     def compose(self, second: "Transducer") -> "Transducer":

@@ -145,7 +145,9 @@ def _write_bundles(
                 writer = FrameWriter(sink, frame_bytes, level)
                 for page in chain([first], pages):
                     identifier, record = format_record(page, date)
-                    yield dict(zip(schema.names, (identifier, page["page_id"], bundle, *writer.add(record), len(record))))
+                    yield dict(
+                        zip(schema.names, (identifier, page["page_id"], bundle, *writer.add(record), len(record)))
+                    )
                     if sink.tell() >= bundle_bytes:
                         break
                 writer.finish()
