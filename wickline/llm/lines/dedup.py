@@ -9,10 +9,11 @@ many blocks they share, and only their texts are fetched. A meeting that is too
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain, groupby
-from operator import itemgetter
+from itertools import chain, groupby, islice
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from wickline.llm.support.postings import in_tiles, shared_postings
 from wickline.llm.support.tasks import SOURCE_ROW, map_batches, map_texts
 from wickline.llm.support.text import LINE_FEED, code_points, normalise, text_of
 from wickline.operators.components import component_roots
+from wickline.operators.parsing import with_parsed
 from wickline.operators.skew import SALT, salt_of, with_group_facts
 from wickline.storage.scratch import materialise, materialise_result
 
@@ -39,6 +41,17 @@ MAX_DIFFERING_BITS = 32 * BLOCKS // 4
 
 # A block's key in the join: its number and its bits.
 _KEY = np.dtype([("block", "u1"), ("bits", "<u4")])
+_KEY_ONES = sum(1 << 8 * _KEY.itemsize * block for block in range(BLOCKS))
+_KEY_TOPS = _KEY_ONES << 8 * _KEY.itemsize - 1
+
+
+class _Attendee(NamedTuple):
+    leader: int
+    tile: int
+    side: int
+    line: int
+    keys: bytes
+    wording: str
 
 
 def remove_repeated_lines(
@@ -88,22 +101,22 @@ def find_repeated_lines(
 def _find_repeats(texts: DataFrame, similarity: float, min_chars: int, max_load: int) -> DataFrame:
     describe = partial(_describe_lines, min_chars)
     carried = [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
-    occurrences = materialise(map_texts(texts, "text", carried, describe, "line_no int, line bigint, keys binary"), "lines")
-    occurrences = occurrences.withColumn("place", F.struct("doc_id", "text_hash", "line_no"))
+    occurrences = map_texts(texts, "text", carried, describe, "line_no int, line bigint, keys binary")
+    occurrences = materialise(occurrences, "lines").select("*", _place())
     occurrences = occurrences.withColumn(SALT, salt_of(texts.sparkSession, "place"))
     summary = [F.min("place").alias("first"), F.count("*").alias("uses"), F.collect_set(SALT).alias("salts")]
     lines = materialise(occurrences.groupBy("line").agg(*summary), "distinct-lines")
 
     meetings = materialise(_meetings(occurrences), "meetings")
-    holders = lines.join(meetings, "line", "left_semi").select("first.doc_id").distinct()
-    suspects, _ = BloomFilter.of(materialise(holders, "line-holders")).split(texts, F.col("doc_id"))
-    wordings = map_texts(suspects, "text", [], describe, "line bigint, keys binary, wording string")
-    links = _links(meetings.join(wordings.dropDuplicates(["line"]), "line"), similarity, max_load)
+    wanted = materialise(lines.join(meetings, "line", "left_semi").select(F.col("first").alias("place")), "places")
+    wordings = map_texts(_lines_at(texts, wanted), "text", [], describe, "line bigint, keys binary, wording string")
+    links = _links(meetings.join(wordings, "line"), similarity, max_load)
 
     roots = component_roots(links)
     linked = roots.union(roots.select("root", "root").distinct()).withColumnRenamed("node", "line")
     repeated = lines.join(linked, "line", "left").where((F.col("uses") > 1) | F.col("root").isNotNull())
-    groups = with_group_facts(repeated.withColumn("root", F.coalesce("root", "line")), "root", "line", kept=F.min("first"))
+    repeated = repeated.withColumn("root", F.coalesce("root", "line"))
+    groups = with_group_facts(repeated, "root", spread_by="line", kept=F.min("first"))
     fates = occurrences.join(groups.select("line", F.explode("salts").alias(SALT), "kept"), ["line", SALT])
     kept = [F.col("kept.doc_id").alias("kept_id"), F.col("kept.line_no").alias("kept_line")]
     return fates.where(F.col("place") != F.col("kept")).select("place.*", *kept).distinct()
@@ -121,57 +134,73 @@ def _describe_lines(min_chars: int, texts: list[str]) -> dict:
         SOURCE_ROW: part_numbers(line_counts)[chosen],
         "line_no": ranges(0, line_counts)[chosen],
         "line": np.fromiter(map(xxh3_64_intdigest, encoded), np.uint64).view(np.int64),
-        "keys": [row.tobytes() for row in keys.view(np.uint8)],
+        "keys": keys.view(f"V{BLOCKS * _KEY.itemsize}").ravel().tolist(),
         "wording": encoded,
     }
 
 
 def _meetings(occurrences: DataFrame) -> DataFrame:
     """(line, leader) for the least line of each block that a line shares with a different one."""
-    shared = shared_postings(occurrences.withColumnRenamed("line", "owner"), _KEY.itemsize, BLOCKS * occurrences.count())
+    owners = occurrences.withColumnRenamed("line", "owner")
+    shared = shared_postings(owners, _KEY.itemsize, BLOCKS * occurrences.count())
     led = with_group_facts(materialise(shared, "shared-blocks"), "key", "owner", leader=F.min("owner"))
     return led.select(F.col("owner").alias("line"), "leader").distinct()
 
 
+def _lines_at(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """The text of the line at each of some stored places. Hardly any other line is shuffled."""
+    hashed = with_parsed(texts, "text_hash", F.xxhash64("text"))
+    lines = hashed.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+    suspects, _ = BloomFilter.of(places).split(lines.select(_place(), "text"), F.col("place"))
+    return suspects.dropDuplicates(["place"]).join(places, "place", "left_semi")
+
+
+def _place() -> Column:
+    return F.struct("doc_id", "text_hash", "line_no").alias("place")
+
+
 def _links(attendees: DataFrame, similarity: float, max_load: int) -> DataFrame:
     load = F.sum(F.length("wording") + _LOAD_PER_LINE)
     sized = with_group_facts(materialise(attendees, "attendees"), "leader", "line", load=load)
     blocks = F.when(F.col("load") > max_load, F.ceil(2 * F.col("load") / max_load)).otherwise(1)
     tiles = in_tiles(sized, "line", blocks).repartition("leader", "tile").sortWithinPartitions("leader", "tile", "line")
-    return map_batches(tiles, partial(_link_tiles, similarity), "line bigint, root bigint")
+    return map_batches(tiles.select(*_Attendee._fields), partial(_link_tiles, similarity), "line bigint, root bigint")
 
 
 def _link_tiles(similarity: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Point each line to the least line that it is connected with inside its tile."""
-    rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-    links = []
-    for _, tile in groupby(rows, itemgetter("leader", "tile")):
-        tile = list(tile)
-        links += [{"line": row["line"], "root": tile[root]["line"]} for row, root in zip(tile, _roots(tile, similarity))]
-        if len(links) >= 10_000:
-            yield pa.RecordBatch.from_pylist(links)
-            links = []
-    if links:
-        yield pa.RecordBatch.from_pylist(links)
-
-
-def _roots(tile: list[dict], similarity: float) -> np.ndarray:
-    """Candidates are verified nearest first, and not at all once they are connected some other way."""
-    prints = np.frombuffer(b"".join(row["keys"] for row in tile), _KEY)["bits"].reshape(-1, BLOCKS).copy()
-    sides, roots = np.array([row["side"] for row in tile]), np.arange(len(tile))
-    for new in range(1, len(tile)):
-        differences = np.bitwise_count(prints[:new] ^ prints[new])
-        distances = differences.sum(axis=1)
-        near = ~differences.all(axis=1) & (distances <= MAX_DIFFERING_BITS) & (sides[:new] & sides[new] == 0)
-        candidates = np.flatnonzero(near)[np.argsort(distances[near])]
-        while len(candidates):
-            old, candidates = candidates[0], candidates[1:]
-            one, other = tile[old]["wording"], tile[new]["wording"]
-            if within_edits(one, other, int((1 - similarity) * max(len(one), len(other)) + 1e-9)):
-                least, greatest = sorted((roots[old], roots[new]))
-                roots[roots == greatest] = least
-                candidates = candidates[roots[candidates] != least]
-    return roots
+    rows = chain.from_iterable(map(_Attendee, *batch.to_pydict().values()) for batch in batches)
+    tiles = (tile for _, tile in groupby(rows, attrgetter("leader", "tile")))
+    links = chain.from_iterable(_link_tile(tile, similarity) for tile in tiles)
+    while some := list(islice(links, 10_000)):
+        yield pa.record_batch(dict(zip(("line", "root"), zip(*some))))
+
+
+def _link_tile(tile: Iterable[_Attendee], similarity: float) -> Iterator[tuple[int, int]]:
+    """A line joins every group in which it has a link, so it is compared with a group only until the first is found."""
+    groups: list[list[tuple[int, _Attendee]]] = []
+    for new in tile:
+        bits = int.from_bytes(new.keys, "little")
+        merged, apart = [(bits, new)], []
+        for group in groups:
+            candidates = (old for old_bits, old in group if not old.side & new.side and _are_near(bits ^ old_bits))
+            if any(_are_similar(new.wording, old.wording, similarity) for old in candidates):
+                merged += group
+            else:
+                apart.append(group)
+        groups = [*apart, merged]
+    for group in groups:
+        root = min(member.line for _, member in group)
+        yield from ((member.line, root) for _, member in group if member.line != root)
+
+
+def _are_near(difference: int) -> bool:
+    """Whether few bits differ and none in some key. Only a key of zero borrows when one is subtracted from each."""
+    return difference.bit_count() <= MAX_DIFFERING_BITS and (difference - _KEY_ONES) & ~difference & _KEY_TOPS != 0
+
+
+def _are_similar(one: str, other: str, similarity: float) -> bool:
+    return within_edits(one, other, int((1 - similarity) * max(len(one), len(other)) + 1e-9))
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:

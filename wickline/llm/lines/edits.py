@@ -1,5 +1,7 @@
 """Deciding exactly whether two lines are within some number of character edits."""
 
+from os.path import commonprefix
+
 _SKIPS = sorted(((one, other) for one in range(4) for other in range(4) if one or other), key=sum)
 
 
@@ -7,7 +9,13 @@ def within_edits(one: str, other: str, budget: int) -> bool:
     """Whether the Levenshtein distance is at most `budget`. Cheap bounds settle most cases."""
     if abs(len(one) - len(other)) > budget:
         return False
-    return _cost_by_words(one.split(" "), other.split(" ")) <= budget or edit_distance(one, other) <= budget
+    if _cost_by_words(one.split(" "), other.split(" ")) <= budget:
+        return True
+    # Neither a common beginning nor, after reversing both, a common end changes the distance.
+    for _ in range(2):
+        shared = len(commonprefix((one, other)))
+        one, other = one[shared:][::-1], other[shared:][::-1]
+    return max(len(one), len(other)) <= budget or edit_distance(one, other) <= budget
 
 
 def edit_distance(one: str, other: str) -> int:

@@ -8,39 +8,65 @@ apart is voted on by all words.
 
 import numpy as np
 
-from wickline.llm.support.arrays import distinct, mix, runs
-from wickline.llm.support.text import LINE_FEED, SPACE, span_hashes, true_runs
+from wickline.llm.support.arrays import bounds_of, distinct, mix, part_numbers, ranges, runs
+from wickline.llm.support.text import SPACE, span_hashes, true_runs
 
 BLOCKS = 16
 
 _MIN_VOTER_BYTES = 20
-_LOW_BIT_OF_EACH_BYTE = np.uint32(0x01010101)
+
+# Votes are counted side by side in the nibbles of an integer, so they are added up in groups of at most 15 words.
+_GROUP = 15
+_LOW_BIT_OF_EACH_NIBBLE, _LOW_NIBBLES = np.uint32(0x11111111), np.uint8(0x0F)
+
+# Each block scrambles a word with its own odd multiplier.
+_MULTIPLIERS = mix(np.arange(BLOCKS)).astype(np.uint32) | 1
 
 
 def fingerprints(lines: list[bytes]) -> np.ndarray:
     """A row of 32-bit blocks for each normalised line. No line may be empty."""
+    hashes, lengths, group_counts = _distinct_words(lines)
+    first_groups, line_of_group = bounds_of(group_counts)[:-1], part_numbers(group_counts)
+    words, turnout, is_word = hashes.astype(np.uint32), (hashes >> 48).astype(np.uint16), lengths > 0
+
+    tallies = np.empty((len(line_of_group), BLOCKS, 4), np.uint32)
+    voters = np.empty((len(lines), BLOCKS, 1), np.int32)
+    for block, multiplier in enumerate(_MULTIPLIERS):
+        votes = turnout & 1 << block > 0
+        voter_bytes = np.add.reduceat((lengths * votes).sum(axis=0, dtype=np.int16), first_groups)
+        votes = (votes | (voter_bytes < _MIN_VOTER_BYTES)[line_of_group]) & is_word
+        voters[:, block, 0] = np.add.reduceat(votes.sum(axis=0, dtype=np.int8), first_groups)
+        ballots = words * multiplier
+        ballots ^= ballots >> 16
+        ballots *= multiplier
+        ballots *= votes
+        for bit in range(4):
+            tallies[:, block, bit] = (ballots >> bit & _LOW_BIT_OF_EACH_NIBBLE).sum(axis=0, dtype=np.uint32)
+    nibbles = np.concatenate((tallies.view(np.uint8) & _LOW_NIBBLES, tallies.view(np.uint8) >> 4), axis=2)
+    return np.packbits(_sum_per_line(nibbles, group_counts) > voters // 2).view(np.uint32).reshape(-1, BLOCKS)
+
+
+def _distinct_words(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes and lengths in a column per group of words, padded with length 0, and each line's number of groups."""
     data = np.frombuffer(b"\n".join(lines), np.uint8)
     starts, ends = true_runs(data > SPACE)
-    line_numbers = np.searchsorted(np.flatnonzero(data == LINE_FEED), starts).astype(np.uint64)
+    line_starts = bounds_of([len(line) + 1 for line in lines])
+    line_numbers = part_numbers(np.diff(np.searchsorted(starts, line_starts))).view(np.uint64)
     # A word's line, hash and length share one integer, so that one sort finds the distinct words of every line.
-    lengths = np.minimum(ends - starts, 31).astype(np.uint64)
+    lengths = np.minimum(ends - starts, 31).view(np.uint64)
     packed = distinct(line_numbers << 32 | span_hashes(data, starts, ends) & 0xFFFFFFE0 | lengths)
-    words, lengths = packed & 0xFFFFFFFF, (packed & 31).astype(np.int32)
-    firsts, word_counts = runs(packed >> 32)
-
-    blocks = np.empty((len(lines), BLOCKS), np.uint32)
-    for block in range(BLOCKS):
-        drawn = mix(words | block << 32)
-        votes = drawn.view(np.int64) < 0
-        votes |= np.repeat(np.add.reduceat(lengths * votes, firsts) < _MIN_VOTER_BYTES, word_counts)
-        ayes = _bit_counts(drawn.astype(np.uint32) * votes, firsts)
-        majorities = 2 * ayes > np.add.reduceat(votes, firsts, dtype=np.int32)[:, None]
-        blocks[:, block] = np.packbits(majorities).view(np.uint32)
-    return blocks
-
-
-def _bit_counts(ballots: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """How often each of 32 bits is set in each line's ballots. The four bytes of a sum count four bits at once."""
-    cuts = distinct(np.concatenate((firsts, np.arange(0, len(ballots), 255))))
-    sums = [np.add.reduceat(ballots >> bit & _LOW_BIT_OF_EACH_BYTE, cuts, dtype=np.uint32) for bit in range(8)]
-    return np.add.reduceat(np.stack(sums, axis=1).view(np.uint8), np.searchsorted(cuts, firsts), dtype=np.int32)
+    word_counts = runs(packed >> 32)[1]
+    group_counts = -(-word_counts // _GROUP)
+    padded = np.zeros(_GROUP * group_counts.sum(), np.uint64)
+    padded[ranges(_GROUP * bounds_of(group_counts)[:-1], word_counts)] = packed & 0xFFFFFFFF
+    columns = padded.reshape(-1, _GROUP).T.copy()
+    return mix(columns), (columns & 31).astype(np.int16), group_counts
+
+
+def _sum_per_line(counts: np.ndarray, group_counts: np.ndarray) -> np.ndarray:
+    """Add up the groups of each line, for all lines with the same number of groups at once."""
+    sums, firsts = np.empty((len(group_counts), *counts.shape[1:]), np.int32), bounds_of(group_counts)
+    for size in distinct(group_counts):
+        lines = np.flatnonzero(group_counts == size)
+        sums[lines] = counts[np.arange(size)[:, None] + firsts[lines]].sum(axis=0, dtype=np.int32)
+    return sums
