@@ -182,7 +182,7 @@ def test_repairable_messages_are_landed_once_and_the_others_stay(spark, tmp_path
         candle_json("2024-01-02", "FIRST", 11, TICKER="LAST").replace("Ticker", "ticker"),
         candle_json("2024-01-02", "QUOTED", "1.1e1", Volume="10.0"),
         candle_json("2024-01-02", "SWAPPED", 11, High=1, Low=99),
-        candle_json("2024-01-02", None, 11, ticker="NULL IS NOT MISSING"),
+        candle_json("2024-01-02", None, 11, TICKER="NULL IS NOT MISSING"),
         candle_json("2024-01-02", "PADDED", " 11"),
         "{",
     ]

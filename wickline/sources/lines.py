@@ -61,7 +61,7 @@ def list_file_names(spark: SparkSession, path: str) -> DataFrame:
     if not input_exists(spark, path):
         return no_rows(spark, "file_name string")
     # Spark holds this listing to plan a scan. It becomes a table inside the JVM, without a trip through Python.
-    paths = spark._jvm.java.util.Arrays.asList(spark.read.text(path)._jdf.inputFiles())
+    paths = spark._jvm.scala.Predef.genericWrapArray(spark.read.text(path)._jdf.inputFiles()).toSeq()
     listing = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
     return DataFrame(listing.toDF(), spark).select(_unescaped(F.substring_index("value", "/", -1)).alias("file_name"))
 
