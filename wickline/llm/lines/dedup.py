@@ -161,8 +161,8 @@ def _place() -> Column:
 
 def _links(attendees: DataFrame, similarity: float, max_load: int) -> DataFrame:
     load = F.sum(F.length("wording") + _LOAD_PER_LINE)
-    sized = with_group_facts(materialise(attendees, "attendees"), "leader", "line", load=load)
-    blocks = F.when(F.col("load") > max_load, F.ceil(2 * F.col("load") / max_load)).otherwise(1)
+    sized = with_group_facts(materialise(attendees, "attendees"), "leader", "line", load=load, members=F.count("*"))
+    blocks = F.when(F.col("load") > max_load, F.least(F.ceil(2 * F.col("load") / max_load), "members")).otherwise(1)
     tiles = in_tiles(sized, "line", blocks).repartition("leader", "tile").sortWithinPartitions("leader", "tile", "line")
     return map_batches(tiles.select(*_Attendee._fields), partial(_link_tiles, similarity), "line bigint, root bigint")
 
