@@ -14,6 +14,7 @@ A copy of a document carries `marks`: its earlier regions, the levels at which i
 Each pair is counted in the one place where the two have no mark in common.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial, reduce
 from itertools import count
@@ -21,7 +22,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -66,7 +67,11 @@ def jaccard_join(
 
 
 def drop_near_copies(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """The rows of `docs`, with all their columns, whose id is null or the least of its component."""
     joined = jaccard_join(docs, shingle_words, threshold, id_column, text_column)
@@ -76,18 +81,18 @@ def drop_near_copies(
 
 def _join(texts: DataFrame, width: int, threshold: Fraction, max_load: int) -> DataFrame:
     describe = partial(_describe_sets, width, threshold)
-    schema = "n_shingles bigint, digest binary, shared_needed bigint, keys binary"
-    described = materialise(map_texts(texts, "text", [F.col("doc_id")], describe, schema), "shingle-probes")
-    chosen = described.groupBy("doc_id").agg(F.max(F.struct("n_shingles", "digest", "shared_needed")).alias("set"))
-    documents = materialise(chosen.select("doc_id", "set.*"), "shingle-sets")
-    points = materialise(_points(documents, described), "points")
+    documents = materialise_result(texts.sparkSession, "shingle-sets", partial(_screen_sets, texts, describe))
+    points = documents.where(F.col("n_shingles") > 0).groupBy("digest", "has_neighbours")
+    points = points.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    points = materialise(points.where(F.col("has_neighbours") | (F.col("copies") > 1)), "points")
 
     crowded = points.where("has_neighbours").select("doc_id", "digest", "copies")
     suspects, _ = BloomFilter.of(crowded).split(texts, F.col("doc_id"))
-    schema = "digest binary, shared_needed bigint, probe_count int, shingles array<bigint>"
+    schema = "digest binary, n_shingles bigint, shared_needed bigint, probe_count int, shingles array<bigint>"
     sets = map_texts(suspects, "text", [F.col("doc_id")], describe, schema).dropDuplicates(["doc_id", "digest"])
     sets = materialise(sets.join(crowded, ["doc_id", "digest"]), "crowded-sets")
-    forests = materialise(_join_regions(_first_regions(sets), threshold, max_load), "forests")
+    regions = materialise(_first_regions(sets), "first-regions")
+    forests = materialise(_join_regions(regions, sets, threshold, max_load), "forests")
 
     roots = component_roots(forests.select("doc_id", "root")).withColumnRenamed("node", "doc_id")
     links = forests.groupBy("doc_id").agg(F.sum("links").alias("links"))
@@ -125,16 +130,17 @@ def _describe_sets(width: int, threshold: Fraction, texts: list[str]) -> dict:
     }
 
 
-def _points(documents: DataFrame, described: DataFrame) -> DataFrame:
-    """The distinct sets that have copies, or whose prefix is not made up of shingles that no other set has."""
-    probe_count = described.agg(F.sum(F.length("keys") / 8)).first()[0] or 0
+def _screen_sets(texts: DataFrame, describe: Callable) -> DataFrame:
+    """Each id's n_shingles and digest, and whether its prefix has a shingle that some other set has too."""
+    schema = "n_shingles bigint, digest binary, shared_needed bigint, probe_count int, keys binary"
+    described = materialise(map_texts(texts, "text", [F.col("doc_id")], describe, schema), "shingle-probes")
+    probe_count = described.agg(F.sum("probe_count")).first()[0] or 0
     shared = shared_postings(described.withColumn("owner", F.xxhash64("digest")), 8, probe_count)
-    points = documents.where(F.col("n_shingles") > 0).groupBy("digest", "shared_needed")
-    points = points.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    points = points.join(shared.groupBy("owner").count(), F.xxhash64("digest") == F.col("owner"), "left")
+    chosen = described.groupBy("doc_id").agg(F.max(F.struct("n_shingles", "digest", "shared_needed")).alias("set"))
+    documents = chosen.select("doc_id", "set.*", F.xxhash64("set.digest").alias("owner"))
+    counted = salted_lookup(documents, shared.groupBy("owner").count(), "owner", spread_by="doc_id")
     has_neighbours = F.coalesce("count", F.lit(0)) >= F.col("shared_needed")
-    points = points.where(has_neighbours | (F.col("copies") > 1))
-    return points.select("doc_id", "digest", "copies", has_neighbours.alias("has_neighbours"))
+    return counted.select("doc_id", "n_shingles", "digest", has_neighbours.alias("has_neighbours"))
 
 
 def _first_regions(sets: DataFrame) -> DataFrame:
@@ -144,35 +150,30 @@ def _first_regions(sets: DataFrame) -> DataFrame:
     rarest_first = F.sort_array(F.collect_list(F.struct("holders", "shingle", F.xxhash64("pivot").alias("region"))))
     choices = elected.where(F.col("holders") > 1).groupBy("doc_id").agg(rarest_first["region"].alias("regions"))
     in_prefix = F.greatest(F.size("regions") - F.col("shared_needed") + 1, F.lit(0)).cast("int")
-    placed = sets.join(choices, "doc_id")
+    placed = sets.select("doc_id", "n_shingles", "shared_needed").join(choices, "doc_id")
     placed = placed.withColumn("regions", F.array_sort(F.array_distinct(F.slice("regions", 1, in_prefix))))
-    placed = placed.select("doc_id", "copies", "shingles", "regions", F.posexplode("regions").alias("earlier", "region"))
-    return placed.select(
-        "region",
-        "doc_id",
-        "copies",
-        "shingles",
-        F.slice("regions", 1, F.col("earlier")).alias("marks"),
-        F.lit(2**63 - 1).alias("parent_load"),
-    )
+    placed = placed.select("*", F.posexplode("regions").alias("earlier", "region"))
+    marks = F.slice("regions", 1, F.col("earlier")).alias("marks")
+    return placed.select("region", "doc_id", "n_shingles", marks, F.lit(2**63 - 1).alias("parent_load"))
 
 
-def _join_regions(regions: DataFrame, threshold: Fraction, max_load: int) -> DataFrame:
-    """(doc_id, root, links) for every copy of a set that has links which are due in its region."""
-    load, settled = F.col("load"), []
+def _join_regions(regions: DataFrame, sets: DataFrame, threshold: Fraction, max_load: int) -> DataFrame:
+    """(doc_id, root, links) for every copy of a set that has links in its region. Shingles are fetched last."""
+    load, settled, contents = F.col("load"), [], sets.select("doc_id", "copies", "shingles")
     to_split = (load > max_load) & (F.col("members") > 2) & (load <= REQUIRED_SHRINKING * F.col("parent_load"))
     for level in count():
-        facts = {"load": F.sum(F.size("shingles") + _LOAD_PER_DOCUMENT), "members": F.count("*")}
+        facts = {"load": F.sum(F.col("n_shingles") + _LOAD_PER_DOCUMENT), "members": F.count("*")}
         sized = materialise(with_group_facts(regions, "region", "doc_id", **facts).where("members > 1"), "regions")
         settled.append(sized.where(~to_split))
         if sized.where(to_split).isEmpty():
             break
-        regions = _split_regions(sized.where(to_split), threshold, max_load, level)
+        cells = _split_regions(sized.where(to_split).join(contents, "doc_id"), threshold, max_load, level)
+        regions = materialise(cells, "cells")
     blocks = F.when(load > max_load, F.least(F.ceil(2 * load / max_load), "members")).otherwise(1)
-    tiles = in_tiles(reduce(DataFrame.unionByName, settled), "doc_id", blocks)
-    side_mark = F.when(F.col("side") > 0, F.xxhash64(F.lit("side"), "side"))
-    tiles = tiles.withColumn("marks", F.array_compact(F.array_append("marks", side_mark)))
-    return map_groups(tiles, ["region", "tile"], partial(_join_tile, threshold), "doc_id bigint, root bigint, links bigint")
+    tiles = in_tiles(reduce(DataFrame.unionByName, settled).join(contents, "doc_id"), "doc_id", blocks)
+    tiles = tiles.withColumn("marks", _marks_with(F.col("side") > 0, "side", F.col("side")))
+    schema = "doc_id bigint, root bigint, links bigint"
+    return map_groups(tiles, ["region", "tile"], partial(_join_tile, threshold), schema)
 
 
 def _split_regions(regions: DataFrame, threshold: Fraction, max_load: int, level: int) -> DataFrame:
@@ -182,22 +183,22 @@ def _split_regions(regions: DataFrame, threshold: Fraction, max_load: int, level
     pivots = regions.withColumn("draw", draw).where(F.col("draw") <= PIVOTS_PER_SPLIT)
     pivots = pivots.withColumn("slice", F.explode(F.sequence(F.lit(0), slice_count - 1)))
     members = regions.withColumns({"draw": F.lit(0), "slice": F.pmod(F.xxhash64("doc_id"), slice_count)})
-    schema = (
-        "region bigint, doc_id bigint, copies bigint, shingles array<bigint>, marks array<bigint>, load bigint, "
-        "cell bigint, is_visitor boolean"
-    )
+    carried = "region bigint, doc_id bigint, n_shingles bigint, marks array<bigint>, load bigint"
+    schema = f"{carried}, cell bigint, visits boolean"
     cells = map_groups(members.unionByName(pivots), ["region", "slice"], partial(_assign_cells, threshold), schema)
-    visitor_mark = F.when(F.col("is_visitor"), F.xxhash64(F.lit("visitor"), F.lit(level)))
     return cells.select(
         F.xxhash64("region", "cell").alias("region"),
         "doc_id",
-        "copies",
-        "shingles",
-        F.array_compact(F.array_append("marks", visitor_mark)).alias("marks"),
+        "n_shingles",
+        _marks_with(F.col("visits"), "visitor", F.lit(level)).alias("marks"),
         F.col("load").alias("parent_load"),
     )
 
 
+def _marks_with(condition: Column, kind: str, number: Column) -> Column:
+    return F.when(condition, F.array_append("marks", F.xxhash64(F.lit(kind), number))).otherwise(F.col("marks"))
+
+
 def _assign_cells(threshold: Fraction, rows: pa.Table) -> dict:
     rows = rows.sort_by("draw")
     is_pivot = rows["draw"].to_numpy() > 0
@@ -205,7 +206,7 @@ def _assign_cells(threshold: Fraction, rows: pa.Table) -> dict:
     homes, inside = voronoi_cells(Sets(*flattened(rows["shingles"])), members, np.flatnonzero(is_pivot), threshold)
     placed, cells = np.nonzero(inside)
     copies = rows.take(members[placed])
-    return dict(zip(copies.column_names, copies.columns), cell=cells, is_visitor=cells != homes[placed])
+    return dict(zip(copies.column_names, copies.columns), cell=cells, visits=cells != homes[placed])
 
 
 def _join_tile(threshold: Fraction, rows: pa.Table) -> dict:
