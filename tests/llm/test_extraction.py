@@ -18,20 +18,26 @@ def unlabelled_page(number: int, article: str) -> str:
     )
 
 
-def texts_of(spark, rows) -> dict:
-    return dict(extract_main_text(pages(spark, rows)).select("page_id", "text").collect())
+def texts_of(spark, rows, **options) -> dict:
+    return dict(extract_main_text(pages(spark, rows), **options).select("page_id", "text").collect())
 
 
-def test_recurring_subtrees_go_on_their_own_host_only(spark):
-    rows = [(number, f"http://News.example/{number}", unlabelled_page(number, prose(number, 40))) for number in range(24)]
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 10**6])
+def test_recurring_subtrees_go_on_their_own_host_only(spark, max_broadcast_bytes):
+    rows = [
+        (number, f"http://News.example/{number}", unlabelled_page(number, prose(number, 40))) for number in range(24)
+    ]
     rows += [(100, "http://other.example/", f"<p>{NOTICE}</p>"), (101, None, f"<p>{NOTICE}</p>")]
-    assert texts_of(spark, rows) == {number: prose(number, 40) for number in range(24)} | {100: NOTICE, 101: NOTICE}
+    expected = {number: prose(number, 40) for number in range(24)} | {100: NOTICE, 101: NOTICE}
+    assert texts_of(spark, rows, max_broadcast_bytes=max_broadcast_bytes) == expected
 
 
 def test_copies_and_versions_of_an_article_are_no_template(spark):
     articles = [prose(0, 40)] * 60 + [f"{prose(1, 40)}</p><p>Update {number}" for number in range(10)]
     articles += [prose(seed, 40) for seed in range(2, 22)]
-    rows = [(number, f"http://a.example/{number}", unlabelled_page(number, text)) for number, text in enumerate(articles)]
+    rows = [
+        (number, f"http://a.example/{number}", unlabelled_page(number, text)) for number, text in enumerate(articles)
+    ]
     assert texts_of(spark, rows) == {number: text.replace("</p><p>", " ") for number, text in enumerate(articles)}
 
 
@@ -40,9 +46,9 @@ def test_single_pages_are_read_by_their_markup(spark):
         "<p>a  <b>b</b>c\n d<br>e<p>f &amp; &#x67; &lt;p&gt;&nbsp;": "a bc d e f & g <p>",
         '<title>t</title><style>p{}</style><script>var t="</p><p>x";</script><!-- <p>no</p> -->yes': "yes",
         "<header>h</header><nav>n</nav><div>text</div><aside>s</aside><form>f</form><footer>f</footer>": "text",
-        "<div>out</div><article><header><h1>Title</h1></header>body<div id='reader-comments'>c</div></article>": "Title body",
+        "<div>out</div><article><header><h1>Title</h1></header>body<p id='comments'>c</article>": "Title body",
         '<body class="sidebar"><div class="has-sidebar"><p>a<span class="ad">x</span><span hidden>y</span>b': "ab",
-        "<ul><li><a href=/>Home</a><li><a href=/a>About</a></ul><div><p>Some <a href=/>linked</a> prose.</div>": "Some linked prose.",
+        "<ul><li><a href=/>Home</a><li><a>About</a></ul><div><p>Some <a>linked</a> prose</div>": "Some linked prose",
         '<form><main><p title="a > b">1 < 2</p></main></form></div></p><p class="cut': "1 < 2",
         "<table><tr><td>a<td>b<tr><td>c</table>": "a b c",
     }

@@ -21,6 +21,9 @@ from wickline.llm.url_filter import url_host
 from wickline.operators.skew import salted_lookup, with_group_facts
 from wickline.storage.scratch import materialise, materialise_result
 
+MAX_BROADCAST_BYTES = 64 << 20
+_ROW_OVERHEAD_BYTES = 100
+
 # No subtree has this hash. Every page lists it, so that its count is the number of pages.
 _EVERY_PAGE = -1
 
@@ -50,10 +53,8 @@ def learn_templates(
     Pages with the same article count as one. A host's lists are no longer than its mean number of subtrees per page
     divided by the required share, however many pages it has.
     """
-    host = url_host(url_column)
-    hashed = map_texts(
-        pages.where(host != ""), html_column, [host.alias("host")], _hash_subtrees, "article bigint, subtrees array<bigint>"
-    )
+    host, schema = url_host(url_column), "article bigint, subtrees array<bigint>"
+    hashed = map_texts(pages.where(host != ""), html_column, [host.alias("host")], _hash_subtrees, schema)
     different = hashed.groupBy("host", "article").agg(F.min("subtrees").alias("subtrees"))
     counts = different.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count()
     repeated = materialise(counts.where(F.col("count") >= min(around_article.pages, within_article.pages)), "subtrees")
@@ -75,6 +76,7 @@ def extract_main_text(
     id_column: str = "page_id",
     url_column: str = "url",
     html_column: str = "html",
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """For every row: page_id, url, the main `text`, and the `template_chars` and `furniture_chars` that were deleted.
 
@@ -82,6 +84,9 @@ def extract_main_text(
     within a block becomes one space, and blocks are joined by one space in page order. Null or empty HTML gives the
     empty text, and a page of any size is read whole. A page whose URL is null or has no host has no template. Null ids
     are carried, repeated rows are each returned and count once, and no rows give no rows.
+
+    Templates of up to `max_broadcast_bytes` are sent to the pages. Beyond that the pages are shuffled to them, with a
+    large host spread over all tasks.
     """
     rows = pages.select(
         F.col(id_column).cast("long").alias("page_id"),
@@ -90,7 +95,12 @@ def extract_main_text(
     )
     if templates is None:
         templates = materialise_result(pages.sparkSession, "templates", lambda: learn_templates(rows))
-    joined = salted_lookup(rows.withColumn("host", url_host("url")), templates, "host", spread_by="page_id")
+    rows = rows.withColumn("host", url_host("url"))
+    row_bytes = _ROW_OVERHEAD_BYTES + F.octet_length("host") + 8 * (F.size("around_article") + F.size("within_article"))
+    if (templates.agg(F.sum(row_bytes)).first()[0] or 0) <= max_broadcast_bytes:
+        joined = rows.join(F.broadcast(templates), "host", "left")
+    else:
+        joined = salted_lookup(rows, templates, "host", spread_by="page_id")
     schema = "page_id bigint, url string, text string, template_chars bigint, furniture_chars bigint"
     return map_batches(joined, _delete_templates, schema)
 
@@ -137,7 +147,7 @@ def _main_text(outline: Outline, around_article: set[int], within_article: set[i
 
 
 def _article(outline: Outline) -> set[int]:
-    """The blocks that the markup allows to be the article: those marked so, or else all but furniture and link lists."""
+    """The blocks that may be the article: those marked so, or else all but furniture and link lists."""
     content = {number: block for number, block in enumerate(outline.blocks) if not block.is_furniture}
     marked = {number for number, block in content.items() if block.in_article}
     return marked or {n for n, block in content.items() if not block.mostly_links or n in outline.densest}
