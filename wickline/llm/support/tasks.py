@@ -1,9 +1,11 @@
 """Running this package's Python code inside Spark tasks, on Arrow batches of bounded size."""
 
+import ctypes
 import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,6 +17,7 @@ from pyspark.sql.types import StructType
 
 import wickline
 from wickline.llm.support.arrays import slices_within
+from wickline.session import set_defaults
 from wickline.storage.files import Files, OwnFolder
 from wickline.storage.scratch import shared_root
 
@@ -26,6 +29,10 @@ SOURCE_ROW = "source_row"
 
 _ARCHIVE = "wickline.zip"
 
+# A batch is held several times over outside the heap, in the JVM and in Python, and Spark's own limit is 64 MB.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
+_LARGE_GROUP_BYTES = 1 << 20
+
 
 def ship_library(spark: SparkSession) -> None:
     """Send the library to the executors, unless the application already has."""
@@ -50,9 +57,15 @@ def utf8(text_column: str) -> Column:
 
 
 def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
-    """`mapInArrow` for a function that needs this library."""
+    """`mapInArrow` for a function that needs this library. The session gets small batches unless it has a size."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    set_defaults(rows.sparkSession, _SMALL_BATCHES)
+
+    def map_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        _return_free_memory()
+
+    return rows.mapInArrow(_named_after(function, map_task), schema)
 
 
 def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table], dict], schema: str) -> DataFrame:
@@ -61,7 +74,10 @@ def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table],
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def map_group(group: pa.Table) -> pa.Table:
-        return pa.table(function(group), arrow_schema)
+        result = pa.table(function(group), arrow_schema)
+        if group.nbytes >= _LARGE_GROUP_BYTES:
+            _return_free_memory()
+        return result
 
     return rows.groupBy(*keys).applyInArrow(_named_after(function, map_group), schema)
 
@@ -91,6 +107,13 @@ def map_texts(
     return map_batches(inputs, _named_after(function, map_slices), outputs)
 
 
+def _return_free_memory() -> None:
+    """A Python worker serves stage after stage, and its allocators would hold on to the peak of each."""
+    pa.default_memory_pool().release_unused()
+    with suppress(AttributeError, OSError):
+        ctypes.CDLL("libc.so.6").malloc_trim(0)
+
+
 def _named_after(function: Callable, wrapper: Callable) -> Callable:
     """Let query plans show what a step does, not how it is wrapped."""
     wrapper.__name__ = getattr(function, "func", function).__name__.lstrip("_")
