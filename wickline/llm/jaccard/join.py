@@ -167,7 +167,7 @@ def _join_regions(regions: DataFrame, sets: DataFrame, threshold: Fraction, max_
         settled.append(sized.where(~to_split))
         if sized.where(to_split).isEmpty():
             break
-        cells = _split_regions(sized.where(to_split).join(contents, "doc_id"), threshold, max_load, level)
+        cells = _split_regions(sized.where(to_split), contents, threshold, max_load, level)
         regions = materialise(cells, "cells")
     blocks = F.when(load > max_load, F.least(F.ceil(2 * load / max_load), "members")).otherwise(1)
     tiles = in_tiles(reduce(DataFrame.unionByName, settled).join(contents, "doc_id"), "doc_id", blocks)
@@ -176,13 +176,17 @@ def _join_regions(regions: DataFrame, sets: DataFrame, threshold: Fraction, max_
     return map_groups(tiles, ["region", "tile"], partial(_join_tile, threshold), schema)
 
 
-def _split_regions(regions: DataFrame, threshold: Fraction, max_load: int, level: int) -> DataFrame:
+def _split_regions(regions: DataFrame, sets: DataFrame, threshold: Fraction, max_load: int, level: int) -> DataFrame:
     """The Voronoi cells of regions. Each is assigned in slices that fit a task, all given the same candidate pivots."""
     slice_count = F.ceil(F.col("load") / max_load)
-    draw = F.row_number().over(Window.partitionBy("region").orderBy(F.xxhash64("region", "doc_id"), "doc_id"))
-    pivots = regions.withColumn("draw", draw).where(F.col("draw") <= PIVOTS_PER_SPLIT)
+    lot = F.pmod(F.xxhash64("region", "doc_id"), F.col("members"))
+    draw = F.row_number().over(Window.partitionBy("region").orderBy(lot, "doc_id"))
+    # Only a few dozen members of a region have so low a lot, so no task sorts a whole region.
+    drawn = regions.where(lot < 4 * PIVOTS_PER_SPLIT).withColumn("draw", draw)
+    pivots = drawn.where(F.col("draw") <= PIVOTS_PER_SPLIT).join(sets, "doc_id")
     pivots = pivots.withColumn("slice", F.explode(F.sequence(F.lit(0), slice_count - 1)))
-    members = regions.withColumns({"draw": F.lit(0), "slice": F.pmod(F.xxhash64("doc_id"), slice_count)})
+    own_slice = F.pmod(F.xxhash64("doc_id"), slice_count)
+    members = regions.join(sets, "doc_id").withColumns({"draw": F.lit(0), "slice": own_slice})
     carried = "region bigint, doc_id bigint, n_shingles bigint, marks array<bigint>, load bigint"
     schema = f"{carried}, cell bigint, visits boolean"
     cells = map_groups(members.unionByName(pivots), ["region", "slice"], partial(_assign_cells, threshold), schema)
