@@ -14,7 +14,7 @@ from wickline.llm import queries
 from wickline.llm.support.training import is_held_out
 from wickline.llm.tables import LABELS
 from wickline.llm.toxicity import TOXIC_FROM, drop_toxic, grammar, learn_lexicon, score_toxicity
-from wickline.llm.toxicity.lexicon import STARTING_LEXICON, WORD_CLASSES
+from wickline.llm.toxicity.lexicon import STARTING_LEXICON, WORD_CLASSES, Lexicon
 
 TOXIC = [
     "You are an idiot.",
@@ -81,6 +81,23 @@ def test_learns_new_insults_but_not_the_words_beside_them(spark):
     assert severities["idiot"] == STARTING_LEXICON.severities["idiot"]
 
 
+def test_a_word_falls_back_on_its_longest_stem():
+    lexicon = Lexicon({"blorp*": 3.0, "blorpi*": 1.0, "blorpen": 0.0, "you*": 1.0})
+    words = ["blorps", "blorpish", "blorpen", "blorp", "blorpendously", "unblorps", "your"]
+    assert [lexicon.entry_of(word) for word in words] == ["blorp*", "blorpi*", "blorpen", None, None, None, None]
+    assert [(a.word, a.entry, a.weight) for a in lexicon.attacks("You BLORPS!")] == [("blorps", "blorp*", 1.0)]
+    assert list(Lexicon({}).attacks("You idiot")) == []
+
+
+def test_learns_forms_of_an_insult_that_no_document_shows(spark):
+    texts = [f"{prose(n, 9)} you blorp{ending}." for n, ending in enumerate(["s", "er", "ing", "o", "ade", "us"])]
+    texts += [f"{prose(n, 9)} you blorp." for n in range(6, 60)]
+    labels = frame(spark, "doc_id bigint, toxic int", [(n, int(n < 6)) for n in range(60)])
+    lexicon = learn_lexicon(documents(spark, enumerate(texts)), labels)
+    unseen = documents(spark, enumerate(["You are blorpy.", "You are not blorpy.", "You blorp."]))
+    assert [row.doc_id for row in score_toxicity(unseen, lexicon).collect() if row.score >= TOXIC_FROM] == [0]
+
+
 def test_nulls_repeated_rows_and_long_texts(spark):
     clean, toxic = [(1, None), (2, ""), (None, "Hello"), (3, "Hello")], [(3, TOXIC[0]), (3, TOXIC[0]), (None, TOXIC[0])]
     toxic += [(4, f"{prose(1, 200_000)} you idiot"), (5, "idiot " * 20_000)]

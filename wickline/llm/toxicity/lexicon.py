@@ -3,8 +3,11 @@
 import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
+import ahocorasick
+
 from wickline.llm.toxicity import grammar
 
 # Starting vocabulary by word class: English, then German, French and Spanish.
@@ -28,18 +31,23 @@ WORD_CLASSES = {word: word_class for word_class, words in _WORDS_BY_CLASS.items(
 # An attack of severity s that its clause bears out fully makes a text toxic with probability 1 - exp(-s).
 STARTING_SEVERITY = {grammar.INSULTING: 2.0, grammar.HARM: 3.0}
 
+# An entry that ends in this mark is a stem. It stands for all words that add an ending to it and have no entry.
+ANY_ENDING = "*"
+MAX_ENDING_CHARS = 5
+
 _CLAUSE = re.compile(r'[^.!?;\n]+[.!?;]*["”»]*')
 _TOKEN = re.compile(r"""\w+(?:'t\b)?|[,"“”„«»]""")
 
 
 class Attack(NamedTuple):
-    """A word that the grammar has marked, the span of its clause, and how far the clause bears it out."""
+    """A word that the grammar has marked, the span of its clause, how far that bears it out, and the word's entry."""
 
     start: int
     end: int
     kind: str
     word: str
     weight: float
+    entry: str
 
 
 def tokens_of(text: str) -> list[str]:
@@ -47,22 +55,50 @@ def tokens_of(text: str) -> list[str]:
     return _TOKEN.findall(text.lower().replace("’", "'"))
 
 
+def stems_of(word: str) -> Iterator[str]:
+    """The stems that can stand for a word, the longest first."""
+    return (word[:-cut] + ANY_ENDING for cut in range(1, min(MAX_ENDING_CHARS + 1, len(word))))
+
+
 @dataclass(frozen=True)
 class Lexicon:
-    """The severity of every word that can be an attack. One that has no class of its own is an insult."""
+    """The severity of every word or stem that can be an attack. One that has no class of its own is an insult."""
 
     severities: Mapping[str, float]
 
+    def entry_of(self, word: str) -> str | None:
+        """The word itself if it is listed, or else its longest listed stem."""
+        if word in self.severities:
+            return word
+        if word in WORD_CLASSES or not self._occurs_in(word):
+            return None
+        return next((stem for stem in stems_of(word) if stem in self.severities), None)
+
     def attacks(self, text: str) -> Iterator[Attack]:
         """Run the grammar over every clause of a text that has a word which it could mark."""
-        severities, machine = self.severities, grammar.clause_grammar()
+        machine = grammar.clause_grammar()
         for clause in _CLAUSE.finditer(text):
-            tokens = tokens_of(clause[0])
-            if severities.keys().isdisjoint(tokens):
+            tokens = tokens_of(clause[0]) if self._occurs_in(clause[0].lower()) else []
+            entries = [self.entry_of(token) for token in tokens]
+            if not any(entries):
                 continue
-            classes = [WORD_CLASSES.get(t, grammar.INSULTING if t in severities else grammar.WORD) for t in tokens]
+            unlisted = (grammar.INSULTING if entry else grammar.WORD for entry in entries)
+            classes = list(map(WORD_CLASSES.get, tokens, unlisted))
             for (position, kind), weight in sorted(machine.output_weights(classes, grammar.ATTACKS).items()):
-                yield Attack(*clause.span(), kind, tokens[position], weight)
+                yield Attack(*clause.span(), kind, tokens[position], weight, entries[position])
+
+    def _occurs_in(self, text: str) -> bool:
+        """Whether the letters of some entry stand anywhere in a lower-case text."""
+        return bool(self.severities) and any(self._finder.iter(text))
+
+    @cached_property
+    def _finder(self) -> ahocorasick.Automaton:
+        finder = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for entry in self.severities:
+            # An apostrophe has two spellings, so only what comes before it is looked for.
+            finder.add_word(entry.removesuffix(ANY_ENDING).removesuffix("'t"))
+        finder.make_automaton()
+        return finder
 
 
 STARTING_LEXICON = Lexicon(

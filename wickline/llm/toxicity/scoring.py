@@ -45,7 +45,7 @@ def drop_toxic(
 
 def _score_clauses(lexicon: Lexicon, texts: list[str]) -> dict:
     attacks = [
-        [(*attack[:-1], attack.weight * lexicon.severities.get(attack.word, 0.0)) for attack in lexicon.attacks(text)]
+        [(*found, weight * lexicon.severities.get(entry, 0.0)) for *found, weight, entry in lexicon.attacks(text)]
         for text in texts
     ]
     return {"score": [abs(expm1(-sum(severity for *_, severity in found))) for found in attacks], "attacks": attacks}

@@ -3,12 +3,14 @@
 Spark counts words by label to shortlist those that go with toxic documents, and runs the grammar with the shortlist.
 The severities are then fitted to the very formula that scores, so a word that merely occurs beside insults gets none.
 
-Rare insults are missing from any set of labels, but insults keep company. So the words that nearly always come with
-known insults anywhere in the corpus join the lexicon as if they had been listed by hand, and all is fitted again.
+Rare insults are missing from any set of labels, and two things make up for that. Insults are inflected, so a stem whose
+forms go with toxic documents is shortlisted too, and stands for the forms that have no entry. And insults keep company,
+so the words that nearly always come with known ones anywhere in the corpus join the lexicon, and all is fitted again.
 """
 
 from collections import Counter, defaultdict
 from functools import partial
+from math import log
 from zlib import crc32
 
 import numpy as np
@@ -18,15 +20,27 @@ from pyspark.sql import functions as F
 from wickline.llm.support.tasks import SOURCE_ROW, map_texts
 from wickline.llm.support.training import MAX_TRAINING_ROWS, labelled_sample
 from wickline.llm.toxicity.grammar import INSULTING
-from wickline.llm.toxicity.lexicon import STARTING_LEXICON, STARTING_SEVERITY, WORD_CLASSES, Lexicon, tokens_of
+from wickline.llm.toxicity.lexicon import (
+    ANY_ENDING,
+    MAX_ENDING_CHARS,
+    STARTING_LEXICON,
+    STARTING_SEVERITY,
+    WORD_CLASSES,
+    Lexicon,
+    stems_of,
+    tokens_of,
+)
 from wickline.storage.scratch import materialise, scratch_scope
 
 MAX_NEW_WORDS = 5000
 
 _MIN_TOXIC_DOCUMENTS = 2
-_MIN_COMPANIES, _MIN_ACCOMPANIED_SHARE = 4, 0.6
+_MIN_STEM_CHARS = 3
 _MIN_SEVERITY, _SURE_SEVERITY, _MAX_SEVERITY = 0.1, 1.0, 4.0
 
+# A whole vocabulary is tried for stems and companions, so each must be very unlikely to pass by chance.
+_MIN_SHARE, _MAX_CHANCE = 0.6, 1e-5
+
 # A word's starting severity counts as much as this many fully borne out uses of it.
 _PRIOR_USES = 0.3
 _ITERATIONS = 300
@@ -43,49 +57,86 @@ def learn_lexicon(
 ) -> Lexicon:
     """The starting lexicon, extended and fitted to a sample of at most `max_training_rows` labelled documents.
 
-    The labels and the company of insults in all of `docs` each add at most `max_new_words`. Only one number per such
-    word and toxic document of the sample is collected. Unless the sample has both labels, there is nothing to learn and
-    the starting lexicon is returned.
+    Labelled words, their stems and the company of insults in all of `docs` each add at most `max_new_words` entries.
+    Only one number per entry and toxic document of the sample is collected. Unless the sample has both labels, there is
+    nothing to learn and the starting lexicon is returned.
     """
     with scratch_scope():
         sample = labelled_sample(docs, labels, label_column, max_training_rows, id_column, text_column)
         sizes = dict(sample.groupBy("label").count().collect())
         if len(sizes) < 2:
             return STARTING_LEXICON
-        shortlist = _shortlist(sample, sizes[1] / (sizes[0] + sizes[1]), max_new_words)
-        priors = dict.fromkeys(shortlist, 0.0) | dict(STARTING_LEXICON.severities)
-        companions = _companions(docs, text_column, _fit_lexicon(sample, priors), max_new_words)
+        toxic_share = sizes[1] / (sizes[0] + sizes[1])
+        priors = _shortlist(sample, toxic_share, max_new_words) | dict(STARTING_LEXICON.severities)
+        companions = _companions(docs, text_column, _fit_lexicon(sample, priors), toxic_share, max_new_words)
         return _fit_lexicon(sample, priors | dict.fromkeys(companions, STARTING_SEVERITY[INSULTING]))
 
 
-def _shortlist(sample: DataFrame, toxic_share: float, max_words: int) -> list[str]:
-    """The words whose documents are mostly toxic, those for which that is least likely to be chance first."""
+def _shortlist(sample: DataFrame, toxic_share: float, max_words: int) -> dict[str, float]:
+    """Starting severities of the words and stems whose documents are mostly toxic, least likely by chance first.
+
+    Each form of a stem has one vote, however common it is. A word starts from nothing unless its stem is chosen.
+    """
     by_label = [
         map_texts(sample.where(F.col("label") == label), "text", [], _count_words, "word string, documents bigint")
         for label in (0, 1)
     ]
     counts = by_label[0].withColumn("toxic", F.lit(0)).union(by_label[1].withColumn("toxic", F.col("documents")))
-    counts = counts.groupBy("word").agg(F.sum("documents").alias("documents"), F.sum("toxic").alias("toxic"))
     toxic, documents = F.col("toxic"), F.col("documents")
+    by_word = counts.groupBy("word").agg(F.sum(documents).alias("documents"), F.sum(toxic).alias("toxic"))
+    by_word = materialise(by_word, "labelled-words")
+
+    by_stem = _under_stems(by_word).groupBy("word").agg(F.avg(toxic / documents), F.count("*"))
+    stems = _beyond_chance(by_stem.toDF("word", "share", "trials"), toxic_share, max_words)
+    priors = dict.fromkeys(_one_per_family(stems), STARTING_SEVERITY[INSULTING])
+
     telling = (toxic >= _MIN_TOXIC_DOCUMENTS) & (toxic >= documents * (1 + toxic_share) / 2)
-    return _best_new_words(counts.where(telling), (toxic - documents * toxic_share) / F.sqrt(documents), max_words)
+    merit = (toxic - documents * toxic_share) / F.sqrt(documents)
+    for word in _best_new_words(by_word.where(telling), merit, max_words):
+        priors[word] = 0.0 if priors.keys().isdisjoint(stems_of(word)) else STARTING_SEVERITY[INSULTING]
+    return priors
+
 
+def _under_stems(words: DataFrame) -> DataFrame:
+    """Each row once for every stem of its word, which takes the word's place."""
+    lengths = F.sequence(F.length("word") - MAX_ENDING_CHARS, F.length("word") - 1)
+    cut = words.withColumn("chars", F.explode(lengths)).where(F.col("chars") >= _MIN_STEM_CHARS)
+    return cut.withColumn("word", F.concat(F.left("word", "chars"), F.lit(ANY_ENDING))).drop("chars")
 
-def _companions(docs: DataFrame, text_column: str, lexicon: Lexicon, max_words: int) -> list[str]:
+
+def _one_per_family(stems: list[str]) -> list[str]:
+    """Of stems of which one begins with the other, only the first listed."""
+    kept: list[str] = []
+    for stem in (stem.removesuffix(ANY_ENDING) for stem in stems):
+        if not any(stem.startswith(other) or other.startswith(stem) for other in kept):
+            kept.append(stem)
+    return [stem + ANY_ENDING for stem in kept]
+
+
+def _companions(docs: DataFrame, text_column: str, lexicon: Lexicon, toxic_share: float, max_words: int) -> list[str]:
     """The words whose documents mostly have some other insult. Copies of one document are only one company."""
     severe = (word for word, severity in lexicon.severities.items() if severity >= _SURE_SEVERITY)
     count = partial(_count_company, frozenset(w for w in severe if WORD_CLASSES.get(w, INSULTING) == INSULTING))
     schema = "word string, documents bigint, accompanied bigint, companies bigint"
     share, companies = F.sum("accompanied") / F.sum("documents"), F.bit_count(F.bit_or("companies"))
     by_word = map_texts(docs, text_column, [], count, schema).groupBy("word")
-    counts = by_word.agg(share.alias("share"), companies.alias("companies"))
-    telling = (F.col("companies") >= _MIN_COMPANIES) & (F.col("share") >= _MIN_ACCOMPANIED_SHARE)
-    return _best_new_words(counts.where(telling), F.col("companies") * F.col("share"), max_words)
+    counts = by_word.agg(share.alias("share"), F.try_divide(companies, share).alias("trials"))
+    return _beyond_chance(counts, toxic_share, max_words)
+
+
+def _beyond_chance(words: DataFrame, usual_share: float, max_words: int) -> list[str]:
+    """The words whose `share` of their `trials` is too far above the usual one for chance, by the Chernoff bound."""
+    share, rest = F.col("share"), 1 - F.col("share")
+    divergence = share * F.log(share / usual_share) + F.coalesce(rest * F.log(rest / (1 - usual_share)), F.lit(0))
+    surprise = F.col("trials") * divergence
+    telling = (share >= max(_MIN_SHARE, usual_share)) & (surprise >= -log(_MAX_CHANCE))
+    return _best_new_words(words.where(telling), surprise, max_words)
 
 
 def _best_new_words(words: DataFrame, merit: Column, max_words: int) -> list[str]:
     new_words = words.where(~F.col("word").isin(list(WORD_CLASSES)))
-    return new_words.orderBy(merit.desc(), "word").limit(max_words).toArrow()["word"].to_pylist()
+    best_first = new_words.orderBy(F.round(merit, 9).desc(), F.length("word").desc(), "word")
+    return best_first.limit(max_words).toArrow()["word"].to_pylist()
 
 
 def _fit_lexicon(sample: DataFrame, priors: dict[str, float]) -> Lexicon:
@@ -102,7 +153,9 @@ def _fit_lexicon(sample: DataFrame, priors: dict[str, float]) -> Lexicon:
         in_toxic["weight"].to_numpy(),
     )
     fitted = zip(priors, severities.round(6).tolist())
-    return Lexicon({word: severity for word, severity in fitted if severity >= _MIN_SEVERITY or word in WORD_CLASSES})
+    # A word that proved harmless keeps its entry where a stem would otherwise stand for it.
+    needed = WORD_CLASSES.keys() | {word for word in priors if not (priors.keys() & stems_of(word)) <= {word}}
+    return Lexicon({word: severity for word, severity in fitted if severity >= _MIN_SEVERITY or word in needed})
 
 
 def _count_company(insults: frozenset[str], texts: list[str]) -> dict:
@@ -132,7 +185,7 @@ def _weigh_words(lexicon: Lexicon, numbers: dict[str, int], texts: list[str]) ->
     weights = Counter()
     for row, text in enumerate(texts):
         for attack in lexicon.attacks(text):
-            weights[row, numbers[attack.word]] += attack.weight
+            weights[row, numbers[attack.entry]] += attack.weight
     return {
         SOURCE_ROW: [row for row, _ in weights],
         "word": [word for _, word in weights],
