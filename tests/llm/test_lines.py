@@ -4,15 +4,24 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import documents, least_reachable, levenshtein, prose, with_changed_words, with_clashing_columns
-from wickline.llm.lines import find_repeated_lines, remove_repeated_lines
+from tests.llm.corpus import (
+    documents,
+    least_reachable,
+    levenshtein,
+    prose,
+    with_changed_words,
+    with_clashing_columns,
+    with_typos,
+)
+from wickline.llm.lines import find_repeated_lines, remove_repeated_lines, segments
 from wickline.llm.lines.dedup import MAX_DIFFERING_BITS
-from wickline.llm.lines.edits import edit_distance, within_edits
+from wickline.llm.lines.edits import edit_distance, least_edits, within_edits
 from wickline.llm.lines.simhash import fingerprints
 
 
@@ -28,6 +37,17 @@ def test_edit_distances_are_exact(one, other):
     assert within_edits(one, other, distance) and not within_edits(one, other, distance - 1)
 
 
+@pytest.mark.parametrize("chars", [1, 62, 63, 64, 150, 400])
+def test_beginnings_bound_the_edit_distance_from_below(chars):
+    # The typos are made up for the test.
+    draw = random.Random(6)
+    lines = [with_typos(prose(n % 2, 30), draw.randint(0, 40), draw)[draw.randint(0, 20) :] for n in range(20)]
+    ones, others = np.triu_indices(len(lines))
+    distances = [edit_distance(lines[one], lines[other]) for one, other in zip(ones, others)]
+    assert (least_edits(lines, ones, others, chars) <= distances).all()
+    assert least_edits(["a" * 400, "ab" * 200], np.array([0]), np.array([1]), chars) == chars // 2
+
+
 @pytest.mark.parametrize(
     ("words", "changes", "least_recall"), [(10, 1, 0.9), (60, 1, 0.98), (60, 2, 0.8), (600, 3, 0.9)]
 )
@@ -60,7 +80,54 @@ def test_tiled_meetings_lose_no_link(spark):
     assert len(expected) > 100 + len(lines) - len(set(lines))
 
     docs = documents(spark, [(number, "\n".join(lines[4 * number : 4 * number + 4])) for number in range(90)])
-    assert_same_rows(find_repeated_lines(docs, max_meeting_load=30_000).drop("text_hash"), expected)
+    assert_same_rows(find_repeated_lines(docs, max_meeting_load=30_000, approximate=True).drop("text_hash"), expected)
+
+
+def repeats_by_edit_distance(lines: list[str], percent: int) -> dict[int, int]:
+    links = [
+        (i, j)
+        for (i, one), (j, other) in combinations(enumerate(lines), 2)
+        if abs(len(one) - len(other)) <= (budget := (100 - percent) * max(len(one), len(other)) // 100)
+        and edit_distance(one, other) <= budget
+    ]
+    return {line: first for line, first in least_reachable(range(len(lines)), links).items() if line != first}
+
+
+@pytest.mark.parametrize("max_load", [None, 2000])
+def test_every_pair_within_the_edit_similarity_is_linked(spark, max_load):
+    # The lines and their corruptions are made up for the test.
+    draw, lines = random.Random(3), []
+    for seed, words in enumerate([1, 2, 3, 5, 8, 14, 30, 60] * 5):
+        line = prose(seed, words)
+        every_fifth = "".join("0" if place % 5 == 4 else char for place, char in enumerate(line))
+        misspelled = " ".join(with_typos(line, len(line) // 5, draw).split())
+        lines += [line, every_fifth, misspelled, with_changed_words(line, -(-words // 5), draw)]
+    draw.shuffle(lines)
+    expected = repeats_by_edit_distance(lines, 80)
+    assert 80 < len(expected) < 120
+    found = find_repeated_lines(documents(spark, enumerate(lines)), max_meeting_load=max_load)
+    assert_same_rows(found.select("doc_id", "kept_id"), list(expected.items()))
+
+
+@pytest.mark.parametrize("percent", [50, 80, 95])
+@pytest.mark.parametrize("letters", ["ab", "abcdefghijklmnopé字"])
+def test_counting_segments_loses_no_pair_at_the_threshold(monkeypatch, letters, percent):
+    monkeypatch.setattr(segments, "_MIN_PAIRS_TO_COUNT", 0)
+    monkeypatch.setattr(segments, "_SHORTER_AT_ONCE", 7)
+    # The lines and their corruptions are made up for the test.
+    draw = random.Random(5)
+    for length in [*range(2, 42), 99, 100, 165, 400, 1100]:
+        line, edits = "".join(draw.choices(letters, k=length)), (100 - percent) * length // 100
+        half, places = edits // 2, {length * n // edits for n in range(edits)}
+        variants = [line[edits:], line[: length - edits], line[half:] + "1" * half, "2" * half + line[: length - half]]
+        variants += ["".join(new if n in places else old for n, old in enumerate(line)) for new in ("", "3")]
+        variants += [with_typos(line, edits + extra, draw, "456") for extra in (0, 0, length // 10)]
+        lines = [wording for wording in dict.fromkeys([line, *variants]) if wording]
+        draw.shuffle(lines)
+        block = [0] * len(lines)
+        tile = pa.table({"line": range(len(lines)), "wording": lines, "own": block, "other": block})
+        links = segments._link_blocks(percent / 100, tile)
+        assert dict(zip(links["line"], links["root"])) == repeats_by_edit_distance(lines, percent)
 
 
 def test_texts_keep_all_but_their_repeated_lines(spark):

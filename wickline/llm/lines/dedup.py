@@ -1,11 +1,12 @@
-"""Fuzzy line de-duplication: SimHash, a join on pigeonhole blocks, edit similarity, and one occurrence per group.
+"""Fuzzy line de-duplication: a join on pigeonhole segments, edit similarity, and one occurrence per group.
 
 Lines are compared as lower-case words without punctuation. Equal lines are one node, known by a 64-bit hash. Two
-different lines link if their fingerprints have an equal block and differ in at most a quarter of their bits, and their
-edit similarity, one less the distance divided by the greater length, reaches the threshold.
+different lines link if their edit similarity, one less the distance divided by the greater length, reaches the
+threshold. Every such link is found.
 
-Only fingerprints are shuffled for all lines. The lines that share a block meet under the least of them, once however
-many blocks they share, and only their texts are fetched. A meeting that is too large for a task is tiled, never capped.
+On request the search is approximate: it then compares only lines whose SimHash fingerprints have an equal block and
+differ in at most a quarter of their bits. The lines that share a block meet under the least of them, once however many
+blocks they share, and only their texts are fetched. A meeting that is too large for a task is tiled, never capped.
 """
 
 import uuid
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from wickline.llm.lines.edits import within_edits
+from wickline.llm.lines.segments import MAX_TILE_LOAD, similar_links
 from wickline.llm.lines.simhash import BLOCKS, fingerprints
 from wickline.llm.support.arrays import part_numbers, ranges
 from wickline.llm.support.bloom import BloomFilter
@@ -61,13 +63,14 @@ def remove_repeated_lines(
     id_column: str = "doc_id",
     text_column: str = "text",
     count_column: str = "lines_removed",
+    approximate: bool = False,
 ) -> DataFrame:
     """Every row of `docs` without the lines that `find_repeated_lines` reports, and their number in `count_column`.
 
     All else in a text stays as it is, a null text stays null, and a text that loses every line becomes empty. A column
     that already has the count's name is replaced.
     """
-    repeats = find_repeated_lines(docs, similarity, min_chars, id_column, text_column)
+    repeats = find_repeated_lines(docs, similarity, min_chars, id_column, text_column, approximate=approximate)
     cuts = materialise(repeats.groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("lines")), "cuts")
     suspects, others = BloomFilter.of(cuts).split(docs, F.col(id_column))
     cut_id, cut_hash, cut_lines = own_names = [f"{name}_{uuid.uuid4().hex}" for name in cuts.columns]
@@ -84,7 +87,8 @@ def find_repeated_lines(
     min_chars: int = 1,
     id_column: str = "doc_id",
     text_column: str = "text",
-    max_meeting_load: int = MAX_MEETING_LOAD,
+    max_meeting_load: int | None = None,
+    approximate: bool = False,
 ) -> DataFrame:
     """All occurrences but the first of each group of linked lines: doc_id, text_hash, line_no, kept_id and kept_line.
 
@@ -92,25 +96,35 @@ def find_repeated_lines(
     and there the earliest. Lines with fewer than `min_chars` after normalising, such as blank ones, never repeat, and
     neither do null texts. Lines of any length are compared whole. Rows that repeat id and text are one document;
     `text_hash` tells apart others that share an id. No rows give no rows.
+
+    The work grows with the square of the number of different lines. With `approximate` it grows about in step with
+    them, but many lines that differ in more than a word or two are missed.
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    find = partial(_find_repeats, texts, similarity, max(min_chars, 1), max_meeting_load)
+    max_load = max_meeting_load or (MAX_MEETING_LOAD if approximate else MAX_TILE_LOAD)
+    find = partial(_find_repeats, texts, similarity, max(min_chars, 1), max_load, approximate)
     return materialise_result(docs.sparkSession, "repeated-lines", find)
 
 
-def _find_repeats(texts: DataFrame, similarity: float, min_chars: int, max_load: int) -> DataFrame:
-    describe = partial(_describe_lines, min_chars)
+def _find_repeats(texts: DataFrame, similarity: float, min_chars: int, max_load: int, approximate: bool) -> DataFrame:
+    describe = partial(_fingerprint_lines if approximate else _describe_lines, min_chars)
     carried = [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
-    occurrences = map_texts(texts, "text", carried, describe, "line_no int, line bigint, keys binary")
+    schema = "line_no int, line bigint, keys binary" if approximate else "line_no int, line bigint"
+    occurrences = map_texts(texts, "text", carried, describe, schema)
     occurrences = materialise(occurrences, "lines").select("*", _place())
     occurrences = occurrences.withColumn(SALT, salt_of(texts.sparkSession, "place"))
     summary = [F.min("place").alias("first"), F.count("*").alias("uses"), F.collect_set(SALT).alias("salts")]
     lines = materialise(occurrences.groupBy("line").agg(*summary), "distinct-lines")
 
-    meetings = materialise(_meetings(occurrences), "meetings")
-    wanted = materialise(lines.join(meetings, "line", "left_semi").select(F.col("first").alias("place")), "places")
-    wordings = map_texts(_lines_at(texts, wanted), "text", [], describe, "line bigint, keys binary, wording string")
-    links = _links(meetings.join(wordings, "line"), similarity, max_load)
+    if approximate:
+        meetings = materialise(_meetings(occurrences), "meetings")
+        places = lines.join(meetings, "line", "left_semi").select(F.col("first").alias("place"))
+        wanted = _lines_at(texts, materialise(places, "places"))
+        wordings = map_texts(wanted, "text", [], describe, "line bigint, keys binary, wording string")
+        links = _links(meetings.join(wordings, "line"), similarity, max_load)
+    else:
+        wordings = map_texts(texts, "text", [], describe, "line bigint, wording string").distinct()
+        links = materialise(similar_links(materialise(wordings, "wordings"), similarity, max_load), "links")
 
     roots = component_roots(links)
     linked = roots.union(roots.select("root", "root").distinct()).withColumnRenamed("node", "line")
@@ -127,18 +141,22 @@ def _describe_lines(min_chars: int, texts: list[str]) -> dict:
     wordings = text_of(normalise(codes, np.flatnonzero(codes == LINE_FEED))[0]).split("\n")[:-1]
     chosen = [number for number, wording in enumerate(wordings) if len(wording) >= min_chars]
     encoded = [wordings[number].encode() for number in chosen]
-    keys = np.empty((len(chosen), BLOCKS), _KEY)
-    keys["block"], keys["bits"] = np.arange(BLOCKS), fingerprints(encoded)
     line_counts = np.array([text.count("\n") + 1 for text in texts])
     return {
         SOURCE_ROW: part_numbers(line_counts)[chosen],
         "line_no": ranges(0, line_counts)[chosen],
         "line": np.fromiter(map(xxh3_64_intdigest, encoded), np.uint64).view(np.int64),
-        "keys": keys.view(f"V{BLOCKS * _KEY.itemsize}").ravel().tolist(),
         "wording": encoded,
     }
 
 
+def _fingerprint_lines(min_chars: int, texts: list[str]) -> dict:
+    lines = _describe_lines(min_chars, texts)
+    keys = np.empty((len(lines["wording"]), BLOCKS), _KEY)
+    keys["block"], keys["bits"] = np.arange(BLOCKS), fingerprints(lines["wording"])
+    return lines | {"keys": keys.view(f"V{BLOCKS * _KEY.itemsize}").ravel().tolist()}
+
+
 def _meetings(occurrences: DataFrame) -> DataFrame:
     """(line, leader) for the least line of each block that a line shares with a different one."""
     owners = occurrences.withColumnRenamed("line", "owner")

@@ -2,6 +2,14 @@
 
 from os.path import commonprefix
 
+import numpy as np
+
+from wickline.llm.support.text import code_points
+
+# The top bit of a word takes the carry, and the last letter stands for no character.
+_WORD_BITS, _LETTERS = 63, 64
+_WORDS_IN_CACHE = 1 << 14
+
 _SKIPS = sorted(((one, other) for one in range(4) for other in range(4) if one or other), key=sum)
 
 
@@ -35,6 +43,41 @@ def edit_distance(one: str, other: str) -> int:
     return len(other) + rises.bit_count() - falls.bit_count()
 
 
+def least_edits(lines: list[str], ones: np.ndarray, others: np.ndarray, chars: int) -> np.ndarray:
+    """For many pairs of lines, by their numbers, a lower bound on the edit distance from their first `chars`.
+
+    An alignment uses up one beginning before it leaves the other, and pays for each character that is not in a common
+    subsequence. The longest is found bit-parallel, with each word one character behind the word whose carry it needs.
+    """
+    words = -(-chars // _WORD_BITS)
+    bounds, at_once = np.empty(len(ones), np.int64), max(1, _WORDS_IN_CACHE // words)
+    for first in range(0, len(ones), at_once):
+        some = slice(first, first + at_once)
+        (texts, text_of_pair), (patterns, lanes) = (_beginnings(lines, side[some], chars) for side in (ones, others))
+        tables = _LETTERS * np.arange(words * patterns.shape[1]).reshape(words, -1)
+        masks = np.zeros(_LETTERS * tables.size, np.uint64)
+        for bit in range(min(chars, _WORD_BITS)):
+            letters = patterns[bit::_WORD_BITS]
+            masks[tables[: len(letters)] + letters] |= np.uint64(1 << bit)
+        texts = np.pad(texts, ((words - 1, words - 1), (0, 0)), constant_values=_LETTERS - 1).take(text_of_pair, axis=1)
+        tables, all_bits = tables.take(lanes, axis=1), np.uint64((1 << _WORD_BITS) - 1)
+        unmatched, carries = np.full(tables.shape, all_bits), np.zeros(tables.shape, np.uint64)
+        for step in range(chars + words - 1):
+            matches = masks.take(tables + texts[step : step + words][::-1]) & unmatched
+            sums = unmatched + matches + carries
+            carries[1:] = sums[:-1] >> _WORD_BITS
+            unmatched = sums & all_bits | unmatched ^ matches
+        bounds[some] = chars - np.bitwise_count(unmatched ^ all_bits).sum(axis=0, dtype=np.int64)
+    return bounds
+
+
+def _beginnings(lines: list[str], numbers: np.ndarray, chars: int) -> tuple[np.ndarray, np.ndarray]:
+    """A padded column of letters per different line, and each number's column. Characters may share a letter."""
+    different, columns = np.unique(numbers, return_inverse=True)
+    codes = code_points("".join(lines[number][:chars].ljust(chars, "\n") for number in different))
+    return (codes % (_LETTERS - 1)).astype(np.uint8).reshape(-1, chars).T, columns
+
+
 def _cost_by_words(one: list[str], other: list[str]) -> int:
     """The cost of some alignment: after a difference, replace the fewest words that bring the lines back in step."""
 
