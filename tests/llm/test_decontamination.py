@@ -5,12 +5,13 @@ import random
 import numpy as np
 import pytest
 
-from tests.building import frame
+from tests.building import deliver, frame
 from tests.comparing import assert_same_rows, assert_same_table, run_sql
 from tests.llm.corpus import documents, levenshtein, prose, with_clashing_columns, with_typos
 from wickline.llm import queries
 from wickline.llm.decontamination import drop_contaminated, find_leaks, qgrams
 from wickline.llm.support.text import code_points
+from wickline.llm.tables import BENCHMARK, DOCUMENTS
 
 QUESTION = "Which river runs through the old town of Lower Tessing?"
 
@@ -65,6 +66,18 @@ def test_leaks_are_found_through_case_punctuation_typos_and_odd_rows(spark):
     assert_same_table(drop_contaminated(docs, items), with_clashing_columns(documents(spark, rows[5:])))
 
 
+def test_a_quote_is_found_wherever_it_begins_and_counted_once(spark, tmp_path):
+    items = [prose(1, 60)[:300].strip(), prose(2, 30)[:120].strip()]
+    quotes = [(n, item[start : start + 64]) for n, item in enumerate(items) for start in range(len(item) - 63)]
+    texts = [f"{prose(3, row % 3)} {quote} {prose(4, row % 2)}" for row, (_, quote) in enumerate(quotes)] + items[:1]
+    deliver(tmp_path, DOCUMENTS, [{"doc_id": row, "text": text} for row, text in enumerate(texts)])
+    deliver(tmp_path, BENCHMARK, list(enumerate(items)))
+    assert_same_rows(
+        queries.benchmark_leaks(spark, str(tmp_path)).select("doc_id", "item_id", "n_passages"),
+        [(row, item, 1) for row, (item, _) in enumerate(quotes)] + [(len(quotes), 0, 4)],
+    )
+
+
 def test_no_documents_or_no_benchmark(spark):
     assert find_leaks(documents(spark, []), benchmark(spark, [(0, QUESTION)])).collect() == []
     assert drop_contaminated(documents(spark, [(1, QUESTION)]), benchmark(spark, [])).count() == 1

@@ -23,14 +23,18 @@ from wickline.storage.scratch import materialise
 
 PASSAGES_PER_BLOCK = 30_000
 
+_PASSAGES = "passage_no int, passage string, is_window boolean"
+
 
 @dataclass(frozen=True)
 class Tolerance:
     """What counts as a leak. Texts are compared as lower-case words, without punctuation.
 
-    An item is cut into equal passages of `passage_chars` up to twice that, so that quoting a part of it is a leak too.
-    A passage may differ by `edit_rate` insertions, deletions or substitutions per character, rounded down. An item with
-    fewer than `min_chars` would be found everywhere by chance and is not searched for.
+    An item is cut into equal passages of `passage_chars` up to twice that, and also into overlapping windows of just
+    `passage_chars`. Either may differ by `edit_rate` insertions, deletions or substitutions per character, rounded
+    down. A verbatim quote of `passage_chars` or more is always found, wherever in the item it begins.
+
+    An item with fewer than `min_chars` would be found everywhere by chance and is not searched for.
     """
 
     edit_rate: float = 0.1
@@ -41,6 +45,15 @@ class Tolerance:
         if not (0 <= self.edit_rate <= 0.3 and 1 <= self.min_chars <= self.passage_chars):
             raise ValueError("edit_rate must be from 0 to 0.3, and min_chars from 1 to passage_chars")
 
+    def edits_in(self, chars: int) -> int:
+        """The edits allowed in a passage of this length."""
+        return int(self.edit_rate * chars + 1e-9)
+
+    @property
+    def window_stride(self) -> int:
+        """So short that the window nearest to a quote overhangs it by no more than the edits allowed."""
+        return min(2 * self.edits_in(self.passage_chars) + 1, max(1, self.passage_chars // 4))
+
 
 def find_leaks(
     docs: DataFrame,
@@ -52,14 +65,16 @@ def find_leaks(
 ) -> DataFrame:
     """A row for each passage that a document holds: doc_id, text_hash, item_id, passage_no, start, end and edits.
 
+    `is_window` marks an item's overlapping windows, which are numbered after its other passages.
+
     `benchmark` has `item_id` and `text`. The span counts code points, and is that of the first occurrence with the
     fewest edits. Null and empty texts, on either side, match nothing, and long ones are searched whole. Null ids are
     carried, and `text_hash` tells apart rows that share an id. A repeated document is reported again, a repeated item
     only once, and an empty table on either side gives no rows.
     """
     cut = partial(_cut_passages, tolerance)
-    passages = map_texts(benchmark, "text", [F.col("item_id")], cut, "passage_no int, passage string").distinct()
-    passages = materialise(passages, "passages")
+    passages = map_texts(benchmark, "text", [F.col("item_id")], cut, _PASSAGES)
+    passages = materialise(passages.distinct(), "passages")
     different = passages.select("passage").distinct()
     block_count = max(1, ceil(different.count() / passages_per_block))
     carried = [F.col(id_column).alias("doc_id"), F.xxhash64(text_column).alias("text_hash")]
@@ -67,14 +82,14 @@ def find_leaks(
     def matches_of(block: int) -> DataFrame:
         in_block = different.where(F.pmod(F.xxhash64("passage"), F.lit(block_count)) == block)
         wordings = in_block.toArrow()["passage"].to_pylist()
-        budgets = np.array([int(tolerance.edit_rate * len(wording) + 1e-9) for wording in wordings])
+        budgets = np.array([tolerance.edits_in(len(wording)) for wording in wordings])
         index = docs.sparkSession.sparkContext.broadcast((wordings, wordings and PassageIndex(wordings, budgets)))
         schema = "passage string, start bigint, end bigint, edits int"
         return map_texts(docs, text_column, carried, partial(_search_passages, index), schema)
 
     matches = materialise(reduce(DataFrame.union, map(matches_of, range(block_count))), "leaks")
     leaks = salted_lookup(matches, passages, "passage", spread_by="doc_id", how="inner")
-    return leaks.select("doc_id", "text_hash", "item_id", "passage_no", "start", "end", "edits")
+    return leaks.select("doc_id", "text_hash", "item_id", "passage_no", "start", "end", "edits", "is_window")
 
 
 def drop_contaminated(
@@ -91,13 +106,18 @@ def drop_contaminated(
 
 
 def _cut_passages(tolerance: Tolerance, items: list[str]) -> dict:
-    found = {SOURCE_ROW: [], "passage_no": [], "passage": []}
+    found = {SOURCE_ROW: [], "passage_no": [], "passage": [], "is_window": []}
     for row, item in enumerate(map(normalised, items)):
         if len(item) >= tolerance.min_chars:
             count = max(1, len(item) // tolerance.passage_chars)
-            found[SOURCE_ROW] += [row] * count
-            found["passage_no"] += range(count)
-            found["passage"] += [item[start:end] for start, end in pairwise(len(item) * np.arange(count + 1) // count)]
+            spans = list(pairwise(len(item) * np.arange(count + 1) // count))
+            if (last := len(item) - tolerance.passage_chars) > 0:
+                starts = [*range(0, last, tolerance.window_stride), last]
+                spans += [(start, start + tolerance.passage_chars) for start in starts]
+            found[SOURCE_ROW] += [row] * len(spans)
+            found["passage_no"] += range(len(spans))
+            found["passage"] += [item[start:end] for start, end in spans]
+            found["is_window"] += [number >= count for number in range(len(spans))]
     return found
 
 

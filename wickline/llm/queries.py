@@ -43,11 +43,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents that hold benchmark text: for each item in one, how many passages, with what edits, and where."""
+    """The documents that hold benchmark text: for each item in one, how many passages, with what edits, and where.
+
+    Windows overlap, so they count only where no other passage is found, and then as one with the fewest edits.
+    """
     leaks = find_leaks(DOCUMENTS.read(spark, data_dir), BENCHMARK.read(spark, data_dir))
+    disjoint_edits = F.when(~F.col("is_window"), F.col("edits"))
     return leaks.groupBy("doc_id", "item_id").agg(
-        F.count("*").alias("n_passages"),
-        F.sum("edits").alias("edits"),
+        F.greatest(F.count(disjoint_edits), F.lit(1)).alias("n_passages"),
+        F.coalesce(F.sum(disjoint_edits), F.min("edits")).alias("edits"),
         F.min("start").alias("span_start"),
         F.max("end").alias("span_end"),
     )
