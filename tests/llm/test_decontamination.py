@@ -62,8 +62,9 @@ def test_leaks_are_found_through_case_punctuation_typos_and_odd_rows(spark):
         leaks.where("item_id = 0").select("doc_id", "start", "end", "edits"),
         [(1, 6, 60, 0), *[(2, 0, len(edited), 4)] * 2, (3, len(long) + 1, len(long) + 55, 0), (None, 0, 54, 0)],
     )
-    assert {(row.doc_id, row.item_id) for row in leaks.where("item_id IS DISTINCT FROM 0").collect()} == {(4, None)}
-    assert_same_table(drop_contaminated(docs, items), with_clashing_columns(documents(spark, rows[5:])))
+    others = leaks.where("item_id IS DISTINCT FROM 0").collect()
+    assert {(row.doc_id, row.item_id) for row in others} == {(4, None), (None, 2)}
+    assert_same_table(drop_contaminated(docs, items), with_clashing_columns(documents(spark, [rows[5], *rows[7:]])))
 
 
 def test_a_quote_is_found_wherever_it_begins_and_counted_once(spark, tmp_path):
@@ -78,6 +79,16 @@ def test_a_quote_is_found_wherever_it_begins_and_counted_once(spark, tmp_path):
     )
 
 
+def test_short_items_match_whole_lines_and_documents(spark):
+    texts = ["What is 7 + 5?", "Quiz\n  WHAT is 7+5\r\nwhat is 7 5", "What is\n\n7 + 5"]
+    texts += ["So what is 7 + 5?", "What is 7 + 6?", "What is", "7 + 5", "?!", "", None]
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, [(0, texts[0]), (1, "?!"), (2, "")]))
+    assert_same_rows(
+        leaks.select("doc_id", "item_id", "start", "end", "edits"),
+        [(0, 0, 0, 13, 0), (1, 0, 7, 18, 0), (2, 0, 0, 14, 0)],
+    )
+
+
 def test_no_documents_or_no_benchmark(spark):
     assert find_leaks(documents(spark, []), benchmark(spark, [(0, QUESTION)])).collect() == []
     assert drop_contaminated(documents(spark, [(1, QUESTION)]), benchmark(spark, [])).count() == 1

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.decontamination.qgrams import PassageIndex
+from wickline.llm.decontamination.short_items import LineIndex
 from wickline.llm.support.bloom import without_listed
 from wickline.llm.support.tasks import SOURCE_ROW, map_texts
 from wickline.llm.support.text import normalised
@@ -34,7 +35,7 @@ class Tolerance:
     `passage_chars`. Either may differ by `edit_rate` insertions, deletions or substitutions per character, rounded
     down. A verbatim quote of `passage_chars` or more is always found, wherever in the item it begins.
 
-    An item with fewer than `min_chars` would be found everywhere by chance and is not searched for.
+    An item with fewer than `min_chars` would be found everywhere by chance, so it must equal whole lines of a document.
     """
 
     edit_rate: float = 0.1
@@ -82,8 +83,7 @@ def find_leaks(
     def matches_of(block: int) -> DataFrame:
         in_block = different.where(F.pmod(F.xxhash64("passage"), F.lit(block_count)) == block)
         wordings = in_block.toArrow()["passage"].to_pylist()
-        budgets = np.array([tolerance.edits_in(len(wording)) for wording in wordings])
-        index = docs.sparkSession.sparkContext.broadcast((wordings, wordings and PassageIndex(wordings, budgets)))
+        index = docs.sparkSession.sparkContext.broadcast(_indexes(tolerance, wordings))
         schema = "passage string, start bigint, end bigint, edits int"
         return map_texts(docs, text_column, carried, partial(_search_passages, index), schema)
 
@@ -108,7 +108,7 @@ def drop_contaminated(
 def _cut_passages(tolerance: Tolerance, items: list[str]) -> dict:
     found = {SOURCE_ROW: [], "passage_no": [], "passage": [], "is_window": []}
     for row, item in enumerate(map(normalised, items)):
-        if len(item) >= tolerance.min_chars:
+        if item:
             count = max(1, len(item) // tolerance.passage_chars)
             spans = list(pairwise(len(item) * np.arange(count + 1) // count))
             if (last := len(item) - tolerance.passage_chars) > 0:
@@ -121,11 +121,19 @@ def _cut_passages(tolerance: Tolerance, items: list[str]) -> dict:
     return found
 
 
+def _indexes(tolerance: Tolerance, wordings: list[str]) -> list[tuple[list[str], PassageIndex | LineIndex]]:
+    indexes = []
+    if long := [wording for wording in wordings if len(wording) >= tolerance.min_chars]:
+        indexes.append((long, PassageIndex(long, np.array([tolerance.edits_in(len(wording)) for wording in long]))))
+    if short := [wording for wording in wordings if len(wording) < tolerance.min_chars]:
+        indexes.append((short, LineIndex(short)))
+    return indexes
+
+
 def _search_passages(block: Broadcast, texts: list[str]) -> dict:
-    wordings, index = block.value
-    matches = index.search(texts) if wordings else []
+    matches = [(wordings[match.passage], match) for wordings, index in block.value for match in index.search(texts)]
     return {
-        SOURCE_ROW: [match.text for match in matches],
-        "passage": [wordings[match.passage] for match in matches],
-        **{name: [getattr(match, name) for match in matches] for name in ("start", "end", "edits")},
+        SOURCE_ROW: [match.text for _, match in matches],
+        "passage": [wording for wording, _ in matches],
+        **{name: [getattr(match, name) for _, match in matches] for name in ("start", "end", "edits")},
     }
