@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 from statistics import mean
 
 import pytest
@@ -81,6 +82,18 @@ def test_learns_new_insults_but_not_the_words_beside_them(spark):
     assert severities["idiot"] == STARTING_LEXICON.severities["idiot"]
 
 
+def test_every_companion_of_insults_is_learned(spark):
+    companions = prose(1000, 12).split()
+    insults = ["idiot", "moron", "loser", "scum", "stupid", "trottel"]
+    texts = [f"{prose(n, 9)} {'you idiot' * (n < 5)}" for n in range(100)]
+    texts += [f"you {' '.join(company)} {word}" for word in companions for company in combinations(insults, 3)]
+    labels = frame(spark, "doc_id bigint, toxic int", [(n, int(n < 5)) for n in range(100)])
+    lexicon = learn_lexicon(documents(spark, enumerate(texts)), labels, max_new_words=3)
+    assert set(companions) <= lexicon.severities.keys()
+    scores = score_toxicity(documents(spark, enumerate(f"You {word}!" for word in companions)), lexicon).collect()
+    assert all(row.score >= TOXIC_FROM for row in scores)
+
+
 def test_a_word_falls_back_on_its_longest_stem():
     lexicon = Lexicon({"blorp*": 3.0, "blorpi*": 1.0, "blorpen": 0.0, "you*": 1.0})
     words = ["blorps", "blorpish", "blorpen", "blorp", "blorpendously", "unblorps", "your"]

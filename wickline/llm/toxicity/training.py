@@ -57,7 +57,9 @@ def learn_lexicon(
 ) -> Lexicon:
     """The starting lexicon, extended and fitted to a sample of at most `max_training_rows` labelled documents.
 
-    Labelled words, their stems and the company of insults in all of `docs` each add at most `max_new_words` entries.
+    The sample's words and their stems each add at most `max_new_words` entries. Every word that keeps the company of
+    insults in all of `docs` beyond chance is added too, however many there are.
+
     Only one number per entry and toxic document of the sample is collected. Unless the sample has both labels, there is
     nothing to learn and the starting lexicon is returned.
     """
@@ -68,7 +70,7 @@ def learn_lexicon(
             return STARTING_LEXICON
         toxic_share = sizes[1] / (sizes[0] + sizes[1])
         priors = _shortlist(sample, toxic_share, max_new_words) | dict(STARTING_LEXICON.severities)
-        companions = _companions(docs, text_column, _fit_lexicon(sample, priors), toxic_share, max_new_words)
+        companions = _companions(docs, text_column, _fit_lexicon(sample, priors), toxic_share)
         return _fit_lexicon(sample, priors | dict.fromkeys(companions, STARTING_SEVERITY[INSULTING]))
 
 
@@ -113,7 +115,7 @@ def _one_per_family(stems: list[str]) -> list[str]:
     return [stem + ANY_ENDING for stem in kept]
 
 
-def _companions(docs: DataFrame, text_column: str, lexicon: Lexicon, toxic_share: float, max_words: int) -> list[str]:
+def _companions(docs: DataFrame, text_column: str, lexicon: Lexicon, toxic_share: float) -> list[str]:
     """The words whose documents mostly have some other insult. Copies of one document are only one company."""
     severe = (word for word, severity in lexicon.severities.items() if severity >= _SURE_SEVERITY)
     count = partial(_count_company, frozenset(w for w in severe if WORD_CLASSES.get(w, INSULTING) == INSULTING))
@@ -121,10 +123,10 @@ def _companions(docs: DataFrame, text_column: str, lexicon: Lexicon, toxic_share
     share, companies = F.sum("accompanied") / F.sum("documents"), F.bit_count(F.bit_or("companies"))
     by_word = map_texts(docs, text_column, [], count, schema).groupBy("word")
     counts = by_word.agg(share.alias("share"), F.try_divide(companies, share).alias("trials"))
-    return _beyond_chance(counts, toxic_share, max_words)
+    return _beyond_chance(counts, toxic_share)
 
 
-def _beyond_chance(words: DataFrame, usual_share: float, max_words: int) -> list[str]:
+def _beyond_chance(words: DataFrame, usual_share: float, max_words: int | None = None) -> list[str]:
     """The words whose `share` of their `trials` is too far above the usual one for chance, by the Chernoff bound."""
     share, rest = F.col("share"), 1 - F.col("share")
     divergence = share * F.log(share / usual_share) + F.coalesce(rest * F.log(rest / (1 - usual_share)), F.lit(0))
@@ -133,10 +135,10 @@ def _beyond_chance(words: DataFrame, usual_share: float, max_words: int) -> list
     return _best_new_words(words.where(telling), surprise, max_words)
 
 
-def _best_new_words(words: DataFrame, merit: Column, max_words: int) -> list[str]:
+def _best_new_words(words: DataFrame, merit: Column, max_words: int | None) -> list[str]:
     new_words = words.where(~F.col("word").isin(list(WORD_CLASSES)))
     best_first = new_words.orderBy(F.round(merit, 9).desc(), F.length("word").desc(), "word")
-    return best_first.limit(max_words).toArrow()["word"].to_pylist()
+    return (best_first if max_words is None else best_first.limit(max_words)).toArrow()["word"].to_pylist()
 
 
 def _fit_lexicon(sample: DataFrame, priors: dict[str, float]) -> Lexicon:
