@@ -109,6 +109,25 @@ def test_every_pair_within_the_edit_similarity_is_linked(spark, max_load):
     assert_same_rows(found.select("doc_id", "kept_id"), list(expected.items()))
 
 
+def test_no_shuffle_holds_more_than_about_one_copy_of_the_lines(spark, monkeypatch):
+    shuffled, map_groups = [], segments.map_groups
+
+    def counting(tiles, *arguments):
+        shuffled.append(tiles.count())
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr(segments, "map_groups", counting)
+    monkeypatch.setattr(segments, "_MIN_BLOCKS", 4)
+    monkeypatch.setattr(segments, "_MIN_TILES_PER_CORE", 0, raising=False)
+    # The lines and their altered copies are made up for the test.
+    draw = random.Random(7)
+    lines = ["".join(draw.choices("abcdefgh", k=50)) for _ in range(40)]
+    lines += [line[:40] + "0" * 10 for line in lines]
+    found = find_repeated_lines(documents(spark, enumerate(lines)), max_meeting_load=6000)
+    assert_same_rows(found.select("doc_id", "kept_id"), [(40 + number, number) for number in range(40)])
+    assert max(shuffled) <= 2 * len(lines) < sum(shuffled)
+
+
 @pytest.mark.parametrize("percent", [50, 80, 95])
 @pytest.mark.parametrize("letters", ["ab", "abcdefghijklmnopé字"])
 def test_counting_segments_loses_no_pair_at_the_threshold(monkeypatch, letters, percent):
