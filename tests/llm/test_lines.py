@@ -149,6 +149,25 @@ def test_counting_segments_loses_no_pair_at_the_threshold(monkeypatch, letters,
         assert dict(zip(links["line"], links["root"])) == repeats_by_edit_distance(lines, percent)
 
 
+def test_counting_segments_rules_out_long_unrelated_lines(monkeypatch):
+    compared = []
+
+    def counting(lines, ones, others, chars):
+        compared.extend(ones)
+        return least_edits(lines, ones, others, chars)
+
+    monkeypatch.setattr(segments, "least_edits", counting)
+    # The lines and their corruptions are made up for the test.
+    draw = random.Random(8)
+    lines = ["".join(draw.choices("abcde", k=700)) for _ in range(60)]
+    lines += [lines[0][70:] + "1" * 70, lines[1][:200] + lines[1][340:]]
+    block = [0] * len(lines)
+    tile = pa.table({"line": range(len(lines)), "wording": lines, "own": block, "other": block})
+    links = segments._link_blocks(0.8, tile)
+    assert dict(zip(links["line"], links["root"])) == {60: 0, 61: 1}
+    assert len(compared) < len(lines)
+
+
 def test_texts_keep_all_but_their_repeated_lines(spark):
     long = prose(3, 100_000)
     expected = {
