@@ -10,6 +10,7 @@ from wickline.defaults import LIVE_FROM, SPLIT_RATIOS
 from wickline.functions.candles import PRICE_COLUMNS
 from wickline.functions.numbers import floor_divide, is_positive, positive, sum_or_zero
 from wickline.operators.bars import BAR_KEY, by_day, close_bars, history_candles, live_over_history, market_days
+from wickline.operators.partitions import gathered_by
 from wickline.operators.runs import so_far
 from wickline.sources.landed import LANDING_ORDER, landed_ticks, placeable
 from wickline.sources.tables import DAILY_PRICES, LANDED_LINES
@@ -44,10 +45,10 @@ def resample(prices: DataFrame, grains: tuple[str, ...] = ZOOM_GRAINS) -> DataFr
     periods = [
         F.struct(F.lit(grain).alias("grain"), F.trunc("trade_date", grain).alias("period_start")) for grain in grains
     ]
+    bars = close_bars(prices, "open_price", "high_price", "low_price", "volume")
     # With each ticker's bars in one place, the copies for the grains are never shuffled.
     return (
-        close_bars(prices, "open_price", "high_price", "low_price", "volume")
-        .repartition("ticker")
+        gathered_by(bars, ["ticker"], prices.count())
         .select("*", F.inline(F.array(*periods)))
         .groupBy("ticker", "grain", "period_start")
         .agg(

@@ -10,6 +10,7 @@ from wickline.functions.dates import MICROS_PER_SECOND
 from wickline.functions.numbers import is_positive, percent_change
 from wickline.operators.bars import BAR_KEY, by_day, close_bars, daily_bars, previous, volume_bars
 from wickline.operators.nearby import highest, total, with_nearby
+from wickline.operators.partitions import gathered_by
 from wickline.sources.tables import DAILY_PRICES, LIVE_TICKS
 from wickline.storage.scratch import materialise
 
@@ -82,7 +83,7 @@ def find_breakouts(prices: DataFrame, days: int = 364, min_bars: int = 60) -> Da
         "as_low": F.struct((-close).alias("level"), "trade_date"),
     }
     # With each ticker's bars in one place, the copies that the look-back needs are never shuffled.
-    bars = close_bars(prices).repartition("ticker").withColumns({**levels, "one": F.lit(1)})
+    bars = gathered_by(close_bars(prices), ["ticker"], prices.count()).withColumns({**levels, "one": F.lit(1)})
     look_back = {"top": highest("as_high"), "bottom": highest("as_low"), "bars": total("one")}
     is_high, is_low = close > F.col("top.level"), -close > F.col("bottom.level")
     broken = F.when(is_high, F.col("top")).otherwise(F.col("bottom"))
