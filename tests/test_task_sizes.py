@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests.comparing import physical_plan
 from wickline.plans.charts import resample
+from wickline.plans.requests import rank_gainers_per_range
 from wickline.plans.signals import find_breakouts
 from wickline.session import task_count
 
@@ -30,3 +31,16 @@ def tasks_by_ticker(result: DataFrame) -> int:
 def test_twice_the_bars_get_twice_the_tasks(spark, plan):
     small, large = (tasks_by_ticker(plan(history(spark, n * task_count(spark), 1000))) for n in (400, 800))
     assert large == 2 * small
+
+
+def test_more_requested_ranges_get_more_tasks(spark):
+    def requests(count: int) -> DataFrame:
+        return spark.range(count).selectExpr(
+            "'gainers' AS panel",
+            "date_from_unix_date(int(-(id % 16))) AS start_date",
+            "date_from_unix_date(int(id DIV 16)) AS end_date",
+        )
+
+    prices = history(spark, 4000 * task_count(spark), 1)
+    few, many = (tasks_by_ticker(rank_gainers_per_range(requests(count), prices)) for count in (64, 256))
+    assert many >= 2 * few

@@ -26,6 +26,7 @@ from wickline.operators.bars import (
 )
 from wickline.operators.latest import last_non_null, latest_per_key
 from wickline.operators.ordering import top_per_group
+from wickline.operators.partitions import gathered_by
 from wickline.operators.pruning import days_in
 from wickline.operators.ranges import RANGE_KEY, aggregate_over_ranges
 from wickline.plans.charts import CHART_PRICES
@@ -72,8 +73,10 @@ def rank_gainers_per_range(requests: DataFrame, prices: DataFrame, count: int =
         *_sums("total_volume"),
     ]
     asked_days = days_in(ranges.select(F.explode(F.sequence(*RANGE_KEY)).alias("day")), "day")
+    asked = prices.where(on_trade_days(asked_days))
+    row_count, share_count = asked.agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*SHARE))).first()
     # With each share's days in one place, its periods need no further shuffle, and only the leaders leave a task.
-    days = _daily_moves(prices.where(on_trade_days(asked_days))).repartition(*SHARE)
+    days = gathered_by(_daily_moves(asked), SHARE, row_count + share_count * ranges.count())
     periods = aggregate_over_ranges(days, ranges, SHARE, merged, MAX_GAINER_SPAN_DAYS + 1)
     moves = periods.withColumn("pct_change", percent_change("open_start", "close_end"))
     ranked = top_per_group(moves, RANGE_KEY, best_gain_first(), count)
