@@ -45,6 +45,18 @@ def test_unrelated_text_is_not_aligned_at_all():
     assert sum(len(passages) for passages, _ in index.candidate_bands(code_points(prose(999, 20_000)))) == 0
 
 
+def test_overlapping_windows_do_not_multiply_the_hits_of_scattered_phrases(monkeypatch):
+    hits, runs = [], qgrams.runs
+    monkeypatch.setattr(qgrams, "runs", lambda keys: hits.append(len(keys)) or runs(keys))
+    draw = random.Random(5)
+    item = "".join(draw.choices("abcdefghijklmnop", k=600))
+    windows = [item[start : start + 64] for start in range(0, len(item) - 63, 13)]
+    phrases = [item[start : start + 10] for start in draw.choices(range(590), k=500)]
+    index = qgrams.PassageIndex(windows, np.full(len(windows), 6))
+    assert index.search([("0" * 100).join(phrases), windows[3]]) == [(1, 3, 0, 64, 0)]
+    assert sum(hits) < 3 * len(phrases)
+
+
 def test_leaks_are_found_through_case_punctuation_typos_and_odd_rows(spark):
     long, essay = prose(1, 300_000), prose(2, 100)
     edited = "WHICH river -- runs thru the old town\nof Lower Tesing"
