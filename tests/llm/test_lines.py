@@ -168,6 +168,59 @@ def test_counting_segments_rules_out_long_unrelated_lines(monkeypatch):
     assert len(compared) < len(lines)
 
 
+def links_in_one_tile(lines: list[str], similarity: float) -> dict[int, int]:
+    block = [0] * len(lines)
+    tile = pa.table({"line": range(len(lines)), "wording": lines, "own": block, "other": block})
+    links = segments._link_blocks(similarity, tile)
+    return dict(zip(links["line"], links["root"]))
+
+
+@pytest.mark.parametrize("percent", [0, 10, 65, 80, 90, 100])
+def test_lines_that_repeat_themselves_lose_no_link(percent):
+    # The lines and their corruptions are made up for the test.
+    draw, lines = random.Random(10), []
+    for unit in ["a", "ha ", "buy now ", "字šɡ"]:
+        for chars in [3, 30, 36, 200, 1300]:
+            line = (unit * chars)[:chars]
+            lines += [with_typos(line, chars * share // 100, draw, "0123456789") for share in (0, 2, 10, 20, 30)]
+    lines = [line for line in dict.fromkeys(lines) if line]
+    assert links_in_one_tile(lines, percent / 100) == repeats_by_edit_distance(lines, percent)
+
+
+@pytest.mark.parametrize("blocks", [1, 2])
+def test_a_large_group_of_near_copies_keeps_its_links_to_other_lines(blocks):
+    # The lines and their corruptions are made up for the test.
+    draw, original = random.Random(12), prose(0, 20)
+    lines = [with_changed_words(original, 1, draw) for _ in range(250)]
+    lines += [line[12:-12] for line in lines[:10]] + [line.center(len(line) + 30, "0") for line in lines[:10]]
+    lines = list(dict.fromkeys([*lines, *(prose(seed, 20) for seed in range(1, 10))]))
+    own = np.argsort(np.argsort([len(line) for line in lines])) * blocks // len(lines)
+    tile = pa.table({"line": range(len(lines)), "wording": lines, "own": own, "other": blocks - 1 - own})
+    links = segments._link_blocks(0.8, tile)
+    found, expected = dict(zip(links["line"], links["root"])), repeats_by_edit_distance(lines, 80)
+    assert found.items() <= expected.items()
+    for (i, one), (j, other) in combinations(enumerate(lines), 2):
+        if own[i] + own[j] == blocks - 1 and found.get(i, i) != found.get(j, j):
+            assert 5 * edit_distance(one, other) > max(len(one), len(other))
+
+
+def test_lines_that_only_open_alike_are_not_compared_one_by_one(monkeypatch):
+    compared = []
+
+    def counting(one, other, budget):
+        compared.append(one)
+        return within_edits(one, other, budget)
+
+    monkeypatch.setattr(segments, "within_edits", counting)
+    # The lines and the corrupted copy are made up for the test.
+    draw = random.Random(11)
+    opening, *endings = ("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=120)) for _ in range(51))
+    lines = [opening[:80] + ending for ending in endings]
+    lines.append(lines[0][:160] + "0" * 40)
+    assert links_in_one_tile(lines, 0.8) == {50: 0}
+    assert len(compared) == 1
+
+
 def test_texts_keep_all_but_their_repeated_lines(spark):
     long = prose(3, 100_000)
     expected = {
