@@ -175,6 +175,24 @@ def links_in_one_tile(lines: list[str], similarity: float) -> dict[int, int]:
     return dict(zip(links["line"], links["root"]))
 
 
+def test_frequent_words_do_not_make_unrelated_lines_candidates(monkeypatch):
+    compared = []
+
+    def counting(lines, ones, others, beginning):
+        compared.extend(ones)
+        return least_edits(lines, ones, others, beginning)
+
+    monkeypatch.setattr(segments, "least_edits", counting)
+    # The words, the lines and the corrupted copy are made up for the test.
+    draw, syllables = random.Random(9), "th he in er an re on at en nd ti es or ed st nt ea ou ing tion".split()
+    words = ["".join(draw.choices(syllables, k=1 + min(rank // 20, draw.randint(1, 3)))) for rank in range(5000)]
+    weights = [1 / rank for rank in range(1, len(words) + 1)]
+    lines = [" ".join(draw.choices(words, weights, k=500))[:1500] for _ in range(100)]
+    lines.append("".join("0" if place % 5 == 4 else char for place, char in enumerate(lines[0])))
+    assert links_in_one_tile(lines, 0.8) == {100: 0}
+    assert len(compared) < len(lines)
+
+
 @pytest.mark.parametrize("percent", [0, 10, 65, 80, 90, 100])
 def test_lines_that_repeat_themselves_lose_no_link(percent):
     # The lines and their corruptions are made up for the test.
